@@ -1,0 +1,69 @@
+"""Implicit-feedback matrix factorization for string keys."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.joins import join_lookup
+from tillstream.operators.running import with_row_numbers
+from tillstream.workspace import materialize
+
+_CELLS_PER_BLOCK = 2_000_000
+
+
+@dataclass(frozen=True)
+class Factors:
+    """Vectors whose inner products approximate a sparse matrix.
+
+    ``rows`` and ``columns`` have ``(key, id, vector)``; ``cells`` has ``(row_id, column_id)``.
+    """
+
+    rows: DataFrame
+    columns: DataFrame
+    cells: DataFrame
+
+
+def factorize(
+    cells: DataFrame, rank: int, penalty: float, iterations: int = 6, seed: int = 0
+) -> Factors:
+    """Factorize ``(row, column, strength)`` by alternating least squares.
+
+    A cell counts as a preference with confidence ``1 + strength`` and an absent one as a weak
+    refusal (Hu, Koren and Volinsky, "Collaborative filtering for implicit feedback datasets").
+    """
+    cells = materialize(cells)
+    keys = cells.select(F.explode(F.array("row", "column")).alias("key")).distinct()
+    numbered = with_row_numbers(keys, ["key"], "id")
+    ids = materialize(numbered.withColumn("id", F.col("id").cast("int")))
+
+    indexed = join_lookup(cells, ids.toDF("row", "row_id"), ["row"], spread=["column"])
+    indexed = join_lookup(indexed, ids.toDF("column", "column_id"), ["column"], spread=["row"])
+    indexed = materialize(indexed.select("row_id", "column_id", "strength"))
+
+    cell_count = indexed.count()
+    if cell_count == 0:
+        nothing = ids.withColumn("vector", F.array().cast("array<float>"))
+        return Factors(nothing, nothing, indexed)
+
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(cell_count / _CELLS_PER_BLOCK), min(cores, 1 + cell_count // 50_000))
+    model = ALS(
+        userCol="row_id",
+        itemCol="column_id",
+        ratingCol="strength",
+        implicitPrefs=True,
+        rank=rank,
+        regParam=penalty,
+        maxIter=iterations,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=seed,
+    ).fit(indexed)
+
+    def with_keys(factors: DataFrame) -> DataFrame:
+        return materialize(ids.join(factors.toDF("id", "vector"), "id"))
+
+    return Factors(with_keys(model.userFactors), with_keys(model.itemFactors), indexed)

@@ -1,0 +1,75 @@
+"""A stored summary of records that later arrivals can replace."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstream.operators.joins import join_null_safe, with_keys
+from tillstream.operators.ranking import latest_rows
+from tillstream.schemas import INT, extend
+from tillstream.sinks.tables import AppendTable, KeyedTable
+
+
+class RevisableSummary:
+    """Keeps aggregates over the latest version of each record, refreshing only touched groups.
+
+    A ledger enters each version with the sign +1 when it becomes current, and again with -1 when a
+    later one displaces it. Both entries have the same values, so within any group the entries net
+    to exactly its current records, even after a correction has moved a record to another group.
+
+    ``schema`` describes a version: its ``key``, the ``order`` in which the highest wins, the
+    ``groups`` columns and the values to aggregate. ``measures`` gives named aggregates over rows
+    that each stand for ``copies`` current records with equal values.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        order: Sequence[str],
+        groups: Sequence[str],
+        measures: Callable[[Column], Sequence[Column]],
+    ):
+        self.key = key
+        self.order = list(order)
+        self.groups = list(groups)
+        self.values = [name for name in schema.names if name not in (key, *order, *groups)]
+        self.measures = measures
+        self.ledger = AppendTable(spark, f"{path}/ledger", extend(schema, sign=INT))
+        summary_schema = self._summarize(self.ledger.read_batches([])).schema.toNullable()
+        self.summary = KeyedTable(spark, f"{path}/summary", summary_schema, groups)
+
+    def apply(self, versions: DataFrame, batch_id: int) -> None:
+        """Take in a batch of versions. Applying it again, also after a failure, is harmless."""
+        if self.summary.has_batch(batch_id):
+            return
+        self.ledger.append(self._entries(versions, batch_id), batch_id)
+
+        touched = self.ledger.read_batches([batch_id]).select(*self.groups).distinct()
+        refreshed = self._summarize(with_keys(self.ledger.read(), touched))
+        refreshed = refreshed.withColumn("_remains", F.lit(True))
+        rows = join_null_safe(touched, refreshed, self.groups, "left")
+        self.summary.upsert(rows, batch_id, delete_when=F.col("_remains").isNull())
+
+    def read(self) -> DataFrame:
+        return self.summary.read()
+
+    def _entries(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's winning versions with the sign +1, and those they displace with -1."""
+        offered = latest_rows(versions, [self.key], self.order).withColumn("sign", F.lit(1))
+        history = with_keys(self.ledger.read(before=batch_id), versions.select(self.key))
+        held = latest_rows(history, [self.key], self.order).withColumn("sign", F.lit(-1))
+
+        # Between equal versions the one already held stays.
+        contest = Window.partitionBy(self.key).orderBy(*map(F.desc, self.order), "sign")
+        rivals = offered.unionByName(held).withColumn("_winner", F.first("sign").over(contest))
+        return rivals.where(F.col("_winner") == 1)
+
+    def _summarize(self, entries: DataFrame) -> DataFrame:
+        current = entries.groupBy(*self.groups, *self.values).agg(F.sum("sign").alias("_copies"))
+        copies = F.col("_copies")
+        return current.where(copies > 0).groupBy(*self.groups).agg(*self.measures(copies))

@@ -3,10 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import AwkwardTables
+from tests.builders import Feed
+from tillstream.schemas import TABLES
 from tillstream.session import build_session
 from tillstream.sinks.streams import AVAILABLE_NOW, StreamRun
 
 
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.01", help="the subfolder of TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -25,8 +32,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir(request) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("scale", "sf0.01")))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(seed=1).write(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        Feed(spark, folder, table).add([])
+    return str(folder)
 
 
 @pytest.fixture

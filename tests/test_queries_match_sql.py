@@ -1,14 +1,30 @@
-"""Every named query that has a SQL statement returns what DuckDB makes of that statement."""
+"""The named queries against their SQL statements, on stored, awkward and empty tables."""
 
 import pytest
 
 from tests.comparison import assert_equals_sql
 from tillstream.registry import named_queries, sql_statement
+from tillstream.session import BATCH_BYTES_SETTING
 
-QUERIES = {name: function for name, function in named_queries().items() if sql_statement(name)}
+QUERIES = named_queries()
+WITH_SQL = [name for name in QUERIES if sql_statement(name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_stored_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_stored_tables(spark, data_dir, name):
     assert_equals_sql(QUERIES[name](spark, data_dir), data_dir, sql_statement(name))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_rows_in_several_batches(spark, awkward_dir, as_if_large, configure, name):
+    configure(BATCH_BYTES_SETTING, "12k")
+    assert_equals_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_statement(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in WITH_SQL:
+        assert_equals_sql(result, empty_dir, sql_statement(name))
+    else:
+        assert result.collect() == []

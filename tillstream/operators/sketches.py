@@ -38,7 +38,7 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], item: str, share: float)
         rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy(*keys, "_merge_group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("row_count"))
-        .groupBy(*keys)
+        .groupBy(*keys, F.lit("no group without rows"))
         .agg(leaders.alias("leaders"), F.sum("row_count").alias("row_count"))
     )
     estimates = sketches.select(*keys, F.inline("leaders").alias(item, "estimate"), "row_count")

@@ -11,7 +11,7 @@ from tillstream.operators import json_schema
 from tillstream.operators.joins import join_lookup
 from tillstream.operators.json_decoding import decode_objects, split_documents
 from tillstream.registry import query
-from tillstream.schemas import DATE, INVOICE, STRING, project, record
+from tillstream.schemas import INVOICE, project
 from tillstream.sinks.files import partition_replacer
 from tillstream.sources.tables import read_table
 from tillstream.workspace import materialize, new_path
@@ -64,17 +64,21 @@ def compact_by_week(lines: DataFrame, output: str, file_bytes: int = 256_000_000
     )
     partition_replacer(grouped.drop("slot"), "week_start").text(output)
 
-    reader = lines.sparkSession.read.schema(record(value=STRING, week_start=DATE))
-    written = (
-        reader.text(output, lineSep="\n")
-        .groupBy("week_start")
+    return weeks.drop("file_count").join(_measure_weeks(lines.sparkSession, output), "week_start")
+
+
+def _measure_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    week_start = F.regexp_extract("file_path", "/week_start=([^/]+)/[^/]+$", 1).try_cast("date")
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .groupBy("_metadata.file_path")
+        .agg(F.count("*").alias("lines"), F.sum(F.octet_length("value")).alias("text_bytes"))
+        .groupBy(week_start.alias("week_start"))
         .agg(
-            F.count("*").alias("lines"),
-            F.sum(F.octet_length("value")).alias("text_bytes"),
-            F.count_distinct("_metadata.file_path").cast("int").alias("output_files"),
+            *(F.sum(name).alias(name) for name in ("lines", "text_bytes")),
+            F.count("*").cast("int").alias("output_files"),
         )
     )
-    return weeks.drop("file_count").join(written, "week_start")
 
 
 @query

@@ -2,7 +2,7 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_text``."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    """Read text files as ``(file_name, landed_at, line_text)``."""
+    return spark.read.text(path, recursiveFileLookup=True).select(*_line_columns())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,11 +35,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_name", "_split_start"]
     lines = materialize(
         spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            *_line_columns(),
             F.col("_metadata.file_block_start").alias("_split_start"),
             F.monotonically_increasing_id().alias("_serial"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("line_text"),
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split_start"))
@@ -53,6 +51,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", line_no, "landed_at", "line_text")
 
 
+def _line_columns() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line_text"),
+    ]
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read each file whole, as ``(file_name, file_text)``. Spark skips files of zero bytes."""
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(

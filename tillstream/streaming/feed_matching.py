@@ -73,9 +73,9 @@ def feed_matches(spark: SparkSession, output: str) -> KeyedTable:
 
 def start_feed_matching(
     records: DataFrame,
+    file_lines: DataFrame,
     output: str,
     run: StreamRun,
-    file_lines: DataFrame,
     window_ms: int = 48 * HOUR_MS,
 ) -> StreamingQuery:
     """Match two streams, topic records and file lines, whichever of them is ahead."""
@@ -112,5 +112,5 @@ def invoice_feed_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stored_topics(spark, data_dir).stream(INVOICE_TOPIC)
     file_lines = stream_table(spark, data_dir, "invoice_file_lines")
     output, run = one_off_run(spark, "feed-match")
-    start_feed_matching(records, output, run, file_lines).awaitTermination()
+    start_feed_matching(records, file_lines, output, run).awaitTermination()
     return feed_matches(spark, output).read()

@@ -131,7 +131,7 @@ def enrich_line_items(arrivals: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def start_enrichment(
-    arrivals: DataFrame, output: str, run: StreamRun, catalog: DataFrame
+    arrivals: DataFrame, catalog: DataFrame, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Append enriched line items exactly once, using the catalog as it is at the start."""
     return start_appending(enrich_line_items(arrivals, catalog), output, "line-enrichment", run)
@@ -172,5 +172,5 @@ def line_item_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame
     arrivals = stream_table(spark, data_dir, "invoices")
     catalog = read_table(spark, data_dir, "item_catalog")
     output, run = one_off_run(spark, "line-enrichment")
-    start_enrichment(arrivals, output, run, catalog).awaitTermination()
+    start_enrichment(arrivals, catalog, output, run).awaitTermination()
     return spark.read.schema(ENRICHED_LINE).parquet(output)

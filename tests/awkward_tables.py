@@ -72,7 +72,7 @@ class AwkwardTables:
         exact = sum(item["total_value"] or 0 for item in items if item)
         return {
             "invoice_number": self.pick("hot", "hot", f"N{number % 90}", *[f"N{number}"] * 3, None),
-            "created_time": self.pick(*[self.millis()] * 12, 0, -1, None),
+            "created_time": self.pick(*[self.millis()] * 12, 0, -1, 1000 * MONDAY, None),
             "store_id": self.pick("S1", "S1", "S1", "s1", "", None),
             "pos_id": self.pick("T1", "T1", "T2", None),
             "cashier_id": self.pick("K1", "K2", None),
@@ -95,11 +95,14 @@ class AwkwardTables:
             row
             | {
                 "arrival_id": 3 * number,
-                "landed_at": instant(max(row["created_time"] or 0, MONDAY) + self.pick(*delays)),
+                "landed_at": instant(self.true_time(row["created_time"]) + self.pick(*delays)),
             }
             for number, row in enumerate(rows)
         ]
 
+    def true_time(self, clock: int | None) -> int:
+        return clock if clock and abs(clock - MONDAY) < 99 * DAY else MONDAY
+
     def json_invoice(self) -> dict:
         def item() -> dict | None:
             fields = {
@@ -214,7 +217,7 @@ class AwkwardTables:
 
     def csv_line(self, ages: list[str], has_bad_times: bool) -> str:
         times = ["2025-03-09 02:30:00", '"2025-01-06 00:00:00"']
-        times += ["2025-02-30 00:00:00", "2025-01-06", "NA", ""] if has_bad_times else []
+        times += ["2025-02-30 00:00:00", "2025-01-06", "#", ""] if has_bad_times else []
         texts = ['"Oro"', "Oro", '" Oro"', '"Oro, Isle of"', '"a ""b"", c"', '""""', '"\\"', "#"]
         texts += ['""', "", "NA", '5" nail']
         fields = [self.pick(*times), self.pick(*ages), *(self.pick(*texts) for _ in range(26))]

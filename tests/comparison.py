@@ -41,14 +41,18 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [
-        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
+    columns = [_values(column) for column in table.columns]
     exact_first = sorted(range(len(columns)), key=lambda i: pa.types.is_floating(table[i].type))
     return sorted(zip(*columns), key=lambda row: [(row[i] is None, row[i]) for i in exact_first])
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """Times as plain numbers, since a wrong clock can lie beyond Python's last year."""
+    if pa.types.is_temporal(column.type):
+        column = column.cast(pa.int32() if pa.types.is_date(column.type) else pa.int64())
+    return column.to_pylist()
+
+
 def _is_close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -1,7 +1,7 @@
 """What batch jobs write, and the results that SQL does not state."""
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 

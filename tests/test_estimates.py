@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import sql_rows

@@ -34,7 +34,8 @@ NOT_OBJECTS = [
 
 
 def texts(spark, values):
-    return spark.createDataFrame(list(enumerate(values)), "place int, text string")
+    rows = spark.createDataFrame(list(enumerate(values)), "place int, text string")
+    return rows.withColumn("seen_at", F.timestamp_seconds("place"))
 
 
 def decode(spark, values, schema=SCHEMA):
@@ -80,10 +81,13 @@ def test_paths_types_and_first_sightings(spark):
             '{"deep":[[{"a":{"b":[null,{"c":"d"}]}}]],"n":null}',
             '[{"ignored":1}]',
             '{"ignored":',
+            '{"ignored":NaN}',
+            None,
         ],
     )
-    profile = json_schema.profile_trails(lines, "text", "place")
-    assert bag(json_schema.describe_paths(profile)) == bag(
+    profile = json_schema.profile_trails(lines, "text", "seen_at")
+    paths = json_schema.describe_paths(profile)
+    assert bag(paths.withColumn("first_seen", F.unix_seconds("first_seen"))) == bag(
         [
             ("n", "bigint", 2, 0),
             ("x", "double", 2, 0),
@@ -111,5 +115,5 @@ def test_the_saved_schema_is_the_one_spark_infers(spark, tmp_path):
         '{"mixed":[1]}',
     ]
     (tmp_path / "lines.json").write_text("\n".join(values))
-    profile = json_schema.profile_trails(texts(spark, values), "text", "place")
+    profile = json_schema.profile_trails(texts(spark, values), "text", "seen_at")
     assert json_schema.to_schema(profile) == spark.read.json(str(tmp_path)).schema

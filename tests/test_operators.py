@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.operators.itemsets import frequent_sets, pair_counts
-from tillstream.operators.joins import join_lookup, prune_history, salted_join, with_keys
+from tillstream.operators.joins import join_lookup, salted_join, with_keys
 from tillstream.operators.medians import exact_medians
 from tillstream.operators.nested import flatten
 from tillstream.operators.running import with_row_numbers, with_running
@@ -110,8 +110,6 @@ def test_key_filters_treat_null_as_a_value(spark):
     history = spark.createDataFrame([(1,), (2,), (None,), (5_000,)], "day int")
     batch = spark.createDataFrame([(2,), (2,), (None,)], "day int")
     assert bag(with_keys(history, batch)) == bag([(2,), (None,)])
-    assert bag(prune_history(history, "day", batch, F.col("day"))) == bag([(2,), (None,)])
-    assert bag(prune_history(history, "day", spark.range(2_000), F.col("id"))) >= bag([(1,), (2,)])
 
 
 def test_components_of_chains_stars_and_loops(spark, either_size, generator):

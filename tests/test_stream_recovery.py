@@ -1,6 +1,7 @@
 """Streams across stops, restarts, retried batches and late rows."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -84,7 +85,8 @@ def test_a_flattener_is_named_and_waits_a_minute_by_default(records, output, run
 
 def test_a_start_at_the_end_resumes_from_its_checkpoint(spark, records, output, run):
     def flatten_new() -> None:
-        newer = StoredTopics(spark, str(records.path)).stream_from_latest("invoices", run.checkpoint)
+        source = StoredTopics(spark, str(records.path))
+        newer = source.stream_from_latest("invoices", run.checkpoint)
         flattening.start_topic_flattener(newer, output, run).awaitTermination()
 
     records.add([topic_record(7, invoice("old"))])
@@ -95,6 +97,16 @@ def test_a_start_at_the_end_resumes_from_its_checkpoint(spark, records, output,
     assert bag(spark.read.json(output), "InvoiceNumber") == bag([("new",), ("more",)])
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path, output, run):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, modified in (("recent", MONDAY), ("restored", MONDAY - 400 * DAY)):
+        (inbox / number).write_text(json.dumps(invoice(number)))
+        os.utime(inbox / number, (modified / 1000, modified / 1000))
+        flattening.start_file_flattener(spark, str(inbox), output, run).awaitTermination()
+    assert bag(spark.read.json(output), "InvoiceNumber") == bag([("recent",), ("restored",)])
+
+
 def test_word_counts_are_complete_after_every_batch(spark, lines, output, run):
     stream = words.start_word_count(lines.stream(), output, StreamRun(run.checkpoint))
     table = words.word_counts(spark, output)
@@ -214,12 +226,12 @@ def test_a_replaced_message_gives_its_points_back(spark, records, output, crash_
 
 
 def test_a_late_invoice_joins_two_sessions(spark, arrivals, output, crash_and_resume):
-    for minutes in ([10, 40, 200], [25, 0]):
+    for minutes in ([10, 40, 200], [25, 0], [55]):
         arrivals.add([arrival(minute, created_time=minute * MINUTE) for minute in minutes])
         crash_and_resume(till_sessions.start_sessions, arrivals)
     sessions = till_sessions.till_sessions(spark, output).read()
     assert bag(sessions, "first_time", "last_time", "invoices") == bag(
-        [(0, 40 * MINUTE, 4), (200 * MINUTE, 200 * MINUTE, 1)]
+        [(0, 55 * MINUTE, 5), (200 * MINUTE, 200 * MINUTE, 1)]
     )
 
 

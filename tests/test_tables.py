@@ -32,6 +32,17 @@ def test_a_batch_is_appended_once(spark, output):
     assert bag(spark.read.parquet(output)) == bag([("a", 1, 9), ("b", 2, 10)])
 
 
+def test_a_lookup_pushes_the_range_of_its_keys_into_the_scan(spark, output, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    table = AppendTable(spark, output, SCHEMA)
+    table.append(rows(spark, *((key, 1) for key in [*"abcde", None])), 0)
+    found = table.lookup(rows(spark, ("b", 0), ("d", 0), (None, 0)).select("key"))
+
+    assert bag(found, "key") == bag([("b",), ("d",), (None,)])
+    found.explain()
+    assert "GreaterThanOrEqual(key,b),LessThanOrEqual(key,d)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("compact_every", [2, 16])
 def test_upserts_replace_and_delete_whole_keys(spark, output, compact_every):
     table = KeyedTable(spark, output, SCHEMA, ["key"], compact_every)

@@ -32,11 +32,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
 def make_transient_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that must not exist yet and is removed when the application ends."""
     system, location = _resolve(spark, folder)

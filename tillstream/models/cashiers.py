@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import length_of, total
 from tillstream.operators.joins import join_lookup
+from tillstream.operators.nested import narrow_elements
 from tillstream.operators.running import with_row_numbers
 from tillstream.plans.invoice_tables import HALF_CENT, daily_prices
 from tillstream.registry import query
@@ -31,7 +32,10 @@ def cashier_days(invoices: DataFrame, catalog: DataFrame) -> DataFrame:
     that day's going price, which covers chain-wide offers. ``card_repeats`` counts the further uses
     of the day's most used card, as when cashiers collect their customers' points.
     """
+    used = ["invoice_number", "store_id", "cashier_id", "created_time", "customer_card_no"]
     known = invoices.where(present("store_id", "cashier_id") & (F.col("created_time") > 0))
+    priced = narrow_elements("invoice_line_items", ["item_code", "item_price"])
+    known = materialize(known.select(*used, "total_amount", priced.alias("invoice_line_items")))
     amount = F.col("total_amount")
     takings = (
         known.groupBy("store_id", "cashier_id", sale_day(), "customer_card_no")
@@ -58,7 +62,8 @@ def _price_overrides(invoices: DataFrame, catalog: DataFrame) -> DataFrame:
         .join(catalog.where(present("list_price")), "item_code")
         .select("item_code", "sale_day", going_price, "list_price")
     )
-    lines = sold_items(invoices, "invoice_number", "store_id", "cashier_id", sale_day())
+    header = ["invoice_number", "store_id", "cashier_id", sale_day()]
+    lines = sold_items(invoices, header, ["item_price"])
     price = F.col("item_price")
     departure = F.least(F.abs(price - F.col("list_price")), F.abs(price - F.col("going_price")))
     return (

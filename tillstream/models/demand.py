@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import floor_div, total
-from tillstream.operators.joins import join_lookup
+from tillstream.functions.numbers import floor_div
 from tillstream.registry import query
 from tillstream.sources.invoices import read_current_invoices, sale_day
 from tillstream.workspace import materialize
@@ -39,24 +38,15 @@ def fit_weekday_rates(
         .groupBy("store_id", F.weekday("sale_day").alias("weekday"))
         .agg(F.sum("demand").alias("demand"), F.sum(weight * F.col("demand")).alias("weighted"))
     )
-    chain_share = F.col("demand") / F.sum("demand").over(Window.partitionBy(F.lit("chain")))
-    chain = (
-        history.groupBy("weekday")
-        .agg(F.sum("demand").alias("demand"))
-        .select("weekday", chain_share.alias("chain_share"))
-    )
-    grid = (
+    chain = dict(history.groupBy("weekday").sum("demand").take(7))
+    priors = [prior_invoices * chain.get(day, 0) / max(sum(chain.values()), 1) for day in range(7)]
+    seen = F.coalesce("demand", F.lit(0)) + F.lit(priors)[F.col("weekday")]
+    share = seen / (F.col("store_demand") + prior_invoices)
+    return (
         history.groupBy("store_id")
-        .agg(F.sum("weighted").alias("level"), total("demand").alias("store_demand"))
+        .agg(F.sum("weighted").alias("level"), F.sum("demand").alias("store_demand"))
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .join(history, ["store_id", "weekday"], "left")
-    )
-    share = (F.col("demand") + prior_invoices * F.col("chain_share")) / (
-        F.col("store_demand") + prior_invoices
-    )
-    return (
-        join_lookup(grid, chain, ["weekday"], ["store_id"], "left")
-        .fillna(0, ["demand", "chain_share"])
         .select("store_id", "weekday", (F.col("level") * share).alias("forecast"))
     )
 

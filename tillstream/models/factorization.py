@@ -7,8 +7,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import join_lookup
+from tillstream.operators.joins import Lookup
 from tillstream.operators.running import with_row_numbers
+from tillstream.session import parallelism
 from tillstream.workspace import materialize
 
 _CELLS_PER_BLOCK = 2_000_000
@@ -37,18 +38,18 @@ def factorize(
     cells = materialize(cells)
     keys = cells.select(F.explode(F.array("row", "column")).alias("key")).distinct()
     numbered = with_row_numbers(keys, ["key"], "id")
-    ids = materialize(numbered.withColumn("id", F.col("id").cast("int")))
+    ids = Lookup.of(numbered.withColumn("id", F.col("id").cast("int")))
 
-    indexed = join_lookup(cells, ids.toDF("row", "row_id"), ["row"], spread=["column"])
-    indexed = join_lookup(indexed, ids.toDF("column", "column_id"), ["column"], spread=["row"])
+    indexed = ids.select(row="key", row_id="id").join_to(cells, ["row"], spread=["column"])
+    indexed = ids.select(column="key", column_id="id").join_to(indexed, ["column"], spread=["row"])
     indexed = materialize(indexed.select("row_id", "column_id", "strength"))
 
     cell_count = indexed.count()
     if cell_count == 0:
-        nothing = ids.withColumn("vector", F.array().cast("array<float>"))
+        nothing = ids.rows.withColumn("vector", F.array().cast("array<float>"))
         return Factors(nothing, nothing, indexed)
 
-    cores = cells.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(cells.sparkSession)
     blocks = max(math.ceil(cell_count / _CELLS_PER_BLOCK), min(cores, 1 + cell_count // 50_000))
     model = ALS(
         userCol="row_id",
@@ -64,6 +65,6 @@ def factorize(
     ).fit(indexed)
 
     def with_keys(factors: DataFrame) -> DataFrame:
-        return materialize(ids.join(factors.toDF("id", "vector"), "id"))
+        return materialize(ids.rows.join(factors.toDF("id", "vector"), "id"))
 
     return Factors(with_keys(model.userFactors), with_keys(model.itemFactors), indexed)

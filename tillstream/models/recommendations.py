@@ -20,7 +20,8 @@ from tillstream.workspace import materialize
 def purchases(invoices: DataFrame) -> DataFrame:
     """The lines on which a card bought, rather than returned, an item."""
     header = ["customer_card_no", "created_time"]
-    return sold_items(invoices.where(present(*header)), *header).where(F.col("item_qty") > 0)
+    lines = sold_items(invoices.where(present(*header)), header, ["item_qty"])
+    return lines.where(F.col("item_qty") > 0)
 
 
 def recommend(bought: DataFrame, per_card: int = 10, rank: int = 32) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import length_of, total
+from tillstream.functions.numbers import total
 from tillstream.registry import query
-from tillstream.sources.invoices import read_current_invoices
+from tillstream.sources.invoices import line_count, read_current_invoices
 from tillstream.workspace import materialize, new_path
 
 _FEATURES = """
@@ -29,7 +29,7 @@ def card_profiles(invoices: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("invoices"),
             total("total_amount").alias("spend"),
-            F.avg(length_of("invoice_line_items.item_qty")).alias("mean_lines"),
+            F.avg(line_count()).alias("mean_lines"),
         )
     )
 

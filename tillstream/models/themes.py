@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.registry import query
+from tillstream.session import parallelism
 from tillstream.sources.tables import read_table
 from tillstream.workspace import materialize, new_path
 
 _LINES_PER_STEP = 4_000
+_LINES_PER_TASK = 1_000_000
 
 
 def train_themes(
@@ -42,6 +44,10 @@ def train_themes(
     if not counter.vocabulary:
         return None
 
+    # Inference is bound by computation, not by bytes, so even a small input gets several tasks.
+    cores = parallelism(lines.sparkSession)
+    tasks = max(min(cores, 1 + line_count // 1_000), line_count // _LINES_PER_TASK)
+    features = counter.transform(words).select("line_id", "features").repartition(tasks, "line_id")
     allocation = LDA(
         k=themes,
         maxIter=steps,
@@ -50,7 +56,7 @@ def train_themes(
         optimizeDocConcentration=False,
         topicDistributionCol="mixture",
         seed=seed,
-    ).fit(materialize(counter.transform(words).select("features")))
+    ).fit(materialize(features.sortWithinPartitions("line_id")))
     return PipelineModel([tokenizer, counter, allocation])
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import broadcast_bytes
-from tillstream.workspace import cached, materialize, materialize_measured
+from tillstream.operators.joins import Lookup
+from tillstream.workspace import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -64,10 +64,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     each iteration is an ordinary join.
     """
     links = both_directions(materialize(edges))
-    nodes, size = materialize_measured(
+    table = Lookup.of(
         links.groupBy("source").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
-    is_small = size <= broadcast_bytes(edges.sparkSession)
+    nodes, is_small = table.rows, table.is_small
     node_count = max(nodes.count(), 1)
 
     def along_links(rows: DataFrame, per_node: DataFrame) -> DataFrame:

@@ -10,19 +10,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import join_lookup
+from tillstream.operators.joins import Lookup
 from tillstream.workspace import materialize
 
 _STRIPE_WIDTH = 32
 
 
-def pair_counts(baskets: DataFrame, weight: Column | None = None) -> DataFrame:
+def pair_counts(
+    baskets: DataFrame, weight: Column | None = None, among: Lookup | None = None
+) -> DataFrame:
     """``(item_a, item_b, baskets)`` for the items that share a basket, ``item_a`` the lower.
 
     Each basket counts 1, or ``weight``. A large basket is cut into stripes, each the pairs that
     begin with one of 32 of its items. One shuffle spreads the stripes over the tasks and merges
-    repeated baskets before any pair is formed.
+    repeated baskets before any pair is formed. Pairs with an ``item`` that ``among`` lacks may be
+    skipped.
     """
+
+    def wanted(rows: DataFrame, column: str) -> DataFrame:
+        return among.select(**{column: "item"}).prune(rows) if among else rows
+
     starts = F.sequence(F.lit(0), F.size("items") - 2, F.lit(_STRIPE_WIDTH))
     stripes = (
         baskets.where(F.size("items") > 1)
@@ -33,58 +40,54 @@ def pair_counts(baskets: DataFrame, weight: Column | None = None) -> DataFrame:
     )
     first = F.posexplode(F.slice("items", 1, _STRIPE_WIDTH)).alias("index", "item_a")
     second = F.explode(_without_first("items", F.col("index") + 1)).alias("item_b")
-    return (
-        stripes.select("items", "copies", first)
-        .select("item_a", second, "copies")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("copies").alias("baskets"))
-    )
+    anchored = wanted(stripes.select("items", "copies", first), "item_a")
+    pairs = wanted(anchored.select("item_a", second, "copies"), "item_b")
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("copies").alias("baskets"))
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """``(items, baskets)`` for every set of any size that is in at least ``min_baskets`` baskets.
 
-    Sets grow one item at a time by prefix projection. A row is a frequent ``prefix`` found in a
-    basket and the ``rest`` of that basket; items that do not extend the prefix often enough leave
-    the rest before it is expanded. All steps are joins and aggregates, which spill, whereas a
-    pattern tree for a popular item would have to fit into one task's memory.
+    Sets grow one item at a time by prefix projection, with one pass over ``baskets`` per size. A
+    row is a frequent set found in a basket, as its ``prefix`` id, and the ``rest`` of that basket.
+    Only an item that ended a frequent set can end a longer one, so no others are counted. All steps
+    are joins and aggregates, which spill, whereas a pattern tree for a popular item would have to
+    fit into one task's memory.
     """
-    projected = materialize(
-        baskets.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("copies"))
-    ).withColumn("prefix", F.array().cast(baskets.schema["items"].dataType))
-
+    projected = baskets.select(F.lit(0).alias("prefix"), F.col("items").alias("rest"))
+    candidates = _next_items(projected)
     levels = []
     while True:
-        frequent = materialize(
-            projected.select("prefix", F.explode("rest").alias("item"), "copies")
-            .groupBy("prefix", "item")
-            .agg(F.sum("copies").alias("baskets"))
+        frequent = Lookup.of(
+            candidates.groupBy("prefix", "item")
+            .agg(F.count("*").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        levels.append(frequent.select(F.array_append("prefix", F.col("item")), "baskets"))
-
-        # A longer set needs two frequent extensions of one prefix; the support bounds their number.
-        extensions = (
-            frequent.groupBy("prefix")
-            .agg(F.collect_list("item").alias("extensions"))
-            .where(F.size("extensions") > 1)
-        )
-        if extensions.isEmpty():
-            return reduce(DataFrame.union, levels).toDF("items", "baskets")
-        projected = _extend(join_lookup(projected, extensions, ["prefix"], spread=["rest"]))
-
-
-def _extend(projected: DataFrame) -> DataFrame:
-    return (
-        projected.select("prefix", F.array_intersect("rest", "extensions").alias("rest"), "copies")
-        .select("*", F.posexplode("rest").alias("index", "item"))
-        .where(F.col("index") + 1 < F.size("rest"))
-        .select(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            _without_first("rest", F.col("index") + 1).alias("rest"),
-            "copies",
-        )
-    )
+        levels.append(_spell_out(frequent.rows, levels[-1] if levels else None))
+        if frequent.rows.count() <= len(levels):
+            # A longer set would have more frequent subsets of this size than there are.
+            return reduce(DataFrame.union, levels).drop("id")
+
+        extended = frequent.join_to(_next_items(projected), ["prefix", "item"], spread=["rest"])
+        rest = _without_first("rest", F.col("index") + 1)
+        projected = extended.select(F.col("id").alias("prefix"), rest.alias("rest"))
+        if not frequent.is_small:
+            # Later passes can redo a broadcast join cheaply, but not one that shuffles.
+            projected = materialize(projected)
+        candidates = frequent.select(item="item").prune(_next_items(projected))
+
+
+def _next_items(projected: DataFrame) -> DataFrame:
+    return projected.select("*", F.posexplode("rest").alias("index", "item"))
+
+
+def _spell_out(frequent: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    if shorter is None:
+        return frequent.select("id", F.array("item").alias("items"), "baskets")
+    prefixes = shorter.select(F.col("id").alias("prefix"), "items")
+    items = F.array_append("items", F.col("item")).alias("items")
+    return frequent.join(prefixes, "prefix").select("id", items, "baskets")
 
 
 def _without_first(array: str, count: Column) -> Column:

@@ -1,6 +1,9 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from operator import eq
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,38 @@ from tillstream.workspace import materialize_measured
 
 _MAX_SALTED_KEYS = 10_000
 _STREAM_SALTS = 64
-_MAX_PRUNING_VALUES = 1_000
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table that is usually, but not surely, small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Store ``rows`` once, and measure them against the session's broadcast limit."""
+        stored, size = materialize_measured(rows)
+        return cls(stored, size <= broadcast_bytes(rows.sparkSession))
+
+    def select(self, **columns: str) -> Self:
+        """The same table with only some columns, given as ``new_name="old_name"``."""
+        return replace(self, rows=self.rows.select(*columns.values()).toDF(*columns))
+
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join to a large table or a stream: by broadcast if small, else by :func:`salted_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(rows, self.rows, keys, spread, how)
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Drop rows that match no row of this table, but only if that takes no shuffle."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), self.rows.columns, "left_semi")
+        return rows
 
 
 def join_lookup(
@@ -20,15 +54,8 @@ def join_lookup(
     spread: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join a large table or a stream with a lookup table that is usually, but not surely, small.
-
-    The lookup is stored once and measured. Within the session's broadcast limit it is broadcast,
-    so ``rows`` are not shuffled; beyond that the join is a :func:`salted_join`.
-    """
-    lookup, size = materialize_measured(lookup)
-    if size <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread, how)
+    """Join ``rows`` with a :class:`Lookup` that is needed only once."""
+    return Lookup.of(lookup).join_to(rows, keys, spread, how)
 
 
 def salted_join(
@@ -37,15 +64,15 @@ def salted_join(
     keys: Sequence[str],
     spread: Sequence[str],
     how: str = "inner",
+    conditions: Sequence[Column] = (),
     rows_per_task: int = 1_000_000,
 ) -> DataFrame:
-    """An inner or left join that divides each hot key of ``rows`` among several tasks.
+    """An inner, left or semi join that divides each hot key of ``rows`` among several tasks.
 
     Rows are divided by a hash of their ``spread`` columns, so a retried task makes the same
     choice, and only the partners of hot keys are copied. The hottest keys are salted and all
     others join as usual. A stream cannot be counted first, so there every key is divided.
     """
-    keys = list(keys)
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
@@ -56,21 +83,19 @@ def salted_join(
             .orderBy(F.desc("_salts"), *keys)
             .limit(_MAX_SALTED_KEYS)
         )
-        rows = rows.join(F.broadcast(hot), keys, "left")
-        other = other.join(F.broadcast(hot), keys, "left")
+        rows = rows.join(F.broadcast(hot), list(keys), "left")
+        other = other.join(F.broadcast(hot), list(keys), "left")
         salts = F.coalesce("_salts", F.lit(1))
     divided = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), salts)).drop("_salts")
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return divided.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _join(divided, copied, [*keys, "_salt"], eq, how, conditions).drop("_salt")
 
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
-    aliases = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    return _join(rows, other, keys, F.equal_null, how)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -78,15 +103,15 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
 
 
-def prune_history(history: DataFrame, column: str, batch: DataFrame, wanted: Column) -> DataFrame:
-    """Skip the parts of a stored history whose ``column`` has none of a batch's ``wanted`` values.
-
-    The values, typically days, become a literal filter that Parquet statistics can answer. This
-    only saves reading: if there are too many to list, the history is returned whole.
-    """
-    found = batch.select(wanted).distinct().take(_MAX_PRUNING_VALUES + 1)
-    if len(found) > _MAX_PRUNING_VALUES:
-        return history
-    values = [row[0] for row in found]
-    keep = F.col(column).isin([value for value in values if value is not None])
-    return history.where(keep | F.col(column).isNull() if None in values else keep)
+def _join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    are_equal: Callable[[Column, Column], Column],
+    how: str,
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
+    aliases = {key: f"_other_{key}" for key in keys}
+    on = [are_equal(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    joined = rows.join(other.withColumnsRenamed(aliases), [*on, *conditions], how)
+    return joined.drop(*aliases.values())

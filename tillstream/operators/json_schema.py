@@ -1,61 +1,84 @@
 """Schema inference for JSON objects of any depth, with statistics per field path.
 
 Every value is described by its trail from the root and one bit for its kind. The bits of a trail
-are OR-ed, which is order-independent and leaves each task only one row per trail to shuffle.
+are OR-ed, which is order-independent and leaves a batch of lines one row per trail to shuffle.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+import json
+from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from tillstream.operators.json_decoding import decode_objects
 from tillstream.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
-from tillstream.workspace import materialize
 
 _BIGINT, _DOUBLE, _BOOLEAN, _STRING, _STRUCT, _ARRAY = (1 << bit for bit in range(6))
+_KINDS = {int: _BIGINT, float: _DOUBLE, bool: _BOOLEAN, str: _STRING, dict: _STRUCT, list: _ARRAY}
 _SCALAR_TYPES = {"bigint": LONG, "double": DOUBLE, "boolean": BOOLEAN, "string": STRING}
 
-# Control characters mark the steps of a trail, because field names may hold dots and brackets.
-_MEMBER = "\x1f"
-_ELEMENT = "\x1e"
-
+_TALLY = record(trail=STRING, kinds=LONG, occurrences=LONG, moment=LONG)
 _MAX_SCHEMA_FIELDS = 100_000
 
 
-def profile_trails(lines: DataFrame, text: str, seen_at: str, depth: int = 3) -> DataFrame:
+def profile_trails(lines: DataFrame, text: str, seen_at: str) -> DataFrame:
     """``(trail, kinds, occurrences, first_seen)`` over the rows whose ``text`` is a JSON object.
 
-    One pass opens ``depth`` levels. If it meets anything deeper, it is repeated twice as deep.
+    A trail lists the field names down to a value, with a null for each step into an array. Column
+    expressions cannot recurse, so the walk is done in Python, on Arrow batches.
     """
-    objects = decode_objects(lines, F.col(text), record(), "_object")
-    roots = objects.where(F.col("_object").isNotNull()).select(
-        F.lit("").alias("trail"),
-        F.lit(_STRUCT).alias("kind"),
-        F.try_parse_json(text).alias("unopened"),
-        F.col(seen_at).alias("seen_at"),
-    )
-    while True:
-        values = reduce(lambda opened, _: _open_one_level(opened), range(depth), roots)
-        profile = materialize(
-            values.groupBy("trail").agg(
-                F.bit_or("kind").alias("kinds"),
-                F.count_if(F.col("kind") != 0).alias("occurrences"),
-                F.min("seen_at").alias("first_seen"),
-                F.count("unopened").alias("unopened"),
-            )
+
+    # Nested functions travel to the executors by value, so they need not import this package.
+    def tally(document: dict, moment: int, tallies: dict) -> None:
+        values = [((name,), value) for name, value in document.items()]
+        while values:
+            trail, value = values.pop()
+            kind = _KINDS.get(type(value), 0)
+            if kind == _STRUCT:
+                values += [((*trail, name), member) for name, member in value.items()]
+            elif kind == _ARRAY:
+                values += [((*trail, None), element) for element in value]
+            elif kind == _BIGINT and not -(2**63) <= value < 2**63:
+                kind = _DOUBLE
+            kinds, occurrences, first_seen = tallies.get(trail) or (0, 0, moment)
+            tallies[trail] = (kinds | kind, occurrences + (kind > 0), first_seen)
+
+    def profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # NaN and Infinity are not JSON; handing them to int() rejects the line.
+        decode = json.JSONDecoder(parse_constant=int).decode
+        for batch in batches:
+            tallies = {}
+            for line, moment in zip(*batch.sort_by("moment").to_pydict().values()):
+                try:
+                    document = decode(line)
+                except (ValueError, RecursionError):
+                    continue
+                if isinstance(document, dict):
+                    tally(document, moment, tallies)
+            if tallies:
+                columns = [list(map(json.dumps, tallies)), *zip(*tallies.values())]
+                yield pa.record_batch(columns, names=_TALLY.names)
+
+    texts = lines.where(F.col(text).isNotNull())
+    return (
+        texts.select(text, F.unix_micros(seen_at).alias("moment"))
+        .mapInArrow(profile_batches, _TALLY)
+        .withColumn("trail", F.from_json("trail", ArrayType(STRING)))
+        .groupBy("trail")
+        .agg(
+            F.bit_or("kinds").alias("kinds"),
+            F.sum("occurrences").alias("occurrences"),
+            F.timestamp_micros(F.min("moment")).alias("first_seen"),
         )
-        if profile.where(F.col("unopened") > 0).isEmpty():
-            return profile.where(F.col("trail") != "").drop("unopened")
-        depth *= 2
+    )
 
 
 def describe_paths(profile: DataFrame) -> DataFrame:
-    """A profile as ``(path, inferred_type, occurrences, first_seen)``, with paths like ``a[].b``."""
-    dotted = F.replace(F.substr("trail", F.lit(2)), F.lit(_MEMBER), F.lit("."))
-    return profile.groupBy(F.replace(dotted, F.lit(_ELEMENT), F.lit("[]")).alias("path")).agg(
+    """A profile as ``(path, inferred_type, occurrences, first_seen)``, paths like ``a[].b``."""
+    steps = F.transform("trail", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
+    return profile.groupBy(F.substr(F.array_join(steps, ""), F.lit(2)).alias("path")).agg(
         _type_name(F.bit_or("kinds")).alias("inferred_type"),
         F.sum("occurrences").alias("occurrences"),
         F.min("first_seen").alias("first_seen"),
@@ -67,64 +90,19 @@ def to_schema(profile: DataFrame) -> StructType:
     trails = profile.select("trail", _type_name(F.col("kinds"))).take(_MAX_SCHEMA_FIELDS + 1)
     if len(trails) > _MAX_SCHEMA_FIELDS:
         raise ValueError(f"over {_MAX_SCHEMA_FIELDS} field paths; the names seem to hold data")
-    members: dict[str, list[str]] = {}
-    for trail, _ in sorted(trails):
-        if not trail.endswith(_ELEMENT):
-            parent, _, name = trail.rpartition(_MEMBER)
-            members.setdefault(parent, []).append(name)
-    return _type_at("", {"": "struct", **dict(trails)}, members)
-
-
-def _type_at(trail: str, types: Mapping[str, str], members: Mapping[str, list[str]]) -> DataType:
-    type_name = types.get(trail, "string")
-    if type_name == "array":
-        return ArrayType(_type_at(trail + _ELEMENT, types, members))
-    if type_name != "struct":
-        return _SCALAR_TYPES[type_name]
-    return StructType(
-        [
-            StructField(name, _type_at(trail + _MEMBER + name, types, members))
-            for name in members.get(trail, [])
-        ]
-    )
-
-
-def _open_one_level(values: DataFrame) -> DataFrame:
-    """Keep every row, and add a row for each member or element of a container not yet opened."""
-    members = F.map_entries(F.col("unopened").cast("map<string, variant>"))
-    elements = F.transform(
-        F.col("unopened").cast("array<variant>"),
-        lambda element: F.struct(F.lit("").alias("key"), element.alias("value")),
-    )
-    is_struct = F.col("kind") == _STRUCT
-    children = F.when(is_struct, members).otherwise(elements)
-
-    # The null entry stands for the row itself.
-    rows = values.withColumn("child", F.explode_outer(F.array_append(children, F.lit(None))))
-    is_child = F.col("child").isNotNull()
-    step = F.concat(F.when(is_struct, _MEMBER).otherwise(_ELEMENT), "child.key")
-    rows = rows.select(
-        F.concat_ws("", "trail", step).alias("trail"),
-        F.when(is_child, _kind(F.col("child.value"))).otherwise(F.col("kind")).alias("kind"),
-        F.col("child.value").alias("unopened"),
-        "seen_at",
-    )
-    return rows.withColumn("unopened", F.when(F.col("kind") >= _STRUCT, F.col("unopened")))
-
-
-def _kind(value: Column) -> Column:
-    kinds = {
-        "VOID": 0,
-        "BIGI": _BIGINT,
-        "DECI": _DOUBLE,
-        "DOUB": _DOUBLE,
-        "BOOL": _BOOLEAN,
-        "STRI": _STRING,
-        "OBJE": _STRUCT,
-        "ARRA": _ARRAY,
-    }
-    by_prefix = F.create_map(*(F.lit(part) for entry in kinds.items() for part in entry))
-    return F.coalesce(by_prefix[F.substring(F.schema_of_variant(value), 1, 4)], F.lit(0))
+    children = defaultdict(dict)
+    for (*parent, step), type_name in trails:
+        children[tuple(parent)][step] = type_name
+
+    def type_at(trail: tuple, type_name: str) -> DataType:
+        if type_name in _SCALAR_TYPES:
+            return _SCALAR_TYPES[type_name]
+        below = {step: type_at((*trail, step), name) for step, name in children[trail].items()}
+        if type_name == "array":
+            return ArrayType(below.get(None, STRING))
+        return StructType([StructField(name, below[name]) for name in sorted(below)])
+
+    return type_at((), "struct")
 
 
 def _type_name(kinds: Column) -> Column:

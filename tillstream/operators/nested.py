@@ -6,17 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def narrow_elements(items: str, fields: Sequence[str]) -> Column:
+    """A struct array with only some fields; a null element becomes one of null fields.
+
+    Spark prunes these field paths down to the file scan. It cannot do so for several fields that
+    are picked after an explode, and would read and shuffle whole elements.
+    """
+    return F.arrays_zip(*(F.col(f"{items}.{name}").alias(name) for name in fields))
+
+
 def flatten(
     documents: DataFrame,
     header: Sequence[Column | str],
     items: str,
+    fields: Sequence[str] = (),
     position: str | None = None,
 ) -> DataFrame:
     """One row per element of the struct array ``items``: the header, then the element's fields.
 
     Header entries may be nested paths and take the name of their leaf. Null and empty arrays give
     no row; a null element gives nulls. ``position`` names a column for the place, from 1.
+    Name the ``fields`` if only some are needed.
     """
-    rows = documents.select(*header, F.posexplode(items).alias("_index", "_item"))
+    elements = narrow_elements(items, fields) if fields else F.col(items)
+    rows = documents.select(*header, F.posexplode(elements).alias("_index", "_item"))
     place = [(F.col("_index") + 1).alias(position)] if position else []
     return rows.select(*rows.columns[:-2], *place, "_item.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.graphs import page_rank
 from tillstream.operators.itemsets import frequent_sets, pair_counts
+from tillstream.operators.joins import Lookup
 from tillstream.registry import query
 from tillstream.sources.invoices import read_current_invoices
 from tillstream.workspace import materialize
@@ -22,13 +23,14 @@ def to_baskets(invoices: DataFrame) -> DataFrame:
 def pair_affinity(invoices: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Confidence in both directions and lift of the item pairs in ``min_baskets`` or more."""
     baskets = materialize(to_baskets(invoices))
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    common = Lookup.of(counts.where(F.col("count") >= min_baskets))
     together = F.col("baskets")
     return (
-        pair_counts(baskets)
+        pair_counts(baskets, among=common)
         .where(together >= min_baskets)
-        .join(singles.toDF("item_a", "with_a"), "item_a")
-        .join(singles.toDF("item_b", "with_b"), "item_b")
+        .join(common.rows.toDF("item_a", "with_a"), "item_a")
+        .join(common.rows.toDF("item_b", "with_b"), "item_b")
         .select(
             "item_a",
             "item_b",

@@ -140,15 +140,15 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
         F.col("committed_at").alias("moment"),
         (F.col("next_offset") < F.col("previous.next_offset")).eqNullSafe(True).alias("rewound"),
     )
-    appended = records.groupBy(*PARTITION, F.col("msg_time").alias("moment")).agg(
-        (F.max("msg_offset") + 1).alias("end_offset")
+    appended = records.select(
+        *PARTITION, F.col("msg_time").alias("moment"), (F.col("msg_offset") + 1).alias("end_offset")
     )
 
     # Records have no commit_id, which sorts them before the commits of the same moment.
     timeline = with_running(
         marked.unionByName(appended, allowMissingColumns=True),
         PARTITION,
-        ["moment", "commit_id"],
+        ["moment", "commit_id", "end_offset"],
         {"end_offset": (F.max, F.col("end_offset"))},
     )
     lag = (F.col("end_offset") - F.col("next_offset")).alias("lag")

@@ -85,7 +85,7 @@ def cards_per_item(invoices: DataFrame) -> DataFrame:
     """Each item's exact number of lines and estimated number of different cards."""
     cards = F.hll_sketch_estimate(distinct_sketch(CARD))
     return (
-        sold_items(invoices, CARD)
+        sold_items(invoices, [CARD])
         .groupBy("item_code")
         .agg(F.count("*").alias("line_items"), cards.alias("cards"))
     )

@@ -8,7 +8,7 @@ from tillstream import fs
 from tillstream.functions.numbers import length_of
 from tillstream.functions.time import day_of_timestamp
 from tillstream.operators import json_schema
-from tillstream.operators.joins import join_lookup
+from tillstream.operators.joins import Lookup
 from tillstream.operators.json_decoding import decode_objects, split_documents
 from tillstream.registry import query
 from tillstream.schemas import INVOICE, project
@@ -36,7 +36,7 @@ def scan_documents(files: DataFrame, schema: StructType = INVOICE) -> DataFrame:
 
 def infer_and_save_schema(lines: DataFrame, schema_file: str) -> DataFrame:
     """Save the schema of JSON lines for a stream to start from, and describe each field path."""
-    profile = json_schema.profile_trails(lines, "line_text", "landed_at")
+    profile = materialize(json_schema.profile_trails(lines, "line_text", "landed_at"))
     fs.write_text(lines.sparkSession, schema_file, json_schema.to_schema(profile).json())
     return json_schema.describe_paths(profile)
 
@@ -50,21 +50,23 @@ def compact_by_week(lines: DataFrame, output: str, file_bytes: int = 256_000_000
     week_start = F.trunc(day_of_timestamp(F.col("landed_at")), "week")
     kept = lines.where(F.col("line_text") != "").withColumn("week_start", week_start)
     file_count = F.greatest(F.floor(F.sum(F.octet_length("line_text")) / file_bytes), F.lit(1))
-    weeks = materialize(
+    weeks = Lookup.of(
         kept.groupBy("week_start").agg(
             F.count_distinct("file_name").alias("source_files"), file_count.alias("file_count")
         )
     )
 
+    tasks = weeks.rows.agg(F.sum("file_count")).first()[0] or 1
     line_id = ["file_name", "line_no"]
     grouped = (
-        join_lookup(kept, weeks, ["week_start"], spread=line_id)
+        weeks.join_to(kept, ["week_start"], spread=line_id)
         .select("week_start", F.pmod(F.xxhash64(*line_id), "file_count").alias("slot"), "line_text")
-        .repartition("week_start", "slot")
+        .repartition(tasks, "week_start", "slot")
     )
     partition_replacer(grouped.drop("slot"), "week_start").text(output)
 
-    return weeks.drop("file_count").join(_measure_weeks(lines.sparkSession, output), "week_start")
+    written = _measure_weeks(lines.sparkSession, output)
+    return weeks.rows.drop("file_count").join(written, "week_start")
 
 
 def _measure_weeks(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def daily_prices(invoices: DataFrame) -> DataFrame:
     """Per item and day, the price on most lines (the lowest in a tie) and the number of those."""
     commonest = F.min(F.struct((-F.col("count")).alias("fewer"), "item_price"))
     return (
-        sold_items(invoices, sale_day())
+        sold_items(invoices, [sale_day()], ["item_price"])
         .where(present("sale_day", "item_price"))
         .groupBy("item_code", "sale_day", "item_price")
         .count()

@@ -30,7 +30,8 @@ def notification_columns(rate: float = POINTS_RATE) -> list[Column]:
     """``key`` and JSON ``value`` of the notification for a decoded ``invoice``, nulls left out."""
     amount = F.col("invoice.TotalAmount")
     body = F.struct("invoice.CustomerCardNo", amount, amount * rate).cast(NOTIFICATION)
-    return [F.col("invoice.InvoiceNumber").alias("key"), F.to_json(body).alias("value")]
+    value = F.to_json(body, {"ignoreNullFields": "true"})
+    return [F.col("invoice.InvoiceNumber").alias("key"), value.alias("value")]
 
 
 def notifications(records: DataFrame, topic: str, rate: float = POINTS_RATE) -> DataFrame:

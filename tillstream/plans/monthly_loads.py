@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import total
 from tillstream.functions.time import day_of_timestamp
+from tillstream.operators.nested import narrow_elements
 from tillstream.registry import query
 from tillstream.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tillstream.sinks.summaries import RevisableSummary
@@ -60,9 +61,10 @@ class LineItemTable:
 
         A load takes effect whole or not at all, and merging it again changes nothing.
         """
+        lines = narrow_elements("invoice_line_items", ["item_code", "item_qty", "total_value"])
         offered = (
             current_invoices(load)
-            .select("invoice_number", "arrival_id", F.posexplode_outer("invoice_line_items"))
+            .select("invoice_number", "arrival_id", F.posexplode_outer(lines))
             .select("*", "col.*", (F.col("pos") + 1).alias("line_no"), F.lit(0).alias("loads"))
             .select(*_MERGED_LINE.names)
         )

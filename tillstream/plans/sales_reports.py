@@ -1,4 +1,4 @@
-"""Sales reports. The functions take current invoices, in which every invoice number occurs once."""
+"""Sales reports. They take current invoices, in which every invoice number occurs once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def region_rollup(invoices: DataFrame) -> DataFrame:
 
     # An invoice has one address, so counting first lines counts invoices without a distinct.
     per_pin = (
-        flatten(delivered, header, "invoice_line_items", position="line_no")
+        flatten(delivered, header, "invoice_line_items", ["total_value"], position="line_no")
         .groupBy(*region)
         .agg(
             F.count_if(F.col("line_no") == 1).alias("invoices"),
@@ -86,7 +86,7 @@ def revenue_trend(invoices: DataFrame) -> DataFrame:
 def best_sellers(invoices: DataFrame, per_store: int = 10) -> DataFrame:
     """The items of each store with the most units sold, net of returns."""
     sales = (
-        sold_items(invoices, "store_id")
+        sold_items(invoices, ["store_id"], ["item_qty", "total_value"])
         .groupBy("store_id", "item_code")
         .agg(total("item_qty").alias("units"), total("total_value").alias("revenue"))
     )
@@ -98,7 +98,7 @@ def price_elasticity(invoices: DataFrame, min_lines: int = 10) -> DataFrame:
     """Per item sold at several prices, the least-squares line of ln(quantity) on ln(price)."""
     price, quantity = F.col("item_price"), F.col("item_qty")
     return (
-        sold_items(invoices)
+        sold_items(invoices, fields=["item_price", "item_qty"])
         .where((price > 0) & (quantity > 0))
         .select("item_code", "item_price", F.ln(quantity).alias("y"), F.ln(price).alias("x"))
         .groupBy("item_code")

@@ -6,14 +6,16 @@ WITH parsed AS (
 SELECT * EXCLUDE (body, doc),
     coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
     json_extract_string(doc, '$.InvoiceNumber') AS InvoiceNumber,
-    try_cast(regexp_extract(json_extract(doc, '$.CreatedTime'), '^-?\d+$') AS BIGINT) AS CreatedTime,
+    try_cast(regexp_extract(json_extract(doc, '$.CreatedTime'), '^-?\d+$') AS BIGINT)
+        AS CreatedTime,
     json_extract_string(doc, '$.StoreID') AS StoreID,
     json_extract_string(doc, '$.PosID') AS PosID,
     json_extract_string(doc, '$.CashierID') AS CashierID,
     json_extract_string(doc, '$.CustomerType') AS CustomerType,
     json_extract_string(doc, '$.CustomerCardNo') AS CustomerCardNo,
     try_cast(json_extract(doc, '$.TotalAmount')::VARCHAR AS DOUBLE) AS TotalAmount,
-    try_cast(regexp_extract(json_extract(doc, '$.NumberOfItems'), '^-?\d+$') AS INT) AS NumberOfItems,
+    try_cast(regexp_extract(json_extract(doc, '$.NumberOfItems'), '^-?\d+$') AS INT)
+        AS NumberOfItems,
     json_extract_string(doc, '$.PaymentMethod') AS PaymentMethod,
     try_cast(json_extract(doc, '$.CGST')::VARCHAR AS DOUBLE) AS CGST,
     try_cast(json_extract(doc, '$.SGST')::VARCHAR AS DOUBLE) AS SGST,

@@ -3,7 +3,8 @@ WITH daily AS (
     FROM {{current_line_items}}
     WHERE item_code IS NOT NULL AND item_price IS NOT NULL AND sale_day IS NOT NULL
     GROUP BY item_code, sale_day, item_price
-    QUALIFY row_number() OVER (PARTITION BY item_code, sale_day ORDER BY count(*) DESC, item_price) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY item_code, sale_day ORDER BY count(*) DESC, item_price) = 1
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY item_code ORDER BY sale_day)
         - row_number() OVER (PARTITION BY item_code, item_price ORDER BY sale_day) AS island

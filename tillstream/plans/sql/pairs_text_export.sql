@@ -1,5 +1,6 @@
 SELECT CASE
-        WHEN contains(name, '''') AND NOT contains(name, '"') THEN format('("{}", {})', name, number)
+        WHEN contains(name, '''') AND NOT contains(name, '"')
+            THEN format('("{}", {})', name, number)
         ELSE format('(''{}'', {})', name, number)
     END AS line
 FROM {{parse_pairs}}

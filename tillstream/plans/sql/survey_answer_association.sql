@@ -11,7 +11,8 @@ down AS (SELECT question_a, question_b, y, sum(observed) AS with_y FROM cells GR
 sizes AS (SELECT question_a, question_b, sum(observed) AS n FROM cells GROUP BY ALL),
 tested AS (
     SELECT question_a, question_b, n, least(count(DISTINCT x), count(DISTINCT y)) - 1 AS freedom,
-        sum(pow(coalesce(observed, 0) - with_x * with_y / n, 2) / (with_x * with_y / n)) AS statistic
+        sum(pow(coalesce(observed, 0) - with_x * with_y / n, 2) / (with_x * with_y / n))
+            AS statistic
     FROM sizes
     JOIN across USING (question_a, question_b)
     JOIN down USING (question_a, question_b)

@@ -6,8 +6,8 @@ SELECT topic, partition_id, count(*) AS records,
     coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
     count(*) / sum(count(*)) OVER (PARTITION BY topic) AS topic_share
 FROM (
-    SELECT *,
-        msg_offset - lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS step
+    SELECT *, msg_offset
+        - lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS step
     FROM topic_records
 )
 GROUP BY topic, partition_id

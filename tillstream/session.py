@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
 def build_session(
@@ -33,17 +33,30 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster that scales on demand may have few cores just now."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which a table may be broadcast; negative if broadcasts are switched off."""
     return _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog of files one micro-batch takes; by default 256 MiB per core."""
+    """How much of a backlog of files one micro-batch takes; by default 256 MiB per task."""
     configured = spark.conf.get(BATCH_BYTES_SETTING, None)
     if configured:
         return _parse_bytes(configured)
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return _BATCH_BYTES_PER_TASK * parallelism(spark)
 
 
 def _parse_bytes(size: str) -> int:

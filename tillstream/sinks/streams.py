@@ -8,19 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream import fs
-from tillstream.session import default_settings
+from tillstream.session import default_settings, parallelism
 from tillstream.sinks.tables import KeyedTable
 from tillstream.workspace import new_path
 
 AVAILABLE_NOW = "available-now"
 
-# Keep state on disk, where it can outgrow the heap, and upload only what each batch changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class OutputInUseError(RuntimeError):
@@ -62,7 +56,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     elif run.trigger:
         writer = writer.trigger(processingTime=run.trigger)
-    with default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _state_settings(spark)):
         return writer.start(checkpointLocation=run.checkpoint)
 
 
@@ -135,6 +129,15 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk, in as many parts as there are tasks, and upload only its changes."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+    }
+
+
 def _claim(spark: SparkSession, checkpoint: str, output: str | None) -> str:
     """Tie an output folder to one checkpoint, and return the id that they share.
 

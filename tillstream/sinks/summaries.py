@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.joins import join_null_safe, with_keys
 from tillstream.operators.ranking import latest_rows
 from tillstream.schemas import INT, extend
 from tillstream.sinks.tables import AppendTable, KeyedTable
@@ -49,11 +48,10 @@ class RevisableSummary:
             return
         self.ledger.append(self._entries(versions, batch_id), batch_id)
 
-        touched = self.ledger.read_batches([batch_id]).select(*self.groups).distinct()
-        refreshed = self._summarize(with_keys(self.ledger.read(), touched))
-        refreshed = refreshed.withColumn("_remains", F.lit(True))
-        rows = join_null_safe(touched, refreshed, self.groups, "left")
-        self.summary.upsert(rows, batch_id, delete_when=F.col("_remains").isNull())
+        touched = self.ledger.read_batches([batch_id]).select(*self.groups)
+        is_empty = (F.sum("_copies") == 0).alias("_is_empty")
+        refreshed = self._summarize(self.ledger.lookup(touched), is_empty)
+        self.summary.upsert(refreshed, batch_id, delete_when=F.col("_is_empty"))
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -61,7 +59,7 @@ class RevisableSummary:
     def _entries(self, versions: DataFrame, batch_id: int) -> DataFrame:
         """The batch's winning versions with the sign +1, and those they displace with -1."""
         offered = latest_rows(versions, [self.key], self.order).withColumn("sign", F.lit(1))
-        history = with_keys(self.ledger.read(before=batch_id), versions.select(self.key))
+        history = self.ledger.lookup(versions.select(self.key), before=batch_id)
         held = latest_rows(history, [self.key], self.order).withColumn("sign", F.lit(-1))
 
         # Between equal versions the one already held stays.
@@ -69,7 +67,12 @@ class RevisableSummary:
         rivals = offered.unionByName(held).withColumn("_winner", F.first("sign").over(contest))
         return rivals.where(F.col("_winner") == 1)
 
-    def _summarize(self, entries: DataFrame) -> DataFrame:
-        current = entries.groupBy(*self.groups, *self.values).agg(F.sum("sign").alias("_copies"))
+    def _summarize(self, entries: DataFrame, *further: Column) -> DataFrame:
         copies = F.col("_copies")
-        return current.where(copies > 0).groupBy(*self.groups).agg(*self.measures(copies))
+        return (
+            entries.groupBy(*self.groups, *self.values)
+            .agg(F.sum("sign").alias("_copies"))
+            .withColumns({name: F.when(copies > 0, F.col(name)) for name in self.values})
+            .groupBy(*self.groups)
+            .agg(*self.measures(copies), *further)
+        )

@@ -5,7 +5,7 @@ nothing, a repeated batch is recognised, and a retry can read the table as it wa
 A table has one writer at a time and, like a stream checkpoint, needs an atomic rename.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,14 +35,23 @@ class AppendTable:
         return fs.exists(self.spark, self._folder(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows, unless that batch was added before."""
-        if not self.has_batch(batch_id):
-            write_atomically(rows.to(self.schema), self._folder(batch_id))
+        """Add the rows, unless that batch was added before. New batches must rise in number."""
+        applied = self.batches()
+        if batch_id in applied:
+            return
+        if applied and batch_id < applied[-1]:
+            raise ValueError(f"batch {batch_id} is older than batch {applied[-1]} of {self.path}")
+        write_atomically(rows.to(self.schema), self._folder(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches with a number below ``before``."""
         return self.read_batches(self.batches(before)).drop("batch")
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of :meth:`read` that equals some row of ``keys`` in all of its columns."""
+        rows = self.read(before)
+        return _search(rows, keys) if self.batches(before) else rows
+
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``batch``."""
         schema = extend(self.schema, batch=LONG)
@@ -87,42 +96,58 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
         """Apply a batch once. A row that meets ``delete_when`` removes its key instead."""
-        applied = self.changes.batches()
-        if batch_id in applied:
-            return
-        if applied and batch_id < applied[-1]:
-            raise ValueError(f"batch {batch_id} is older than batch {applied[-1]} of {self.path}")
         deleted = F.lit(False) if delete_when is None else delete_when
         self.changes.append(rows.withColumn("is_deleted", deleted), batch_id)
-        if (len(applied) + 1) % self.compact_every == 0:
+        if len(self.changes.batches()) % self.compact_every == 0:
             self._compact_if_worthwhile()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's contents, now or as they were before a batch."""
-        return self._resolve(before, None)
+        return self.read_part(lambda rows: rows, before)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The part of :meth:`read` that matches ``keys``, which has some or all key columns."""
-        return self._resolve(before, keys)
+        return self.read_part(lambda rows: _search(rows, keys), before)
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batches(before)[-1:]
-        changes = self.changes.batches(before)
-        return snapshot, [number for number in changes if not snapshot or number > snapshot[0]]
+    def read_part(
+        self, narrow: Callable[[DataFrame], DataFrame], before: int | None = None
+    ) -> DataFrame:
+        """Filter stored rows before versions are resolved, so that only those are shuffled.
 
-    def _resolve(self, before: int | None, keys: DataFrame | None) -> DataFrame:
+        Whenever ``narrow`` keeps a version of a key, it must also keep all later ones.
+        """
         snapshot, changes = self._live_batches(before)
         rows = self.changes.read_batches(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read_batches(snapshot))
-        if keys is not None:
-            rows = with_keys(rows, keys)
+        if snapshot or changes:
+            rows = narrow(rows)
         if len(snapshot) + len(changes) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col("is_deleted")).select(*self.schema.names)
 
+    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
+        snapshot = self.snapshots.batches(before)[-1:]
+        changes = self.changes.batches(before)
+        return snapshot, [number for number in changes if not snapshot or number > snapshot[0]]
+
     def _compact_if_worthwhile(self) -> None:
         snapshot, changes = self._live_batches(None)
         if 4 * self.changes.size_in_bytes(changes) >= self.snapshots.size_in_bytes(snapshot):
-            self.snapshots.append(self.read().withColumn("is_deleted", F.lit(False)), changes[-1])
+            by_key = self.read().orderBy(*self.keys)
+            self.snapshots.append(by_key.withColumn("is_deleted", F.lit(False)), changes[-1])
+
+
+def _search(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Match stored rows with keys, reading only the row groups within the keys' range.
+
+    Invoice numbers, offsets and times rise from batch to batch, so as a literal filter that range
+    lets Parquet statistics rule out the older part of a history.
+    """
+    # Fetched as text, because Python cannot hold every date that a wrong clock can produce.
+    ranges = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns]
+    for field, bounds in zip(keys.schema, keys.agg(*ranges).first()):
+        lowest, highest = (F.lit(bound).cast(field.dataType) for bound in bounds)
+        stored = stored.where(F.isnull(field.name) | F.col(field.name).between(lowest, highest))
+    return with_keys(stored, keys)

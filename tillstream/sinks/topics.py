@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
+from tillstream import fs
 from tillstream.schemas import BINARY, STRING, record
-from tillstream.sinks.streams import StreamRun, start_appending, start_query
+from tillstream.sinks.streams import OutputInUseError, StreamRun, start_appending, start_query
 from tillstream.sources.topics import KAFKA_SCHEME
 
 
@@ -19,6 +20,8 @@ def publish(messages: DataFrame, target: str) -> None:
     encoded = _encode(messages)
     if target.startswith(KAFKA_SCHEME):
         _to_kafka(encoded.select("topic", "key", "value").write, target).save()
+    elif fs.exists(messages.sparkSession, f"{target}/_spark_metadata"):
+        raise OutputInUseError(f"{target} belongs to a stream; readers would not see other files")
     else:
         encoded.write.mode("append").partitionBy("topic").parquet(target)
 

@@ -4,6 +4,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.functions.csv import DIALECT
@@ -66,10 +67,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a backlog in batches of bounded size and never skips a file for its age.
+
+    By default Spark ignores a file that is moved in with a modification time over a week old.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
+
+
 def stream_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Watch a folder and stream each new file once, as ``(source_file, line_text)``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.text(folder, recursiveFileLookup=True).select(
+    lines = file_stream_reader(spark).text(folder, recursiveFileLookup=True)
+    return lines.select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line_text")
     )
 

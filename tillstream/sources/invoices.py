@@ -1,9 +1,12 @@
 """Invoices out of the three feeds: topic records, JSON lines and stored arrivals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.functions.numbers import length_of
 from tillstream.functions.text import utf8_text
 from tillstream.functions.time import day_of_millis
 from tillstream.operators.json_decoding import decode_objects, split_documents
@@ -45,12 +48,19 @@ def read_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_invoices(read_table(spark, data_dir, "invoices"))
 
 
-def sold_items(invoices: DataFrame, *header: Column | str) -> DataFrame:
-    """The line items of stored invoices that name an item, each with the given header columns."""
-    lines = flatten(invoices, header, "invoice_line_items")
+def sold_items(
+    invoices: DataFrame, header: Sequence[Column | str] = (), fields: Sequence[str] = ()
+) -> DataFrame:
+    """The lines of stored invoices that name an item: header columns, ``item_code`` and fields."""
+    lines = flatten(invoices, header, "invoice_line_items", ["item_code", *fields])
     return lines.where(F.col("item_code").isNotNull())
 
 
+def line_count() -> Column:
+    """The number of lines of a stored invoice, taken from one field so that no other is read."""
+    return length_of("invoice_line_items.item_qty")
+
+
 def sale_day() -> Column:
     """The UTC date of a stored invoice by the till's clock."""
     return day_of_millis(F.col("created_time")).alias("sale_day")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillstream import fs
 from tillstream.schemas import TABLES
 from tillstream.session import batch_bytes
+from tillstream.sources.files import file_stream_reader
 from tillstream.workspace import scratch_folder
 
 
@@ -28,8 +29,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
         # A file stream takes folders and patterns, so a single file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.parquet(path)
+    return file_stream_reader(spark).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstream import fs
 from tillstream.operators.joins import join_lookup
 from tillstream.schemas import LONG, TOPIC_RECORD, record
+from tillstream.session import parallelism
 from tillstream.sinks.files import write_atomically
 from tillstream.sources.tables import stream_parquet, table_path
 
@@ -65,7 +66,7 @@ class KafkaTopics:
         return self._stream(topic, "latest")
 
     def _stream(self, topic: str | None, starting: str) -> DataFrame:
-        per_batch = self.records_per_task * self.spark.sparkContext.defaultParallelism
+        per_batch = self.records_per_task * parallelism(self.spark)
         options = self.options(topic, starting) | {"maxOffsetsPerTrigger": str(per_batch)}
         return from_kafka_columns(self.spark.readStream.load(format="kafka", **options))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import floor_div
 from tillstream.functions.time import MINUTE_MS
-from tillstream.operators.joins import prune_history, salted_join, with_keys
+from tillstream.operators.joins import salted_join
 from tillstream.registry import query
 from tillstream.schemas import INVOICE_ARRIVAL, LONG, extend, project
 from tillstream.sinks.streams import StreamRun, one_off_run, start_batches
@@ -46,12 +46,9 @@ def suspicious_uses(uses: DataFrame, window_ms: int) -> DataFrame:
     ).where(F.col("place") <= 2)
 
     elapsed = F.col("created_time") - F.col("seen_at")
-    return (
-        salted_join(slotted, witnesses, [_CARD, "slot"], spread=["arrival_id"])
-        .where((F.col("seen_in") != F.col("store_id")) & elapsed.between(0, window_ms))
-        .select(*_USE.names)
-        .distinct()
-    )
+    testifies = [F.col("seen_in") != F.col("store_id"), elapsed.between(0, window_ms)]
+    found = salted_join(slotted, witnesses, [_CARD, "slot"], ["arrival_id"], "left_semi", testifies)
+    return found.select(*_USE.names)
 
 
 def _slot(window_ms: int) -> Column:
@@ -75,13 +72,10 @@ def start_card_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
-        uses = history.read_batches([batch_id]).drop("batch")
-        if history.batches(before=batch_id):
-            earlier = prune_history(history.read(before=batch_id), "slot", uses, adjacent)
-            uses = uses.unionByName(with_keys(earlier, uses.select(_CARD, adjacent)))
-        with cached(uses):
-            raised = with_keys(alerts.read(before=batch_id), uses.select("arrival_id"))
-            found = suspicious_uses(uses, window_ms)
+        new = history.read_batches([batch_id]).drop("batch")
+        with cached(history.lookup(new.select(_CARD, adjacent), before=batch_id)) as earlier:
+            raised = alerts.lookup(earlier.select("arrival_id"), before=batch_id)
+            found = suspicious_uses(new.unionByName(earlier), window_ms)
             alerts.append(found.join(raised, "arrival_id", "left_anti"), batch_id)
 
     usable = arrivals.where(present(_CARD, "store_id") & (F.col("created_time") > 0))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import floor_div
 from tillstream.functions.time import HOUR_MS, millis_between
-from tillstream.operators.joins import prune_history, salted_join, with_keys
+from tillstream.operators.joins import salted_join, with_keys
 from tillstream.registry import query
 from tillstream.schemas import INVOICE, LONG, STRING, TIMESTAMP, extend, project, record
 from tillstream.sinks.streams import StreamRun, one_off_run, start_batches
@@ -29,7 +29,7 @@ _IDS = record(
 )
 _SIGHTING = extend(_IDS, msg_time=TIMESTAMP, landed_at=TIMESTAMP, slot=LONG)
 
-# Copies on both sides multiply, so an invoice number counts as hot long before its rows fill a task.
+# Copies on both sides multiply, so an invoice number is hot long before its rows fill a task.
 _RECORDS_PER_TASK = 1_000
 
 
@@ -42,25 +42,9 @@ def match_sightings(records: DataFrame, lines: DataFrame, window_ms: int) -> Dat
     lines = lines.select(*_LINE_ID, "invoice_number", "landed_at", _slots_around(1))
     apart = F.abs(F.unix_micros("landed_at") - F.unix_micros("msg_time"))
     delay = millis_between(F.col("msg_time"), F.col("landed_at")).alias("delay_ms")
-    candidates = salted_join(
-        records, lines, ["invoice_number", "slot"], _RECORD_ID, rows_per_task=_RECORDS_PER_TASK
-    )
-    matched = candidates.where(apart <= window_ms * 1000).select(*_IDS.names, delay)
-
-    # Whether a record has a match at all follows from the extreme times of each adjacent slot.
-    own_slot = floor_div(F.unix_millis("landed_at"), window_ms)
-    nearest = lines.groupBy("invoice_number", "slot").agg(
-        F.max(F.when(own_slot <= F.col("slot"), F.unix_micros("landed_at"))).alias("last_up_to"),
-        F.min(F.when(own_slot > F.col("slot"), F.unix_micros("landed_at"))).alias("first_after"),
-    )
-    sent = F.unix_micros("msg_time")
-    distance = F.least(sent - F.col("last_up_to"), F.col("first_after") - sent)
-    unmatched = (
-        salted_join(records, nearest, ["invoice_number", "slot"], _RECORD_ID, "left")
-        .where(distance.isNull() | (distance > window_ms * 1000))
-        .select(*_RECORD_ID, "invoice_number")
-    )
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    keys, in_time = ["invoice_number", "slot"], [apart <= window_ms * 1000]
+    matched = salted_join(records, lines, keys, _RECORD_ID, "left", in_time, _RECORDS_PER_TASK)
+    return matched.select(*_IDS.names, delay)
 
 
 def _slots_around(distance: int) -> Column:
@@ -86,11 +70,10 @@ def start_feed_matching(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
         new = log.read_batches([batch_id]).drop("batch")
-        earlier = log.read(before=batch_id)
-        if log.batches(before=batch_id):
-            # A new line reopens records one slot away, whose lines lie one slot further still.
-            earlier = prune_history(earlier, "slot", new, _slots_around(2))
-        with cached(with_keys(earlier, new.select("invoice_number", _slots_around(2)))) as related:
+
+        # A new line reopens records one slot away, whose lines lie one slot further still.
+        nearby = new.select("invoice_number", _slots_around(2))
+        with cached(log.lookup(nearby, before=batch_id)) as related:
             confirmed = new.where(~is_record).select("invoice_number", _slots_around(1))
             to_match = new.unionByName(with_keys(related, confirmed)).where(is_record)
             lines = new.unionByName(related).where(~is_record)

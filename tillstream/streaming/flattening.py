@@ -179,7 +179,7 @@ def invoice_flatten_topic_stream(spark: SparkSession, data_dir: str) -> DataFram
 def invoice_flatten_from_latest(
     spark: SparkSession, data_dir: str, subscribed_at: datetime = datetime(2025, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Start the topic flattener at a topic's end; per partition, what it skipped, read and wrote."""
+    """Start the flattener at a topic's end; per partition, what it skipped, read and wrote."""
     topics = stored_topics(spark, data_dir)
     output, run = one_off_run(spark, "topic-flattener")
     starts = topics.pin_start_offsets(INVOICE_TOPIC, run.checkpoint, as_of=subscribed_at)

@@ -3,76 +3,54 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import length_of
-from tillstream.operators.joins import join_lookup, prune_history, with_keys
+from tillstream.operators.joins import join_lookup
 from tillstream.operators.nested import flatten
 from tillstream.operators.ranking import top_rows
 from tillstream.registry import query
-from tillstream.schemas import (
-    BINARY,
-    DATE,
-    DOUBLE,
-    INVOICE_ARRIVAL,
-    LONG,
-    STORED_INVOICE,
-    TIMESTAMP,
-    extend,
-)
+from tillstream.schemas import BINARY, INVOICE_ARRIVAL, LONG, STORED_INVOICE, TIMESTAMP, extend
 from tillstream.sinks.streams import StreamRun, one_off_run, start_appending, start_batches
 from tillstream.sinks.tables import AppendTable, KeyedTable
-from tillstream.sources.invoices import sale_day
+from tillstream.sources.invoices import line_count
 from tillstream.sources.tables import read_table, replay_in_order, stream_table
-from tillstream.workspace import cached
 
 ENRICHED_LINE = (
     "arrival_id bigint, line_no int, item_code string, item_price double, item_qty int, "
     "listed boolean, category string, list_price double, discount double"
 )
 
-
-def fingerprint() -> Column:
-    """A SHA-256 digest of an invoice's contents, leaving out how and when it arrived."""
-    contents = _without_signed_zeros(F.struct(*STORED_INVOICE.names), STORED_INVOICE)
-    return F.unhex(F.sha2(F.to_json(contents), 256))
+# The sign of a field value of -0.0, which equals 0.0 but is spelled differently in JSON.
+_SIGN_OF_ZERO = r'-(?<=[a-z]":-)(?=0\.0[,}])'
 
 
-def _without_signed_zeros(value: Column, kind: DataType) -> Column:
-    """-0.0 equals 0.0 but is spelled differently in JSON; adding 0.0 removes the sign."""
-    if isinstance(kind, StructType):
-        fields = [_without_signed_zeros(value[f.name], f.dataType).alias(f.name) for f in kind]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: _without_signed_zeros(element, kind.elementType))
-    return value + 0.0 if kind == DOUBLE else value
+def fingerprint() -> Column:
+    """A SHA-256 digest of an invoice's contents. Without a number, no two arrivals are alike."""
+    identity = F.when(~present("invoice_number"), F.col("arrival_id")).alias("identity")
+    contents = F.to_json(F.struct(identity, *STORED_INVOICE.names), {"ignoreNullFields": "true"})
+    return F.unhex(F.sha2(F.regexp_replace(contents, _SIGN_OF_ZERO, ""), 256))
 
 
 def passed_invoices(spark: SparkSession, output: str) -> AppendTable:
-    return AppendTable(spark, output, extend(INVOICE_ARRIVAL, fingerprint=BINARY, sale_day=DATE))
+    return AppendTable(spark, output, extend(INVOICE_ARRIVAL, fingerprint=BINARY))
 
 
 def start_deduplication(arrivals: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Pass the first arrival of each invoice's contents, and every arrival without a number.
 
     Batches must come in ``arrival_id`` order. The output's own fingerprints are the memory, so a
-    resend is recognised however late it comes; only the sale days of the batch are searched.
+    resend is recognised however late it comes. Spark's streaming ``dropDuplicates`` would keep an
+    arbitrary copy from a batch, and send all copies of an invoice to one task.
     """
     passed = passed_invoices(arrivals.sparkSession, output)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            numbered = batch.where(present("invoice_number"))
-            fresh = top_rows(numbered, ["fingerprint"], ["arrival_id"], 1, "copy").drop("copy")
-            if passed.batches(before=batch_id):
-                history = prune_history(passed.read(batch_id), "sale_day", batch, sale_day())
-                seen = with_keys(history.select("fingerprint"), numbered.select("fingerprint"))
-                fresh = fresh.join(seen, "fingerprint", "left_anti")
-            passed.append(fresh.unionByName(batch.where(~present("invoice_number"))), batch_id)
+        marked = batch.withColumn("fingerprint", fingerprint())
+        firsts = top_rows(marked, ["fingerprint"], ["arrival_id"], 1, "copy_no")
+        seen = passed.lookup(batch.select("invoice_number").dropna(), before=batch_id)
+        passed.append(firsts.join(seen, "fingerprint", "left_anti"), batch_id)
 
-    marked = arrivals.withColumns({"fingerprint": fingerprint(), "sale_day": sale_day()})
-    return start_batches(marked, apply_batch, output, "invoice-deduplication", run)
+    return start_batches(arrivals, apply_batch, output, "invoice-deduplication", run)
 
 
 def latest_invoices(spark: SparkSession, output: str) -> KeyedTable:
@@ -92,37 +70,36 @@ def start_upsert(arrivals: DataFrame, output: str, run: StreamRun) -> StreamingQ
     table = latest_invoices(arrivals.sparkSession, output)
     quarantine = unnumbered_invoices(arrivals.sparkSession, output)
 
+    # The batch is not cached: caching nested rows costs more than reading their files again.
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.append(batch.where(~present("invoice_number")), batch_id)
-            offered = batch.where(present("invoice_number")).withColumns(
-                {"arrivals": F.lit(1), "first_landed_at": F.col("landed_at")}
-            )
-            merged = (
-                offered.unionByName(table.lookup(offered.select("invoice_number"), batch_id))
-                .groupBy("invoice_number")
-                .agg(
-                    F.max_by(F.struct(*INVOICE_ARRIVAL.names), "arrival_id").alias("winner"),
-                    F.sum("arrivals").alias("arrivals"),
-                    F.min("first_landed_at").alias("first_landed_at"),
-                )
+        quarantine.append(batch.where(~present("invoice_number")), batch_id)
+        offered = batch.where(present("invoice_number")).withColumns(
+            {"arrivals": F.lit(1), "first_landed_at": F.col("landed_at")}
+        )
+        merged = (
+            offered.unionByName(table.lookup(offered.select("invoice_number"), batch_id))
+            .groupBy("invoice_number")
+            .agg(
+                F.max_by(F.struct(*INVOICE_ARRIVAL.names), "arrival_id").alias("winner"),
+                F.sum("arrivals").alias("arrivals"),
+                F.min("first_landed_at").alias("first_landed_at"),
             )
-            table.upsert(merged.select("winner.*", "arrivals", "first_landed_at"), batch_id)
+        )
+        table.upsert(merged.select("winner.*", "arrivals", "first_landed_at"), batch_id)
 
     return start_batches(arrivals, apply_batch, output, "invoice-upsert", run)
 
 
 def enrich_line_items(arrivals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Line items with their catalog category and list price, and the discount against it."""
-    lines = flatten(arrivals, ["arrival_id"], "invoice_line_items", position="line_no")
+    fields = ["item_code", "item_price", "item_qty"]
+    lines = flatten(arrivals, ["arrival_id"], "invoice_line_items", fields, position="line_no")
     listing = catalog.select("item_code", F.lit(True).alias("listed"), "category", "list_price")
     discount = (F.col("list_price") - F.col("item_price")) * F.col("item_qty")
     return join_lookup(lines, listing, ["item_code"], ["arrival_id", "line_no"], "left").select(
         "arrival_id",
         "line_no",
-        "item_code",
-        "item_price",
-        "item_qty",
+        *fields,
         F.col("listed").isNotNull().alias("listed"),
         "category",
         "list_price",
@@ -160,7 +137,7 @@ def invoice_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_id",
         "payment_method",
         "total_amount",
-        length_of("invoice_line_items").alias("line_items"),
+        line_count().alias("line_items"),
         "arrivals",
         "first_landed_at",
     )

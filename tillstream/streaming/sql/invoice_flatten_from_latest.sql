@@ -1,6 +1,7 @@
 WITH starts AS (
     SELECT partition_id, coalesce(
-        max(msg_offset) FILTER (msg_time < TIMESTAMPTZ '2025-03-01 00:00:00+00') + 1, min(msg_offset)
+        max(msg_offset) FILTER (msg_time < TIMESTAMPTZ '2025-03-01 00:00:00+00') + 1,
+        min(msg_offset)
     ) AS start_offset
     FROM topic_records
     WHERE topic = 'invoices'

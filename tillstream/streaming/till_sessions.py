@@ -4,6 +4,8 @@ Spark's session windows either drop late rows or rewrite every session in each b
 is merged with just the stored sessions that it can reach.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,23 +75,26 @@ def start_sessions(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(session_fragments(batch, gap_ms)) as fragments:
-            stored = table.lookup(fragments.select(*_TILL), before=batch_id)
-            nearby = _within_reach(stored, fragments, gap_ms)
+            nearby = table.read_part(partial(_within_reach, fragments, gap_ms), before=batch_id)
             merged = merge_sessions(fragments.unionByName(nearby), gap_ms)
-            changes = merged.join(nearby.select(*_SESSION_KEY), _SESSION_KEY, "full")
+
+            # A session's end never moves back, not even on deletion, as reading by reach requires.
+            former = nearby.select(*_SESSION_KEY, F.col("last_time").alias("former_end"))
+            changes = merged.join(former, _SESSION_KEY, "full")
+            changes = changes.withColumn("last_time", F.coalesce("last_time", "former_end"))
             table.upsert(changes, batch_id, delete_when=F.col("invoices").isNull())
 
     sales = arrivals.select(*_TILL, "created_time", "total_amount")
     return start_batches(sales, apply_batch, output, "till-sessions", run)
 
 
-def _within_reach(sessions: DataFrame, fragments: DataFrame, gap_ms: int) -> DataFrame:
+def _within_reach(fragments: DataFrame, gap_ms: int, sessions: DataFrame) -> DataFrame:
     reach = fragments.groupBy(*_TILL).agg(
         (F.min("first_time") - gap_ms).alias("earliest"),
         (F.max("last_time") + gap_ms).alias("latest"),
     )
     overlaps = (F.col("last_time") >= F.col("earliest")) & (F.col("first_time") <= F.col("latest"))
-    return sessions.join(reach, _TILL).where(overlaps).select(*_SESSION.names)
+    return sessions.join(reach, _TILL).where(overlaps).select(*sessions.columns)
 
 
 @query

@@ -22,9 +22,15 @@ _STAMP = project(TOPIC_RECORD, [*PARTITION, "msg_offset", "msg_time"])
 
 
 def start_archiver(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
-    """Copy every record unchanged and exactly once into a folder per topic and UTC day."""
+    """Copy every record unchanged and exactly once into a folder per topic and UTC day.
+
+    Rebalancing gives a busy day several tasks, and keeps late records from leaving a tiny file for
+    every task in every past day.
+    """
+    folders = ["topic", "msg_day"]
     dated = records.withColumn("msg_day", day_of_timestamp(F.col("msg_time")))
-    return start_appending(dated, output, "topic-archiver", run, partition_by=["topic", "msg_day"])
+    gathered = dated.hint("rebalance", *folders)
+    return start_appending(gathered, output, "topic-archiver", run, partition_by=folders)
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:

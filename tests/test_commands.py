@@ -10,6 +10,7 @@ from tests.awkward_tables import AwkwardTables
 from tests.builders import Feed, arrival, bag, topic_record
 from tillstream.cli import main
 from tillstream.commands import STREAMS
+from tillstream.plans.monthly_loads import DailySalesTable, LineItemTable
 from tillstream.schemas import UPLOAD_COLUMNS
 from tillstream.sinks.topics import read_published
 
@@ -56,6 +57,14 @@ def test_list_and_run(spark, data_dir, output, capsys):
         command("run", "nothing", data_dir)
 
 
+def test_run_with_a_parameter(spark, topics, output):
+    arguments = ["run", "topic_reset_to_time", topics.parent, "--output", output]
+    command(*arguments, "--param", "moment=2025-01-06T00:00:01")
+    assert bag(spark.read.parquet(output), "start_offset") == bag([(4,)])
+    with pytest.raises(SystemExit, match="choose from: moment"):
+        command(*arguments, "--param", "other=1")
+
+
 @pytest.mark.parametrize("odd_ages", [[], ["NA", "thirty", ""]])
 @pytest.mark.parametrize("options", [[], ["--schema", "Age string, Country string"]])
 def test_count_respondents(inbox, capsys, odd_ages, options):
@@ -178,6 +187,20 @@ def test_encode_and_decode_invoices(spark, topics, output, tmp_path):
     assert bag(dead_letters, "msg_offset", "msg_value") == bag([(2, b"broken")])
 
 
+def test_commands_on_a_load_of_invoices(spark, tmp_path, output):
+    load = Feed(spark, tmp_path, "invoices").add([arrival(1), arrival(2, total_amount=3.0)]).path
+    command("validate-invoices", load, f"{output}/accepted", f"{output}/quarantine")
+    for _ in range(2):
+        command("backfill-lines", load, f"{output}/by-day")
+        command("merge-lines", load, 202501, f"{output}/merged")
+        command("refresh-sales", load, 202501, f"{output}/sales")
+
+    assert bag(spark.read.parquet(f"{output}/quarantine"), "reasons") == bag([("bad_total",)])
+    assert spark.read.parquet(f"{output}/by-day").count() == 2
+    assert LineItemTable(spark, f"{output}/merged").read().count() == 2
+    assert bag(DailySalesTable(spark, f"{output}/sales").read(), "revenue") == bag([(13.0,)])
+
+
 def test_scan_documents(spark, inbox, output):
     (inbox / "two.json").write_text(json.dumps([INVOICE, {}], indent=2))
     (inbox / "cut.json").write_text(json.dumps(INVOICE, indent=2)[:-9])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.operators.itemsets import frequent_sets, pair_counts
-from tillstream.operators.joins import join_lookup, salted_join, with_keys
+from tillstream.operators.joins import join_lookup, many_to_many_join, salted_join, with_keys
 from tillstream.operators.medians import exact_medians
 from tillstream.operators.nested import flatten
 from tillstream.operators.running import with_row_numbers, with_running
@@ -91,11 +91,26 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large, ho
     other = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key long, x string")
 
     joined = salted_join(rows, other, ["key"], ["id"], how, rows_per_task=25)
-    assert bag(joined) == bag(rows.join(other, "key", how))
+    assert bag(joined, "key", "id", "x") == bag(rows.join(other, "key", how))
     tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
     assert sum(row.key == 0 for row in tasks) > 4
 
 
+@pytest.mark.parametrize(("left_copies", "right_copies"), [(1, 1), (90, 1), (1, 90), (90, 90)])
+def test_many_to_many_join_spreads_either_side(spark, as_if_large, left_copies, right_copies):
+    def side(name: str, copies: int, others: list):
+        keys = ["hot"] * copies + others
+        return spark.createDataFrame(list(enumerate(keys)), f"{name} int, key string")
+
+    left, right = side("a", left_copies, ["x", "y", None]), side("b", right_copies, ["x", None])
+    found = many_to_many_join(left, right, ["key"], ["a"], ["b"], [F.expr("2 * a <= b")], 5)
+
+    on = [left["key"] == right["key"], F.expr("2 * a <= b")]
+    assert bag(found, "a", "b") == bag(left.join(right, on, "left"), "a", "b")
+    tasks = found.select("key", F.spark_partition_id()).distinct().collect()
+    assert (sum(row.key == "hot" for row in tasks) > 4) == (left_copies + right_copies > 2)
+
+
 @pytest.mark.parametrize(("limit", "is_salted"), [("10MB", False), ("1", True), ("-1", True)])
 def test_lookup_is_broadcast_only_within_the_limit(spark, configure, capsys, limit, is_salted):
     configure("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -42,6 +42,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(parameter.name, metavar=parameter.name.upper())
     elif default is False:
         parser.add_argument(option, action="store_true")
+    elif default == ():
+        parser.add_argument(option, action="append", default=[])
     elif default is None:
         parser.add_argument(option)
     else:

@@ -4,12 +4,24 @@ Topics are addressed as ``kafka://host:port`` or as the path of stored records.
 interval such as ``30 seconds``, or ``available-now`` to catch up and stop.
 """
 
+import json
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from functools import partial
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans import invoice_files, invoice_messages, pairs, survey_uploads, topic_text
+from tillstream.plans import (
+    invoice_files,
+    invoice_messages,
+    invoice_tables,
+    monthly_loads,
+    pairs,
+    survey_uploads,
+    topic_text,
+)
 from tillstream.plans.loyalty import POINTS_RATE
 from tillstream.registry import named_queries
 from tillstream.schemas import INVOICE_ARRIVAL
@@ -50,9 +62,19 @@ STREAMS = {
 }
 
 
-def run(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> None:
-    """Run a named query on the tables in DATA_DIR; show its first rows or save it as Parquet."""
-    result = _choose(named_queries(), query)(spark, data_dir)
+def run(
+    spark: SparkSession,
+    query: str,
+    data_dir: str,
+    output: str | None = None,
+    param: Sequence[str] = (),
+) -> None:
+    """Run a named query on the tables in DATA_DIR; show its first rows or save it as Parquet.
+
+    Each --param NAME=VALUE sets a parameter of the query, such as moment=2025-03-05T12:00 (UTC).
+    """
+    function = _choose(named_queries(), query)
+    result = function(spark, data_dir, **_parse_parameters(function, param))
     if output:
         result.write.parquet(output)
     else:
@@ -74,11 +96,9 @@ def count_respondents(
     counts.orderBy(F.desc("count"), "Country").show(rows, truncate=False)
 
 
-def load_responses(
-    spark: SparkSession, folder: str, output: str, quarantine: str, mode: str = "errorifexists"
-) -> None:
+def load_responses(spark: SparkSession, folder: str, output: str, quarantine: str) -> None:
     """Load a folder of CSV responses into a typed table, and quarantine broken lines."""
-    survey_uploads.load_uploads(spark, folder, output, quarantine, mode)
+    survey_uploads.load_uploads(spark, folder, output, quarantine)
 
 
 def export_pairs(
@@ -215,8 +235,7 @@ def dump_topic(
 
 def encode_invoices(spark: SparkSession, table: str, target: str, topic: str) -> None:
     """Publish a table of stored invoices as JSON messages keyed by invoice number."""
-    invoices = spark.read.schema(INVOICE_ARRIVAL).parquet(table)
-    publish(invoice_messages.encode_invoices(invoices, topic), target)
+    publish(invoice_messages.encode_invoices(_arrivals(spark, table), topic), target)
 
 
 def decode_invoices(
@@ -243,6 +262,48 @@ def compact_files(spark: SparkSession, folder: str, output: str) -> None:
     invoice_files.compact_by_week(files.read_numbered_lines(spark, folder), output).show()
 
 
+def validate_invoices(spark: SparkSession, table: str, accepted: str, quarantine: str) -> None:
+    """Split a table of stored invoices into accepted ones and a quarantine with reasons."""
+    invoice_tables.validate_invoices(_arrivals(spark, table), accepted, quarantine)
+
+
+def backfill_lines(spark: SparkSession, table: str, output: str) -> None:
+    """Flatten stored invoices into a line item table by day, replacing the days they cover."""
+    invoice_tables.backfill_line_items(_arrivals(spark, table), output)
+
+
+def merge_lines(spark: SparkSession, load: str, load_no: str, output: str) -> None:
+    """Merge one numbered load of invoices into a line item table, once. Numbers must rise."""
+    monthly_loads.LineItemTable(spark, output).merge(_arrivals(spark, load), int(load_no))
+
+
+def refresh_sales(spark: SparkSession, load: str, load_no: str, output: str) -> None:
+    """Refresh daily sales per store with one numbered load of invoices, once. Numbers must rise."""
+    monthly_loads.DailySalesTable(spark, output).refresh(_arrivals(spark, load), int(load_no))
+
+
+def _arrivals(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(INVOICE_ARRIVAL).parquet(path)
+
+
+def _parse_parameters(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """``name=value`` texts as keyword arguments, each of the type of the parameter's default."""
+    defaults = {p.name: p.default for p in list(signature(function).parameters.values())[2:]}
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        parse = _PARSERS.get(type(_choose(defaults, name)), str)
+        arguments[name] = parse(text)
+    return arguments
+
+
+def _parse_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+_PARSERS = {datetime: _parse_moment, date: date.fromisoformat, int: int, bool: json.loads}
+
+
 def _keying(topic: str, separator: str | None) -> tuple[list[str], str]:
     return ([topic], separator) if separator else ([], topic_text.KEY_SEPARATOR)
 
@@ -270,4 +331,8 @@ COMMANDS = (
     scan_documents,
     infer_schema,
     compact_files,
+    validate_invoices,
+    backfill_lines,
+    merge_lines,
+    refresh_sales,
 )

@@ -60,8 +60,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Weighted PageRank of an undirected graph, as ``(node, degree, score)``; scores sum to 1.
 
     ``edges`` has each ``(source, target, weight)`` once. The edges are shuffled once and then stay
-    put. If the measured node table fits the broadcast limit, the scores are sent to them; if not,
-    each iteration is an ordinary join.
+    put. If the measured node table fits the broadcast limit, an iteration shuffles nothing; if
+    not, it shuffles only scores.
     """
     links = both_directions(materialize(edges))
     table = Lookup.of(
@@ -78,7 +78,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     received = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
 
     scores = nodes.select("source", F.lit(1 / node_count).alias("score"))
-    with cached(transitions.repartition("target") if is_small else transitions) as transitions:
+    with cached(transitions.repartition("target" if is_small else "source")) as transitions:
         for done in range(1, iterations + 1):
             scores = along_links(transitions, scores).groupBy("target").agg(received)
             scores = scores.toDF("source", "score")

@@ -12,7 +12,7 @@ from tillstream.session import broadcast_bytes
 from tillstream.workspace import materialize_measured
 
 _MAX_SALTED_KEYS = 10_000
-_STREAM_SALTS = 64
+_STREAM_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -70,25 +70,68 @@ def salted_join(
     """An inner, left or semi join that divides each hot key of ``rows`` among several tasks.
 
     Rows are divided by a hash of their ``spread`` columns, so a retried task makes the same
-    choice, and only the partners of hot keys are copied. The hottest keys are salted and all
-    others join as usual. A stream cannot be counted first, so there every key is divided.
+    choice, and only the partners of hot keys are copied. A stream cannot be counted first, so
+    there every key is divided.
     """
-    if rows.isStreaming:
-        salts = F.lit(_STREAM_SALTS)
+    hot = None if rows.isStreaming else _hot_keys(rows, keys, rows_per_task)
+    rows, other = _salt(rows, other, hot, spread, "_salt")
+    return _join(rows, other, [*keys, "_salt"], eq, how, conditions).drop("_salt")
+
+
+def many_to_many_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    other_id: Sequence[str],
+    conditions: Sequence[Column] = (),
+    rows_per_task: int = 2_000,
+) -> DataFrame:
+    """A left join in which a key may be hot on either side, or on both.
+
+    Such a key is cut into a grid whose cells each join ``rows_per_task`` rows of both sides.
+    """
+    hot_others = _hot_keys(other, keys, rows_per_task)
+    if hot_others is None:
+        return salted_join(rows, other, keys, row_id, "left", conditions, rows_per_task)
+
+    left, right = _salt(rows, other, _hot_keys(rows, keys, rows_per_task), row_id, "_across")
+    right, left = _salt(right, left, hot_others, other_id, "_down")
+    cell = ["_across", "_down"]
+    matched = _join(left, right, [*keys, *cell], eq, "inner", conditions).drop(*cell)
+
+    # No single cell can tell that a row has no partner at all.
+    unmatched = rows.join(matched.select(*row_id).distinct(), list(row_id), "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys that need most tasks, with the number of ``_parts``. All others join as usual."""
+    hottest = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"))
+        .limit(_MAX_SALTED_KEYS)
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+
+
+def _salt(
+    rows: DataFrame, other: DataFrame, hot: DataFrame | None, spread: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one of its key's parts, and each of its partners all of them."""
+    if hot is None:
+        parts = F.lit(_STREAM_PARTS if rows.isStreaming else 1)
     else:
-        hot = (
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"), *keys)
-            .limit(_MAX_SALTED_KEYS)
-        )
-        rows = rows.join(F.broadcast(hot), list(keys), "left")
-        other = other.join(F.broadcast(hot), list(keys), "left")
-        salts = F.coalesce("_salts", F.lit(1))
-    divided = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), salts)).drop("_salts")
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return _join(divided, copied, [*keys, "_salt"], eq, how, conditions).drop("_salt")
+        keys = hot.drop("_parts").columns
+        rows, other = (side.join(F.broadcast(hot), keys, "left") for side in (rows, other))
+        parts = F.coalesce("_parts", F.lit(1))
+    return (
+        rows.withColumn(salt, F.pmod(F.xxhash64(*spread), parts)).drop("_parts"),
+        other.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"),
+    )
 
 
 def join_null_safe(

@@ -75,7 +75,7 @@ def lag_report(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def shift_positions(records: DataFrame, commits: DataFrame, shift: int = -2) -> DataFrame:
+def shift_positions(records: DataFrame, commits: DataFrame, shift: int) -> DataFrame:
     """Move each committed position by ``shift`` offsets, but not out of the retained log."""
     moved = F.least(F.greatest(F.col("position") + shift, "first_offset"), "end_offset")
     progress = _progress(records, commits, shift)
@@ -181,9 +181,9 @@ def topic_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def topic_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_rewind(spark: SparkSession, data_dir: str, shift: int = -2) -> DataFrame:
     """Write the positions that lie two offsets back, and count what they would replay."""
-    positions = shift_positions(*_records_and_commits(spark, data_dir))
+    positions = shift_positions(*_records_and_commits(spark, data_dir), shift)
     return write_table(positions, new_path(spark, "shifted-positions"))
 
 

@@ -27,7 +27,7 @@ def encode_invoices(invoices: DataFrame, topic: str = INVOICE_TOPIC) -> DataFram
 
 
 def load_invoice_records(
-    records: DataFrame, output: str, dead_letters: str, mode: str = "errorifexists"
+    records: DataFrame, output: str, dead_letters: str
 ) -> tuple[DataFrame, DataFrame]:
     """Decode records into a nested table and keep the undecodable ones; return both tables.
 
@@ -36,11 +36,11 @@ def load_invoice_records(
     """
     records = records.where(F.col("msg_value").isNotNull())
     decoded = decode_records(records).where(F.col("invoice").isNotNull())
-    table = write_table(decoded.select("partition_id", "msg_offset", "invoice.*"), output, mode)
+    table = write_table(decoded.select("partition_id", "msg_offset", "invoice.*"), output)
 
     # An empty schema only checks the syntax.
     malformed = decode_records(records, record()).where(F.col("invoice").isNull())
-    return table, write_table(malformed.drop("invoice"), dead_letters, mode)
+    return table, write_table(malformed.drop("invoice"), dead_letters)
 
 
 def reconcile_feeds(file_lines: DataFrame, records: DataFrame) -> DataFrame:

@@ -75,14 +75,14 @@ def _missing_or_apart(left: Column, right: Column) -> Column:
 
 
 def validate_invoices(
-    invoices: DataFrame, accepted: str, quarantine: str, mode: str = "errorifexists"
+    invoices: DataFrame, accepted: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write each invoice to the accepted table or, with its ``reasons``, to the quarantine."""
     judged = invoices.withColumn("reasons", rejection_reasons())
     is_valid = F.col("reasons") == ""
     return (
-        write_table(judged.where(is_valid).drop("reasons"), accepted, mode),
-        write_table(judged.where(~is_valid), quarantine, mode),
+        write_table(judged.where(is_valid).drop("reasons"), accepted),
+        write_table(judged.where(~is_valid), quarantine),
     )
 
 

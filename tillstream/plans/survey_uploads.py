@@ -42,9 +42,7 @@ def count_uploads_by_country(
     return count_by_country(read_csv(spark, folder, schema), age_limit)
 
 
-def load_uploads(
-    spark: SparkSession, folder: str, output: str, quarantine: str, mode: str = "errorifexists"
-) -> DataFrame:
+def load_uploads(spark: SparkSession, folder: str, output: str, quarantine: str) -> DataFrame:
     """Load a folder of CSV files into a typed table, and return that table.
 
     A line with too few or too many fields, or with an unclosed quote, goes to the quarantine
@@ -55,7 +53,7 @@ def load_uploads(
     well_formed = csv.has_fields(line, len(UPLOAD_COLUMNS))
 
     rejected = body.where(~well_formed).select("file_name", "line_no", "line_text")
-    write_table(rejected, quarantine, mode)
+    write_table(rejected, quarantine)
 
     fields = F.from_csv(line, UPLOAD_AS_TEXT.simpleString(), csv.DIALECT)
     typed = {
@@ -63,7 +61,7 @@ def load_uploads(
         "Age": parse_integer(F.trim("Age"), "int"),
     }
     responses = body.where(well_formed).select(F.inline(F.array(fields))).withColumns(typed)
-    return write_table(responses, output, mode)
+    return write_table(responses, output)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def format_records(
     return records.select("topic", "partition_id", "msg_offset", line.alias("line"))
 
 
-def write_dump(formatted: DataFrame, output: str, mode: str = "errorifexists") -> None:
+def write_dump(formatted: DataFrame, output: str) -> None:
     """Write formatted records as text, in a folder per topic and a subfolder per partition.
 
     A long partition is split by offset range, so its files, read by name, are in offset order.
@@ -68,7 +68,7 @@ def write_dump(formatted: DataFrame, output: str, mode: str = "errorifexists") -
         .repartitionByRange(*log_order)
         .sortWithinPartitions(*log_order)
     )
-    ordered.drop("msg_offset").write.mode(mode).partitionBy("topic", "partition_id").text(output)
+    ordered.drop("msg_offset").write.partitionBy("topic", "partition_id").text(output)
 
 
 @query

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tillstream import fs
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a Parquet table and return its stored contents."""
-    rows.write.mode(mode).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a new folder and return its stored contents."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import floor_div
 from tillstream.functions.time import HOUR_MS, millis_between
-from tillstream.operators.joins import salted_join, with_keys
+from tillstream.operators.joins import many_to_many_join, with_keys
 from tillstream.registry import query
 from tillstream.schemas import INVOICE, LONG, STRING, TIMESTAMP, extend, project, record
 from tillstream.sinks.streams import StreamRun, one_off_run, start_batches
@@ -29,9 +29,6 @@ _IDS = record(
 )
 _SIGHTING = extend(_IDS, msg_time=TIMESTAMP, landed_at=TIMESTAMP, slot=LONG)
 
-# Copies on both sides multiply, so an invoice number is hot long before its rows fill a task.
-_RECORDS_PER_TASK = 1_000
-
 
 def match_sightings(records: DataFrame, lines: DataFrame, window_ms: int) -> DataFrame:
     """Each record with every line of its invoice number within the window, or once with nulls.
@@ -43,7 +40,7 @@ def match_sightings(records: DataFrame, lines: DataFrame, window_ms: int) -> Dat
     apart = F.abs(F.unix_micros("landed_at") - F.unix_micros("msg_time"))
     delay = millis_between(F.col("msg_time"), F.col("landed_at")).alias("delay_ms")
     keys, in_time = ["invoice_number", "slot"], [apart <= window_ms * 1000]
-    matched = salted_join(records, lines, keys, _RECORD_ID, "left", in_time, _RECORDS_PER_TASK)
+    matched = many_to_many_join(records, lines, keys, _RECORD_ID, _LINE_ID, in_time)
     return matched.select(*_IDS.names, delay)
 
 

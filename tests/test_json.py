@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 
 from tests.builders import bag
 from tillstream.operators import json_schema
-from tillstream.operators.json_decoding import decode_objects, split_documents
+from tillstream.operators.json_decoding import decode_objects, top_level_texts
 from tillstream.schemas import DOUBLE, INT, STRING, record
 
 SCHEMA = record(name=STRING, total=DOUBLE, parts=ArrayType(record(size=INT)))
@@ -68,8 +68,8 @@ def test_a_filter_does_not_repeat_the_parse(spark, capsys):
 
 def test_arrays_are_split_into_their_elements(spark):
     cases = {' [{"a":1},{}]': ['{"a":1}', "{}"], "[]": [], "[{}": None, '{"a":[1]}': ['{"a":[1]}']}
-    split = split_documents(texts(spark, cases), F.col("text"), "parts")
-    assert dict(split.select("text", "parts").collect()) == cases
+    split = texts(spark, cases).select("text", top_level_texts(F.col("text")))
+    assert dict(split.collect()) == cases
 
 
 def test_paths_types_and_first_sightings(spark):

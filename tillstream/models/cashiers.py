@@ -1,14 +1,13 @@
 """Cashier days on which refunds, voids, price overrides or card use depart from the usual."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import length_of, total
+from tillstream.functions.numbers import HALF_CENT, length_of, total
 from tillstream.operators.joins import join_lookup
 from tillstream.operators.nested import narrow_elements
 from tillstream.operators.running import with_row_numbers
-from tillstream.plans.invoice_tables import HALF_CENT, daily_prices
 from tillstream.registry import query
 from tillstream.sources.invoices import read_current_invoices, sale_day, sold_items
 from tillstream.sources.tables import read_table
@@ -24,25 +23,29 @@ SIGNALS = {
     "card_repeats": "invoices",
 }
 
+_GOING_PRICE_SHARE = 0.1
+
 
 def cashier_days(invoices: DataFrame, catalog: DataFrame) -> DataFrame:
     """The counts of :data:`SIGNALS` per cashier and day.
 
-    A void has no lines or a total of 0. An override is a price that is neither the list price nor
-    that day's going price, which covers chain-wide offers. ``card_repeats`` counts the further uses
-    of the day's most used card, as when cashiers collect their customers' points.
+    A void has a total of 0, or neither total nor lines. An override is a price that is not the list
+    price, nor one that several cashiers commonly charged that week, as they do during an offer.
+    ``card_repeats`` counts the further uses of the day's most used card, as when cashiers collect
+    their customers' points.
     """
     used = ["invoice_number", "store_id", "cashier_id", "created_time", "customer_card_no"]
     known = invoices.where(present("store_id", "cashier_id") & (F.col("created_time") > 0))
     priced = narrow_elements("invoice_line_items", ["item_code", "item_price"])
     known = materialize(known.select(*used, "total_amount", priced.alias("invoice_line_items")))
     amount = F.col("total_amount")
+    is_void = F.coalesce(amount == 0, length_of("invoice_line_items") == 0)
     takings = (
         known.groupBy("store_id", "cashier_id", sale_day(), "customer_card_no")
         .agg(
             F.count("*").alias("invoices"),
             F.count_if(amount < 0).alias("refunds"),
-            F.count_if((amount == 0) | (length_of("invoice_line_items") == 0)).alias("voids"),
+            F.count_if(is_void).alias("voids"),
             F.greatest(F.count("customer_card_no") - 1, F.lit(0)).alias("card_repeats"),
         )
         .groupBy(*CASHIER_DAY)
@@ -56,23 +59,28 @@ def cashier_days(invoices: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _price_overrides(invoices: DataFrame, catalog: DataFrame) -> DataFrame:
-    going_price = F.when(F.col("lines") > 1, F.col("item_price")).alias("going_price")
+    header = ["invoice_number", "store_id", "cashier_id", sale_day()]
+    lines = sold_items(invoices, header, ["item_price"]).where(present("item_price"))
+    lines = lines.withColumn("week", F.trunc("sale_day", "week"))
+
+    price_key = ["item_code", "week", "item_price"]
+    cashier = F.xxhash64("store_id", "cashier_id")
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("item_code", "week"))
+    is_going_price = F.col("has_several_cashiers") & (share >= _GOING_PRICE_SHARE)
+    is_list_price = F.abs(F.col("item_price") - F.col("list_price")) <= HALF_CENT
     prices = (
-        daily_prices(invoices)
+        lines.groupBy(*price_key)
+        .agg(
+            F.count("*").alias("lines"),
+            (F.min(cashier) < F.max(cashier)).alias("has_several_cashiers"),
+        )
         .join(catalog.where(present("list_price")), "item_code")
-        .select("item_code", "sale_day", going_price, "list_price")
+        .select(*price_key, (~is_going_price & ~is_list_price).alias("is_override"))
     )
-    header = ["invoice_number", "store_id", "cashier_id", sale_day()]
-    lines = sold_items(invoices, header, ["item_price"])
-    price = F.col("item_price")
-    departure = F.least(F.abs(price - F.col("list_price")), F.abs(price - F.col("going_price")))
     return (
-        join_lookup(lines, prices, ["item_code", "sale_day"], spread=["invoice_number"])
+        join_lookup(lines, prices, price_key, spread=["invoice_number"])
         .groupBy(*CASHIER_DAY)
-        .agg(
-            F.count(price).alias("priced_lines"),
-            F.count_if(departure > HALF_CENT).alias("price_overrides"),
-        )
+        .agg(F.count("*").alias("priced_lines"), F.count_if("is_override").alias("price_overrides"))
     )
 
 

@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into the neighbour with the lowest hash and drops the edges that
     became loops. The graph shrinks geometrically, so the steps grow with the logarithm of the
-    longest chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    No list of neighbours is ever built: a hub costs a partial aggregate and a skew-split join.
+    longest chain (after Bögeholz, Brand and Todor, "In-database connected component analysis").
+    No list of neighbours is ever built: a hub costs a partial aggregate and a salted join.
     """
     merges = []
     edges = materialize(edges.select("source", "target"))
     while not merges or not edges.isEmpty():
         leader = F.least(F.min(_by_hash("target")), _by_hash("source"))["node"]
-        merged = materialize(
+        merged = Lookup.of(
             both_directions(edges).groupBy("source").agg(leader).toDF("node", "component")
         )
         merges.append(merged)
@@ -40,9 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        labels = _relabel(merged, "component", labels)
+    labels = merges[0].rows
+    for merged in merges[1:]:
+        labels = _relabel(labels, "component", merged)
+        if not merged.is_small:
+            labels = materialize(labels)
     return labels
 
 
@@ -50,10 +52,10 @@ def _by_hash(name: str) -> Column:
     return F.struct(F.xxhash64(name).alias("hash"), F.col(name).alias("node"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
+    labels = merged.select(**{column: "node", "_label": "component"})
+    joined = labels.join_to(rows, [column], spread=rows.columns, how="left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -64,24 +66,25 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     not, it shuffles only scores.
     """
     links = both_directions(materialize(edges))
-    table = Lookup.of(
-        links.groupBy("source").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes = Lookup.of(
+        links.groupBy(F.col("source").alias("node"))
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    nodes, is_small = table.rows, table.is_small
-    node_count = max(nodes.count(), 1)
+    senders = nodes.select(source="node", sender="id", strength="strength")
+    links = senders.join_to(links, ["source"], spread=["target"])
+    links = nodes.select(target="node", receiver="id").join_to(links, ["target"], spread=["source"])
+    share = F.col("weight") / F.col("strength")
+    shares = links.select("sender", "receiver", share.alias("share"))
 
-    def along_links(rows: DataFrame, per_node: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(per_node) if is_small else per_node, "source")
-
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    transitions = along_links(links, nodes).select("source", "target", share)
+    node_count = max(nodes.rows.count(), 1)
     received = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
-
-    scores = nodes.select("source", F.lit(1 / node_count).alias("score"))
-    with cached(transitions.repartition("target" if is_small else "source")) as transitions:
+    scores = nodes.rows.select("id", F.lit(1 / node_count).alias("score"))
+    with cached(shares.repartition("receiver" if nodes.is_small else "sender")) as shares:
         for done in range(1, iterations + 1):
-            scores = along_links(transitions, scores).groupBy("target").agg(received)
-            scores = scores.toDF("source", "score")
+            sent = scores.toDF("sender", "score")
+            flows = shares.join(F.broadcast(sent) if nodes.is_small else sent, "sender")
+            scores = flows.groupBy("receiver").agg(received).toDF("id", "score")
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
-    return nodes.join(scores, "source").select(F.col("source").alias("node"), "degree", "score")
+    return nodes.rows.join(scores, "id").select("node", "degree", "score")

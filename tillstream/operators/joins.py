@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import broadcast_bytes
+from tillstream.session import broadcast_bytes, parallelism
 from tillstream.workspace import materialize_measured
 
 _MAX_SALTED_KEYS = 10_000
@@ -65,7 +65,7 @@ def salted_join(
     spread: Sequence[str],
     how: str = "inner",
     conditions: Sequence[Column] = (),
-    rows_per_task: int = 1_000_000,
+    rows_per_task: int = 100_000,
 ) -> DataFrame:
     """An inner, left or semi join that divides each hot key of ``rows`` among several tasks.
 
@@ -89,7 +89,7 @@ def many_to_many_join(
 ) -> DataFrame:
     """A left join in which a key may be hot on either side, or on both.
 
-    Such a key is cut into a grid whose cells each join ``rows_per_task`` rows of both sides.
+    Such a key is cut into a grid, in each cell of which a part of one side meets one of the other.
     """
     hot_others = _hot_keys(other, keys, rows_per_task)
     if hot_others is None:
@@ -107,15 +107,18 @@ def many_to_many_join(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys that need most tasks, with the number of ``_parts``. All others join as usual."""
+    spark = rows.sparkSession
+    parts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(4 * parallelism(spark)))
     hottest = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"))
+        .count()
+        .where(F.col("count") > rows_per_task)
+        .orderBy(F.desc("count"))
         .limit(_MAX_SALTED_KEYS)
+        .select(*keys, parts.alias("_parts"))
         .toArrow()
     )
-    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+    return spark.createDataFrame(hottest) if hottest.num_rows else None
 
 
 def _salt(

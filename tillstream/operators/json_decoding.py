@@ -24,26 +24,24 @@ def decode_objects(rows: DataFrame, text: Column, schema: StructType, into: str)
     Names are case-sensitive and unknown fields are ignored. A missing or mistyped field alone is
     null, except that a string field takes the JSON text of whatever it holds.
     """
-    return _decode(rows, text, schema, into)
-
+    # Filters are not pushed through a generator, so later steps cannot repeat the parse.
+    return rows.withColumn(into, F.explode(_decode_as_list(text, schema)))
 
-def split_documents(rows: DataFrame, text: Column, into: str) -> DataFrame:
-    """Add ``into``: the texts of the elements if ``text`` is a JSON array, else just ``text``.
 
-    It is null for a broken array.
-    """
-    is_array = text.rlike(r"\A[ \t\r\n]*+\[")
-    split = _decode(rows, F.when(is_array, text), ArrayType(STRING), into)
-    return split.withColumn(into, F.when(is_array, F.col(into)).otherwise(F.array(text)))
+def top_level_texts(text: Column) -> Column:
+    """The texts of the elements of a JSON array, null if it is broken; else just ``text``."""
+    elements = _decode_as_list(text, ArrayType(STRING))[0]
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\["), elements).otherwise(F.array(text))
 
 
-def _decode(rows: DataFrame, text: Column, kind: DataType, into: str) -> DataFrame:
+def _decode_as_list(text: Column, kind: DataType) -> Column:
+    """A list of one element: the decoded value, or null."""
     enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(enclosed, record(body=kind, complete=BOOLEAN, suspect=STRING), _STRICT)
-    # Filters are not pushed through a generator, so later steps cannot repeat the parse.
-    rows = rows.withColumn(into, F.explode(F.array(parsed)))
 
-    # The parser also steps over some syntax errors; only texts that it flagged are read again.
-    frame = F.col(into)
-    sound = frame["suspect"].isNull() | F.try_parse_json(frame["suspect"]).isNotNull()
-    return rows.withColumn(into, F.when(frame["complete"] & sound, frame["body"]))
+    def checked_body(frame: Column) -> Column:
+        # The parser also steps over some syntax errors; only texts that it flagged are read again.
+        sound = frame["suspect"].isNull() | F.try_parse_json(frame["suspect"]).isNotNull()
+        return F.when(frame["complete"] & sound, frame["body"])
+
+    return F.transform(F.array(parsed), checked_body)

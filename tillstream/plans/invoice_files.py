@@ -9,7 +9,7 @@ from tillstream.functions.numbers import length_of
 from tillstream.functions.time import day_of_timestamp
 from tillstream.operators import json_schema
 from tillstream.operators.joins import Lookup
-from tillstream.operators.json_decoding import decode_objects, split_documents
+from tillstream.operators.json_decoding import decode_objects, top_level_texts
 from tillstream.registry import query
 from tillstream.schemas import INVOICE, project
 from tillstream.sinks.files import partition_replacer
@@ -26,7 +26,7 @@ def scan_documents(files: DataFrame, schema: StructType = INVOICE) -> DataFrame:
     texts = F.col("texts")
     are_objects = F.forall(texts, lambda text: text.rlike(r"\A[ \t\r\n]*+\{"))
     checked = F.when(are_objects, texts).otherwise(F.array(F.lit(None).cast("string")))
-    documents = split_documents(files, F.col("file_text"), "texts").select(
+    documents = files.withColumn("texts", top_level_texts(F.col("file_text"))).select(
         "file_name", F.posexplode(checked).alias("index", "text")
     )
     doc_no = F.when(F.col("invoice").isNull(), 0).otherwise(F.col("index") + 1)

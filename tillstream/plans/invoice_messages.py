@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.numbers import HALF_CENT
 from tillstream.operators.json_decoding import decode_objects
-from tillstream.plans.invoice_tables import HALF_CENT
 from tillstream.registry import query
 from tillstream.schemas import INVOICE, LONG, STORED_INVOICE, project, record
 from tillstream.sinks.files import write_table

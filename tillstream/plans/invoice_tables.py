@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import length_of
+from tillstream.functions.numbers import HALF_CENT, length_of
 from tillstream.operators.nested import flatten
 from tillstream.registry import query
 from tillstream.schemas import STORED_LINE_ITEM
@@ -13,8 +13,6 @@ from tillstream.sources.invoices import read_current_invoices, sale_day, sold_it
 from tillstream.sources.tables import read_table
 from tillstream.workspace import new_path
 
-HALF_CENT = 0.005
-
 _HEADER = [
     "invoice_number",
     "created_time",
@@ -100,15 +98,15 @@ def address_book(invoices: DataFrame) -> DataFrame:
 
 
 def daily_prices(invoices: DataFrame) -> DataFrame:
-    """Per item and day, the price on most lines (the lowest in a tie) and the number of those."""
-    commonest = F.min(F.struct((-F.col("count")).alias("fewer"), "item_price"))
+    """Per item and day, the price on most lines; in a tie, the lowest."""
+    commonest = F.min(F.struct(-F.col("count"), "item_price"))
     return (
         sold_items(invoices, [sale_day()], ["item_price"])
         .where(present("sale_day", "item_price"))
         .groupBy("item_code", "sale_day", "item_price")
         .count()
         .groupBy("item_code", "sale_day")
-        .agg(commonest["item_price"].alias("item_price"), (-commonest["fewer"]).alias("lines"))
+        .agg(commonest["item_price"].alias("item_price"))
     )
 
 

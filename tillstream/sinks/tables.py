@@ -41,7 +41,7 @@ class AppendTable:
             return
         if applied and batch_id < applied[-1]:
             raise ValueError(f"batch {batch_id} is older than batch {applied[-1]} of {self.path}")
-        write_atomically(rows.to(self.schema), self._folder(batch_id))
+        write_atomically(rows.select(*self.schema.names).to(self.schema), self._folder(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches with a number below ``before``."""

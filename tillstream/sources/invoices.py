@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillstream.functions.numbers import length_of
 from tillstream.functions.text import utf8_text
 from tillstream.functions.time import day_of_millis
-from tillstream.operators.json_decoding import decode_objects, split_documents
+from tillstream.operators.json_decoding import decode_objects, top_level_texts
 from tillstream.operators.nested import flatten
 from tillstream.operators.ranking import latest_rows
 from tillstream.schemas import INVOICE
@@ -28,8 +28,7 @@ def decode_lines(lines: DataFrame, schema: StructType = INVOICE) -> DataFrame:
 
 def unpack_array_lines(lines: DataFrame) -> DataFrame:
     """Turn each line that holds a JSON array into one line per element."""
-    split = split_documents(lines, F.col("line_text"), "_documents")
-    return split.withColumn("line_text", F.explode("_documents")).drop("_documents")
+    return lines.withColumn("line_text", F.explode(top_level_texts(F.col("line_text"))))
 
 
 def numbered_invoices(decoded: DataFrame, *columns: Column | str) -> DataFrame:

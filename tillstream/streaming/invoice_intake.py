@@ -28,7 +28,8 @@ def fingerprint() -> Column:
     """A SHA-256 digest of an invoice's contents. Without a number, no two arrivals are alike."""
     identity = F.when(~present("invoice_number"), F.col("arrival_id")).alias("identity")
     contents = F.to_json(F.struct(identity, *STORED_INVOICE.names), {"ignoreNullFields": "true"})
-    return F.unhex(F.sha2(F.regexp_replace(contents, _SIGN_OF_ZERO, ""), 256))
+    unsigned = F.regexp_replace(contents, _SIGN_OF_ZERO, "")
+    return F.unhex(F.sha2(F.when(contents.contains("-0.0"), unsigned).otherwise(contents), 256))
 
 
 def passed_invoices(spark: SparkSession, output: str) -> AppendTable:

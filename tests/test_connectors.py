@@ -66,7 +66,8 @@ def test_batch_messages_go_to_the_named_brokers(spark, kafka_writer):
 def test_streamed_messages_go_to_the_named_brokers(spark, kafka_writer, tmp_path, run):
     start_notifier(Feed(spark, tmp_path, "topic_records").stream(), ADDRESS, run)
     kafka_writer.option.assert_called_once_with("kafka.bootstrap.servers", SERVERS)
-    assert kafka_writer.mock_calls[-1].kwargs == {"checkpointLocation": run.checkpoint}
+    start = kafka_writer.option().queryName().trigger().start
+    start.assert_called_once_with(checkpointLocation=run.checkpoint)
 
 
 def test_a_socket_address_selects_the_socket_source():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, MONDAY, arrival, frame, line
 from tests.comparison import run_sql, sql_rows
 from tillstream.models import cashiers, demand, lapse, recommendations, segments, themes, treatment
+from tillstream.models.item_vectors import similar_items
 from tillstream.registry import sql_statement
 from tillstream.sources.invoices import read_current_invoices
 from tillstream.sources.tables import read_table
@@ -148,15 +149,16 @@ def test_recommendations_are_new_items_and_beat_popularity(spark, data_dir):
     assert hits > popular_hits
 
 
-def test_recommendations_stop_when_items_run_out(spark):
-    bought = [("all", "a"), ("all", "b"), ("all", "c"), ("one", "a"), ("a", "b")]
-    rows = spark.createDataFrame(bought, "customer_card_no string, item_code string")
-    found = recommendations.recommend(rows, rank=2).select("customer_card_no", "item_code")
-    assert sorted(found.collect()) == [("a", "a"), ("a", "c"), ("one", "b"), ("one", "c")]
+def test_recommendations_reach_lone_items_and_stop_when_items_run_out(spark):
+    bought = [("all", ["a", "b"]), ("all", ["c"]), ("one", ["a"]), ("lone", ["c"])]
+    purchases = spark.createDataFrame(bought, "customer_card_no string, items array<string>")
+    found = sorted(recommendations.recommend(purchases).collect())
+    assert [row[:3] for row in found[:2]] == [("lone", 1, "a"), ("lone", 2, "b")]
+    assert sorted((row[0], row.item_code) for row in found[2:]) == [("one", "b"), ("one", "c")]
 
 
 def test_similar_items_share_the_category_that_the_model_never_saw(spark, data_dir):
-    found = recommendations.similar_items(spark, data_dir).toPandas()
+    found = similar_items(spark, data_dir).toPandas()
     assert (found.item_code != found.similar_item).all()
     assert found.similarity.between(-1.0001, 1.0001).all()
     assert set(found.groupby("item_code").item_rank.agg(lambda r: tuple(sorted(r)))) == {

@@ -176,7 +176,8 @@ def test_frequent_sets(spark, either_size, generator):
         for size in range(1, len(basket) + 1)
         for subset in combinations(basket, size)
     )
-    found = frequent_sets(spark.createDataFrame(list(zip(baskets)), "items array<string>"), 4)
+    distinct = list(Counter(map(tuple, baskets)).items())
+    found = frequent_sets(spark.createDataFrame(distinct, "items array<string>, copies long"), 4)
     assert sorted((tuple(items), count) for items, count in found.collect()) == sorted(
         entry for entry in subsets.items() if entry[1] >= 4
     )

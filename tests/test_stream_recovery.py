@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import DAY, HOUR, MINUTE, MONDAY, Feed, arrival, bag, instant, topic_record
 from tillstream.sinks.streams import AVAILABLE_NOW, OutputInUseError, StreamRun, await_all
 from tillstream.sinks.tables import AppendTable
+from tillstream.sinks.topics import publish, read_published
 from tillstream.sources.topics import StoredTopics
 from tillstream.streaming import (
     card_alerts,
@@ -74,6 +75,12 @@ def test_an_output_and_its_checkpoint_stay_together(records, output, run, tmp_pa
         flattening.start_topic_flattener(records.stream(), str(tmp_path / "other-output"), run)
 
 
+def test_a_batch_cannot_publish_into_the_folder_of_a_stream(spark, records, output, run):
+    loyalty.start_notifier(records.add([topic_record(0)]).stream(), output, run).awaitTermination()
+    with pytest.raises(OutputInUseError):
+        publish(read_published(spark, output), output)
+
+
 def test_a_flattener_is_named_and_waits_a_minute_by_default(records, output, run):
     stream = flattening.start_topic_flattener(records.stream(), output, StreamRun(run.checkpoint))
     try:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from tillstream.commands import COMMANDS
@@ -32,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for query_name, function in named_queries().items():
             print(f"{query_name:<32} {_summary(function)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("tillstream").setLevel(logging.INFO)
         arguments.pop("command")(build_session(f"tillstream {name}"), **arguments)
 
 

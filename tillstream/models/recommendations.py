@@ -1,88 +1,78 @@
-"""New items for each loyalty card, and substitutes for each item."""
+"""New items for each loyalty card.
+
+A card's taste is the mean vector of the items that it bought. Factorizing cards by items directly
+would bring all buyers of a popular item into one task; this takes only an aggregate per card.
+"""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
-from tillstream.models.factorization import factorize
-from tillstream.operators.graphs import both_directions
-from tillstream.operators.itemsets import pair_counts
+from tillstream.models.item_vectors import DIMENSIONS, learn_item_vectors
+from tillstream.operators.joins import Lookup
+from tillstream.operators.nested import narrow_elements
 from tillstream.operators.vector_search import best_matches
 from tillstream.plans.baskets import to_baskets
 from tillstream.registry import query
-from tillstream.sources.invoices import read_current_invoices, sold_items
-from tillstream.sources.tables import read_table
+from tillstream.sources.invoices import read_current_invoices
 from tillstream.workspace import materialize
 
+_CARD = "customer_card_no"
 
-def purchases(invoices: DataFrame) -> DataFrame:
-    """The lines on which a card bought, rather than returned, an item."""
-    header = ["customer_card_no", "created_time"]
-    lines = sold_items(invoices.where(present(*header)), header, ["item_qty"])
-    return lines.where(F.col("item_qty") > 0)
-
+# The liking for an unrelated item. It lets popularity decide where taste says nothing.
+_BASE_LIKING = 0.02
 
-def recommend(bought: DataFrame, per_card: int = 10, rank: int = 32) -> DataFrame:
-    """For each card in :func:`purchases`, the best items among all that it has not bought."""
-    strength = 2 * F.log1p(F.count("*"))
-    cells = bought.groupBy("customer_card_no", "item_code").agg(strength)
-    factors = factorize(cells.toDF("row", "column", "strength"), rank, penalty=0.3)
 
-    # A card's list is bounded by the assortment, however often the card is used.
-    owned = factors.cells.groupBy(F.col("row_id").alias("id")).agg(
-        F.collect_list("column_id").alias("excluded")
-    )
-    matches = best_matches(materialize(factors.rows.join(owned, "id")), factors.columns, per_card)
-    return matches.select(
-        F.col("query").alias("customer_card_no"),
-        F.col("match_rank").alias("item_rank"),
-        F.col("candidate").alias("item_code"),
-        "score",
-    )
+def purchases_before(invoices: DataFrame, cutoff: datetime) -> DataFrame:
+    """The ``items`` that a card bought, rather than returned, on each invoice before the cutoff."""
+    lines = narrow_elements("invoice_line_items", ["item_code", "item_qty"])
+    bought = F.filter(lines, lambda line: line["item_qty"] > 0)
+    is_earlier = F.col("created_time") < F.unix_millis(F.lit(cutoff))
+    earlier = invoices.where(present(_CARD) & is_earlier)
+    return to_baskets(earlier.withColumn("invoice_line_items", bought), _CARD)
 
 
-def item_vectors(invoices: DataFrame, rank: int = 32) -> DataFrame:
-    """Unit vectors, as ``(key, id, vector)``, that are close for items bought in like company.
+def recommend(purchases: DataFrame, per_card: int = 10) -> DataFrame:
+    """For each card, the best of all items that others have bought and it has not.
 
-    They factorize the positive pointwise mutual information of sharing a basket. The partners on a
-    basket share one vote per item, so that a bulk order does not outweigh many ordinary ones.
+    The ``score`` is the card's liking for an item times the square root of the item's baskets.
     """
-    vote = 1 / (F.size("items") - 1)
-    pairs = pair_counts(to_baskets(invoices), weight=vote).toDF("source", "target", "weight")
-    links = both_directions(materialize(pairs))
-    totals = materialize(links.groupBy("source").agg(F.sum("weight").alias("total")))
-    overall = totals.agg(F.sum("total")).first()[0] or 1.0
-
-    lift = F.col("weight") * overall / (F.col("source_total") * F.col("target_total"))
-    cells = (
-        links.join(totals.toDF("source", "source_total"), "source")
-        .join(totals.toDF("target", "target_total"), "target")
-        .where(lift > 1)
-        .select("source", "target", F.ln(lift))
-    )
-    vectors = factorize(cells.toDF("row", "column", "strength"), rank, penalty=0.1).rows
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x * x))
-    measured = vectors.withColumn("length", length).where(F.col("length") > 0)
-    unit = F.transform("vector", lambda x: x / F.col("length"))
-    return measured.select("key", "id", unit.alias("vector"))
-
-
-def substitutes(vectors: DataFrame, catalog: DataFrame, per_item: int = 5) -> DataFrame:
-    """For each item, the listed items of highest cosine similarity, with both categories."""
-    listed = vectors.join(catalog.select(F.col("item_code").alias("key")), "key", "left_semi")
-    asking = vectors.withColumn("excluded", F.array("id"))
-    categories = catalog.select("item_code", "category")
-    return (
-        best_matches(asking, listed, per_item)
-        .toDF("item_code", "similar_item", "similarity", "item_rank")
-        .join(categories, "item_code", "left")
-        .join(categories.toDF("similar_item", "similar_category"), "similar_item")
-        .select(
-            "item_code", "item_rank", "similar_item", "similarity", "category", "similar_category"
+    purchases = materialize(purchases)
+    bought = purchases.select(_CARD, F.explode("items").alias("key"))
+    items = _centred_items(bought.groupBy("key").count(), learn_item_vectors(purchases))
+
+    counts = bought.groupBy(_CARD, "key").count()
+    cards = (
+        items.select(key="key", id="id", vector="vector")
+        .join_to(counts, ["key"], spread=[_CARD])
+        .groupBy(F.col(_CARD).alias("key"))
+        .agg(
+            F.array_append(_mean_vector(), _BASE_LIKING).alias("vector"),
+            # This list is bounded by the assortment, however often the card is used.
+            F.collect_list("id").alias("excluded"),
         )
     )
+    appeal = F.transform(F.array_append("vector", 1.0), lambda x: x * F.sqrt("count"))
+    matches = best_matches(materialize(cards), items.rows.withColumn("vector", appeal), per_card)
+    named = matches.toDF(_CARD, "item_code", "score", "item_rank")
+    return named.select(_CARD, "item_rank", "item_code", "score")
+
+
+def _centred_items(counts: DataFrame, vectors: DataFrame) -> Lookup:
+    """Every item, with a vector that says how it differs from the average purchase, or zeros."""
+    items = materialize(counts.join(vectors.drop("id"), "key", "left"))
+    average = items.where(present("vector")).agg(_mean_vector()).first()[0]
+    offsets = [F.coalesce(F.get("vector", i) - mean, F.lit(0.0)) for i, mean in enumerate(average)]
+    numbered = items.withColumn("id", F.monotonically_increasing_id())
+    return Lookup.of(numbered.withColumn("vector", F.array(*offsets)))
+
+
+def _mean_vector() -> Column:
+    """Aggregate: the mean of ``vector``, weighted by ``count``."""
+    sums = [F.sum(F.get("vector", index) * F.col("count")) for index in range(DIMENSIONS)]
+    return F.array(*(component / F.sum("count") for component in sums))
 
 
 @query
@@ -90,12 +80,4 @@ def item_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 17, tzinfo=UTC)
 ) -> DataFrame:
     """Ten new items for each loyalty card, learned from all purchases before the cutoff."""
-    bought = purchases(read_current_invoices(spark, data_dir))
-    return recommend(bought.where(F.col("created_time") < F.unix_millis(F.lit(cutoff))))
-
-
-@query
-def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest substitutes of each item, learned from the baskets that it is found in."""
-    vectors = item_vectors(read_current_invoices(spark, data_dir))
-    return substitutes(vectors, read_table(spark, data_dir, "item_catalog"))
+    return recommend(purchases_before(read_current_invoices(spark, data_dir), cutoff))

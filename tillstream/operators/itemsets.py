@@ -48,19 +48,22 @@ def pair_counts(
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """``(items, baskets)`` for every set of any size that is in at least ``min_baskets`` baskets.
 
+    Each distinct basket comes once, with its number of ``copies``.
+
     Sets grow one item at a time by prefix projection, with one pass over ``baskets`` per size. A
     row is a frequent set found in a basket, as its ``prefix`` id, and the ``rest`` of that basket.
     Only an item that ended a frequent set can end a longer one, so no others are counted. All steps
     are joins and aggregates, which spill, whereas a pattern tree for a popular item would have to
     fit into one task's memory.
     """
-    projected = baskets.select(F.lit(0).alias("prefix"), F.col("items").alias("rest"))
+    projected = baskets.select(F.xxhash64("items"), "copies", F.lit(0), "items")
+    projected = projected.toDF("basket", "copies", "prefix", "rest")
     candidates = _next_items(projected)
     levels = []
     while True:
         frequent = Lookup.of(
             candidates.groupBy("prefix", "item")
-            .agg(F.count("*").alias("baskets"))
+            .agg(F.sum("copies").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
             .withColumn("id", F.monotonically_increasing_id())
         )
@@ -69,9 +72,9 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
             # A longer set would have more frequent subsets of this size than there are.
             return reduce(DataFrame.union, levels).drop("id")
 
-        extended = frequent.join_to(_next_items(projected), ["prefix", "item"], spread=["rest"])
+        extended = frequent.join_to(_next_items(projected), ["prefix", "item"], spread=["basket"])
         rest = _without_first("rest", F.col("index") + 1)
-        projected = extended.select(F.col("id").alias("prefix"), rest.alias("rest"))
+        projected = extended.select("basket", "copies", "id", rest).toDF(*projected.columns)
         if not frequent.is_small:
             # Later passes can redo a broadcast join cheaply, but not one that shuffles.
             projected = materialize(projected)

@@ -145,7 +145,10 @@ def join_null_safe(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all of its columns."""
+    """The rows that equal some row of ``keys`` in all of its columns.
+
+    The keys are made distinct, so only ``rows`` can be skewed, which adaptive execution splits.
+    """
     return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
 
 

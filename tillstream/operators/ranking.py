@@ -1,7 +1,7 @@
 """The first rows of each group.
 
-Spark turns a bound on ``row_number`` into a limit that it also applies before the shuffle, so a
-hot group reaches its task as a few rows per input partition.
+Spark turns a bound of up to 1,000 on ``row_number`` into a limit that it also applies before the
+shuffle, so a hot group reaches its task as a few rows per input partition.
 """
 
 from collections.abc import Sequence

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.numbers import total
 from tillstream.operators.graphs import page_rank
 from tillstream.operators.itemsets import frequent_sets, pair_counts
 from tillstream.operators.joins import Lookup
@@ -14,10 +15,10 @@ from tillstream.sources.invoices import read_current_invoices
 from tillstream.workspace import materialize
 
 
-def to_baskets(invoices: DataFrame) -> DataFrame:
+def to_baskets(invoices: DataFrame, *columns: str) -> DataFrame:
     """The sorted, distinct item codes of each invoice that has any, as ``items``."""
     codes = F.array_compact(F.array_distinct("invoice_line_items.item_code"))
-    return invoices.select(F.sort_array(codes).alias("items")).where(F.size("items") > 0)
+    return invoices.select(*columns, F.sort_array(codes).alias("items")).where(F.size("items") > 0)
 
 
 def pair_affinity(invoices: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -52,8 +53,8 @@ def common_combinations(
     invoices: DataFrame, min_support: Fraction = Fraction(1, 500), min_baskets: int = 5
 ) -> DataFrame:
     """The item sets of any size that are in ``min_baskets`` and in ``min_support`` of all."""
-    baskets = materialize(to_baskets(invoices))
-    basket_count = baskets.count()
+    baskets = materialize(to_baskets(invoices).groupBy("items").agg(F.count("*").alias("copies")))
+    basket_count = baskets.agg(total("copies")).first()[0]
     needed = max(min_baskets, math.ceil(min_support * basket_count))
     return frequent_sets(baskets, needed).select(
         F.array_join("items", ",").alias("itemset"),

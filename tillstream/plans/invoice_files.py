@@ -11,7 +11,7 @@ from tillstream.operators import json_schema
 from tillstream.operators.joins import Lookup
 from tillstream.operators.json_decoding import decode_objects, top_level_texts
 from tillstream.registry import query
-from tillstream.schemas import INVOICE, project
+from tillstream.schemas import INVOICE, INVOICE_OUTLINE, project
 from tillstream.sinks.files import partition_replacer
 from tillstream.sources.tables import read_table
 from tillstream.workspace import materialize, new_path
@@ -87,7 +87,7 @@ def _measure_weeks(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key fields of every invoice in the multi-line documents, and the unreadable files."""
     header = ["InvoiceNumber", "CreatedTime", "StoreID", "TotalAmount"]
-    schema = project(INVOICE, [*header, "DeliveryAddress", "InvoiceLineItems"])
+    schema = project(INVOICE_OUTLINE, [*header, "DeliveryAddress", "InvoiceLineItems"])
     readable = F.col("invoice").isNotNull()
     return scan_documents(read_table(spark, data_dir, "invoice_documents"), schema).select(
         "file_name",

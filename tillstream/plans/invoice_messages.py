@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import HALF_CENT
 from tillstream.operators.json_decoding import decode_objects
 from tillstream.registry import query
-from tillstream.schemas import INVOICE, LONG, STORED_INVOICE, project, record
+from tillstream.schemas import INVOICE, INVOICE_OUTLINE, LONG, STORED_INVOICE, project, record
 from tillstream.sinks.files import write_table
 from tillstream.sinks.topics import publish, read_published
 from tillstream.sources.invoices import decode_lines, decode_records, numbered_invoices
@@ -14,6 +14,8 @@ from tillstream.sources.tables import read_table
 from tillstream.sources.topics import INVOICE_TOPIC, stored_topics
 from tillstream.workspace import new_path
 
+_NESTED = ("DeliveryAddress", "InvoiceLineItems")
+
 
 def encode_invoices(invoices: DataFrame, topic: str = INVOICE_TOPIC) -> DataFrame:
     """Stored invoices as messages keyed by invoice number, with null fields written out."""
@@ -82,7 +84,7 @@ def encode_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(encode_invoices(read_table(spark, data_dir, "invoices")), target)
 
     messages = read_published(spark, target, arrival_id=LONG)
-    checked = project(INVOICE, ["TotalAmount", "DeliveryAddress", "InvoiceLineItems"])
+    checked = project(INVOICE_OUTLINE, ["TotalAmount", *_NESTED])
     return decode_objects(messages, F.col("value"), checked, "invoice").select(
         "arrival_id",
         "key",
@@ -104,7 +106,7 @@ def decode_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def with_status(rows: DataFrame, status: str, *columns) -> DataFrame:
         return rows.select("partition_id", "msg_offset", F.lit(status).alias("status"), *columns)
 
-    header = [name for name in INVOICE.names if name not in ("DeliveryAddress", "InvoiceLineItems")]
+    header = [name for name in INVOICE.names if name not in _NESTED]
     line_items = F.array_size("InvoiceLineItems").alias("line_items")
     loaded = with_status(table, "ok", *header, "DeliveryAddress.*", line_items)
     tombstones = with_status(records.where(F.col("msg_value").isNull()), "tombstone")

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
@@ -14,10 +14,11 @@ from tillstream.registry import query
 from tillstream.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tillstream.sinks.summaries import RevisableSummary
 from tillstream.sinks.tables import KeyedTable
-from tillstream.sources.invoices import current_invoices, sale_day
+from tillstream.sources.invoices import sale_day
 from tillstream.sources.tables import read_table
 from tillstream.workspace import new_path
 
+_LINE_FIELDS = ["item_code", "item_qty", "total_value"]
 _MERGED_LINE = record(
     invoice_number=STRING,
     line_no=INT,
@@ -61,26 +62,36 @@ class LineItemTable:
 
         A load takes effect whole or not at all, and merging it again changes nothing.
         """
-        lines = narrow_elements("invoice_line_items", ["item_code", "item_qty", "total_value"])
-        offered = (
-            current_invoices(load)
-            .select("invoice_number", "arrival_id", F.posexplode_outer(lines))
-            .select("*", "col.*", (F.col("pos") + 1).alias("line_no"), F.lit(0).alias("loads"))
-            .select(*_MERGED_LINE.names)
+        lines = narrow_elements("invoice_line_items", _LINE_FIELDS)
+        offered = load.where(present("invoice_number")).select(
+            "invoice_number", "arrival_id", F.lit(0).alias("loads"), lines.alias("lines")
         )
-        stored = self.table.lookup(load.select("invoice_number"), before=load_id)
-
-        invoice = Window.partitionBy("invoice_number")
-        newest_first = invoice.orderBy(F.desc("arrival_id"), F.desc("loads"))
-        versions = offered.unionByName(stored).withColumns(
-            {"age": F.rank().over(newest_first), "loads": F.max("loads").over(invoice) + 1}
+        winners = (
+            offered.unionByName(self._stored_versions(offered.select("invoice_number"), load_id))
+            .groupBy("invoice_number")
+            .agg(
+                F.max("arrival_id").alias("arrival_id"),
+                (F.max("loads") + 1).alias("loads"),
+                F.max_by("lines", "arrival_id").alias("lines"),
+            )
         )
-        self.table.upsert(versions.where(F.col("age") == 1), load_id)
+        rows = winners.select("*", F.posexplode_outer("lines"))
+        self.table.upsert(rows.select("*", "col.*", (F.col("pos") + 1).alias("line_no")), load_id)
 
     def read(self) -> DataFrame:
         """The lines, each with the number of ``loads`` in which its invoice occurred."""
         return self.table.read().where(present("line_no"))
 
+    def _stored_versions(self, numbers: DataFrame, load_id: int) -> DataFrame:
+        """Stored invoices with their lines as a list again, to compete with the offered ones."""
+        line = F.when(present("line_no"), F.struct("line_no", *_LINE_FIELDS))
+        return (
+            self.table.lookup(numbers, before=load_id)
+            .groupBy("invoice_number", "arrival_id", "loads")
+            .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+            .withColumn("lines", narrow_elements("lines", _LINE_FIELDS))
+        )
+
 
 class DailySalesTable:
     """Invoices, revenue and distinct cards per store and day, over the latest invoice versions."""

@@ -68,6 +68,9 @@ INVOICE = record(
     InvoiceLineItems=ArrayType(LINE_ITEM),
 )
 
+# Enough to count an invoice's lines without decoding them.
+INVOICE_OUTLINE = extend(INVOICE, InvoiceLineItems=ArrayType(record()))
+
 # The same invoice as the back office stores it: equal order and types, other names.
 STORED_ADDRESS = record(
     address_line=STRING, city=STRING, state_name=STRING, pin_code=STRING, contact_number=STRING

@@ -1,8 +1,10 @@
 """Starting named, checkpointed streaming queries."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,8 @@ from tillstream.session import default_settings, parallelism
 from tillstream.sinks.tables import KeyedTable
 from tillstream.workspace import new_path
 
+logger = logging.getLogger(__name__)
+
 AVAILABLE_NOW = "available-now"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,10 +36,10 @@ class StreamRun:
     checkpoint: str
     trigger: str | None = None
 
-    def by_default(self, trigger: str) -> "StreamRun":
+    def by_default(self, trigger: str) -> Self:
         return replace(self, trigger=self.trigger or trigger)
 
-    def branch(self, name: str) -> "StreamRun":
+    def branch(self, name: str) -> Self:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
@@ -57,7 +61,9 @@ def start_query(
     elif run.trigger:
         writer = writer.trigger(processingTime=run.trigger)
     with default_settings(spark, _state_settings(spark)):
-        return writer.start(checkpointLocation=run.checkpoint)
+        query = writer.start(checkpointLocation=run.checkpoint)
+    logger.info("started %s on the checkpoint %s", query.name, run.checkpoint)
+    return query
 
 
 def start_appending(

@@ -2,11 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.ranking import latest_rows
 from tillstream.schemas import INT, extend
 from tillstream.sinks.tables import AppendTable, KeyedTable
 
@@ -48,9 +47,10 @@ class RevisableSummary:
             return
         self.ledger.append(self._entries(versions, batch_id), batch_id)
 
-        touched = self.ledger.read_batches([batch_id]).select(*self.groups)
+        entered = self.ledger.read_batch(batch_id)
+        earlier = self.ledger.lookup(entered.select(*self.groups), before=batch_id)
         is_empty = (F.sum("_copies") == 0).alias("_is_empty")
-        refreshed = self._summarize(self.ledger.lookup(touched), is_empty)
+        refreshed = self._summarize(entered.unionByName(earlier), is_empty)
         self.summary.upsert(refreshed, batch_id, delete_when=F.col("_is_empty"))
 
     def read(self) -> DataFrame:
@@ -58,14 +58,21 @@ class RevisableSummary:
 
     def _entries(self, versions: DataFrame, batch_id: int) -> DataFrame:
         """The batch's winning versions with the sign +1, and those they displace with -1."""
-        offered = latest_rows(versions, [self.key], self.order).withColumn("sign", F.lit(1))
         history = self.ledger.lookup(versions.select(self.key), before=batch_id)
-        held = latest_rows(history, [self.key], self.order).withColumn("sign", F.lit(-1))
-
-        # Between equal versions the one already held stays.
-        contest = Window.partitionBy(self.key).orderBy(*map(F.desc, self.order), "sign")
-        rivals = offered.unionByName(held).withColumn("_winner", F.first("sign").over(contest))
-        return rivals.where(F.col("_winner") == 1)
+        version = F.struct(*self.order, *self.groups, *self.values)
+        rivals = (
+            versions.select(self.key, version.alias("offered"))
+            .unionByName(history.select(self.key, version.alias("held")), allowMissingColumns=True)
+            .groupBy(self.key)
+            .agg(F.max("offered").alias("offered"), F.max("held").alias("held"))
+        )
+        entries = F.stack(F.lit(2), F.lit(1), "offered", F.lit(-1), "held").alias("sign", "version")
+        return (
+            rivals.where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
+            .select(self.key, entries)
+            .where(F.col("version").isNotNull())
+            .select(self.key, "sign", "version.*")
+        )
 
     def _summarize(self, entries: DataFrame, *further: Column) -> DataFrame:
         copies = F.col("_copies")

@@ -5,6 +5,7 @@ nothing, a repeated batch is recognised, and a retry can read the table as it wa
 A table has one writer at a time and, like a stream checkpoint, needs an atomic rename.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ from tillstream.operators.joins import with_keys
 from tillstream.schemas import BOOLEAN, LONG, extend
 from tillstream.sinks.files import write_atomically
 
+logger = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder directly."""
@@ -38,10 +41,12 @@ class AppendTable:
         """Add the rows, unless that batch was added before. New batches must rise in number."""
         applied = self.batches()
         if batch_id in applied:
+            logger.info("batch %d is already in %s", batch_id, self.path)
             return
         if applied and batch_id < applied[-1]:
             raise ValueError(f"batch {batch_id} is older than batch {applied[-1]} of {self.path}")
         write_atomically(rows.select(*self.schema.names).to(self.schema), self._folder(batch_id))
+        logger.info("wrote batch %d to %s", batch_id, self.path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches with a number below ``before``."""
@@ -52,6 +57,9 @@ class AppendTable:
         rows = self.read(before)
         return _search(rows, keys) if self.batches(before) else rows
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.read_batches([batch_id]).drop("batch")
+
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column ``batch``."""
         schema = extend(self.schema, batch=LONG)

@@ -44,6 +44,7 @@ def current_invoices(arrivals: DataFrame) -> DataFrame:
 
 
 def read_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current invoices among the stored arrivals."""
     return current_invoices(read_table(spark, data_dir, "invoices"))
 
 

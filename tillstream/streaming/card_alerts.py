@@ -56,6 +56,7 @@ def _slot(window_ms: int) -> Column:
 
 
 def card_alerts(spark: SparkSession, output: str) -> AppendTable:
+    """The alerts that :func:`start_card_alerts` has raised."""
     return AppendTable(spark, f"{output}/alerts", _USE)
 
 
@@ -72,7 +73,7 @@ def start_card_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id)
-        new = history.read_batches([batch_id]).drop("batch")
+        new = history.read_batch(batch_id)
         with cached(history.lookup(new.select(_CARD, adjacent), before=batch_id)) as earlier:
             raised = alerts.lookup(earlier.select("arrival_id"), before=batch_id)
             found = suspicious_uses(new.unionByName(earlier), window_ms)

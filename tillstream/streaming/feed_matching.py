@@ -49,6 +49,7 @@ def _slots_around(distance: int) -> Column:
 
 
 def feed_matches(spark: SparkSession, output: str) -> KeyedTable:
+    """Each record's matches so far, or one row with a null ``file_name`` if it has none."""
     return KeyedTable(spark, f"{output}/matches", extend(_IDS, delay_ms=LONG), _RECORD_ID)
 
 
@@ -66,7 +67,7 @@ def start_feed_matching(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        new = log.read_batches([batch_id]).drop("batch")
+        new = log.read_batch(batch_id)
 
         # A new line reopens records one slot away, whose lines lie one slot further still.
         nearby = new.select("invoice_number", _slots_around(2))

@@ -33,6 +33,7 @@ def fingerprint() -> Column:
 
 
 def passed_invoices(spark: SparkSession, output: str) -> AppendTable:
+    """The whole arrivals that :func:`start_deduplication` has let through."""
     return AppendTable(spark, output, extend(INVOICE_ARRIVAL, fingerprint=BINARY))
 
 
@@ -55,11 +56,13 @@ def start_deduplication(arrivals: DataFrame, output: str, run: StreamRun) -> Str
 
 
 def latest_invoices(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`start_upsert` keeps. Reports can take it as their current invoices."""
     schema = extend(INVOICE_ARRIVAL, arrivals=LONG, first_landed_at=TIMESTAMP)
     return KeyedTable(spark, f"{output}/invoices", schema, ["invoice_number"])
 
 
 def unnumbered_invoices(spark: SparkSession, output: str) -> AppendTable:
+    """The quarantine of :func:`start_upsert`."""
     return AppendTable(spark, f"{output}/quarantine", INVOICE_ARRIVAL)
 
 

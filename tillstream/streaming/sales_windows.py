@@ -27,6 +27,7 @@ _QUANTITIES = record(InvoiceLineItems=ArrayType(project(LINE_ITEM, ["ItemCode",
 
 
 def hourly_revenue(spark: SparkSession, output: str) -> KeyedTable:
+    """The window totals that :func:`start_hourly_revenue` keeps, open windows included."""
     schema = record(store_id=STRING, window_start=TIMESTAMP, invoices=LONG, revenue=DOUBLE)
     return KeyedTable(spark, f"{output}/totals", schema, ["store_id", "window_start"])
 
@@ -62,6 +63,7 @@ def start_hourly_revenue(
 
 
 def item_demand(spark: SparkSession, output: str) -> KeyedTable:
+    """The window totals that :func:`start_item_demand` keeps, open windows included."""
     schema = record(window_start=TIMESTAMP, item_code=STRING, line_items=LONG, units=LONG)
     return KeyedTable(spark, output, schema, ["window_start", "item_code"])
 

@@ -64,6 +64,7 @@ def merge_sessions(fragments: DataFrame, gap_ms: int) -> DataFrame:
 
 
 def till_sessions(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`start_sessions` keeps, open sessions included."""
     return KeyedTable(spark, output, _SESSION, _SESSION_KEY)
 
 

@@ -34,6 +34,7 @@ def start_archiver(records: DataFrame, output: str, run: StreamRun) -> Streaming
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
+    """The archived records, each with its ``msg_day``."""
     return spark.read.schema(extend(TOPIC_RECORD, msg_day=DATE)).parquet(output)
 
 
@@ -53,6 +54,7 @@ def find_late_records(stamps: DataFrame, tolerance: timedelta) -> DataFrame:
 
 
 def late_records(spark: SparkSession, output: str) -> AppendTable:
+    """The side output of :func:`start_lateness_monitor`."""
     return AppendTable(spark, f"{output}/late", extend(_STAMP, high_water=TIMESTAMP, late_ms=LONG))
 
 

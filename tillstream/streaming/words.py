@@ -24,6 +24,7 @@ from tillstream.workspace import scratch_folder
 
 
 def word_counts(spark: SparkSession, output: str) -> KeyedTable:
+    """The table of complete counts that :func:`start_word_count` keeps."""
     return KeyedTable(spark, output, record(word=STRING, count=LONG), ["word"])
 
 
@@ -36,6 +37,7 @@ def start_word_count(lines: DataFrame, output: str | None, run: StreamRun) -> St
 
 
 def hourly_counts(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`start_hourly_count` keeps."""
     schema = record(window_start=TIMESTAMP, word=STRING, count=LONG)
     return KeyedTable(spark, output, schema, ["window_start", "word"])
 
@@ -61,6 +63,7 @@ def start_hourly_count(
 
 
 def vocabulary_sizes(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`start_vocabulary_size` keeps."""
     schema = record(channel_name=STRING, tokens=LONG, distinct_words=LONG)
     return KeyedTable(spark, output, schema, ["channel_name"])
 

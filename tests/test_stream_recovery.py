@@ -225,8 +225,8 @@ def test_a_replaced_message_gives_its_points_back(spark, records, output, crash_
     def message(offset: int, number: str, card: str, amount: float) -> dict:
         return topic_record(offset, invoice(number, CustomerCardNo=card, TotalAmount=amount))
 
-    first = [message(1, "A", "C1", 1e300), message(5, "B", "C2", 10)]
-    second = [message(6, "A", "C2", 50), message(2, "B", "C3", 99)]
+    first = [message(1, "A", "C1", 1e300), message(5, "B", "C2", 10), message(7, "D", "C2", 1e30)]
+    second = [message(6, "A", "C2", 50), message(2, "B", "C3", 99), message(8, "D", None, 1)]
     for batch in (first, second):
         crash_and_resume(loyalty.start_balances, records.add(batch))
     assert bag(loyalty.read_balances(spark, output)) == bag([("C2", 2, 12.0)])

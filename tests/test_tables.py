@@ -113,7 +113,7 @@ def test_daily_sales_rewrite_only_the_days_that_a_load_touches(spark, output):
 
     monday, tuesday = date(2025, 1, 6), date(2025, 1, 7)
     assert bag(table.read()) == bag([("S1", tuesday, 1, 7.0, 0), ("S2", monday, 1, 10.0, 0)])
-    written = table.sales.summary.changes.read_batches([2, 3])
+    written = table.table.changes.read_batches([2, 3])
     assert bag(written, "store_id", "sale_day", "is_deleted") == bag(
         [("S1", monday, True), ("S1", tuesday, False)]
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
@@ -12,7 +12,7 @@ from tillstream.functions.time import day_of_timestamp
 from tillstream.operators.nested import narrow_elements
 from tillstream.registry import query
 from tillstream.schemas import DATE, DOUBLE, INT, LONG, STRING, record
-from tillstream.sinks.summaries import RevisableSummary
+from tillstream.sinks.ledger import VersionLedger
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.invoices import sale_day
 from tillstream.sources.tables import read_table
@@ -36,6 +36,8 @@ _SALE = record(
     customer_card_no=STRING,
     total_amount=DOUBLE,
 )
+_STORE_DAY = ["store_id", "sale_day"]
+_DAILY_SALES = record(store_id=STRING, sale_day=DATE, invoices=LONG, revenue=DOUBLE, cards=LONG)
 
 
 def monthly_loads(arrivals: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -97,31 +99,37 @@ class DailySalesTable:
     """Invoices, revenue and distinct cards per store and day, over the latest invoice versions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.sales = RevisableSummary(
-            spark,
-            path,
-            _SALE,
-            key="invoice_number",
-            order=["arrival_id"],
-            groups=["store_id", "sale_day"],
-            measures=self._measures,
+        self.ledger = VersionLedger(
+            spark, f"{path}/ledger", _SALE, key="invoice_number", order=["arrival_id"]
         )
+        self.table = KeyedTable(spark, f"{path}/sales", _DAILY_SALES, _STORE_DAY)
 
     def refresh(self, load: DataFrame, load_id: int) -> None:
-        """Rewrite the store days that a load adds to or takes from, and drop those it empties."""
+        """Rewrite the store days that a load adds to or takes from, and drop those it empties.
+
+        Distinct cards cannot be added up, so these days are recomputed from the ledger. Loading a
+        batch again, also after a failure, is harmless.
+        """
         numbered = load.where(present("invoice_number")).withColumn("sale_day", sale_day())
-        self.sales.apply(numbered.select(*_SALE.names), load_id)
+        entered = self.ledger.enter(numbered, load_id)
+        earlier = self.ledger.entries.lookup(entered.select(*_STORE_DAY), before=load_id)
+
+        current = F.col("current")
+        days = (
+            entered.unionByName(earlier)
+            .groupBy(*_STORE_DAY, "customer_card_no", "total_amount")
+            .agg(F.sum("sign").alias("current"))
+            .groupBy(*_STORE_DAY)
+            .agg(
+                F.sum(current).alias("invoices"),
+                total(current * F.col("total_amount")).alias("revenue"),
+                F.count_distinct(F.when(current > 0, F.col("customer_card_no"))).alias("cards"),
+            )
+        )
+        self.table.upsert(days, load_id, delete_when=F.col("invoices") == 0)
 
     def read(self) -> DataFrame:
-        return self.sales.read()
-
-    @staticmethod
-    def _measures(copies: Column) -> list[Column]:
-        return [
-            F.sum(copies).alias("invoices"),
-            total(copies * F.col("total_amount")).alias("revenue"),
-            F.count_distinct("customer_card_no").alias("cards"),
-        ]
+        return self.table.read()
 
 
 @query

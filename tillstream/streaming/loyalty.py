@@ -1,8 +1,9 @@
 """Loyalty streams on the invoice topic: a message per invoice, and a balance per card."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import total
@@ -15,13 +16,15 @@ from tillstream.plans.loyalty import (
 )
 from tillstream.registry import query
 from tillstream.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from tillstream.sinks.ledger import VersionLedger
 from tillstream.sinks.streams import StreamRun, one_off_run, start_batches
-from tillstream.sinks.summaries import RevisableSummary
+from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.topics import start_publishing
 from tillstream.sources.invoices import decode_records, numbered_invoices
 from tillstream.sources.topics import INVOICE_TOPIC, stored_topics
 from tillstream.workspace import cached
 
+_CARD = "customer_card_no"
 _MESSAGE_ORDER = ["msg_time", "partition_id", "msg_offset"]
 _EARNING = record(
     invoice_number=STRING,
@@ -32,6 +35,10 @@ _EARNING = record(
     points=DOUBLE,
 )
 
+_POINTS = DecimalType(38, 16)
+_OUTSIZED = 1e10
+_BALANCE = record(customer_card_no=STRING, invoices=LONG, points=_POINTS, outsized_points=DOUBLE)
+
 
 def start_notifier(
     records: DataFrame,
@@ -54,30 +61,48 @@ def start_balances(
     earnings = numbered_invoices(
         decode_records(records, POINTS_FIELDS),
         *_MESSAGE_ORDER,
-        F.col("invoice.CustomerCardNo").alias("customer_card_no"),
+        F.col("invoice.CustomerCardNo").alias(_CARD),
         (F.col("invoice.TotalAmount") * rate).alias("points"),
     )
-    balances = _balances(records.sparkSession, output)
+    spark = records.sparkSession
+    ledger = VersionLedger(spark, f"{output}/ledger", _EARNING, "invoice_number", _MESSAGE_ORDER)
+    balances = _balance_table(spark, output)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            balances.apply(batch, batch_id)
+            bookings = _bookings(ledger.enter(batch, batch_id))
+        stored = balances.lookup(bookings.select(_CARD), before=batch_id)
+        sums = [total(name).alias(name) for name in _BALANCE.names if name != _CARD]
+        updated = bookings.unionByName(stored).groupBy(_CARD).agg(*sums)
+        balances.upsert(updated, batch_id, delete_when=F.col("invoices") == 0)
 
     return start_batches(earnings, apply_batch, output, "loyalty-balances", run)
 
 
-def read_balances(spark: SparkSession, output: str) -> DataFrame:
-    """``(customer_card_no, invoices, balance)`` as of the last finished batch."""
-    return _balances(spark, output).read().where(present("customer_card_no"))
+def _bookings(entries: DataFrame) -> DataFrame:
+    """Ledger entries as changes to a balance.
+
+    Points are summed as decimals, so that taking them back leaves no residue. Amounts too absurd
+    for a decimal are summed apart, where they cannot swallow the others.
+    """
+    points = F.col("sign") * F.col("points")
+    is_outsized = F.abs(points) >= _OUTSIZED
+    return entries.where(present(_CARD)).select(
+        _CARD,
+        F.col("sign").alias("invoices"),
+        F.when(~is_outsized, points).cast(_POINTS).alias("points"),
+        F.when(is_outsized, points).alias("outsized_points"),
+    )
 
 
-def _balances(spark: SparkSession, output: str) -> RevisableSummary:
-    def measures(copies: Column) -> list[Column]:
-        return [F.sum(copies).alias("invoices"), total(copies * F.col("points")).alias("balance")]
+def _balance_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/balances", _BALANCE, [_CARD])
 
-    return RevisableSummary(
-        spark, output, _EARNING, "invoice_number", _MESSAGE_ORDER, ["customer_card_no"], measures
-    )
+
+def read_balances(spark: SparkSession, output: str) -> DataFrame:
+    """``(customer_card_no, invoices, balance)`` as of the last finished batch."""
+    balance = F.col("points").cast("double") + F.col("outsized_points")
+    return _balance_table(spark, output).read().select(_CARD, "invoices", balance.alias("balance"))
 
 
 @query

@@ -54,6 +54,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def tables(request) -> str:
+    """The stored tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

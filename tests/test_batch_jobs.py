@@ -27,11 +27,6 @@ from tillstream.streaming.flattening import invoice_flatten_inferred_stream
 from tillstream.streaming.loyalty import loyalty_notifications_stream
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def holders_by_item(tables: str) -> dict[str, set[str]]:
     holders = defaultdict(set)
     for invoice, item in sql_rows(tables, sql_statement("basket_items")):

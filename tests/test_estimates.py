@@ -27,19 +27,19 @@ def assert_hitters(reported: dict, exact: dict, share: float) -> None:
         assert abs(estimate - exact[item]) <= share / 4 * size
 
 
-def test_frequent_words(spark, data_dir):
-    exact = dict(sql_rows(data_dir, sql_statement("word_count")))
-    rows = words.word_heavy_hitters(spark, data_dir).collect()
+def test_frequent_words(spark, tables):
+    exact = dict(sql_rows(tables, sql_statement("word_count")))
+    rows = words.word_heavy_hitters(spark, tables).collect()
     assert_hitters({row.word: row.estimate for row in rows}, exact, 0.001)
     assert {row.total_tokens for row in rows} == {sum(exact.values())}
 
 
-def test_hot_keys(spark, data_dir):
+def test_hot_keys(spark, tables):
     exact = defaultdict(dict)
     counts = "SELECT topic, hex(msg_key), count(*) FROM topic_records WHERE msg_key IS NOT NULL"
-    for topic, key, count in sql_rows(data_dir, f"{counts} GROUP BY ALL"):
+    for topic, key, count in sql_rows(tables, f"{counts} GROUP BY ALL"):
         exact[topic][key] = count
-    rows = topic_upkeep.topic_hot_keys(spark, data_dir).collect()
+    rows = topic_upkeep.topic_hot_keys(spark, tables).collect()
     assert rows
     assert all(row.keyed_records == sum(exact[row.topic].values()) for row in rows)
     for topic, keys in exact.items():
@@ -71,37 +71,37 @@ def test_distinct_sketch_is_bounded_counts_empty_text_and_skips_null(spark):
     assert size < 17_000
 
 
-def test_vocabulary_sizes(spark, data_dir):
+def test_vocabulary_sizes(spark, tables):
     tokens = sql_statement("line_tokens")
     exact = sql_rows(
-        data_dir, f"SELECT channel_name, count(*), count(DISTINCT word) FROM ({tokens}) GROUP BY 1"
+        tables, f"SELECT channel_name, count(*), count(DISTINCT word) FROM ({tokens}) GROUP BY 1"
     )
-    found = {row.channel_name: row for row in vocabulary_size_stream(spark, data_dir).collect()}
+    found = {row.channel_name: row for row in vocabulary_size_stream(spark, tables).collect()}
     assert len(found) == len(exact)
     for channel, token_count, distinct in exact:
         assert found[channel].tokens == token_count
         assert is_near(found[channel].distinct_words, distinct)
 
 
-def test_cards_per_item(spark, data_dir):
+def test_cards_per_item(spark, tables):
     exact = sql_rows(
-        data_dir,
+        tables,
         """SELECT item.item_code, count(*), count(DISTINCT customer_card_no)
         FROM (SELECT customer_card_no, unnest(invoice_line_items) AS item FROM invoices)
         WHERE item.item_code IS NOT NULL GROUP BY 1""",
     )
-    found = {r.item_code: r for r in customers.distinct_cards_approx(spark, data_dir).collect()}
+    found = {r.item_code: r for r in customers.distinct_cards_approx(spark, tables).collect()}
     assert len(found) == len(exact)
     for item, lines, cards in exact:
         assert found[item].line_items == lines
         assert is_near(found[item].cards, cards)
 
 
-def test_rolling_active_cards(spark, data_dir):
+def test_rolling_active_cards(spark, tables):
     exact = sql_rows(
-        data_dir,
+        tables,
         """WITH uses AS (
-            SELECT DISTINCT store_id, epoch_ms(created_time)::DATE AS used, customer_card_no AS card
+            SELECT DISTINCT store_id, floor(created_time / 864e5) AS used, customer_card_no AS card
             FROM invoices WHERE customer_card_no IS NOT NULL
         )
         SELECT store_id, today, count(DISTINCT card) FILTER (used = today),
@@ -109,18 +109,20 @@ def test_rolling_active_cards(spark, data_dir):
         FROM (SELECT DISTINCT store_id, used AS today FROM uses) JOIN uses USING (store_id)
         WHERE today - used BETWEEN 0 AND 27 GROUP BY ALL""",
     )
-    found = {r[:2]: r[2:] for r in customers.rolling_active_cards_approx(spark, data_dir).collect()}
+    estimates = customers.rolling_active_cards_approx(spark, tables)
+    numbered = estimates.withColumn("sale_day", F.unix_date("sale_day"))
+    found = {row[:2]: row[2:] for row in numbered.collect()}
     assert len(found) == len(exact)
     assert all(all(map(is_near, found[row[:2]], row[2:])) for row in exact)
 
 
-def test_amount_quantiles(spark, data_dir):
+def test_amount_quantiles(spark, tables):
     exact = sql_rows(
-        data_dir,
+        tables,
         f"""SELECT store_id, list(total_amount ORDER BY total_amount) FROM ({CURRENT})
         WHERE total_amount IS NOT NULL GROUP BY 1""",
     )
-    found = {r.store_id: r for r in audits.invoice_amount_quantiles(spark, data_dir).collect()}
+    found = {r.store_id: r for r in audits.invoice_amount_quantiles(spark, tables).collect()}
     assert len(found) == len(exact)
     for store, amounts in exact:
         row, size = found[store], len(amounts)
@@ -132,26 +134,27 @@ def test_amount_quantiles(spark, data_dir):
             assert first - slack <= fraction * size <= last + slack
 
 
-def test_audit_sample_is_complete_unbiased_and_repeatable(spark, data_dir):
-    described = sql_rows(
-        data_dir,
-        f"""SELECT invoice_number, store_id,
-            percent_rank() OVER (PARTITION BY store_id ORDER BY arrival_id) < 0.5,
-            percent_rank() OVER (PARTITION BY store_id ORDER BY total_amount NULLS FIRST) < 0.5
-        FROM ({CURRENT})""",
-    )
-    population = {number: rest for number, *rest in described}
-    sizes = Counter(store for store, *_ in population.values())
-
-    sample = audits.invoice_audit_sample(spark, data_dir).collect()
+def test_audit_sample_is_complete_and_repeatable(spark, tables):
+    sizes = dict(sql_rows(tables, f"SELECT store_id, count(*) FROM ({CURRENT}) GROUP BY 1"))
+    sample = audits.invoice_audit_sample(spark, tables).collect()
     drawn = Counter(row.store_id for row in sample)
     assert drawn == {store: min(size, 25) for store, size in sizes.items()}
     assert len({row.invoice_number for row in sample}) == len(sample)
     assert all(row.weight == sizes[row.store_id] / drawn[row.store_id] for row in sample)
-    for measure in (1, 2):
-        in_lower_half = [population[row.invoice_number][measure] for row in sample]
-        assert 0.4 <= sum(in_lower_half) / len(sample) <= 0.6
 
-    shuffled = read_current_invoices(spark, data_dir).repartition(5, "total_amount")
+    shuffled = read_current_invoices(spark, tables).repartition(5, "total_amount")
     assert set(audits.audit_sample(shuffled).collect()) == set(sample)
     assert set(audits.audit_sample(shuffled, seed=1).collect()) != set(sample)
+
+
+def test_audit_sample_favours_neither_early_nor_small_invoices(spark, data_dir):
+    described = sql_rows(
+        data_dir,
+        f"""SELECT invoice_number,
+            percent_rank() OVER (PARTITION BY store_id ORDER BY arrival_id) < 0.5,
+            percent_rank() OVER (PARTITION BY store_id ORDER BY total_amount NULLS FIRST) < 0.5
+        FROM ({CURRENT})""",
+    )
+    drawn = {row.invoice_number for row in audits.invoice_audit_sample(spark, data_dir).collect()}
+    for in_lower_half in zip(*(halves for number, *halves in described if number in drawn)):
+        assert 0.4 <= sum(in_lower_half) / len(drawn) <= 0.6

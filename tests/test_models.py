@@ -1,4 +1,4 @@
-"""The models beat simple baselines on held-out data, and cope with having nothing to learn."""
+"""The models beat simple baselines on held-out data, find planted patterns and take odd rows."""
 
 import random
 from collections import Counter, defaultdict
@@ -10,11 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, MONDAY, arrival, frame, line
+from tests.builders import DAY, MONDAY, arrival, bag, frame, line
 from tests.comparison import run_sql, sql_rows
 from tillstream.models import cashiers, demand, lapse, recommendations, segments, themes, treatment
 from tillstream.models.item_vectors import similar_items
-from tillstream.registry import sql_statement
+from tillstream.registry import named_queries, sql_statement
 from tillstream.sources.invoices import read_current_invoices
 from tillstream.sources.tables import read_table
 
@@ -27,6 +27,50 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[is_positive].sum() / positives - (positives + 1) / 2) / negatives
 
 
+@pytest.mark.parametrize(
+    ("name", "key", "measure", "lowest", "highest"),
+    [
+        ("survey_treatment_model", ["response_id"], "probability", 0, 1),
+        ("card_lapse_model", ["customer_card_no"], "probability", 0, 1),
+        ("customer_segments", ["customer_card_no"], "segment", 0, 4),
+        ("store_demand_forecast", ["store_id", "sale_day"], "forecast", 0, 520),
+        ("item_recommendations", ["customer_card_no", "item_code"], "score", -100, 100),
+        ("similar_items", ["item_code", "similar_item"], "similarity", -1.0001, 1.0001),
+        ("text_theme_model", ["line_id"], "weight", 0, 1),
+        ("cashier_anomaly_scores", cashiers.CASHIER_DAY, "anomaly_score", 0, 1_000),
+    ],
+)
+def test_models_give_one_sound_value_per_key_on_awkward_rows(
+    spark, awkward_dir, name, key, measure, lowest, highest
+):
+    result = named_queries()[name](spark, awkward_dir)
+    rows, keys, sound = result.agg(
+        F.count("*"), F.count_distinct(*key), F.count_if(F.col(measure).between(lowest, highest))
+    ).first()
+    assert 0 < rows == keys == sound
+
+
+def test_treatment_model_learns_a_planted_rule_and_scores_unseen_answers(spark):
+    def response(number: int, history: str | None, answer: str | None) -> dict:
+        return {"response_id": number, "family_history": history, "treatment": answer}
+
+    seen = [response(n, *[("Yes", "Yes"), ("No", "No"), ("No", "NA")][n % 3]) for n in range(90)]
+    model = treatment.train_treatment_model(frame(spark, "survey_responses", seen * 2))
+    unseen = [response(n, history, None) for n, history in enumerate(["No", None, "new", "Yes"])]
+    scored = treatment.score_responses(model, frame(spark, "survey_responses", unseen))
+    no, missing, new, yes = (row.probability for row in sorted(scored.collect()))
+    assert no < 0.2 < missing == new < 0.8 < yes
+
+
+def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
+    per_weekday = [3, 0, 1, 1, 2, 5, 0]
+    times = [MONDAY + day * DAY for day in range(21) for _ in range(per_weekday[day % 7])]
+    rows = [arrival(number, created_time=time) for number, time in enumerate([*times, 0, None])]
+    found = demand.forecast_demand(frame(spark, "invoices", rows), date(2025, 1, 22), 9, 2)
+    expected = [per_weekday[day % 7] for day in range(2, 11)]
+    assert [row.forecast for row in sorted(found.collect())] == pytest.approx(expected)
+
+
 def test_treatment_model_keeps_up_with_the_best_single_question(spark, data_dir, output):
     scored = treatment.survey_treatment_model(spark, data_dir, model_path=output).toPandas()
     responses = run_sql(
@@ -188,6 +232,14 @@ def test_themes_recover_planted_vocabularies(spark):
     assert sum(max(counts.values()) for counts in planted.values()) / 900 > 0.9
 
 
+def test_every_stored_line_gets_a_theme_from_the_saved_model(spark, data_dir, output):
+    assigned = themes.text_theme_model(spark, data_dir, model_path=output)
+    lines = read_table(spark, data_dir, "text_lines")
+    assert bag(assigned, "line_id") == bag(lines, "line_id")
+    assert len(bag(assigned, "theme")) == 12
+    assert bag(themes.assign_themes(PipelineModel.load(output), lines)) == bag(assigned)
+
+
 def test_planted_cashier_habits_rank_first(spark):
     habits = {
         "refunds": {"total_amount": -10.0},

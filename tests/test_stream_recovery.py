@@ -199,6 +199,16 @@ def test_high_water_marks_outlive_their_batch(spark, records, output, crash_and_
     assert bag(late, "msg_offset", "late_ms") == bag([(2, 11 * MINUTE)])
 
 
+def test_the_lateness_monitor_refuses_batches_out_of_offset_order(records, output, run):
+    def monitor(offset: int) -> None:
+        stream = records.add([topic_record(offset)]).stream()
+        topics.start_lateness_monitor(stream, output, run).awaitTermination()
+
+    monitor(5)
+    with pytest.raises(StreamingQueryException, match="out of offset order"):
+        monitor(4)
+
+
 def test_resends_are_remembered_across_restarts(spark, arrivals, output, crash_and_resume):
     def version(arrival_id: int, **fields) -> dict:
         return arrival(arrival_id, **{"invoice_number": "A", "invoice_line_items": []} | fields)

@@ -71,7 +71,9 @@ def start_lateness_monitor(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stamps = batch.unionByName(marks.read(before=batch_id))
+            stand_ins = marks.read(before=batch_id)
+            _require_rising_offsets(batch, stand_ins)
+            stamps = batch.unionByName(stand_ins)
             late.append(find_late_records(stamps, tolerance), batch_id)
             highest = [F.max(name).alias(name) for name in ("msg_offset", "msg_time")]
             marks.upsert(stamps.groupBy(*PARTITION).agg(*highest), batch_id)
@@ -79,6 +81,13 @@ def start_lateness_monitor(
     return start_batches(records.select(*_STAMP.names), apply_batch, output, "late-records", run)
 
 
+def _require_rising_offsets(batch: DataFrame, stand_ins: DataFrame) -> None:
+    reached = stand_ins.select(*PARTITION, F.col("msg_offset").alias("reached"))
+    starts = batch.groupBy(*PARTITION).agg(F.min("msg_offset").alias("start"))
+    if behind := starts.join(reached, PARTITION).where(F.col("start") <= F.col("reached")).first():
+        raise ValueError(f"records arrived out of offset order: {behind.asDict()}")
+
+
 @query
 def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all topics by topic and day, and summarize what the archive then holds."""

@@ -19,6 +19,7 @@ from tillstream.plans import (
     loyalty,
     pairs,
     topic_text,
+    topic_upkeep,
 )
 from tillstream.registry import sql_statement
 from tillstream.schemas import ADDRESS, INVOICE, LINE_ITEM
@@ -179,6 +180,14 @@ def test_a_dump_keeps_offset_order_across_its_files(spark, as_if_large, output):
     assert dumped == [n for n in range(500) if n % 10]
 
 
+def test_compacting_compacted_keys_keeps_them_all(spark):
+    history = [(b"a", "old"), (b"b", "gone"), (b"", ""), (None, "x"), (b"a", "new"), (b"b", None)]
+    records = [topic_record(n, value, msg_key=key) for n, (key, value) in enumerate(history)]
+    once = topic_upkeep.compact_keys(frame(spark, "topic_records", records))
+    assert bag(once, "msg_key", "msg_value", "versions") == bag([(b"a", b"new", 2), (b"", b"", 1)])
+    assert bag(topic_upkeep.compact_keys(once).drop("versions")) == bag(once.drop("versions"))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "500")
     for name in ("a.txt", "b.txt"):

@@ -112,14 +112,14 @@ def test_export_pairs(inbox, output):
 
 @pytest.mark.parametrize("schema", ["declared", "inferred", "saved"])
 def test_flatten_files(inbox, output, run, tmp_path, schema):
-    (inbox / "first.json").write_text(f"{json.dumps(INVOICE)}\nbroken\n")
+    (inbox / "first.json").write_text(json.dumps(INVOICE) + '\nbroken\n{"storeid":1}\n')
     options = ["--infer-schema"] if schema == "inferred" else []
     if schema == "saved":
         command("infer-schema", inbox, tmp_path / "schema.json")
         options = ["--schema-file", tmp_path / "schema.json"]
     command("flatten-files", inbox, output, run.checkpoint, ONCE, *options)
 
-    delivered = {"DeliveryAddress": {"City": "Oro"}, "InvoiceLineItems": [None]}
+    delivered = {"DeliveryAddress": {"City": "Oro"}, "InvoiceLineItems": [{"ItemQty": "two"}]}
     (inbox / "second.json").write_text(json.dumps([delivered]))
     command("flatten-files", inbox, output, run.checkpoint, ONCE, *options)
 

@@ -131,7 +131,7 @@ def flatten_files(
     if schema_file:
         schema = flattening.load_invoice_schema(spark, schema_file)
     elif infer_schema:
-        schema = flattening.infer_invoice_schema(spark, folder)
+        schema = flattening.infer_invoice_schema(spark, folder, checkpoint)
     stream_run = StreamRun(checkpoint, trigger)
     flattening.start_file_flattener(spark, folder, output, stream_run, schema).awaitTermination()
 

@@ -1,12 +1,13 @@
 """The health and upkeep of topics: partition balance, hot keys and key compaction."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import floor_div, total
 from tillstream.operators.sketches import heavy_hitters
 from tillstream.plans.consumer_groups import PARTITION
 from tillstream.registry import query
+from tillstream.schemas import TOPIC_RECORD
 from tillstream.sinks.files import write_table
 from tillstream.sources.tables import read_table
 from tillstream.workspace import new_path
@@ -51,6 +52,7 @@ def profile_partitions(records: DataFrame) -> DataFrame:
     partitions = linked.groupBy(*PARTITION).agg(
         (F.sum(F.bit_count(run_starts)) - 1).alias("gaps"), *combined
     )
+    in_topic = F.sum("records").over(Window.partitionBy("topic"))
     return partitions.select(
         *PARTITION,
         "records",
@@ -61,7 +63,7 @@ def profile_partitions(records: DataFrame) -> DataFrame:
         "tombstones",
         "null_keys",
         "value_bytes",
-        F.expr("records / sum(records) OVER (PARTITION BY topic)").alias("topic_share"),
+        (F.col("records") / in_topic).alias("topic_share"),
     )
 
 
@@ -75,14 +77,14 @@ def compact_keys(records: DataFrame) -> DataFrame:
     A key whose last value is null has been deleted and gives no row; nor do unkeyed records.
     """
     key = [*PARTITION, "msg_key"]
-    contents = F.struct(*(name for name in records.columns if name not in key))
+    contents = F.struct(*(name for name in TOPIC_RECORD.names if name not in key))
     return (
         records.where(F.col("msg_key").isNotNull())
         .groupBy(*key)
         .agg(F.max_by(contents, "msg_offset").alias("last"), F.count("*").alias("versions"))
         .select(*key, "last.*", "versions")
         .where(F.col("msg_value").isNotNull())
-        .select(*records.columns, "versions")
+        .select(*TOPIC_RECORD.names, "versions")
     )
 
 

@@ -14,6 +14,7 @@ from tillstream.operators.joins import join_lookup
 from tillstream.operators.nested import flatten
 from tillstream.registry import query
 from tillstream.schemas import INT, INVOICE, LINE_ITEM, LONG, STRING, extend, project, record
+from tillstream.session import default_settings
 from tillstream.sinks.streams import StreamRun, one_off_run, start_appending
 from tillstream.sources.archive import original_file_name, restore_files, restore_lines
 from tillstream.sources.files import stream_file_lines
@@ -63,16 +64,25 @@ def line_item_rows(
     return flatten(decoded, columns, "invoice.InvoiceLineItems")
 
 
-def infer_invoice_schema(spark: SparkSession, folder: str) -> StructType:
-    """The invoice schema with the types seen in the files now in a folder.
+def infer_invoice_schema(spark: SparkSession, folder: str, checkpoint: str) -> StructType:
+    """The invoice schema with the types seen in the files present at a stream's first start.
 
-    A field that no file has yet keeps its declared type, so later files that have it still work.
+    They are kept with the checkpoint, so a restart neither reads old files nor changes a type.
     """
-    return _retype(FILE_INVOICE, spark.read.json(folder, recursiveFileLookup=True).schema)
+    schema_file = f"{checkpoint}/inferred_schema.json"
+    if not fs.exists(spark, schema_file):
+        # Otherwise a field that is also spelled in the wrong case would count as a duplicate.
+        with default_settings(spark, {"spark.sql.caseSensitive": "true"}):
+            seen = spark.read.json(folder, recursiveFileLookup=True).schema
+        fs.write_text(spark, schema_file, seen.json())
+    return load_invoice_schema(spark, schema_file)
 
 
 def load_invoice_schema(spark: SparkSession, schema_file: str) -> StructType:
-    """Like :func:`infer_invoice_schema`, with the types of a schema saved as JSON."""
+    """The invoice schema with the types of a schema saved as JSON.
+
+    A field that the saved schema lacks keeps its declared type, so later files can still have it.
+    """
     return _retype(FILE_INVOICE, StructType.fromJson(json.loads(fs.read_text(spark, schema_file))))
 
 
@@ -117,12 +127,12 @@ def start_topic_flattener(
 def invoice_flatten_file_stream(
     spark: SparkSession, data_dir: str, infer_schema: bool = False
 ) -> DataFrame:
-    """Run the file flattener over the archived invoice files, and return its output folder."""
+    """Run the file flattener over the archived invoice files, and return the rows it wrote."""
     inbox = scratch_folder(spark, "inbox")
     restore_lines(read_table(spark, data_dir, "invoice_file_lines"), inbox)
-    schema = infer_invoice_schema(spark, inbox) if infer_schema else FILE_INVOICE
 
     output, run = one_off_run(spark, "file-flattener")
+    schema = infer_invoice_schema(spark, inbox, run.checkpoint) if infer_schema else FILE_INVOICE
     start_file_flattener(spark, inbox, output, run, schema).awaitTermination()
     return spark.read.json(output, flat_schema(FILE_HEADER, schema))
 
@@ -168,7 +178,7 @@ def invoice_file_stream_resume(
 
 @query
 def invoice_flatten_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the topic flattener over the whole invoice topic, and return its output folder."""
+    """Run the topic flattener over the whole invoice topic, and return the rows it wrote."""
     records = stored_topics(spark, data_dir).stream(INVOICE_TOPIC)
     output, run = one_off_run(spark, "topic-flattener")
     start_topic_flattener(records, output, run).awaitTermination()

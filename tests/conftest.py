@@ -9,6 +9,17 @@ from tillstream.schemas import TABLES
 from tillstream.session import build_session
 from tillstream.sinks.streams import AVAILABLE_NOW, StreamRun
 
+# Hundreds of tiny jobs spend their time on set-up, which these settings shorten.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the subfolder of TEST_DATA_DIR to test on")
@@ -20,15 +31,12 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and not a whole hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("tillstream-tests", "local[*]", settings)
+    session = build_session("tillstream-tests", "local[*]", settings | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

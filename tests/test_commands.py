@@ -13,6 +13,7 @@ from tillstream.commands import STREAMS
 from tillstream.plans.monthly_loads import DailySalesTable, LineItemTable
 from tillstream.schemas import UPLOAD_COLUMNS
 from tillstream.sinks.topics import read_published
+from tillstream.streaming.loyalty import read_balances
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -159,6 +160,11 @@ def test_follow(inbox, output, run, stream):
     assert list(Path(output).rglob("*.parquet"))
 
 
+def test_follow_with_a_parameter(spark, topics, output, run):
+    command("follow", "balances", topics.parent, output, run.checkpoint, ONCE, "--param=rate=0.5")
+    assert bag(read_balances(spark, output)) == bag([("C1", 1, 25.0)])
+
+
 def test_publish_lines(spark, inbox, output, tmp_path):
     (inbox / "lines.txt").write_text("7=>a=>b\nbare\n")
     quarantine = tmp_path / "quarantine"

@@ -194,8 +194,12 @@ def follow(
     checkpoint: str,
     topics: str | None = None,
     trigger: str | None = None,
+    param: Sequence[str] = (),
 ) -> None:
-    """Run one of the other streams on the growing tables in DATA_DIR, or on other topics."""
+    """Run one of the other streams on the growing tables in DATA_DIR, or on other topics.
+
+    Each --param NAME=VALUE sets a parameter of the stream, such as "lateness=7 days".
+    """
     source = open_topics(spark, topics or table_path(data_dir, "topic_records"))
     special_inputs = {
         "records": source.stream,
@@ -207,7 +211,8 @@ def follow(
         special_inputs[name]() if name in special_inputs else stream_table(spark, data_dir, name)
         for name in names
     ]
-    started = start(*inputs, output, StreamRun(checkpoint, trigger))
+    parameters = _parse_parameters(start, param)
+    started = start(*inputs, output, StreamRun(checkpoint, trigger), **parameters)
     await_all(started if isinstance(started, list) else [started])
 
 
@@ -288,7 +293,8 @@ def _arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 def _parse_parameters(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """``name=value`` texts as keyword arguments, each of the type of the parameter's default."""
-    defaults = {p.name: p.default for p in list(signature(function).parameters.values())[2:]}
+    parameters = signature(function).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
     arguments = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         parse = _PARSERS.get(type(_choose(defaults, name)), str)
@@ -301,7 +307,13 @@ def _parse_moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-_PARSERS = {datetime: _parse_moment, date: date.fromisoformat, int: int, bool: json.loads}
+_PARSERS = {
+    datetime: _parse_moment,
+    date: date.fromisoformat,
+    int: int,
+    float: float,
+    bool: json.loads,
+}
 
 
 def _keying(topic: str, separator: str | None) -> tuple[list[str], str]:

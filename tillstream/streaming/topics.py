@@ -1,13 +1,11 @@
 """Streams over the records of all topics: archiving them and spotting late ones."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.numbers import total
-from tillstream.functions.time import day_of_timestamp, millis_between
+from tillstream.functions.time import MINUTE_MS, day_of_timestamp, millis_between
 from tillstream.operators.running import with_running
 from tillstream.plans.consumer_groups import PARTITION
 from tillstream.registry import query
@@ -38,8 +36,8 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(extend(TOPIC_RECORD, msg_day=DATE)).parquet(output)
 
 
-def find_late_records(stamps: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The records more than ``tolerance`` behind the newest time at a lower offset."""
+def find_late_records(stamps: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The records more than ``tolerance_ms`` behind the newest time at a lower offset."""
     marked = with_running(
         stamps,
         PARTITION,
@@ -49,7 +47,7 @@ def find_late_records(stamps: DataFrame, tolerance: timedelta) -> DataFrame:
         include_current=False,
     )
     behind = F.unix_micros("high_water") - F.unix_micros("msg_time")
-    late = marked.where(behind > tolerance // timedelta(microseconds=1))
+    late = marked.where(behind > tolerance_ms * 1000)
     return late.withColumn("late_ms", millis_between(F.col("msg_time"), F.col("high_water")))
 
 
@@ -59,7 +57,7 @@ def late_records(spark: SparkSession, output: str) -> AppendTable:
 
 
 def start_lateness_monitor(
-    records: DataFrame, output: str, run: StreamRun, tolerance: timedelta = timedelta(minutes=10)
+    records: DataFrame, output: str, run: StreamRun, tolerance_ms: int = 10 * MINUTE_MS
 ) -> StreamingQuery:
     """Append late records to a side output. Each partition's batches must come in offset order.
 
@@ -74,7 +72,7 @@ def start_lateness_monitor(
             stand_ins = marks.read(before=batch_id)
             _require_rising_offsets(batch, stand_ins)
             stamps = batch.unionByName(stand_ins)
-            late.append(find_late_records(stamps, tolerance), batch_id)
+            late.append(find_late_records(stamps, tolerance_ms), batch_id)
             highest = [F.max(name).alias(name) for name in ("msg_offset", "msg_time")]
             marks.upsert(stamps.groupBy(*PARTITION).agg(*highest), batch_id)
 

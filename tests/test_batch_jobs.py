@@ -88,7 +88,9 @@ def test_households_equal_a_flood_fill(spark, tables):
 
     expected = {}
     for card in sorted(node for node in neighbours if isinstance(node, str)):
-        reached, frontier = set(), {card} - expected.keys()
+        if card in expected:
+            continue
+        reached, frontier = set(), {card}
         while frontier:
             reached |= frontier
             frontier = set().union(*(neighbours[node] for node in frontier)) - reached

@@ -1,5 +1,8 @@
 """Small file operations that work on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +44,18 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a folder that must not exist yet, and remove it again after the block."""
+    make_transient_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, origin = _resolve(spark, source)
@@ -54,10 +69,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file; an existing one is an error."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; an existing one is an error."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -1,9 +1,14 @@
 """Folders for intermediate tables and ad hoc runs, on storage that every executor shares."""
 
+import gc
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +17,8 @@ from tillstream.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CONTEXTS_WITH_PACKAGE = weakref.WeakSet()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -50,6 +57,36 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     return spark.read.schema(rows.schema).parquet(path), fs.size_in_bytes(spark, path)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed after the block."""
+    spark = rows.sparkSession
+    with fs.temporary_folder(spark, new_path(spark, "table")) as folder:
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now, not at its half-hourly collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _CONTEXTS_WITH_PACKAGE or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_folder(spark, 'code')}/{package.name}-modules.zip"
+    fs.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _CONTEXTS_WITH_PACKAGE.add(context)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` within the block. Lineage is kept, so lost blocks are recomputed."""

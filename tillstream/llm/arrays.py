@@ -41,6 +41,17 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(starts, append=len(keys))
 
 
+def sort_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in stable order, and the place that each came from."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        places = np.argsort(keys, kind="stable")
+        return keys[places], places
+    # Sorting plain numbers is several times faster than sorting their indexes.
+    packed = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``; a heavier element is a slice of its own."""
     totals, start = offsets_of(weights), 0

@@ -4,17 +4,29 @@ The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``benchmark
 and ``labels (doc_id, toxic)``.
 """
 
+import os
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import find_contamination
+from tillstream.llm.language_id import fit_languages, identify_languages
+from tillstream.llm.licenses import scan_licenses
+from tillstream.llm.line_dedup import remove_similar_lines
 from tillstream.llm.mixing import mix_sources
+from tillstream.llm.segmentation import read_pieces
 from tillstream.llm.sharding import assign_shards
 from tillstream.llm.simhash import simhash_groups
+from tillstream.llm.token_shards import read_token_shards, write_token_shards
+from tillstream.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillstream.sources.tables import table_path
+from tillstream.workspace import new_path
 
+PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+TOXIC_FROM = 0.7
 SHARDS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_SOURCES = 1_000_000
@@ -39,6 +51,41 @@ def source_weights(docs: DataFrame) -> dict[str | None, int]:
     return dict(zip(sorted(names, key=lambda name: (name is None, name)), cycle(SOURCE_WEIGHTS)))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in the given folder, or in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the stored documents and those of their labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the coverage and place of every notice."""
+    found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    flat = {"licenses": F.array_join("licenses", ","), "notices": F.to_json("notices")}
+    return found.withColumns(flat)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble an earlier line, and which those were."""
+    cleaned = remove_similar_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("removed", F.to_json("removed"))
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The language of each document, by a model of those that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = read_pieces(tokenizer_file(PIECES_FILE, tokenizer_dir))
+    model = fit_languages(docs.where(~is_held_out()), pieces)
+    texts = docs.select("doc_id", is_held_out(), "text")
+    return identify_languages(texts, model, keep=["doc_id", "held_out"])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix to the sources' weights takes."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -73,7 +120,29 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the terms and examples that say so."""
+    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", is_held_out(), "text")
+    scored = score_toxicity(texts, toxicity_model(spark, data_dir), keep=["doc_id", "held_out"])
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among its near duplicates."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token ids, and describe each as it is read back."""
+    docs, output = read_corpus_table(spark, data_dir, "documents"), new_path(spark, "tokens")
+    write_token_shards(docs, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), END_ID, output)
+    ids = read_token_shards(spark, output)
+    return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

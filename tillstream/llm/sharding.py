@@ -64,9 +64,9 @@ def sharded_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     return rows.select(placed.alias("doc")).select("doc.*")
 
 
-def write_shards(docs: DataFrame, manifest: DataFrame, output: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files hold consecutive slots."""
-    rows = sharded_documents(docs, manifest).repartitionByRange("shard", "slot")
+def write_shards(sharded: DataFrame, output: str) -> None:
+    """Write :func:`sharded_documents` to a new folder per shard, in files of consecutive slots."""
+    rows = sharded.repartitionByRange("shard", "slot")
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(output)
 
 

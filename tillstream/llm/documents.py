@@ -22,7 +22,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    names = rows.columns
+    # Columns travel under plain names, because mapInArrow misreads a name that holds a dot.
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(names))))
+    return plain.mapInArrow(
+        lambda batches: function(batch.rename_columns(names) for batch in batches), schema
+    )
 
 
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

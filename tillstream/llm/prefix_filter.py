@@ -79,7 +79,7 @@ class JaccardFilter:
         ordered = postings[np.lexsort([postings[n] for n in ("line", "doc", "size", "token")])]
         keys = _keys(ordered["token"], ordered["size"])
         later = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-        yield _in_order(*self._passing(ordered, later, ordered, later - 1))
+        yield _in_order(*self._close_bitmaps(ordered, later, ordered, later - 1))
 
     def candidates(self, asking: np.ndarray, settled: np.ndarray) -> Iterator[Pairs]:
         """Each ``asking`` line with all earlier lines, of either kind, that pass the filters."""
@@ -106,16 +106,19 @@ class JaccardFilter:
         counts = np.maximum(np.searchsorted(keys, _keys(tokens, largest), "right") - starts, 0)
         for part in chunks(counts, 2**17):
             probes = part.start + owners_of(counts[part])
-            yield self._passing(larger, probes, smaller, ranges(starts[part], counts[part]))
-
-    def _passing(self, left: np.ndarray, at: np.ndarray, right: np.ndarray, to: np.ndarray) -> Pairs:
+            pairs = self._close_bitmaps(larger, probes, smaller, ranges(starts[part], counts[part]))
+            fits = pairs[0]["size"] + pairs[1]["size"] <= self._size_sum_limit(pairs[1])
+            yield pairs[0][fits], pairs[1][fits]
+
+    def _close_bitmaps(
+        self, left: np.ndarray, at: np.ndarray, right: np.ndarray, to: np.ndarray
+    ) -> Pairs:
+        """The bitmap filter on ``left[at]`` and ``right[to]``: a differing bit takes a token."""
         share, whole = self.threshold.as_integer_ratio()
         totals = left["size"][at].astype(np.int64) + right["size"][to]
         differing = np.bitwise_count(left["bitmap"][at] ^ right["bitmap"][to]).sum(1, np.int64)
         close = np.flatnonzero(differing * (whole + share) <= totals * (whole - share))
-        left, right = left[at[close]], right[to[close]]
-        fits = totals[close] <= np.minimum(self._size_sum_limit(left), self._size_sum_limit(right))
-        return left[fits], right[fits]
+        return left[at[close]], right[to[close]]
 
 
 def _keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:

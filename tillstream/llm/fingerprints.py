@@ -8,7 +8,7 @@ left with one digest gives it away, and taking that digest out uncovers more.
 Everything here is a Spark SQL expression on one row, so nothing is shuffled and no Python runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,98 +21,108 @@ _MAX_WIDTH = 2**28
 _PEELING_PASSES = 48
 _CELL = "struct<count: int, digest: bigint, checksum: int>"
 _ENTRIES = "array<struct<count: int, digest: bigint>>"
-_RESULT = ("old_fingerprint", "new_fingerprint", "removed", "added", "likeness", "cells")
+_DIFFERENCE = "struct<removed: array<bigint>, added: array<bigint>, likeness: double, cells: int>"
 
 
 def compare_versions(
-    versions: DataFrame, old: str, new: str, width: int = 8, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, versions: Sequence[str] = (), width: int = 8, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row, its ``keep`` columns and how the text in ``new`` differs from that in ``old``.
+    """For each row, its ``keep`` columns, its text's ``fingerprint``, and how ``versions`` differ.
 
-    Gives ``old_fingerprint``, ``new_fingerprint`` and the fields of :func:`reconcile`, which
-    replace kept columns of those names. Repeated rows each get a row.
-    """
-    kept = [column_named(name) for name in keep if name.lower() not in _RESULT]
-    sketches = F.array(*(sketch(column_named(name), width) for name in (old, new)))
+    A fingerprint has three rows of ``width`` cells, each of 32 hexadecimal digits. Null and blank
+    texts have no paragraphs; the order and repetition of paragraphs does not count. Each of the
+    text columns in ``versions`` gives a struct of its name, with:
 
-    def compare(pair: Column) -> Column:
-        changes = reconcile(pair[0], pair[1])
-        changes = changes.withField("old_fingerprint", fingerprint(pair[0]))
-        return changes.withField("new_fingerprint", fingerprint(pair[1]))
+    - ``fingerprint``: that of the version.
+    - ``removed``, ``added``: the sorted digests that only the text or only the version has.
+    - ``likeness``: the Jaccard similarity of the paragraphs; 1 if neither has any.
+    - ``cells``: the table size that sufficed. Where peeling fails, it is tried on four times more.
 
-    compared = versions.select(*kept, F.inline(F.transform(F.array(sketches), compare)))
-    return compared.select(*kept, *_RESULT)
+    These columns replace kept ones of the same names. Repeated rows each get a row.
+    """
+    kept = [column_named(n) for n in keep if n.lower() != "fingerprint" and n not in versions]
+    texts = F.array(*map(column_named, ["text", *versions]))
+    sketches, others = F.col("sketches"), F.slice("sketches", 2, len(versions))
+    compared = docs.select(
+        F.struct(*kept).alias("kept"),
+        F.transform(texts, lambda text: _sketch(text, width)).alias("sketches"),
+    ).select(
+        "kept",
+        F.transform(sketches["cells"], _serialize).alias("prints"),
+        F.transform(others, lambda other: _reconcile(sketches[0], other)).alias("changes"),
+    )
+    prints, changes = F.col("prints"), F.col("changes")
+    return compared.select(
+        "kept.*",
+        prints[0].alias("fingerprint"),
+        *(changes[n].withField("fingerprint", prints[n + 1]).alias(v) for n, v in enumerate(versions)),
+    )
 
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs: its trimmed lines that are not blank."""
-    lines = F.split(F.coalesce(text, F.lit("")), r"\n")
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
     trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
     return F.array_distinct(F.transform(F.array_remove(trimmed, ""), lambda p: F.xxhash64(p)))
 
 
-def sketch(text: Column, width: int = 8) -> Column:
-    """A text's ``cells`` in rows of ``width``, and its ``digests``, from which to build wider ones.
+def fingerprint_difference(old: Column, new: Column) -> Column:
+    """The difference of two texts from their stored fingerprints alone; null if it is too large."""
+    tables = F.transform(F.array(old, new), _parse)
+    return F.when(F.length(old) == F.length(new), let(tables, _difference))
 
-    Null, empty and blank texts have no paragraphs. The order and repetition of paragraphs is lost.
-    """
+
+def _sketch(text: Column, width: int) -> Column:
+    """A text's ``cells``, and its ``digests``, from which to build a wider table."""
 
     def build(digests: Column) -> Column:
-        cells = _table(_entries(digests), F.lit(width))
+        cells = _table(_entries(digests, 1), F.lit(width))
         return F.struct(digests.alias("digests"), cells.alias("cells"))
 
     return let(paragraph_digests(text), build)
 
 
-def fingerprint(sketched: Column) -> Column:
-    """The cells of a :func:`sketch` as text to store, with 32 hexadecimal digits for each."""
-
+def _serialize(cells: Column) -> Column:
     def digits(cell: Column) -> Column:
-        fields = (cell["count"], 8), (cell["digest"], 16), (cell["checksum"], 8)
+        checksum = cell["checksum"].cast("bigint").bitwiseAND(2**32 - 1)
+        fields = (cell["count"], 8), (cell["digest"], 16), (checksum, 8)
         return F.concat(*(F.lpad(F.hex(value), length, "0") for value, length in fields))
 
-    return F.lower(F.array_join(F.transform(sketched["cells"], digits), ""))
-
-
-def fingerprint_difference(old: Column, new: Column) -> Column:
-    """Like :func:`reconcile`, from two stored fingerprints alone; null if too much has changed."""
-
-    def cells(stored: Column) -> Column:
-        def field(cell: Column, start: int, length: int) -> Column:
-            return F.conv(F.substring(cell, start, length), 16, -10).cast("bigint")
+    return F.lower(F.array_join(F.transform(cells, digits), ""))
 
-        def parse(cell: Column) -> Column:
-            checksum = F.shiftright(F.shiftleft(field(cell, 25, 8), 32), 32)
-            return F.struct(field(cell, 1, 8), field(cell, 9, 16), checksum).cast(_CELL)
 
-        return F.transform(F.regexp_extract_all(stored, F.lit(".{32}"), 0), parse)
+def _parse(fingerprint: Column) -> Column:
+    def cell(digits: Column) -> Column:
+        count, digest, checksum = (
+            F.conv(F.substring(digits, start, length), 16, -10).cast("bigint")
+            for start, length in ((1, 8), (9, 16), (25, 8))
+        )
+        return F.struct(count, digest, F.shiftright(F.shiftleft(checksum, 32), 32)).cast(_CELL)
 
-    difference = let(F.array(cells(old), cells(new)), lambda pair: _difference(pair[0], pair[1]))
-    return F.when(F.length(old) == F.length(new), difference)
+    return F.transform(F.regexp_extract_all(fingerprint, F.lit(".{32}"), 0), cell)
 
 
-def reconcile(old: Column, new: Column) -> Column:
-    """What changed between two sketches, retrying with four times the cells until peeling ends.
+def _reconcile(old: Column, new: Column) -> Column:
+    """The difference of two sketches, from their own cells or else from ever wider tables."""
+    sides = F.array(old, new)
 
-    - ``removed``, ``added``: the sorted digests that only the old or only the new text has.
-    - ``likeness``: the Jaccard similarity of the paragraphs; 1 if neither text has any.
-    - ``cells``: the size of the table that sufficed.
-    """
+    def attempt(result: Column, failures: Column) -> Column:
+        grown = _width(old["cells"]) * F.pow(F.lit(_GROWTH), failures)
+        width = F.least(grown, F.lit(_MAX_WIDTH)).cast("int")
+        rebuilt = F.transform(sides["digests"], lambda digests: _table(_entries(digests, 1), width))
+        tables = F.when(failures == 0, sides["cells"]).otherwise(rebuilt)
+        return F.coalesce(result, let(tables, _difference))
 
-    def widen(width: Column) -> Column:
-        tables = F.array(*(_table(_entries(side["digests"]), width) for side in (old, new)))
-        return let(tables, lambda pair: _difference(pair[0], pair[1]))
+    attempts = F.sequence(F.lit(0), F.lit(_MAX_WIDTH.bit_length() // 2))
+    return F.aggregate(attempts, F.lit(None).cast(_DIFFERENCE), attempt)
 
-    def retry(result: Column, attempt: Column) -> Column:
-        width = F.size(old["cells"]) / _ROWS * F.pow(F.lit(_GROWTH), attempt)
-        return F.coalesce(result, let(F.least(width, F.lit(_MAX_WIDTH)).cast("int"), widen))
 
-    attempts = F.sequence(F.lit(1), F.lit(_MAX_WIDTH.bit_length() // 2))
-    return F.aggregate(attempts, _difference(old["cells"], new["cells"]), retry)
+def _width(cells: Column) -> Column:
+    return (F.size(cells) / _ROWS).cast("int")
 
 
-def _entries(digests: Column) -> Column:
-    return F.transform(digests, lambda digest: F.struct(F.lit(1), digest)).cast(_ENTRIES)
+def _entries(digests: Column, count: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(F.lit(count).alias("count"), d.alias("digest")))
 
 
 def _table(entries: Column, width: Column) -> Column:
@@ -171,60 +181,43 @@ def _subtract(cells: Column, others: Column) -> Column:
     return F.zip_with(cells, others, minus)
 
 
-def _peel(cells: Column) -> Column:
-    """The entries of a table, or null if it cannot be emptied. A pass takes all lone digests."""
-
-    def state(table: Column, found: Column) -> Column:
-        def is_lone(cell: Column) -> Column:
-            return (F.abs(cell["count"]) == 1) & (cell["checksum"] == F.hash(cell["digest"]))
-
-        def inspect(rest: Column) -> Column:
-            lone = let(F.filter(rest, is_lone), _distinct_entries)
-            return F.struct(rest.alias("rest"), lone.alias("lone"), found.alias("found"))
-
-        return let(table, inspect)
-
-    def take_out(now: Column, _: Column) -> Column:
-        width = (F.size(now["rest"]) / _ROWS).cast("int")
-        rest = _subtract(now["rest"], let(width, lambda cells: _table(now["lone"], cells)))
-        following = state(rest, F.concat(now["found"], now["lone"]))
-        return F.when(F.size(now["lone"]) == 0, now).otherwise(following)
+def _difference(tables: Column) -> Column:
+    """Subtract the second table from the first and peel it; null if it cannot be emptied."""
+    counts = F.flatten(tables)["count"]
+    paragraphs = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count) / _ROWS
 
-    def finish(end: Column) -> Column:
-        is_empty = F.forall(end["rest"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0))
-        return F.when(is_empty, end["found"])
+    def describe(peeled: Column) -> Column:
+        found = peeled["found"]
+        sides = (F.filter(found, is_on_side)["digest"] for is_on_side in map(_has_count, (1, -1)))
+        likeness = F.try_divide(paragraphs - F.size(found), paragraphs + F.size(found))
+        fields = *map(F.sort_array, sides), F.coalesce(likeness, F.lit(1.0)), F.size(tables[0])
+        is_empty = F.forall(peeled["rest"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0))
+        return F.when(is_empty, F.struct(*fields).cast(_DIFFERENCE))
 
+    start = _peeling(_subtract(tables[0], tables[1]), F.array().cast(_ENTRIES), is_stuck=False)
     passes = F.sequence(F.lit(1), F.lit(_PEELING_PASSES))
-    return F.aggregate(passes, state(cells, F.array().cast(_ENTRIES)), take_out, finish)
-
+    return F.aggregate(passes, start, lambda state, _: _peel_once(state), describe)
 
-def _distinct_entries(cells: Column) -> Column:
-    """A digest can be alone in several rows. Spark dedupes numbers by hash, but structs in pairs."""
 
-    def with_count(count: int) -> Column:
-        digests = F.array_distinct(_digests_counted(cells, count))
-        return F.transform(digests, lambda digest: F.struct(F.lit(count), digest)).cast(_ENTRIES)
+def _peel_once(state: Column) -> Column:
+    """Take out, at once, all digests that are alone in some cell."""
+    rest, found = state["rest"], state["found"]
 
-    return F.concat(with_count(1), with_count(-1))
+    def lone(count: int) -> Column:
+        cells = F.filter(rest, lambda c: _has_count(count)(c) & (c["checksum"] == F.hash(c["digest"])))
+        return _entries(F.array_distinct(cells["digest"]), count)
 
+    def take_out(entries: Column) -> Column:
+        remaining = _subtract(rest, _table(entries, _width(rest)))
+        peeled = _peeling(remaining, F.concat(found, entries), is_stuck=False)
+        return F.when(F.size(entries) > 0, peeled).otherwise(_peeling(rest, found, is_stuck=True))
 
-def _digests_counted(entries: Column, count: int) -> Column:
-    return F.filter(entries, lambda entry: entry["count"] == count)["digest"]
+    return F.when(state["is_stuck"], state).otherwise(let(F.concat(lone(1), lone(-1)), take_out))
 
 
-def _difference(old: Column, new: Column) -> Column:
-    """Subtract and peel two tables of one size; null on failure."""
-    counts = F.concat(old["count"], new["count"])
-    paragraphs = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count) / _ROWS
+def _peeling(rest: Column, found: Column, is_stuck: bool) -> Column:
+    return F.struct(rest.alias("rest"), found.alias("found"), F.lit(is_stuck).alias("is_stuck"))
 
-    def describe(found: Column) -> Column:
-        likeness = F.try_divide(paragraphs - F.size(found), paragraphs + F.size(found))
-        changes = F.struct(
-            F.sort_array(_digests_counted(found, 1)).alias("removed"),
-            F.sort_array(_digests_counted(found, -1)).alias("added"),
-            F.coalesce(likeness, F.lit(1.0)).alias("likeness"),
-            F.size(old).alias("cells"),
-        )
-        return F.when(found.isNotNull(), changes)
 
-    return let(_peel(_subtract(old, new)), describe)
+def _has_count(count: int) -> Callable[[Column], Column]:
+    return lambda entry: entry["count"] == count

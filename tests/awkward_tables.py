@@ -111,12 +111,12 @@ class AwkwardTables:
                 "ItemQty": self.pick(1, 2, -1, 1.5, "two", 2**40),
                 "TotalValue": self.pick(5, 0.1, None),
             }
-            return self.pick(*[fields] * 8, {}, None)
+            return self.pick(*[fields] * 6, {}, None, 5, "{}")
 
         fields = {
             "InvoiceNumber": self.pick("hot", *[f"N{self.random.randrange(50)}"] * 3, 12, None),
             "CreatedTime": self.pick(self.millis(), "soon", 1.5),
-            "StoreID": self.pick("S1", 'q"\\'),
+            "StoreID": self.pick("S1", 'q"\\', "true", True, {"id": 1}),
             "posid": "wrong case",
             "CustomerCardNo": self.pick("house", "C1", f"C{self.random.randrange(30)}", None),
             "TotalAmount": self.pick(10, 10.004, 10.006, -3.3, "NaN", [1], None),
@@ -129,7 +129,7 @@ class AwkwardTables:
     def json_text(self, **layout) -> str:
         value = self.pick(*[self.json_invoice()] * 6, [self.json_invoice(), self.json_invoice()])
         text = json.dumps(value, ensure_ascii=self.pick(True, False), **layout)
-        mixed = json.dumps([1, self.json_invoice(), None])
+        mixed = json.dumps([self.pick(1, None, text, "{x"), self.json_invoice()])
         return self.pick(*[text] * 9, f" {text} ", text[:-1], mixed, self.pick(*BROKEN_JSON))
 
     def file_line(self, number: int) -> dict:

@@ -113,7 +113,7 @@ def test_export_pairs(inbox, output):
 
 @pytest.mark.parametrize("schema", ["declared", "inferred", "saved"])
 def test_flatten_files(inbox, output, run, tmp_path, schema):
-    (inbox / "first.json").write_text(json.dumps(INVOICE) + '\nbroken\n{"storeid":1}\n')
+    (inbox / "first.json").write_text(json.dumps(INVOICE) + '\nbroken\n{"storeid":1,"x":1,"x":2}\n')
     options = ["--infer-schema"] if schema == "inferred" else []
     if schema == "saved":
         command("infer-schema", inbox, tmp_path / "schema.json")
@@ -210,9 +210,11 @@ def test_commands_on_a_load_of_invoices(spark, tmp_path, output):
 def test_scan_documents(spark, inbox, output):
     (inbox / "two.json").write_text(json.dumps([INVOICE, {}], indent=2))
     (inbox / "cut.json").write_text(json.dumps(INVOICE, indent=2)[:-9])
+    (inbox / "strings.json").write_text('["{a", "{b"]')
+    (inbox / "quoted.json").write_text(json.dumps([INVOICE, json.dumps(INVOICE)]))
     command("scan-documents", inbox, output)
     scanned = bag(spark.read.parquet(output), "doc_no", "invoice.InvoiceNumber")
-    assert scanned == bag([(1, "A"), (2, None), (0, None)])
+    assert scanned == bag([(1, "A"), (2, None), *[(0, None)] * 3])
 
 
 def test_compact_files(inbox, output):

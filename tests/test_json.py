@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 
 from tests.builders import bag
 from tillstream.operators import json_schema
-from tillstream.operators.json_decoding import decode_objects, top_level_texts
+from tillstream.operators.json_decoding import decode_objects, lost_values, top_level_texts
 from tillstream.schemas import DOUBLE, INT, STRING, record
 
 SCHEMA = record(name=STRING, total=DOUBLE, parts=ArrayType(record(size=INT)))
@@ -30,6 +30,13 @@ NOT_OBJECTS = [
     "{'name':'a'}",
     '{"total":NaN}',
     '{"unknown":tru,"name":"a"}',
+    '{"name":"a"},"x":1',
+    '{"name":"a"},{"name":"b"}',
+    '{"name":"a"},"end"] trailing',
+    '{"name":"a"}]} trailing',
+    '{"name":"a"}],"x":[{}',
+    '{"total":"n/a","unknown":"\\q"}',
+    '"{\\"name\\":\\"a\\"}"',
 ]
 
 
@@ -56,19 +63,49 @@ def test_a_missing_or_mistyped_field_alone_is_null(spark):
         '{"total":"NaN","parts":[],"name":"a"}': ("a", None, []),
         '{"parts":[{"size":"x"},null,{"size":2}],"total":1}': (None, 1.0, [(None,), None, (2,)]),
         '{"parts":[{"size":4294967296}],"name":"\\u00e9"}': ("é", None, [(None,)]),
+        '{"name":"8","x":1,"x":2,"total":"n/a"}': ("8", None, None),
+        '{"total":1,"total":"last","name":false,"name":"last"}': ("last", None, None),
+        '{"parts":[{"size":1},5,"{}",[],{"size":2}],"total":3}': (
+            (None, 3.0, [(1,), None, None, None, (2,)])
+        ),
+        '{"parts":[{"size":1.0},{"size":1e1},{"size":-0}]}': (None, None, [(None,), (None,), (0,)]),
+        '{"name":false,"parts":{"size":1}}': (None, None, None),
+        '{"name":{"a":1},"total":-1e-3}': (None, -0.001, None),
+        '{"name":["a"]}': (None, None, None),
+        '{"name":"false"}': ("false", None, None),
+        '{"name":"{\\"s\\\\"}': ('{"s\\', None, None),
+        '{"name":"","total":true}': ("", None, None),
     }
     assert decode(spark, cases) == [Row(*fields) for fields in cases.values()]
+    assert decode(spark, cases, record()) == [Row()] * len(cases)
+    assert decode(spark, cases, record(name=STRING)) == [fields[:1] for fields in cases.values()]
+
+
+def test_lost_values_are_those_that_decoding_leaves_out(spark):
+    text = """{"Name": "[a\\"]", "name": 1, "name": {"s": ["s"]}, "total": null, "other": null,
+        "parts": [{"size": 1}, null, 5, {"size": 1.5, "": true}, {"size": "x", "size": 2}]}"""
+    lost = lost_values(texts(spark, [text, "{}", *NOT_OBJECTS]), F.col("text"), SCHEMA)
+    assert bag(lost.drop("place", "text", "seen_at")) == bag(
+        [
+            ("", 0, "Name", "unknown", '"[a\\"]"'),
+            ("", 0, "name", "mistyped", '{"s":["s"]}'),
+            ("parts", 3, None, "mistyped", "5"),
+            ("parts", 4, "size", "mistyped", "1.5"),
+            ("parts", 4, "", "unknown", "true"),
+        ]
+    )
 
 
 def test_a_filter_does_not_repeat_the_parse(spark, capsys):
     decoded = decode_objects(texts(spark, ["{}"]), F.col("text"), SCHEMA, "doc")
     decoded.where(F.col("doc.name").isNotNull()).select("doc.*").explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    assert capsys.readouterr().out.count("from_json(StructField(mark_") == 1
 
 
 def test_arrays_are_split_into_their_elements(spark):
     cases = {' [{"a":1},{}]': ['{"a":1}', "{}"], "[]": [], "[{}": None, '{"a":[1]}': ['{"a":[1]}']}
-    split = texts(spark, cases).select("text", top_level_texts(F.col("text")))
+    cases |= {'[{},"{}",1,[{}]]': ["{}", None, None, None], "[{}] x": None, "[{}],[]": None}
+    split = texts(spark, cases).select("text", top_level_texts("text"))
     assert dict(split.collect()) == cases
 
 
@@ -116,4 +153,29 @@ def test_the_saved_schema_is_the_one_spark_infers(spark, tmp_path):
     ]
     (tmp_path / "lines.json").write_text("\n".join(values))
     profile = json_schema.profile_trails(texts(spark, values), "text", "seen_at")
-    assert json_schema.to_schema(profile) == spark.read.json(str(tmp_path)).schema
+    inferred = spark.read.json(str(tmp_path)).schema
+    assert json_schema.to_schema(profile, within=inferred) == inferred
+    assert json_schema.to_schema(profile, record(void=INT, absent=INT)) == record(void=STRING)
+
+
+@pytest.mark.parametrize("depth", [600, 2_000])
+def test_any_depth_and_any_number_gives_its_path(spark, depth):
+    values = ['{"a":' * depth + "1" + "}" * depth, '{"huge":' + "9" * 5_000 + "}"]
+    profile = json_schema.profile_trails(texts(spark, values), "text", "seen_at")
+    paths = dict(json_schema.describe_paths(profile).select("path", "inferred_type").collect())
+    assert len(paths) == depth + 1
+    assert (paths[".".join("a" * depth)], paths["huge"]) == ("bigint", "double")
+
+
+@pytest.mark.parametrize("inner", [*NOT_OBJECTS[3:], "{1:2}", '{"a" 1}', '{ "a" : [ ] , "b":{}}'])
+def test_a_line_beyond_the_recursion_limit_is_judged_like_a_shallow_one(inner):
+    def innermost(depth: int) -> object:
+        try:
+            value = json_schema._parse('{"a":' * depth + inner + "}" * depth)
+        except ValueError:
+            return "broken"
+        for _ in range(depth):
+            value = value["a"]
+        return value
+
+    assert innermost(20_000) == innermost(2)

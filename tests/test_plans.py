@@ -32,7 +32,7 @@ def test_message_jobs_parse_once_in_the_jvm_and_never_shuffle(spark, data_dir, p
     decoded = decode_records(records, fields_to_decode(TOPIC_HEADER, INVOICE))
     for job in (line_item_rows(decoded, TOPIC_HEADER), loyalty.notifications(records, "out")):
         plan = plan_of(job)
-        assert plan.count("from_json") == 1
+        assert plan.count("from_json(StructField(mark_") == 1
         assert not re.search("Exchange|Python|CashierID", plan)
         assert "EqualTo(topic,invoices)" in plan
         assert columns_read(plan) == {"msg_value", "topic"}

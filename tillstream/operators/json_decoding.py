@@ -1,47 +1,161 @@
-"""Typed JSON decoding that tells a broken text from a mistyped field, in one parse.
+"""Typed JSON decoding that tells a broken text from a mistyped field.
 
-On its own, ``from_json`` ignores whatever follows the first value, and gives the same struct of
-nulls for ``{}`` as for garbage. So each text is parsed as the first member of an enclosing object
-whose last member is a marker: the parser reaches the marker only after one complete value.
+On its own, ``from_json`` ignores whatever follows the first value, gives the same struct of nulls
+for ``{}`` as for garbage, turns any value into text for a string field, and loses a whole list to
+one mistyped element. So a text is parsed once inside a frame that shows whether any of that may
+have happened. Only such a text is read again, level by level, with all its strings *tagged* by a
+leading ``s``: each value then comes back as text whose first character tells its kind. That second
+reading alone rejects a text, and it does so without regard to the schema.
+
+The expressions follow the schema field by field, and are written as SQL to be built in one call.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
+
+from tillstream.schemas import BOOLEAN, DOUBLE, STRING, extend, record
 
-from tillstream.schemas import BOOLEAN, STRING, record
+# A name that no text can know, so none can pass itself off as a part of the frame.
+_MARK = f"mark_{uuid.uuid4().hex[:16]}"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "suspect",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'suspect')"""
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
 
 def decode_objects(rows: DataFrame, text: Column, schema: StructType, into: str) -> DataFrame:
     """Add the struct ``into``, which is null unless ``text`` is exactly one JSON object.
 
-    Names are case-sensitive and unknown fields are ignored. A missing or mistyped field alone is
-    null, except that a string field takes the JSON text of whatever it holds.
+    Names are case-sensitive, unknown fields are ignored, and of a repeated name the last counts.
+    A missing or mistyped field or list element alone is null; a string field also takes a number.
     """
+    frame = record(**{_MARK: ArrayType(extend(schema, **{_MARK: BOOLEAN}))}, suspect=STRING)
+    framed = f"""concat('{{"{_MARK}":[', _json, ',{{"{_MARK}":true}}]}}')"""
+    body = f"get(frame.{_MARK}, 0)"
+    is_plain = f"""frame.suspect IS NULL AND get(frame.{_MARK}, 1).{_MARK} AND {body} IS NOT NULL
+        AND ({_may_be_mistyped(body, schema)}) IS NOT TRUE"""
+    plain = _struct({name: f"{body}.`{name}`" for name in schema.names})
+    careful = _let(_tagged_value("_json"), "whole", _typed("whole", schema))
+    parsed = f"from_json({framed}, '{frame.toDDL()}', {_STRICT})"
+    decoded = F.expr(f"transform(array({parsed}), frame -> if({is_plain}, {plain}, {careful}))")
     # Filters are not pushed through a generator, so later steps cannot repeat the parse.
-    return rows.withColumn(into, F.explode(_decode_as_list(text, schema)))
+    return rows.withColumn("_json", text).withColumn(into, F.explode(decoded)).drop("_json")
+
+
+def top_level_texts(name: str) -> Column:
+    """The objects in a column that holds a JSON array; of any other text, just that text.
+
+    An element that is no object is null, and so is the whole list if the array is broken.
+    """
+    text = f"`{name}`"
+    tagged, plain = (_parts(array, "array<string>") for array in (_tagged_value(text), text))
+    objects = f"zip_with({tagged}, {plain}, (kind, text) -> if(kind LIKE '{{%', text, NULL))"
+    return F.expr(rf"if({text} RLIKE r'\A[ \t\r\n]*+\[', {objects}, array({text}))")
+
+
+def lost_values(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """A row for each non-null value of a JSON object that :func:`decode_objects` leaves out.
+
+    Adds ``parent`` (the enclosing field, empty at the top), ``item_no`` (the list element from 1,
+    else 0), ``field_name`` (null for an element itself), the ``reason`` (``unknown`` or
+    ``mistyped``) and ``value_json``. Nothing inside a lost value is reported again.
+    """
+    top = _losses("whole", schema, "''", "0", "''")
+    losses = _let(_tagged_value("_json"), "whole", f"if(whole LIKE '{{%', {top}, NULL)")
+    quoted = "btrim(to_json(array(substr(value_json, 2))), '[]')"
+    untagged = f"""regexp_replace(value_json, r'"s{_REST_OF_STRING}', '"$1')"""
+    return (
+        rows.withColumn("_json", text)
+        .select(*rows.columns, F.inline(F.expr(losses)))
+        .withColumn("value_json", F.expr(f"if(value_json LIKE 's%', {quoted}, {untagged})"))
+    )
+
+
+def _may_be_mistyped(value: str, kind: DataType) -> str:
+    """Whether a string within a parsed value reads like a boolean, an array or an object."""
+    if isinstance(kind, StructType):
+        tests = (_may_be_mistyped(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " OR ".join(tests) or "false"
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, item -> {_may_be_mistyped('item', kind.elementType)})"
+    if kind != STRING:
+        return "false"
+    return rf"({value} >= '[' AND {value} RLIKE r'\A([\[{{]|true\z|false\z)')"
+
+
+def _tagged_value(text: str) -> str:
+    """The one JSON value of a text, tagged, or null. No tagged string can equal the end mark."""
+    tagged = f"""regexp_replace({text}, r'"{_REST_OF_STRING}', '"s$1')"""
+    values = _parts(f"""concat('[', {tagged}, ',"end"]')""", "array<string>")
+    return _let(values, "found", "if(get(found, 1) = 'end', found[0], NULL)")
+
+
+def _fits(value: str, kind: DataType) -> str:
+    """Whether a tagged value is of a kind that the type can hold."""
+    if isinstance(kind, IntegralType):
+        return f"try_cast({value} AS {kind.simpleString()}) IS NOT NULL"
+    if isinstance(kind, StructType | ArrayType):
+        initials = "{" if isinstance(kind, StructType) else "["
+    else:
+        initials = {STRING: "s-0123456789", DOUBLE: "-0123456789", BOOLEAN: "tf"}[kind]
+    return f"contains('{initials}', substr({value}, 1, 1))"
+
+
+def _typed(value: str, kind: DataType) -> str:
+    """A tagged value as the given type, or null."""
+    if isinstance(kind, StructType):
+        members = _parts(value, f"struct<{', '.join(f'`s{name}`: string' for name in kind.names)}>")
+        fields = {field.name: _typed(f"members.`s{field.name}`", field.dataType) for field in kind}
+        typed = _let(members, "members", _struct(fields))
+    elif isinstance(kind, ArrayType):
+        items = _parts(value, "array<string>")
+        typed = f"transform({items}, item -> {_typed('item', kind.elementType)})"
+    elif kind == STRING:
+        typed = f"if({value} LIKE 's%', substr({value}, 2), {value})"
+    else:
+        typed = f"try_cast({value} AS {kind.simpleString()})"
+    return f"if({_fits(value, kind)}, {typed}, NULL)"
+
+
+def _losses(value: str, kind: DataType | None, parent: str, item_no: str, name: str) -> str:
+    """The list of what a tagged value loses as the given type; ``None`` holds nothing."""
+    inside, path = "array()", f"coalesce({name}, {parent})"
+    if isinstance(kind, StructType):
+        known = " ".join(
+            f"WHEN member.key = 's{field.name}' THEN "
+            + _losses("member.value", field.dataType, path, item_no, f"'{field.name}'")
+            for field in kind
+        )
+        unknown = _losses("member.value", None, path, item_no, "substr(member.key, 2)")
+        each = f"CASE {known} WHEN true THEN {unknown} END"
+        inside = f"flatten(transform({_last_members(value)}, member -> {each}))"
+    elif isinstance(kind, ArrayType):
+        each = _losses("item", kind.elementType, path, "place + 1", "string(NULL)")
+        inside = f"flatten(transform({_parts(value, 'array<string>')}, (item, place) -> {each}))"
+
+    fits, reason = ("false", "'unknown'") if kind is None else (_fits(value, kind), "'mistyped'")
+    loss = dict(parent=parent, item_no=item_no, field_name=name, reason=reason, value_json=value)
+    return f"if({value} IS NULL, array(), if({fits}, {inside}, array({_struct(loss)})))"
+
+
+def _last_members(value: str) -> str:
+    """The ``(key, value)`` members of a tagged object, without those that a later one overrides."""
+    members = f"reverse(map_entries({_parts(value, 'map<string, string>')}))"
+    firsts = "filter(pairs, (pair, n) -> array_position(pairs.key, pair.key) = n + 1)"
+    return _let(members, "pairs", f"if(array_distinct(pairs.key) = pairs.key, pairs, {firsts})")
 
 
-def top_level_texts(text: Column) -> Column:
-    """The texts of the elements of a JSON array, null if it is broken; else just ``text``."""
-    elements = _decode_as_list(text, ArrayType(STRING))[0]
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\["), elements).otherwise(F.array(text))
+def _parts(text: str, kind: str) -> str:
+    return f"from_json({text}, '{kind}', {_STRICT})"
 
 
-def _decode_as_list(text: Column, kind: DataType) -> Column:
-    """A list of one element: the decoded value, or null."""
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, record(body=kind, complete=BOOLEAN, suspect=STRING), _STRICT)
+def _struct(fields: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in fields.items())})"
 
-    def checked_body(frame: Column) -> Column:
-        # The parser also steps over some syntax errors; only texts that it flagged are read again.
-        sound = frame["suspect"].isNull() | F.try_parse_json(frame["suspect"]).isNotNull()
-        return F.when(frame["complete"] & sound, frame["body"])
 
-    return F.transform(F.array(parsed), checked_body)
+def _let(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

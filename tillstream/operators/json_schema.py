@@ -7,6 +7,7 @@ are OR-ed, which is order-independent and leaves a batch of lines one row per tr
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from json.decoder import WHITESPACE
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tillstream.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
+from tillstream.workspace import ship_package
 
 _BIGINT, _DOUBLE, _BOOLEAN, _STRING, _STRUCT, _ARRAY = (1 << bit for bit in range(6))
 _KINDS = {int: _BIGINT, float: _DOUBLE, bool: _BOOLEAN, str: _STRING, dict: _STRUCT, list: _ARRAY}
 _SCALAR_TYPES = {"bigint": LONG, "double": DOUBLE, "boolean": BOOLEAN, "string": STRING}
 
 _TALLY = record(trail=STRING, kinds=LONG, occurrences=LONG, moment=LONG)
-_MAX_SCHEMA_FIELDS = 100_000
+_CLOSERS = {dict: "}", list: "]"}
 
 
 def profile_trails(lines: DataFrame, text: str, seen_at: str) -> DataFrame:
@@ -29,42 +31,11 @@ def profile_trails(lines: DataFrame, text: str, seen_at: str) -> DataFrame:
     A trail lists the field names down to a value, with a null for each step into an array. Column
     expressions cannot recurse, so the walk is done in Python, on Arrow batches.
     """
-
-    # Nested functions travel to the executors by value, so they need not import this package.
-    def tally(document: dict, moment: int, tallies: dict) -> None:
-        values = [((name,), value) for name, value in document.items()]
-        while values:
-            trail, value = values.pop()
-            kind = _KINDS.get(type(value), 0)
-            if kind == _STRUCT:
-                values += [((*trail, name), member) for name, member in value.items()]
-            elif kind == _ARRAY:
-                values += [((*trail, None), element) for element in value]
-            elif kind == _BIGINT and not -(2**63) <= value < 2**63:
-                kind = _DOUBLE
-            kinds, occurrences, first_seen = tallies.get(trail) or (0, 0, moment)
-            tallies[trail] = (kinds | kind, occurrences + (kind > 0), first_seen)
-
-    def profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # NaN and Infinity are not JSON; handing them to int() rejects the line.
-        decode = json.JSONDecoder(parse_constant=int).decode
-        for batch in batches:
-            tallies = {}
-            for line, moment in zip(*batch.sort_by("moment").to_pydict().values()):
-                try:
-                    document = decode(line)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, dict):
-                    tally(document, moment, tallies)
-            if tallies:
-                columns = [list(map(json.dumps, tallies)), *zip(*tallies.values())]
-                yield pa.record_batch(columns, names=_TALLY.names)
-
+    ship_package(lines.sparkSession)
     texts = lines.where(F.col(text).isNotNull())
     return (
         texts.select(text, F.unix_micros(seen_at).alias("moment"))
-        .mapInArrow(profile_batches, _TALLY)
+        .mapInArrow(_profile_batches, _TALLY)
         .withColumn("trail", F.from_json("trail", ArrayType(STRING)))
         .groupBy("trail")
         .agg(
@@ -85,26 +56,117 @@ def describe_paths(profile: DataFrame) -> DataFrame:
     )
 
 
-def to_schema(profile: DataFrame) -> StructType:
-    """A profile as a Spark schema, with fields in alphabetical order."""
-    trails = profile.select("trail", _type_name(F.col("kinds"))).take(_MAX_SCHEMA_FIELDS + 1)
-    if len(trails) > _MAX_SCHEMA_FIELDS:
-        raise ValueError(f"over {_MAX_SCHEMA_FIELDS} field paths; the names seem to hold data")
+def to_schema(profile: DataFrame, within: StructType) -> StructType:
+    """The inferred types of those fields that ``within`` also has, in alphabetical order.
+
+    Only their rows are fetched, however many other paths the profile holds.
+    """
+    wanted = [json.dumps(t, ensure_ascii=False, separators=(",", ":")) for t in _trails(within)]
+    rows = profile.where(F.to_json("trail").isin(wanted)).select("trail", _type_name(F.col("kinds")))
     children = defaultdict(dict)
-    for (*parent, step), type_name in trails:
-        children[tuple(parent)][step] = type_name
 
     def type_at(trail: tuple, type_name: str) -> DataType:
-        if type_name in _SCALAR_TYPES:
-            return _SCALAR_TYPES[type_name]
-        below = {step: type_at((*trail, step), name) for step, name in children[trail].items()}
-        if type_name == "array":
-            return ArrayType(below.get(None, STRING))
-        return StructType([StructField(name, below[name]) for name in sorted(below)])
+        below = children[trail]
+        if type_name == "struct":
+            return StructType([StructField(name, below[name]) for name in sorted(below)])
+        return _SCALAR_TYPES.get(type_name) or ArrayType(below.get(None, STRING))
 
+    for trail, type_name in sorted(rows.collect(), key=lambda row: -len(row.trail)):
+        children[tuple(trail[:-1])][trail[-1]] = type_at(tuple(trail), type_name)
     return type_at((), "struct")
 
 
+def _trails(kind: DataType) -> Iterator[tuple]:
+    if isinstance(kind, StructType):
+        below = {field.name: field.dataType for field in kind}
+    else:
+        below = {None: kind.elementType} if isinstance(kind, ArrayType) else {}
+    for step, inner in below.items():
+        yield from ((step, *rest) for rest in [(), *_trails(inner)])
+
+
+def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tallies = {}
+        for line, moment in zip(*batch.sort_by("moment").to_pydict().values()):
+            try:
+                document = _parse(line)
+            except ValueError:
+                continue
+            if isinstance(document, dict):
+                _tally(document, moment, tallies)
+        if tallies:
+            columns = [list(map(json.dumps, tallies)), *zip(*tallies.values())]
+            yield pa.record_batch(columns, names=_TALLY.names)
+
+
+def _tally(document: dict, moment: int, tallies: dict) -> None:
+    values = [((name,), value) for name, value in document.items()]
+    while values:
+        trail, value = values.pop()
+        kind = _KINDS.get(type(value), 0)
+        if kind == _STRUCT:
+            values += [((*trail, name), member) for name, member in value.items()]
+        elif kind == _ARRAY:
+            values += [((*trail, None), element) for element in value]
+        elif kind == _BIGINT and not -(2**63) <= value < 2**63:
+            kind = _DOUBLE
+        kinds, occurrences, first_seen = tallies.get(trail) or (0, 0, moment)
+        tallies[trail] = (kinds | kind, occurrences + (kind > 0), first_seen)
+
+
+# NaN and Infinity are not JSON; handing them to int() rejects the line. Of an integer only the kind
+# matters, which its first 21 characters decide.
+_DECODER = json.JSONDecoder(parse_constant=int, parse_int=lambda digits: int(digits[:21]))
+
+
+def _parse(text: str) -> object:
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return _parse_without_recursion(text)
+
+
+def _parse_without_recursion(text: str) -> object:
+    """Keep the open objects and arrays on a list, and leave only scalars to the decoder."""
+    place = 0
+
+    def takes(sign: str) -> bool:
+        nonlocal place
+        place = WHITESPACE.match(text, place).end()
+        found = text.startswith(sign, place)
+        place += found
+        return found
+
+    def scalar() -> object:
+        nonlocal place
+        if takes("{") or takes("["):
+            raise ValueError("a name must be a string")
+        value, place = _DECODER.raw_decode(text, place)
+        return value
+
+    root = []
+    unclosed = [root]
+    while not root or len(unclosed) > 1:
+        parent = unclosed[-1]
+        if isinstance(parent, dict) and not (isinstance(name := scalar(), str) and takes(":")):
+            raise ValueError("expected a name and a colon")
+        value = {} if takes("{") else [] if takes("[") else scalar()
+        if isinstance(parent, dict):
+            parent[name] = value
+        else:
+            parent.append(value)
+        if type(value) in _CLOSERS and not takes(_CLOSERS[type(value)]):
+            unclosed.append(value)
+            continue
+        while len(unclosed) > 1 and not takes(","):
+            if not takes(_CLOSERS[type(unclosed.pop())]):
+                raise ValueError("expected a comma or a closing bracket")
+    if not WHITESPACE.fullmatch(text, place):
+        raise ValueError("text after the value")
+    return root[0]
+
+
 def _type_name(kinds: Column) -> Column:
     return (
         F.when(kinds == _BIGINT, "bigint")

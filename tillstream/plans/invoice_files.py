@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream import fs
 from tillstream.functions.numbers import length_of
 from tillstream.functions.time import day_of_timestamp
 from tillstream.operators import json_schema
@@ -12,9 +11,9 @@ from tillstream.operators.joins import Lookup
 from tillstream.operators.json_decoding import decode_objects, top_level_texts
 from tillstream.registry import query
 from tillstream.schemas import INVOICE, INVOICE_OUTLINE, project
-from tillstream.sinks.files import partition_replacer
+from tillstream.sinks.files import partition_replacer, write_table
 from tillstream.sources.tables import read_table
-from tillstream.workspace import materialize, new_path
+from tillstream.workspace import new_path
 
 
 def scan_documents(files: DataFrame, schema: StructType = INVOICE) -> DataFrame:
@@ -24,9 +23,9 @@ def scan_documents(files: DataFrame, schema: StructType = INVOICE) -> DataFrame:
     that it neither stops the scan nor goes unnoticed.
     """
     texts = F.col("texts")
-    are_objects = F.forall(texts, lambda text: text.rlike(r"\A[ \t\r\n]*+\{"))
+    are_objects = F.forall(texts, lambda text: text.isNotNull())
     checked = F.when(are_objects, texts).otherwise(F.array(F.lit(None).cast("string")))
-    documents = files.withColumn("texts", top_level_texts(F.col("file_text"))).select(
+    documents = files.withColumn("texts", top_level_texts("file_text")).select(
         "file_name", F.posexplode(checked).alias("index", "text")
     )
     doc_no = F.when(F.col("invoice").isNull(), 0).otherwise(F.col("index") + 1)
@@ -34,11 +33,13 @@ def scan_documents(files: DataFrame, schema: StructType = INVOICE) -> DataFrame:
     return decoded.select("file_name", doc_no.alias("doc_no"), "invoice")
 
 
-def infer_and_save_schema(lines: DataFrame, schema_file: str) -> DataFrame:
-    """Save the schema of JSON lines for a stream to start from, and describe each field path."""
-    profile = materialize(json_schema.profile_trails(lines, "line_text", "landed_at"))
-    fs.write_text(lines.sparkSession, schema_file, json_schema.to_schema(profile).json())
-    return json_schema.describe_paths(profile)
+def infer_and_save_schema(lines: DataFrame, output: str) -> DataFrame:
+    """Save the schema of JSON lines for a stream to start from, and describe each field path.
+
+    The schema is saved as a table with a row per path, so it may have any size and depth.
+    """
+    profile = json_schema.profile_trails(lines, "line_text", "landed_at")
+    return json_schema.describe_paths(write_table(profile, output))
 
 
 def compact_by_week(lines: DataFrame, output: str, file_bytes: int = 256_000_000) -> DataFrame:
@@ -103,7 +104,7 @@ def invoice_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and save the schema of the invoice files, and show when each field first appeared."""
     lines = read_table(spark, data_dir, "invoice_file_lines")
-    return infer_and_save_schema(lines, f"{new_path(spark, 'invoice-schema')}/schema.json")
+    return infer_and_save_schema(lines, new_path(spark, "invoice-schema"))
 
 
 @query

@@ -1,31 +1,31 @@
 -- The feed texts, decoded by the invoice schema. A number is cast from its JSON spelling, so that
--- quoted text in a number field is null.
+-- quoted text in a number field is null; an array, object or boolean in a string field is nulled.
 WITH parsed AS (
     SELECT *, try_cast(body AS JSON) AS doc FROM {{feed_texts}}
 )
 SELECT * EXCLUDE (body, doc),
     coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
-    json_extract_string(doc, '$.InvoiceNumber') AS InvoiceNumber,
+    regexp_replace(doc -> '$.InvoiceNumber', '^[\[{tf].*', 'null') ->> '$' AS InvoiceNumber,
     try_cast(regexp_extract(json_extract(doc, '$.CreatedTime'), '^-?\d+$') AS BIGINT)
         AS CreatedTime,
-    json_extract_string(doc, '$.StoreID') AS StoreID,
-    json_extract_string(doc, '$.PosID') AS PosID,
-    json_extract_string(doc, '$.CashierID') AS CashierID,
-    json_extract_string(doc, '$.CustomerType') AS CustomerType,
-    json_extract_string(doc, '$.CustomerCardNo') AS CustomerCardNo,
+    regexp_replace(doc -> '$.StoreID', '^[\[{tf].*', 'null') ->> '$' AS StoreID,
+    regexp_replace(doc -> '$.PosID', '^[\[{tf].*', 'null') ->> '$' AS PosID,
+    regexp_replace(doc -> '$.CashierID', '^[\[{tf].*', 'null') ->> '$' AS CashierID,
+    regexp_replace(doc -> '$.CustomerType', '^[\[{tf].*', 'null') ->> '$' AS CustomerType,
+    regexp_replace(doc -> '$.CustomerCardNo', '^[\[{tf].*', 'null') ->> '$' AS CustomerCardNo,
     try_cast(json_extract(doc, '$.TotalAmount')::VARCHAR AS DOUBLE) AS TotalAmount,
     try_cast(regexp_extract(json_extract(doc, '$.NumberOfItems'), '^-?\d+$') AS INT)
         AS NumberOfItems,
-    json_extract_string(doc, '$.PaymentMethod') AS PaymentMethod,
+    regexp_replace(doc -> '$.PaymentMethod', '^[\[{tf].*', 'null') ->> '$' AS PaymentMethod,
     try_cast(json_extract(doc, '$.CGST')::VARCHAR AS DOUBLE) AS CGST,
     try_cast(json_extract(doc, '$.SGST')::VARCHAR AS DOUBLE) AS SGST,
     try_cast(json_extract(doc, '$.CESS')::VARCHAR AS DOUBLE) AS CESS,
-    json_extract_string(doc, '$.DeliveryType') AS DeliveryType,
-    json_extract_string(doc, '$.DeliveryAddress.AddressLine') AS AddressLine,
-    json_extract_string(doc, '$.DeliveryAddress.City') AS City,
-    json_extract_string(doc, '$.DeliveryAddress.State') AS State,
-    json_extract_string(doc, '$.DeliveryAddress.PinCode') AS PinCode,
-    json_extract_string(doc, '$.DeliveryAddress.ContactNumber') AS ContactNumber,
+    regexp_replace(doc -> '$.DeliveryType', '^[\[{tf].*', 'null') ->> '$' AS DeliveryType,
+    regexp_replace(doc -> '$.DeliveryAddress.AddressLine', '^[\[{tf].*', 'null') ->> '$' AS AddressLine,
+    regexp_replace(doc -> '$.DeliveryAddress.City', '^[\[{tf].*', 'null') ->> '$' AS City,
+    regexp_replace(doc -> '$.DeliveryAddress.State', '^[\[{tf].*', 'null') ->> '$' AS State,
+    regexp_replace(doc -> '$.DeliveryAddress.PinCode', '^[\[{tf].*', 'null') ->> '$' AS PinCode,
+    regexp_replace(doc -> '$.DeliveryAddress.ContactNumber', '^[\[{tf].*', 'null') ->> '$' AS ContactNumber,
     CASE WHEN json_type(doc, '$.InvoiceLineItems') = 'ARRAY'
         THEN json_extract(doc, '$.InvoiceLineItems[*]') END AS items
 FROM parsed

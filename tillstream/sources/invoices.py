@@ -27,8 +27,8 @@ def decode_lines(lines: DataFrame, schema: StructType = INVOICE) -> DataFrame:
 
 
 def unpack_array_lines(lines: DataFrame) -> DataFrame:
-    """Turn each line that holds a JSON array into one line per element."""
-    return lines.withColumn("line_text", F.explode(top_level_texts(F.col("line_text"))))
+    """Turn each line that holds a JSON array into one line per element; non-objects are null."""
+    return lines.withColumn("line_text", F.explode(top_level_texts("line_text")))
 
 
 def numbered_invoices(decoded: DataFrame, *columns: Column | str) -> DataFrame:

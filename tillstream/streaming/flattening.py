@@ -1,6 +1,5 @@
 """The invoice flatteners: JSON invoices from a folder or a topic to one JSON row per line item."""
 
-import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -11,13 +10,14 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType
 
 from tillstream import fs
 from tillstream.operators.joins import join_lookup
+from tillstream.operators.json_schema import profile_trails, to_schema
 from tillstream.operators.nested import flatten
 from tillstream.registry import query
 from tillstream.schemas import INT, INVOICE, LINE_ITEM, LONG, STRING, extend, project, record
-from tillstream.session import default_settings
+from tillstream.sinks.files import write_atomically
 from tillstream.sinks.streams import StreamRun, one_off_run, start_appending
 from tillstream.sources.archive import original_file_name, restore_files, restore_lines
-from tillstream.sources.files import stream_file_lines
+from tillstream.sources.files import read_lines, stream_file_lines
 from tillstream.sources.invoices import decode_lines, decode_records, unpack_array_lines
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import INVOICE_TOPIC, stored_topics
@@ -69,21 +69,19 @@ def infer_invoice_schema(spark: SparkSession, folder: str, checkpoint: str) -> S
 
     They are kept with the checkpoint, so a restart neither reads old files nor changes a type.
     """
-    schema_file = f"{checkpoint}/inferred_schema.json"
-    if not fs.exists(spark, schema_file):
-        # Otherwise a field that is also spelled in the wrong case would count as a duplicate.
-        with default_settings(spark, {"spark.sql.caseSensitive": "true"}):
-            seen = spark.read.json(folder, recursiveFileLookup=True).schema
-        fs.write_text(spark, schema_file, seen.json())
-    return load_invoice_schema(spark, schema_file)
+    saved = f"{checkpoint}/inferred_schema"
+    if not fs.exists(spark, saved):
+        lines = unpack_array_lines(read_lines(spark, folder))
+        write_atomically(profile_trails(lines, "line_text", "landed_at"), saved)
+    return load_invoice_schema(spark, saved)
 
 
-def load_invoice_schema(spark: SparkSession, schema_file: str) -> StructType:
-    """The invoice schema with the types of a schema saved as JSON.
+def load_invoice_schema(spark: SparkSession, saved: str) -> StructType:
+    """The invoice schema with the types of a saved, inferred schema.
 
     A field that the saved schema lacks keeps its declared type, so later files can still have it.
     """
-    return _retype(FILE_INVOICE, StructType.fromJson(json.loads(fs.read_text(spark, schema_file))))
+    return _retype(FILE_INVOICE, to_schema(spark.read.parquet(saved), within=FILE_INVOICE))
 
 
 def _retype(declared: DataType, seen: DataType | None) -> DataType:

@@ -52,7 +52,8 @@ def test_the_index_locates_every_occurrence(generator, alphabet, size):
     index, phrases = FMIndex(np.array(text), sample_every=5), [*text[:40], 0, *text[:-30:-1]]
     ends = np.arange(1, len(phrases) + 1)
     lengths = np.minimum(ends, ends % 7 + 1)
-    for end, length, first, count in zip(ends, lengths, *index.search(np.array(phrases), ends, lengths)):
+    first_rows, counts = index.search(np.array(phrases), ends, lengths)
+    for end, length, first, count in zip(ends, lengths, first_rows, counts):
         phrase = phrases[end - length : end]
         expected = [start for start in range(len(text)) if text[start : start + length] == phrase]
         assert sorted(index.locate(np.arange(first, first + count))) == expected
@@ -61,7 +62,8 @@ def test_the_index_locates_every_occurrence(generator, alphabet, size):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "benchmark_block_bytes": 200}])
 def test_hits_equal_a_naive_search(spark, generator, sizes):
     first, second = prose(generator, 30).split(), prose(generator, 20).split()
-    items = [(9, " ".join(first)), (10, " ".join(second)), (10, "Très short"), (2, " ".join(first[3:]))]
+    items = [(9, " ".join(first)), (10, " ".join(second)), (2, " ".join(first[3:]))]
+    items += [(10, "Très short")]
     items += [(3, None), (4, "?!"), (None, "unnamed item"), (5, "ha ha"), items[0]]
     texts = [
         "é😀 " + ", ".join(first[:14]).upper() + "! The end",
@@ -104,5 +106,6 @@ def test_the_stored_documents(spark, data_dir, stored_documents):
     for row, doc in zip(found, stored_documents, strict=True):
         hit, item_ids = search(doc["text"])
         digest = hashlib.sha256(",".join(item_ids).encode()).hexdigest()
-        assert row[:5] == (doc["doc_id"], len(words_of(doc["text"])), len(hit), len(item_ids), digest)
+        counts = len(words_of(doc["text"])), len(hit), len(item_ids)
+        assert row[:5] == (doc["doc_id"], *counts, digest)
     assert any(row.contaminated for row in found)

@@ -27,12 +27,13 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark, generator):
     ]
     rows = [(number, *pair, "extra", "extra") for number, pair in enumerate(pairs)]
     docs = spark.createDataFrame([*rows, rows[-1]], VERSIONS).coalesce(2)
-    docs = docs.withColumns({f"in_{name}": paragraph_digests(docs[name]) for name in ("text", "new")})
+    docs = docs.withColumns({f"in_{n}": paragraph_digests(docs[n]) for n in ("text", "new")})
     found = sorted(compare_versions(docs, ["new"], keep=docs.columns).collect())
     assert len(found) == len(rows) + 1
     for row in found:
         old, new = set(row.in_text), set(row.in_new)
-        assert len(old) == len({line.strip(" \t\r") for line in (row.text or "").split("\n")} - {""})
+        trimmed = {line.strip(" \t\r") for line in (row.text or "").split("\n")}
+        assert len(old) == len(trimmed - {""})
         assert (row.new.removed, row.new.added) == (sorted(old - new), sorted(new - old))
         assert row.new.likeness == (len(old & new) / len(old | new) if old | new else 1)
         assert (row.fingerprint == row.new.fingerprint) == (old == new)

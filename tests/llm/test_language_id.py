@@ -47,7 +47,7 @@ def test_every_byte_of_an_endless_word_counts():
 
 def test_odd_rows_and_whole_long_texts(spark):
     # Two made-up languages.
-    examples = [(1, "abab ba ab", "ab"), (2, "Koko zuko kozu", "ko"), (3, None, "no"), (4, "x", None)]
+    examples = [(1, "abab ba ab", "ab"), (2, "Koko zuko kozu", "ko"), (3, None, "no"), (4, "x")]
     model = fit_languages(corpus(spark, examples * 2), PIECES)
     assert model.languages == ["ab", "ko"]
 
@@ -74,5 +74,6 @@ def test_ties_and_empty_tables(spark):
 def test_held_out_accuracy(spark, data_dir, stored_documents):
     found = sorted(document_languages(spark, data_dir).collect())
     assert [row.doc_id for row in found] == [doc["doc_id"] for doc in stored_documents]
-    right = [row.lang_pred == doc["lang"] for row, doc in zip(found, stored_documents) if row.held_out]
+    pairs = zip(found, stored_documents)
+    right = [row.lang_pred == doc["lang"] for row, doc in pairs if row.held_out]
     assert len(right) > len(found) / 4 and np.mean(right) > 0.98

@@ -69,7 +69,8 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, as_if_large, generato
                 kept.append(line)
             earlier.append(word_set(line))
         expected[doc_id] = None if text is None else "\n".join(kept)
-    assert bag([(row.doc_id, row.text) for row in found]) == bag([(n, expected[n]) for n, _ in rows])
+    cleaned = [(row.doc_id, row.text) for row in found]
+    assert bag(cleaned) == bag([(doc_id, expected[doc_id]) for doc_id, _ in rows])
 
     split = {doc_id: [] if text is None else text.split("\n") for doc_id, text in rows}
     for row in found:
@@ -88,7 +89,8 @@ def test_a_large_group_of_near_copies_costs_a_few_pairs_a_line(spark, monkeypatc
 
     monkeypatch.setattr(line_dedup, "_verify", counting)
     words = [f"w{number}" for number in range(40)]
-    rows = [(n, " ".join([*words[: n % 40], f"own{n}", *words[n % 40 + 1 :]])) for n in range(3_000)]
+    texts = (" ".join([*words[: n % 40], f"own{n}", *words[n % 40 + 1 :]]) for n in range(3_000))
+    rows = list(enumerate(texts))
     kept = remove_similar_lines(corpus(spark, rows)).where("n_removed = 0")
     assert bag(kept, "doc_id") == bag([(0,)])
     assert sum(pairs) < 2 * len(rows)

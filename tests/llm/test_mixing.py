@@ -84,5 +84,6 @@ def test_the_stored_sources_come_within_half_a_block(spark, data_dir):
     usage = source_mix(spark, data_dir).toPandas()
     sources = usage.groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
     weights = np.resize([1, 2, 3], len(sources))
-    assert sources.target.to_numpy() == pytest.approx(weights / weights.sum() * sources["size"].sum())
+    shares = weights / weights.sum()
+    assert sources.target.to_numpy() == pytest.approx(shares * sources["size"].sum())
     assert (sources.taken - sources.target).abs().max() <= 64

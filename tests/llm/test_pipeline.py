@@ -41,7 +41,8 @@ def test_planted_cases_go_at_their_stage_and_clean_ones_stay(spark, generator, t
     assert bag([row[:4] for row in harmless]) == bag([*without(toxic), rows[3]])
     assert bag([row[:4] for row in distinct]) == bag(without(toxic + copies))
     assert bag([row[:4] for row in clean]) == bag(without([*toxic, *copies, 302]))
-    assert {tuple(result[0].asDict()) for result in results[:-1]} == {corpus_pipeline.DOCUMENT_COLUMNS}
+    columns = {tuple(result[0].asDict()) for result in results[:-1]}
+    assert columns == {corpus_pipeline.DOCUMENT_COLUMNS}
 
     share = sum(len(spaced_words(row.text)) for row in clean) / 6
     taken = Counter(row.source for row in mixed for _ in spaced_words(row.text))

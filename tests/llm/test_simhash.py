@@ -29,7 +29,8 @@ def groups_of(nodes, edges) -> dict[int, frozenset]:
 
 def close_groups(prints, distance: int = 3) -> dict[int, frozenset]:
     pairs = combinations(set(prints), 2)
-    return groups_of(prints, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return groups_of(prints, close)
 
 
 def expected_rows(rows: list[tuple]) -> list[tuple]:
@@ -58,7 +59,8 @@ def test_links_connect_what_all_close_pairs_would(spark, configure, generator, d
     for members in [400] + [4] * 40:
         base, unstable = generator.getrandbits(64) - 2**63, generator.sample(range(63), 22)
         for _ in range(members):
-            prints.add(base ^ sum(1 << bit for bit in generator.sample(unstable, generator.randint(2, 7))))
+            flipped = generator.sample(unstable, generator.randint(2, 7))
+            prints.add(base ^ sum(1 << bit for bit in flipped))
     table = spark.createDataFrame(list(zip(prints)), "fingerprint bigint")
     edges = link_fingerprints(table, distance, cell_rows).collect()
     assert groups_of(prints, edges) == close_groups(prints, distance)

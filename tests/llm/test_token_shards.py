@@ -42,7 +42,9 @@ def test_any_range_expands_to_its_ids(generator, name):
         assert grammar.expand(start, end).tolist() == ids[start:end]
 
 
-@pytest.mark.parametrize(("name", "most"), [("run", 40), ("ascending copies", 1_050), ("noise", 2_000)])
+@pytest.mark.parametrize(
+    ("name", "most"), [("run", 40), ("ascending copies", 1_050), ("noise", 2_000)]
+)
 def test_repeats_shrink_to_few_symbols(name, most):
     grammar = Grammar.of(np.array(SEQUENCES[name]))
     assert grammar.rules.size + grammar.sequence.size <= most

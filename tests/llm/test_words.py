@@ -23,7 +23,8 @@ def test_words_and_their_places_equal_a_regular_expression():
 
 
 def test_signs_split_words_and_any_case_folds():
-    ids, vocabulary = Words.split(pa.array(["“Été”—été😀ÉTÉ。7"]), NOT_ALPHABETIC, at_signs=True).encode(True)
+    words = Words.split(pa.array(["“Été”—été😀ÉTÉ。7"]), NOT_ALPHABETIC, at_signs=True)
+    ids, vocabulary = words.encode(fold_case=True)
     assert (ids.tolist(), vocabulary.to_pylist()) == ([0, 0, 0], ["été"])
 
 

@@ -68,7 +68,9 @@ class BlockMaxIndex:
             if may_improve.any():
                 self._score_block(best, queries, np.flatnonzero(may_improve), block)
 
-    def _score_block(self, best: np.ndarray, queries: Vectors, rows: np.ndarray, block: int) -> None:
+    def _score_block(
+        self, best: np.ndarray, queries: Vectors, rows: np.ndarray, block: int
+    ) -> None:
         ids = np.arange(block * self._block_size, min((block + 1) * self._block_size, self.size))
         asking = queries.take(rows)
         lists = asking.terms * self._blocks + block

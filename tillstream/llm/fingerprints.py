@@ -55,7 +55,10 @@ def compare_versions(
     return compared.select(
         "kept.*",
         prints[0].alias("fingerprint"),
-        *(changes[n].withField("fingerprint", prints[n + 1]).alias(v) for n, v in enumerate(versions)),
+        *(
+            changes[place].withField("fingerprint", prints[place + 1]).alias(version)
+            for place, version in enumerate(versions)
+        ),
     )
 
 
@@ -191,7 +194,7 @@ def _difference(tables: Column) -> Column:
         sides = (F.filter(found, is_on_side)["digest"] for is_on_side in map(_has_count, (1, -1)))
         likeness = F.try_divide(paragraphs - F.size(found), paragraphs + F.size(found))
         fields = *map(F.sort_array, sides), F.coalesce(likeness, F.lit(1.0)), F.size(tables[0])
-        is_empty = F.forall(peeled["rest"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0))
+        is_empty = F.forall(peeled["rest"], lambda c: (c["count"] == 0) & (c["digest"] == 0))
         return F.when(is_empty, F.struct(*fields).cast(_DIFFERENCE))
 
     start = _peeling(_subtract(tables[0], tables[1]), F.array().cast(_ENTRIES), is_stuck=False)
@@ -204,7 +207,9 @@ def _peel_once(state: Column) -> Column:
     rest, found = state["rest"], state["found"]
 
     def lone(count: int) -> Column:
-        cells = F.filter(rest, lambda c: _has_count(count)(c) & (c["checksum"] == F.hash(c["digest"])))
+        cells = F.filter(
+            rest, lambda c: (c["count"] == count) & (c["checksum"] == F.hash(c["digest"]))
+        )
         return _entries(F.array_distinct(cells["digest"]), count)
 
     def take_out(entries: Column) -> Column:

@@ -29,7 +29,7 @@ class HashCounts:
     def of(
         cls, rows: DataFrame, tally: Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]]
     ) -> Self:
-        """Sum the ``(hashes, counts)`` that ``tally`` yields: in each task, then stripe by stripe."""
+        """Sum the ``(hashes, counts)`` that ``tally`` yields: per task, then per stripe."""
 
         def count(batches: Batches) -> Batches:
             totals = np.zeros(2**_SLOT_BITS, np.int64)

@@ -62,7 +62,9 @@ class LanguageModel:
         return np.where(has_letter, best, UNDETERMINED), posterior * has_letter
 
 
-def fit_languages(examples: DataFrame, pieces: Sequence[bytes], iterations: int = 2) -> LanguageModel:
+def fit_languages(
+    examples: DataFrame, pieces: Sequence[bytes], iterations: int = 2
+) -> LanguageModel:
     """Learn from every ``(text, lang)`` in which neither is null; repeated rows count each time.
 
     The model's size depends on the vocabulary and on up to ``MAX_LANGUAGES`` labels only.

@@ -59,7 +59,7 @@ def scan_licenses(
     """
     patterns = defaultdict(list)
     for template in templates:
-        pattern = _Pattern(template.license, _words_of(template.text), _words_of(template.key_words))
+        pattern = _Pattern(template.license, *map(_words_of, (template.text, template.key_words)))
         if not pattern.key_words or not set(pattern.key_words) <= set(pattern.words):
             raise ValueError(f"a template of {template.license} needs key words from its own text")
         patterns[pattern.key_words[0]].append(pattern)
@@ -96,7 +96,8 @@ def _notices(words: Words, patterns: dict[str, list[_Pattern]], min_coverage: fl
 
     first, last = np.array([(m.first, m.last) for m in chosen], np.int64).reshape(-1, 2).T
     notices = [[] for _ in words.counts]
-    for match, text, start, end in zip(chosen, words.owners_at(first), *words.char_spans(first, last)):
+    starts, ends = words.char_spans(first, last)
+    for match, text, start, end in zip(chosen, words.owners_at(first), starts, ends):
         notices[text].append((match.license, match.coverage, start, end))
     return notices
 

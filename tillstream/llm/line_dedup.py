@@ -107,7 +107,8 @@ def _with_matches(texts: DataFrame, matches: DataFrame, entry: Column) -> DataFr
     """Add to each text the sorted entries of its matched lines, or null."""
     first_line = (F.col("line") - _line_no("line")).alias("first_line")
     entries = F.sort_array(F.collect_list(entry)).alias("matches")
-    return texts.join(matches.groupBy("doc", first_line).agg(entries), ["doc", "first_line"], "left")
+    per_text = matches.groupBy("doc", first_line).agg(entries)
+    return texts.join(per_text, ["doc", "first_line"], "left")
 
 
 def _matches(texts: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
@@ -162,12 +163,14 @@ class _Join:
             line_nos, known = (field.to_numpy() for field in batch["matches"].flatten().flatten())
             states[first[pc.list_parent_indices(batch["matches"]).to_numpy()] + line_nos] = known
         for state in (_OPEN, _SETTLED):
-            for width, postings, tokens in self.filters.postings(sets, states == state, not exhaustive):
+            classes = self.filters.postings(sets, states == state, last_only=not exhaustive)
+            for width, postings, tokens in classes:
                 buckets, order = sort_with_places((tokens % self.buckets).astype(np.int64))
                 bounds = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
                 buffers = (bounds * postings.itemsize).astype(np.int32), postings[order].tobytes()
                 count = len(bounds) - 1
-                packed = pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, buffers)])
+                buffers = [None, *map(pa.py_buffer, buffers)]
+                packed = pa.Array.from_buffers(pa.binary(), count, buffers)
                 yield pa.record_batch(
                     {
                         "width": np.full(count, width),

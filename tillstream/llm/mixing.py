@@ -10,10 +10,11 @@ and counts; texts are joined in at the end.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import owners_of, ranges, scramble
@@ -41,7 +42,7 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         taken = self.spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
         rows = self.packed.join(taken, "row", "left").fillna(0, "taken")
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -121,7 +122,8 @@ def mix_sources(
     order = [F.xxhash64("doc_id", F.lit(seed)), "key", "row"]
     packed = materialize(with_running(rows, ["source_no"], order, {"end": (F.sum, F.col("size"))}))
     schedule = Schedule.of(sizes, targets, block_words, shard_blocks, seed)
-    spans = _block_contents(packed, block_words).join(_slots(docs, schedule), ["source_no", "block"])
+    slots = _slots(spark, schedule)
+    spans = _block_contents(packed, block_words).join(slots, ["source_no", "block"])
     return Mix(docs, packed, spans)
 
 
@@ -153,7 +155,7 @@ class Schedule:
         block_words: int,
         shard_blocks: int,
         seed: int,
-    ) -> "Schedule":
+    ) -> Self:
         quotas = []
         for size, target in zip(sizes, targets):
             epochs, rest = divmod(target, max(size, 1))
@@ -226,12 +228,11 @@ def _multinomial_within(random: np.random.Generator, draws: int, limits: np.ndar
     return counts
 
 
-def _slots(docs: DataFrame, schedule: Schedule) -> DataFrame:
+def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
     def plan(batches: Batches) -> Batches:
         for batch in batches:
             yield from map(schedule.slots, batch["id"].to_pylist())
 
-    spark = docs.sparkSession
     tasks = max(min(schedule.shards, parallelism(spark)), 1)
     # Spark takes the slots to be as small as the range of shards, and would broadcast them.
     return materialize(map_batches(spark.range(0, schedule.shards, 1, tasks), plan, _SLOTS))

@@ -19,7 +19,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Match]
     while gaps:
         here, there = gaps.pop()
         places = _unique_places(template, there)
-        shared = [(i, places[word]) for word, i in _unique_places(text, here).items() if word in places]
+        unique = _unique_places(text, here)
+        shared = [(unique[word], places[word]) for word in unique if word in places]
         anchors = longest_increasing(shared) or _equal_ends(text, template, here, there)
         if anchors:
             matches += anchors

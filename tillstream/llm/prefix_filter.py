@@ -49,7 +49,9 @@ class JaccardFilter:
     threshold: Fraction
 
     def smallest_partner(self, sizes: np.ndarray | int) -> np.ndarray:
-        return -(-np.asarray(sizes, np.int64) * self.threshold.numerator // self.threshold.denominator)
+        """The length filter: the least size of a set that is similar to one of these sizes."""
+        share, whole = self.threshold.as_integer_ratio()
+        return -(-np.asarray(sizes, np.int64) * share // whole)
 
     def postings(
         self, sets: TokenSets, wanted: np.ndarray, last_only: bool
@@ -100,7 +102,8 @@ class JaccardFilter:
         """The passing pairs with a common token in which the second set is not the larger."""
         smaller = smaller[self._size_sum_limit(smaller) >= 2 * smaller["size"]]
         larger, smaller = (p[np.argsort(_keys(p["token"], p["size"]))] for p in (larger, smaller))
-        keys, tokens, sizes = _keys(smaller["token"], smaller["size"]), larger["token"], larger["size"]
+        keys = _keys(smaller["token"], smaller["size"])
+        tokens, sizes = larger["token"], larger["size"]
         largest = np.minimum(sizes, self._size_sum_limit(larger) - sizes)
         starts = np.searchsorted(keys, _keys(tokens, self.smallest_partner(sizes)))
         counts = np.maximum(np.searchsorted(keys, _keys(tokens, largest), "right") - starts, 0)

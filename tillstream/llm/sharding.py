@@ -58,7 +58,7 @@ def assign_shards(
 
 
 def sharded_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the ``shard`` and ``slot`` of their manifest, replacing any such."""
+    """The rows of ``docs`` with their manifest's ``shard`` and ``slot``, replacing any such."""
     rows = fetch_rows(manifest.select("key", "shard", "slot"), docs)
     placed = F.col("doc").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return rows.select(placed.alias("doc")).select("doc.*")

@@ -54,7 +54,9 @@ def drop_near_duplicates(
     return fetch_rows(members.select("leader.key").distinct(), docs).select("doc.*")
 
 
-def simhashes(docs: DataFrame, shingle_words: int = 3, keep: Sequence[str] = ("doc_id",)):
+def simhashes(
+    docs: DataFrame, shingle_words: int = 3, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The ``fingerprint`` of each text: the bits that are set in most of its shingles' hashes.
 
     Words are split at ASCII white space, with A to Z folded. A text shorter than a shingle is one.
@@ -123,7 +125,7 @@ class Ring:
         return np.array(starts), np.array(masks, np.uint64)
 
     def within_distance(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The pairs, given by their XOR, that pass every chain from ``starts`` and then the whole."""
+        """The pairs, given by their XOR, that pass every chain from ``starts``, then the whole."""
         segments = np.array(self.segments, np.uint64)
         alive, chains = np.arange(len(differences)), np.zeros(len(segments), np.uint64)
         for length in range(1, len(segments)):
@@ -142,7 +144,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_rows: int =
     the pairs that they find, so a dense group gives as many edges as it has members.
     """
     ring = Ring(max_distance)
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in ring.patterns()[1].view("i8").tolist()))
+    masks = F.lit(ring.patterns()[1].view(np.int64).tolist()).cast("array<bigint>")
     keyed = prints.select("fingerprint", F.posexplode(masks).alias("pattern", "mask")).select(
         "fingerprint", "pattern", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
     )

@@ -145,7 +145,7 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             yield pa.record_batch(columns, ["term", "texts", "toxic"])
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
-        outcomes = (F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
+        outcomes = (F.when(n > 0, n * F.ln(n / trials)).otherwise(0) for n in (hits, trials - hits))
         return F.when(trials > 0, sum(outcomes)).otherwise(0)
 
     total, toxic = map(F.lit, examples.agg(F.count("*"), F.sum("toxic")).fillna(0).first())

@@ -56,7 +56,8 @@ class Words:
         padded = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
         utf8, text_starts = utf8_buffers(padded)
         data = (_blank_signs(utf8) if at_signs else utf8).tobytes()
-        in_word = np.frombuffer(data.translate(bytes(c not in separators for c in range(256))), bool)
+        is_letter = bytes(code not in separators for code in range(256))
+        in_word = np.frombuffer(data.translate(is_letter), bool)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         offsets = offsets_of(edges[1::2] - edges[::2])
         letters = data.translate(bytes(range(256)).lower() if lower else None, separators)

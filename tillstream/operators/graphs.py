@@ -1,10 +1,12 @@
 """Connected components and PageRank on tables of ``(source, target)`` edges."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import Lookup
-from tillstream.workspace import cached, materialize
+from tillstream.workspace import cached, materialize, stored
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -24,21 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest chain (after Bögeholz, Brand and Todor, "In-database connected component analysis").
     No list of neighbours is ever built: a hub costs a partial aggregate and a salted join.
     """
-    merges = []
-    edges = materialize(edges.select("source", "target"))
-    while not merges or not edges.isEmpty():
-        leader = F.least(F.min(_by_hash("target")), _by_hash("source"))["node"]
-        merged = Lookup.of(
-            both_directions(edges).groupBy("source").agg(leader).toDF("node", "component")
-        )
-        merges.append(merged)
-        edges = materialize(
-            _relabel(_relabel(edges, "source", merged), "target", merged)
-            .where(F.col("source") != F.col("target"))
-            .select(F.least("source", "target"), F.greatest("source", "target"))
-            .toDF("source", "target")
-            .distinct()
-        )
+    merges, held, done = [], ExitStack(), ExitStack()
+    with held, done:
+        edges = held.enter_context(stored(edges.select("source", "target")))
+        while not merges or not edges.isEmpty():
+            leader = F.least(F.min(_by_hash("target")), _by_hash("source"))["node"]
+            merged = Lookup.of(
+                both_directions(edges).groupBy("source").agg(leader).toDF("node", "component")
+            )
+            merges.append(merged)
+            contracted = (
+                _relabel(_relabel(edges, "source", merged), "target", merged)
+                .where(F.col("source") != F.col("target"))
+                .select(F.least("source", "target"), F.greatest("source", "target"))
+            )
+            # A step's edges are removed as soon as those of the next are stored.
+            done.push(held.pop_all())
+            edges = held.enter_context(stored(contracted.toDF("source", "target").distinct()))
+            done.close()
 
     labels = merges[0].rows
     for merged in merges[1:]:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillstream.session import broadcast_bytes, parallelism
 from tillstream.workspace import materialize_measured
 
-_MAX_SALTED_KEYS = 10_000
 _STREAM_PARTS = 64
 
 
@@ -41,10 +40,12 @@ class Lookup:
         return salted_join(rows, self.rows, keys, spread, how)
 
     def prune(self, rows: DataFrame) -> DataFrame:
-        """Drop rows that match no row of this table, but only if that takes no shuffle."""
+        """The rows that equal some row of this table in all of its columns; null equals null."""
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.rows.columns, "left_semi")
-        return rows
+            return join_null_safe(rows, F.broadcast(self.rows), self.rows.columns, "left_semi")
+        key = F.struct(*self.rows.columns).alias("_key")
+        keyed, wanted = rows.select("*", key), self.rows.select(key)
+        return salted_join(keyed, wanted, ["_key"], rows.columns, "left_semi").drop("_key")
 
 
 def join_lookup(
@@ -105,31 +106,22 @@ def many_to_many_join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
-    """The keys that need most tasks, with the number of ``_parts``. All others join as usual."""
-    spark = rows.sparkSession
-    parts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(4 * parallelism(spark)))
-    hottest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_SALTED_KEYS)
-        .select(*keys, parts.alias("_parts"))
-        .toArrow()
-    )
-    return spark.createDataFrame(hottest) if hottest.num_rows else None
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> Lookup | None:
+    """All keys that need several tasks, with their number of ``_parts``; ``None`` if none does."""
+    parts = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(4 * parallelism(rows.sparkSession)))
+    hot = Lookup.of(rows.groupBy(*keys).agg(parts.alias("_parts")).where(F.col("_parts") > 1))
+    return None if hot.rows.isEmpty() else hot
 
 
 def _salt(
-    rows: DataFrame, other: DataFrame, hot: DataFrame | None, spread: Sequence[str], salt: str
+    rows: DataFrame, other: DataFrame, hot: Lookup | None, spread: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one of its key's parts, and each of its partners all of them."""
     if hot is None:
         parts = F.lit(_STREAM_PARTS if rows.isStreaming else 1)
     else:
-        keys = hot.drop("_parts").columns
-        rows, other = (side.join(F.broadcast(hot), keys, "left") for side in (rows, other))
+        keys, counts = hot.rows.columns[:-1], F.broadcast(hot.rows) if hot.is_small else hot.rows
+        rows, other = (side.join(counts, keys, "left") for side in (rows, other))
         parts = F.coalesce("_parts", F.lit(1))
     return (
         rows.withColumn(salt, F.pmod(F.xxhash64(*spread), parts)).drop("_parts"),
@@ -145,11 +137,8 @@ def join_null_safe(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all of its columns.
-
-    The keys are made distinct, so only ``rows`` can be skewed, which adaptive execution splits.
-    """
-    return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+    """The rows that equal some row of ``keys`` in all of its columns; null equals null."""
+    return Lookup.of(keys.distinct()).prune(rows)
 
 
 def _join(

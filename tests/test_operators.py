@@ -15,6 +15,7 @@ from tillstream.operators.itemsets import frequent_sets, pair_counts
 from tillstream.operators.joins import join_lookup, many_to_many_join, salted_join, with_keys
 from tillstream.operators.medians import exact_medians
 from tillstream.operators.nested import flatten
+from tillstream.operators.ranges import covering_ranges
 from tillstream.operators.running import with_row_numbers, with_running
 from tillstream.operators.vector_search import best_matches
 
@@ -121,12 +122,26 @@ def test_lookup_is_broadcast_only_within_the_limit(spark, configure, capsys, lim
     assert joined.count() == 10
 
 
-def test_key_filters_treat_null_as_a_value(spark):
+def test_key_filters_treat_null_as_a_value(spark, either_size):
     history = spark.createDataFrame([(1,), (2,), (None,), (5_000,)], "day int")
     batch = spark.createDataFrame([(2,), (2,), (None,)], "day int")
     assert bag(with_keys(history, batch)) == bag([(2,), (None,)])
 
 
+def test_a_key_filter_spreads_a_hot_key(spark, as_if_large):
+    history = spark.range(900_000).withColumn("card", F.lit("house"))
+    tasks = with_keys(history, history.select("card")).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in tasks.collect()) < 900_000 / 2
+
+
+def test_ranges_cover_all_values_and_cut_out_the_widest_gaps(spark):
+    values = [-(2**63), 0, *range(5_000, 6_000), 7_000, 2**63 - 1, None]
+    rows = spark.createDataFrame(list(zip(values)), "value bigint")
+    ends = [(-(2**63), -(2**63)), (2**63 - 1, 2**63 - 1)]
+    assert covering_ranges(rows, F.col("value"), 4) == [ends[0], (0, 0), (5_000, 7_000), ends[1]]
+    assert covering_ranges(rows.limit(0), F.col("value")) == []
+
+
 def test_components_of_chains_stars_and_loops(spark, either_size, generator):
     groups = {
         "chain": [(step, step + 1) for step in range(300)],
@@ -183,7 +198,8 @@ def test_frequent_sets(spark, either_size, generator):
     )
 
 
-def test_best_matches_are_exact_across_tiles(spark):
+@pytest.mark.parametrize("block_rows", [12, 1_000])
+def test_best_matches_are_exact_in_any_number_of_blocks(spark, capsys, block_rows):
     numbers = np.random.default_rng(3)
     asking, offered = numbers.normal(size=(25, 4)), numbers.normal(size=(30, 4))
     excluded = [list(range(index * 30 // 24)) for index in range(25)]
@@ -200,5 +216,7 @@ def test_best_matches_are_exact_across_tiles(spark):
         allowed = [other for other in np.argsort(-scores) if other not in excluded[index]]
         expected += [(f"q{index}", f"c{other}", rank) for rank, other in enumerate(allowed[:3], 1)]
 
-    found = best_matches(queries, candidates, 3, tile_rows=7)
+    found = best_matches(queries, candidates, 3, block_rows)
+    found.explain()
+    assert ("Exchange" in capsys.readouterr().out) == (block_rows < 30)
     assert bag(found, "query", "candidate", "match_rank") == bag(expected)

@@ -1,60 +1,75 @@
-"""Exact top-k search by inner product, as a tiled matrix multiplication."""
+"""Exact top-k search by inner product against a broadcast matrix of candidates."""
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import top_rows
+from tillstream.workspace import materialize, ship_package
+
+_MATCH = "query string, candidate string, score double, match_rank int"
+_SCORES_AT_ONCE = 2**22
 
 
 def best_matches(
-    queries: DataFrame, candidates: DataFrame, limit: int, tile_rows: int = 2_048
+    queries: DataFrame, candidates: DataFrame, limit: int, block_rows: int = 200_000
 ) -> DataFrame:
     """``(query, candidate, score, match_rank)``: the ``limit`` best candidates of each query.
 
     Both sides have a string ``key`` and a ``vector``. Candidates also have an integer ``id``, and
-    each query a list of ``excluded`` ids. Both sides are counted first, so pass stored tables.
+    each query a list of ``excluded`` ids. Ties go to the lower key.
 
-    A task multiplies one tile of queries by one tile of candidates at a time and emits only each
-    query's best, so memory is bounded and the other scores never become rows.
+    The candidates are counted and broadcast, so queries are scored where they lie and only their
+    best matches become rows. More than ``block_rows`` candidates take a pass for each block.
     """
-    query_tiles = max(1, math.ceil(queries.count() / tile_rows))
-    candidate_tiles = max(1, math.ceil(candidates.count() / tile_rows))
-
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        placed = rows.toDF(*rows.columns).withColumn(own, F.pmod(F.hash("key"), F.lit(own_count)))
-        return placed.withColumn(other, every_other).groupBy("query_tile", "candidate_tile")
-
-    # A nested function travels to the executors by value, so they need not import this package.
-    def best_in_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("id")
-        ids = pd.Index(offered["id"])
-        scores = np.stack(asking["vector"]).astype(float) @ np.stack(offered["vector"]).T
-
-        owners = np.repeat(np.arange(len(asking)), asking["excluded"].map(len))
-        places = ids.get_indexer(np.concatenate(asking["excluded"].tolist()))
-        scores[owners[places >= 0], places[places >= 0]] = -np.inf
-
-        kept = min(limit, len(ids))
-        best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
-        matches = pd.DataFrame(
-            {
-                "query": np.repeat(asking["key"].to_numpy(), kept),
-                "candidate": offered["key"].to_numpy()[best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-        return matches[np.isfinite(matches["score"])]
-
-    asking = tiled(queries, "query_tile", query_tiles, "candidate_tile", candidate_tiles)
-    offered = tiled(candidates, "candidate_tile", candidate_tiles, "query_tile", query_tiles)
-    matches = asking.cogroup(offered).applyInPandas(
-        best_in_tile, "query string, candidate string, score double"
-    )
-    return top_rows(matches, ["query"], [F.desc("score"), "candidate"], limit, "match_rank")
+    spark = queries.sparkSession
+    ship_package(spark)
+    blocks = max(1, math.ceil(candidates.count() / block_rows))
+    passes = []
+    for block in range(blocks):
+        offered = candidates.where(F.pmod(F.hash("key"), F.lit(blocks)) == block)
+        table = offered.select("key", "id", "vector").toArrow().sort_by("key")
+        shared = spark.sparkContext.broadcast(table)
+        asking = queries.select("key", "vector", "excluded")
+        matches = asking.mapInArrow(partial(_search, shared, limit), _MATCH)
+        if blocks == 1:
+            return matches
+        passes.append(materialize(matches))
+        shared.destroy()
+    best_first = [F.desc("score"), "candidate"]
+    return top_rows(reduce(DataFrame.union, passes), ["query"], best_first, limit, "match_rank")
+
+
+def _search(
+    shared: Broadcast, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    keys, ids, vectors = (column.combine_chunks() for column in shared.value.columns)
+    if not len(keys):
+        return
+    matrix, step, kept = _matrix(vectors).T, _SCORES_AT_ONCE // len(keys) + 1, min(limit, len(keys))
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            asking = batch[start : start + step]
+            scores = _matrix(asking["vector"]) @ matrix
+            owners = pc.list_parent_indices(asking["excluded"]).to_numpy()
+            places = pc.index_in(asking["excluded"].flatten(), ids).fill_null(-1).to_numpy()
+            scores[owners[places >= 0], places[places >= 0]] = -np.inf
+
+            lowest = np.partition(scores, -kept, axis=1)[:, -kept, None]
+            rows, columns = np.nonzero((scores >= lowest) & np.isfinite(scores))
+            columns = columns[np.lexsort((-scores[rows, columns], rows))]
+            ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
+            found = [asking["key"].take(rows), keys.take(columns), scores[rows, columns], ranks]
+            names = ["query", "candidate", "score", "match_rank"]
+            yield pa.record_batch(found, names).filter(ranks <= limit)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)

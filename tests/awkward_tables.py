@@ -34,6 +34,7 @@ class AwkwardTables:
             "survey_csv_lines": self.csv_lines(),
             "survey_responses": [self.response(number) for number in range(80)] * 2,
         }
+        tables |= {"outlet_invoices": tables["invoices"], "forum_lines": tables["text_lines"]}
         for name, rows in tables.items():
             self.random.shuffle(rows)
             folder = data_dir / f"{name}.parquet"

@@ -213,31 +213,39 @@ def test_similar_items_share_the_category_that_the_model_never_saw(spark, data_d
     assert (known.category == known.similar_category).mean() > 5 * by_chance
 
 
-def test_themes_recover_planted_vocabularies(spark):
+def test_themes_recover_vocabularies_of_many_thousand_words(spark):
     generator = random.Random(1)
 
     def text(theme: int) -> str:
-        return " ".join(["The", *(f"w{theme}x{generator.randrange(60)}," for _ in range(6))])
+        ranks = (int(3_000 * generator.random() ** 3) for _ in range(8))
+        return " ".join(["The", *(f"w{theme}x{rank}," for rank in ranks)])
 
-    texts = [text(number % 3) for number in range(900)] + ["", "?!", "unheard"]
+    texts = [text(number % 4) for number in range(8_000)] + ["", "?!", None]
     lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, line_text string")
-    rows = sorted(themes.assign_themes(themes.train_themes(lines, themes=6), lines).collect())
+    model = themes.train_themes(lines, themes=4)
+    rows = sorted(themes.assign_themes(model, lines).collect())
 
-    assert len(rows) == len(texts)
-    assert [row.weight for row in rows[900:]] == [0, 0, 0]
-    planted = defaultdict(Counter)
-    for row in rows[:900]:
-        planted[row.theme][row.line_id % 3] += 1
-        assert "the" not in row.theme_words.split()
-    assert sum(max(counts.values()) for counts in planted.values()) / 900 > 0.9
+    assert len(model.slots) > 9_000 and len(rows) == len(texts)
+    assert model.counts.sum() == pytest.approx(sum(len(set(t.split())) for t in texts[:-3]), abs=9)
+    assert [row[1:] for row in rows[-3:]] == [(None, 0, None)] * 3
+    right = [row.theme_words.count(f"w{row.line_id % 4}x") == 5 for row in rows[:-3]]
+    assert np.mean(right) > 0.99
 
 
 def test_every_stored_line_gets_a_theme_from_the_saved_model(spark, data_dir, output):
     assigned = themes.text_theme_model(spark, data_dir, model_path=output)
     lines = read_table(spark, data_dir, "text_lines")
     assert bag(assigned, "line_id") == bag(lines, "line_id")
-    assert len(bag(assigned, "theme")) == 12
-    assert bag(themes.assign_themes(PipelineModel.load(output), lines)) == bag(assigned)
+    wordless = lines.where(~F.col("line_text").rlike(r"[\p{L}\p{M}\p{N}]"))
+    assert bag(assigned.where("theme IS NULL"), "line_id") == bag(wordless, "line_id")
+    assert len(bag(assigned.dropna(), "theme")) == 12
+    assert bag(themes.assign_themes(themes.ThemeModel.load(spark, output), lines)) == bag(assigned)
+
+
+def test_the_keywords_of_the_forum_belong_to_one_theme_each(spark, data_dir):
+    keywords = themes.forum_theme_keywords(spark, data_dir).toPandas()
+    assert len(keywords) == 10 * 20
+    assert keywords.groupby("theme").share.median().min() > 0.6
 
 
 def test_planted_cashier_habits_rank_first(spark):
@@ -266,3 +274,12 @@ def test_planted_cashier_habits_rank_first(spark):
     assert [row.anomaly_rank for row in ranked] == list(range(1, 65))
     assert {(row.cashier_id, row.main_signal) for row in ranked[:4]} == set(zip(habits, habits))
     assert {row.anomaly_score for row in ranked[4:]} == {0}
+    listed = cashiers.watchlist(spark.createDataFrame(ranked))
+    assert bag(listed, "cashier_id", "flagged_days", "signals") == bag([(h, 1, h) for h in habits])
+
+
+def test_the_watchlist_names_few_of_the_outlet_days(spark, data_dir):
+    listed = cashiers.outlet_cashier_watchlist(spark, data_dir).toPandas()
+    cashier_day = "store_id, cashier_id, created_time // 86400000"
+    ((days,),) = sql_rows(data_dir, f"SELECT count(DISTINCT ({cashier_day})) FROM outlet_invoices")
+    assert 0 < listed.flagged_days.sum() < days / 10

@@ -1,5 +1,7 @@
 """Cashier days on which refunds, voids, price overrides or card use depart from the usual."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,12 @@ from tillstream.operators.joins import join_lookup
 from tillstream.operators.nested import narrow_elements
 from tillstream.operators.running import with_row_numbers
 from tillstream.registry import query
-from tillstream.sources.invoices import read_current_invoices, sale_day, sold_items
+from tillstream.sources.invoices import (
+    current_invoices,
+    read_current_invoices,
+    sale_day,
+    sold_items,
+)
 from tillstream.sources.tables import read_table
 from tillstream.workspace import materialize
 
@@ -135,3 +142,27 @@ def cashier_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = read_current_invoices(spark, data_dir)
     days = materialize(cashier_days(invoices, read_table(spark, data_dir, "item_catalog")))
     return score_days(days, usual_rates(days))
+
+
+def watchlist(scored: DataFrame, false_alarms: float = 1.0) -> DataFrame:
+    """The cashiers with days so unusual that chance would explain about ``false_alarms`` of all.
+
+    A log-likelihood ratio exceeds ``x`` by chance about once in ``e ** x`` tries, so the threshold
+    rises with the number of days and signals that were looked at.
+    """
+    tries = len(SIGNALS) * max(scored.count(), 1)
+    flagged = scored.where(F.col("anomaly_score") > math.log(tries / false_alarms))
+    return flagged.groupBy("store_id", "cashier_id").agg(
+        F.count("*").alias("flagged_days"),
+        F.min_by("sale_day", "anomaly_rank").alias("worst_day"),
+        F.max("anomaly_score").alias("worst_score"),
+        F.array_join(F.sort_array(F.collect_set("main_signal")), ",").alias("signals"),
+    )
+
+
+@query
+def outlet_cashier_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cashiers of the busy outlets whom an auditor should visit, with their worst day."""
+    invoices = current_invoices(read_table(spark, data_dir, "outlet_invoices"))
+    days = materialize(cashier_days(invoices, read_table(spark, data_dir, "item_catalog")))
+    return watchlist(materialize(score_days(days, usual_rates(days))))

@@ -16,8 +16,10 @@ from tillstream.workspace import materialize, new_path
 
 HORIZON_DAYS = 28
 
+# Idleness levels off after some years, because a till clock that reads 0 makes it decades.
 _FEATURES = """
-SELECT *, sqrt(idle_days) AS idleness, ln(1 + recent_visits) AS activity FROM __THIS__
+SELECT *, sqrt(idle_days / (idle_days + 365.0)) AS idleness, ln(1 + recent_visits) AS activity
+FROM __THIS__
 """
 
 
@@ -46,10 +48,7 @@ def train_lapse_model(
 ) -> PipelineModel:
     """Fit on the same question asked one horizon earlier, so that nothing later leaks in."""
     histories = card_histories(visits, cutoff - timedelta(days=horizon_days), horizon_days)
-
-    # A till clock that reads 0 makes a card look idle for decades, which would distort the scaling.
-    plausible = histories.where(F.col("idle_days") <= 10 * 365)
-    examples = materialize(plausible.withColumn("label", F.col("lapsed").cast("int")))
+    examples = materialize(histories.withColumn("label", F.col("lapsed").cast("int")))
     features = [
         SQLTransformer(statement=_FEATURES),
         VectorAssembler(inputCols=["idleness", "activity"], outputCol="features"),

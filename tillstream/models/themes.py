@@ -1,90 +1,188 @@
-"""Recurring themes in the text feed, by latent Dirichlet allocation."""
+"""Recurring themes in a feed of lines, as a mixture of word distributions.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+The mixture is fitted by expectation maximisation, and every pass reads every line. All words are
+hashed into a fixed number of slots, so the model's size does not grow with the vocabulary. A fit
+from a random start tends to fuse small themes, so it starts with four times too many and then
+merges those whose words agree.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.ranking import top_rows
 from tillstream.registry import query
 from tillstream.session import parallelism
 from tillstream.sources.tables import read_table
-from tillstream.workspace import materialize, new_path
+from tillstream.workspace import materialize, new_path, ship_package, stored
 
-_LINES_PER_STEP = 4_000
-_LINES_PER_TASK = 1_000_000
+_SLOTS = 2**18
+_SURPLUS = 4
+_PASSES_BEFORE_MERGING, _PASSES_AFTER_MERGING = 9, 2
 
+# A word must be on about this many lines before it counts as telling of a theme.
+_PRIOR_LINES = 20
 
-def train_themes(
-    lines: DataFrame,
-    themes: int = 12,
-    vocabulary: int = 5_000,
-    max_share: float = 0.05,
-    steps: int = 15,
-    seed: int = 0,
-) -> PipelineModel | None:
-    """Fit a theme model, or return ``None`` if no word recurs without being commonplace.
 
-    Words on more than ``max_share`` of the lines say nothing about a theme and are left out, which
-    needs no stop list for any language. Online inference takes a random part of the lines per step.
-    """
-    tokenizer = RegexTokenizer(
-        inputCol="line_text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False
-    )
-    words = tokenizer.transform(lines)
-    line_count = lines.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=vocabulary,
-        minDF=2,
-        maxDF=max(2, max_share * line_count),
-    ).fit(words)
-    if not counter.vocabulary:
-        return None
-
-    # Inference is bound by computation, not by bytes, so even a small input gets several tasks.
-    cores = parallelism(lines.sparkSession)
-    tasks = max(min(cores, 1 + line_count // 1_000), line_count // _LINES_PER_TASK)
-    features = counter.transform(words).select("line_id", "features").repartition(tasks, "line_id")
-    allocation = LDA(
-        k=themes,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, _LINES_PER_STEP / line_count)),
-        learningOffset=2.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mixture",
-        seed=seed,
-    ).fit(materialize(features.sortWithinPartitions("line_id")))
-    return PipelineModel([tokenizer, counter, allocation])
-
-
-def theme_labels(model: PipelineModel, words: int = 5) -> list[str]:
-    """The most probable words of each theme, in theme order."""
-    _, counter, allocation = model.stages
-    vocabulary = counter.vocabulary
-    weights = allocation.topicsMatrix().toArray().T
-    return [" ".join(vocabulary[i] for i in (-theme).argsort()[:words]) for theme in weights]
-
-
-def assign_themes(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
-    """Each line's strongest ``theme``, that theme's ``weight`` in it, and its ``theme_words``.
-
-    A line without any word of the vocabulary gets theme 0 with the weight 0.
+@dataclass(frozen=True)
+class ThemeModel:
+    """For each used word slot, in ascending order, a row with its lines in each theme."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+    labels: tuple[str, ...] = ()
+
+    @cached_property
+    def log_lifts(self) -> np.ndarray:
+        """How much likelier a word is in a theme than overall. Common words get about 0."""
+        shares = (self.counts.sum(axis=0) + 1) / (self.counts.sum() + self.counts.shape[1])
+        lines = self.counts.sum(axis=1, keepdims=True)
+        return np.log((self.counts / shares + _PRIOR_LINES) / (lines + _PRIOR_LINES))
+
+    def scores(self, slots: pa.ListArray) -> np.ndarray:
+        """A row of summed log lifts for each line; NaN if the model knows none of its words."""
+        rows = pc.index_in(slots.flatten(), pa.array(self.slots, pa.int32()))
+        lines = pc.list_parent_indices(slots).filter(rows.is_valid()).to_numpy()
+        lines, starts = np.unique(lines, return_index=True)
+        scores = np.full((len(slots), self.counts.shape[1]), np.nan)
+        scores[lines] = np.add.reduceat(self.log_lifts[rows.drop_null().to_numpy()], starts)
+        return scores
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        counts = pa.array(list(self.counts), pa.list_(pa.float64()))
+        words = spark.createDataFrame(pa.table({"slot": self.slots, "counts": counts}))
+        words.write.parquet(f"{path}/words")
+        labels = spark.createDataFrame(list(enumerate(self.labels)), "theme int, label string")
+        labels.coalesce(1).write.parquet(f"{path}/themes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        labels = tuple(row.label for row in sorted(spark.read.parquet(f"{path}/themes").collect()))
+        words = spark.read.parquet(f"{path}/words").toArrow().sort_by("slot")
+        counts = pc.list_flatten(words["counts"]).to_numpy().reshape(-1, len(labels))
+        return cls(words["slot"].to_numpy(), counts, labels)
+
+
+def train_themes(lines: DataFrame, themes: int = 12, seed: int = 0) -> ThemeModel:
+    """Fit ``themes`` themes to all words of all lines, and label each by its five best words."""
+    start = F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(_SURPLUS * themes))
+    # A pass is bound by computation, not by bytes, so even a small input gets several tasks.
+    spread = lines.repartition(parallelism(lines.sparkSession), "line_id")
+    with stored(spread.select(_word_slots(), start.alias("start"))) as features:
+        model = _count_words(features, None, _SURPLUS * themes)
+        for _ in range(_PASSES_BEFORE_MERGING):
+            model = _count_words(features, model, _SURPLUS * themes)
+        model = _merge_closest(model, themes)
+        for _ in range(_PASSES_AFTER_MERGING):
+            model = _count_words(features, model, themes)
+    return replace(model, labels=_labels(model, lines))
+
+
+def assign_themes(model: ThemeModel, lines: DataFrame) -> DataFrame:
+    """Each line's likeliest ``theme``, that theme's probability as ``weight``, and its words.
+
+    A line without any word that the model knows has a null theme, and the weight 0.
     """
-    if model is None:
-        mixture, labels = F.array(F.lit(0.0)), [""]
-    else:
-        lines = model.transform(lines).withColumn("mixture", vector_to_array(F.col("mixture")))
-        mixture, labels = F.col("mixture"), theme_labels(model)
-    theme = (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int")
-    return lines.select(
-        "line_id",
-        theme.alias("theme"),
-        F.array_max(mixture).alias("weight"),
-        F.lit(labels)[theme].alias("theme_words"),
-    )
+    ship_package(lines.sparkSession)
+    shared = lines.sparkSession.sparkContext.broadcast(model)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = _posteriors(shared.value.scores(batch["slots"]))
+            weights = shares.max(axis=1)
+            best = pa.array(shares.argmax(axis=1), pa.int32(), mask=weights == 0)
+            yield pa.record_batch([batch["line_id"], best, weights], ["line_id", "theme", "weight"])
+
+    features = lines.select("line_id", _word_slots())
+    assigned = features.mapInArrow(assign, "line_id bigint, theme int, weight double")
+    return assigned.withColumn("theme_words", F.get(F.lit(list(model.labels)), "theme"))
+
+
+def _words() -> Column:
+    folded = F.lower(F.coalesce("line_text", F.lit("")))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_SLOTS))
+
+
+def _word_slots() -> Column:
+    return F.array_distinct(F.transform(_words(), _slot)).alias("slots")
+
+
+def _posteriors(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return np.nan_to_num(odds / odds.sum(axis=1, keepdims=True))
+
+
+def _count_words(features: DataFrame, model: ThemeModel | None, themes: int) -> ThemeModel:
+    """One pass: divide each line among the themes, by the model or else by its random start."""
+    ship_package(features.sparkSession)
+    shared = features.sparkSession.sparkContext.broadcast([model])
+    names = [f"theme_{number}" for number in range(themes)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known,) = shared.value
+        for batch in batches:
+            slots, starts = batch.columns
+            shares = _posteriors(known.scores(slots)) if known else np.eye(themes)[np.array(starts)]
+            lines = pc.list_parent_indices(slots).to_numpy()
+            words = slots.flatten().dictionary_encode()
+            sums = [np.bincount(words.indices, share[lines]).astype(float) for share in shares.T]
+            yield pa.record_batch([words.dictionary, *sums], ["slot", *names])
+
+    schema = ", ".join(["slot int", *(f"{name} double" for name in names)])
+    table = features.mapInArrow(count, schema).groupBy("slot").sum(*names).toArrow().sort_by("slot")
+    shared.destroy()
+    slots, *counts = (column.to_numpy() for column in table.columns)
+    return ThemeModel(slots, np.column_stack(counts))
+
+
+def _merge_closest(model: ThemeModel, themes: int) -> ThemeModel:
+    """Keep merging the two themes that depart most alike from the overall word counts."""
+    counts = model.counts.copy()
+    lines = counts.sum(axis=1, keepdims=True)
+    departures = (counts - lines * counts.sum(axis=0) / max(counts.sum(), 1)) / np.sqrt(lines)
+    products, left = departures.T @ departures, list(range(counts.shape[1]))
+    while len(left) > themes:
+        norms = np.sqrt(np.abs(products.diagonal())) + 1e-9
+        pairs = [(a, b) for a in left for b in left if a < b]
+        kept, merged = max(pairs, key=lambda pair: products[pair] / norms[list(pair)].prod())
+        counts[:, kept] += counts[:, merged]
+        products[kept] += products[merged]
+        products[:, kept] += products[:, merged]
+        left.remove(merged)
+    return ThemeModel(model.slots, counts[:, sorted(left, key=lambda n: -counts[:, n].sum())])
+
+
+def _labels(model: ThemeModel, lines: DataFrame, words: int = 5) -> tuple[str, ...]:
+    """The slots that tell most of each theme, each spelled as its commonest word."""
+    best = model.slots[np.argsort(-model.counts * model.log_lifts, axis=0)[:words]].T.tolist()
+    wanted = _slot(F.col("word")).isin([slot for slots in best for slot in slots])
+    counted = lines.select(F.explode(_words()).alias("word")).where(wanted).groupBy("word").count()
+    commonest = F.max(F.struct("count", "word"))["word"]
+    spelled = dict(counted.groupBy(_slot(F.col("word"))).agg(commonest).collect())
+    return tuple(" ".join(spelled[slot] for slot in slots) for slots in best)
+
+
+def theme_keywords(lines: DataFrame, assigned: DataFrame, per_theme: int = 20) -> DataFrame:
+    """Each theme's best words: those with many ``lines`` in it, and a high ``share`` of theirs."""
+    themed = lines.join(assigned.where(F.col("theme").isNotNull()), "line_id")
+    words = themed.select("theme", F.explode(F.array_distinct(_words())).alias("word"))
+    counts = materialize(words.groupBy("theme", "word").agg(F.count("*").alias("lines")))
+    overall = counts.groupBy("word").agg(F.sum("lines").alias("all_lines"))
+    shares = counts.join(overall, "word").withColumn("share", F.col("lines") / F.col("all_lines"))
+    telling = (F.col("lines") * F.col("share") ** 4).desc()
+    ranked = top_rows(shares, ["theme"], [telling, "word"], per_theme, "word_rank")
+    return ranked.select("theme", "word_rank", "word", "lines", "share")
 
 
 @query
@@ -94,6 +192,12 @@ def text_theme_model(
     """Discover and save twelve themes in the text feed, and assign each line to one."""
     lines = read_table(spark, data_dir, "text_lines")
     model = train_themes(lines)
-    if model is not None:
-        model.save(model_path or new_path(spark, "theme-model"))
+    model.save(spark, model_path or new_path(spark, "theme-model"))
     return assign_themes(model, lines)
+
+
+@query
+def forum_theme_keywords(spark: SparkSession, data_dir: str, themes: int = 10) -> DataFrame:
+    """Discover the themes of the forum, and list the twenty words by which to route each."""
+    lines = read_table(spark, data_dir, "forum_lines")
+    return theme_keywords(lines, assign_themes(train_themes(lines, themes), lines))

@@ -148,6 +148,7 @@ TOPIC_RECORD = record(
 
 TABLES = {
     "invoices": INVOICE_ARRIVAL,
+    "outlet_invoices": INVOICE_ARRIVAL,
     "invoice_file_lines": record(
         file_name=STRING, line_no=LONG, landed_at=TIMESTAMP, line_text=STRING
     ),
@@ -166,6 +167,7 @@ TABLES = {
     ),
     "producer_lines": record(line_id=LONG, topic=STRING, line_text=STRING),
     "text_lines": record(line_id=LONG, channel_name=STRING, written_at=TIMESTAMP, line_text=STRING),
+    "forum_lines": record(line_id=LONG, line_text=STRING),
     "pair_lines": record(line_text=STRING),
     "survey_csv_lines": record(file_name=STRING, line_no=LONG, line_text=STRING),
     "survey_responses": record(

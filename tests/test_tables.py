@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, MONDAY, arrival, bag, frame, line
 from tillstream import workspace
+from tillstream.functions.numbers import serial_number
 from tillstream.plans.monthly_loads import DailySalesTable, LineItemTable
 from tillstream.schemas import INT, STRING, record
 from tillstream.sinks.tables import AppendTable, KeyedTable
@@ -32,20 +33,20 @@ def test_a_batch_is_appended_once(spark, output):
     assert bag(spark.read.parquet(output)) == bag([("a", 1, 9), ("b", 2, 10)])
 
 
-def test_a_lookup_pushes_the_range_of_its_keys_into_the_scan(spark, output, configure, capsys):
+def test_a_lookup_pushes_the_ranges_of_its_keys_into_the_scan(spark, output, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", "1000")
-    table = AppendTable(spark, output, SCHEMA)
-    table.append(rows(spark, *((key, 1) for key in [*"abcde", None])), 0)
-    found = table.lookup(rows(spark, ("b", 0), ("d", 0), (None, 0)).select("key"))
+    table = AppendTable(spark, output, SCHEMA, serial_number("key"))
+    table.append(rows(spark, *((key, 1) for key in ["N1", "N2", "M2", "N3", "N4", "x", None])), 0)
+    found = table.lookup(rows(spark, ("N2", 0), ("N4", 0), ("x", 0), (None, 0)).select("key"))
 
-    assert bag(found, "key") == bag([("b",), ("d",), (None,)])
+    assert bag(found, "key") == bag([("N2",), ("N4",), ("x",), (None,)])
     found.explain()
-    assert "GreaterThanOrEqual(key,b),LessThanOrEqual(key,d)" in capsys.readouterr().out
+    assert "GreaterThanOrEqual(place,2),LessThanOrEqual(place,2)" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
-def test_upserts_replace_and_delete_whole_keys(spark, output, compact_every):
-    table = KeyedTable(spark, output, SCHEMA, ["key"], compact_every)
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_upserts_replace_and_delete_whole_keys(spark, output, merge_every):
+    table = KeyedTable(spark, output, SCHEMA, ["key"], merge_every=merge_every)
     batches = [
         [("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 1)],
         [("a", 3), ("b", None)],
@@ -61,7 +62,7 @@ def test_upserts_replace_and_delete_whole_keys(spark, output, compact_every):
     assert bag(table.read(before=2)) == bag([("a", 3), (None, 1), ("c", 1)])
     wanted = rows(spark, (None, 0), ("c", 0)).select("key")
     assert bag(table.lookup(wanted)) == bag([(None, 2)])
-    assert bool(table.snapshots.batches()) == (compact_every == 2)
+    assert table.changes.merged_runs() == ([(0, 1), (0, 3)] if merge_every == 2 else [])
 
 
 def test_a_skipped_batch_cannot_be_applied_later(spark, output):
@@ -126,6 +127,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(name.startswith(shared) for name in stored.inputFiles())
 
 
+def test_a_table_stored_for_a_block_is_removed_after_it(spark):
+    with workspace.stored(spark.range(3)) as stored:
+        files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+        assert stored.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

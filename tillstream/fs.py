@@ -67,6 +67,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, by which file streams order their input."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, millis, -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file; an existing one is an error."""
     write_bytes(spark, path, text.encode())

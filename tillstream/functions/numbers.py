@@ -36,6 +36,12 @@ def parse_integer(text: Column, kind: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
+def serial_number(name: str) -> Column:
+    """The number in which an identifier such as ``INV-0042`` ends; without one, a hash of it."""
+    digits = F.regexp_extract(name, r"[0-9]{1,18}\z", 0)
+    return F.coalesce(digits.try_cast("bigint"), F.xxhash64(name))
+
+
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a double; null for other text, such as ``NaN`` or ``3d``."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

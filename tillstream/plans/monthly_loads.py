@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import total
+from tillstream.functions.numbers import serial_number, total
 from tillstream.functions.time import day_of_timestamp
 from tillstream.operators.nested import narrow_elements
 from tillstream.registry import query
 from tillstream.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tillstream.sinks.ledger import VersionLedger
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.invoices import sale_day
 from tillstream.sources.tables import read_table
 from tillstream.workspace import new_path
@@ -37,6 +37,9 @@ _SALE = record(
     total_amount=DOUBLE,
 )
 _STORE_DAY = ["store_id", "sale_day"]
+_DAY_ENTRY = record(
+    store_id=STRING, sale_day=DATE, customer_card_no=STRING, total_amount=DOUBLE, sign=INT
+)
 _DAILY_SALES = record(store_id=STRING, sale_day=DATE, invoices=LONG, revenue=DOUBLE, cards=LONG)
 
 
@@ -57,7 +60,8 @@ class LineItemTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _MERGED_LINE, ["invoice_number"])
+        place = serial_number("invoice_number")
+        self.table = KeyedTable(spark, path, _MERGED_LINE, ["invoice_number"], place)
 
     def merge(self, load: DataFrame, load_id: int) -> None:
         """Let each invoice of a load replace all of its stored lines, unless those are newer.
@@ -102,17 +106,19 @@ class DailySalesTable:
         self.ledger = VersionLedger(
             spark, f"{path}/ledger", _SALE, key="invoice_number", order=["arrival_id"]
         )
+        self.by_day = AppendTable(spark, f"{path}/by_day", _DAY_ENTRY, F.unix_date("sale_day"))
         self.table = KeyedTable(spark, f"{path}/sales", _DAILY_SALES, _STORE_DAY)
 
     def refresh(self, load: DataFrame, load_id: int) -> None:
         """Rewrite the store days that a load adds to or takes from, and drop those it empties.
 
-        Distinct cards cannot be added up, so these days are recomputed from the ledger. Loading a
-        batch again, also after a failure, is harmless.
+        Distinct cards cannot be added up, so these days are recomputed from the ledger's entries,
+        which are also kept by day. Loading a batch again, also after a failure, is harmless.
         """
         numbered = load.where(present("invoice_number")).withColumn("sale_day", sale_day())
-        entered = self.ledger.enter(numbered, load_id)
-        earlier = self.ledger.entries.lookup(entered.select(*_STORE_DAY), before=load_id)
+        entered = self.ledger.enter(numbered, load_id).select(*_DAY_ENTRY.names)
+        self.by_day.append(entered, load_id)
+        earlier = self.by_day.lookup(entered.select(*_STORE_DAY), before=load_id)
 
         current = F.col("current")
         days = (

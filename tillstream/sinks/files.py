@@ -1,10 +1,12 @@
 """Batch writers for Parquet tables."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillstream import fs
+from tillstream.session import default_settings
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -13,13 +15,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_atomically(rows: DataFrame, path: str) -> None:
+def write_by_status(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_table`, but with a subfolder for each ``status``, filled in one pass."""
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        rows.write.partitionBy("status").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_atomically(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
     """Write a new Parquet folder that appears whole or not at all.
 
     The files go to a sibling folder that Spark's readers ignore, which is then renamed.
     """
     pending = f"{path.rpartition('/')[0]}/_pending/{uuid.uuid4().hex}"
-    rows.write.parquet(pending)
+    rows.write.options(**options or {}).parquet(pending)
     fs.rename(rows.sparkSession, pending, path)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.functions.numbers import serial_number
 from tillstream.schemas import INT, extend
 from tillstream.sinks.tables import AppendTable
 
@@ -24,7 +25,7 @@ class VersionLedger:
     ):
         self.key = key
         self.fields = [*order, *(name for name in schema.names if name not in (key, *order))]
-        self.entries = AppendTable(spark, path, extend(schema, sign=INT))
+        self.entries = AppendTable(spark, path, extend(schema, sign=INT), serial_number(key))
 
     def enter(self, versions: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch once, and return its entries; entering it again returns the same ones."""

@@ -3,6 +3,11 @@
 Every batch is one folder, ``batch=N``, which appears by a rename. So a failed write changes
 nothing, a repeated batch is recognised, and a retry can read the table as it was before its batch.
 A table has one writer at a time and, like a stream checkpoint, needs an atomic rename.
+
+A table that is looked up has a ``place``: an integer made from the key that mostly rises from batch
+to batch, such as a time slot or a serial number. Files are sorted by it, and every 8, 64, 512 ...
+batches are also stored merged. A lookup then opens few files, and reads only the pages of the
+places that it asks for, however long the history is.
 """
 
 import logging
@@ -13,20 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import fs
-from tillstream.operators.joins import with_keys
+from tillstream.operators.joins import Lookup
+from tillstream.operators.ranges import covering_ranges, overlaps_any
 from tillstream.schemas import BOOLEAN, LONG, extend
 from tillstream.sinks.files import write_atomically
 
 logger = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 class AppendTable:
-    """A table that only grows. Any Parquet reader can read its folder directly."""
+    """A table that only grows. Any Parquet reader can read its batch folders directly.
+
+    ``condense`` may drop rows that no reader needs any more when batches are merged.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        place: Column | None = None,
+        merge_every: int = 8,
+        condense: Transform | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.place = None if place is None else F.coalesce(place.cast("bigint"), F.lit(0))
+        self.merge_every = merge_every
+        self.condense = condense
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the applied batches, in ascending order."""
@@ -34,6 +58,11 @@ class AppendTable:
         numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
         return sorted(number for number in numbers if before is None or number < before)
 
+    def merged_runs(self) -> list[tuple[int, int]]:
+        """The first and last batch of each run of batches that is also stored merged."""
+        names = fs.list_names(self.spark, f"{self.path}/_merged")
+        return sorted(tuple(map(int, name.split("to"))) for name in names if name[0] != "_")
+
     def has_batch(self, batch_id: int) -> bool:
         return fs.exists(self.spark, self._folder(batch_id))
 
@@ -45,42 +74,76 @@ class AppendTable:
             return
         if applied and batch_id < applied[-1]:
             raise ValueError(f"batch {batch_id} is older than batch {applied[-1]} of {self.path}")
-        write_atomically(rows.select(*self.schema.names).to(self.schema), self._folder(batch_id))
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self.place is not None:
+            rows = rows.withColumn("place", self.place).sortWithinPartitions("place")
+        self._write(rows, self._folder(batch_id))
         logger.info("wrote batch %d to %s", batch_id, self.path)
+        if self.place is not None or self.condense:
+            self._merge_last([*applied, batch_id])
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches with a number below ``before``."""
-        return self.read_batches(self.batches(before)).drop("batch")
+        return self.read_batches(self.batches(before)).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The part of :meth:`read` that equals some row of ``keys`` in all of its columns."""
-        rows = self.read(before)
-        return _search(rows, keys) if self.batches(before) else rows
+        numbers = self.batches(before)
+        rows = self.read_batches(numbers)
+        return (self.matching(rows, keys) if numbers else rows).select(*self.schema.names)
+
+    def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Narrow :meth:`read_batches` to ``keys``, which hold the columns of the place."""
+        wanted = Lookup.of(keys.distinct())
+        if self.place is not None:
+            ranges = covering_ranges(wanted.rows, self.place)
+            rows = rows.where(overlaps_any(ranges, "place", "place"))
+        return wanted.prune(rows)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.read_batches([batch_id]).drop("batch")
+        return self.read_batches([batch_id]).select(*self.schema.names)
 
     def read_batches(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its number in the column ``batch``."""
-        schema = extend(self.schema, batch=LONG)
-        if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
-
-    def size_in_bytes(self, numbers: Sequence[int]) -> int:
-        return sum(fs.size_in_bytes(self.spark, self._folder(number)) for number in numbers)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        """The rows of consecutive batches, each with its ``place`` and its ``batch``."""
+        reach = {first: last for first, last in self.merged_runs() if last in numbers}
+        singles, runs, covered = [], [], None
+        for number in numbers:
+            if covered is not None and number <= covered:
+                continue
+            covered = reach.get(number, number)
+            (singles if covered == number else runs).append(self._folder(number, covered))
+
+        schema = extend(self.schema, place=LONG, batch=LONG)
+        if singles:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*singles)
+        else:
+            rows = self.spark.createDataFrame([], schema).limit(0)
+        return rows.unionByName(self.spark.read.schema(schema).parquet(*runs)) if runs else rows
+
+    def _merge_last(self, numbers: list[int]) -> None:
+        count = 1
+        while len(numbers) % (count * self.merge_every) == 0:
+            count *= self.merge_every
+        if count > 1:
+            rows = self.read_batches(numbers[-count:])
+            rows = self.condense(rows) if self.condense else rows
+            rows = rows if self.place is None else rows.orderBy("place")
+            self._write(rows, self._folder(numbers[-count], numbers[-1]))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_atomically(rows, folder, {} if self.place is None else _SMALL_PAGES)
+
+    def _folder(self, first: int, last: int | None = None) -> str:
+        if last in (None, first):
+            return f"{self.path}/batch={first}"
+        return f"{self.path}/_merged/{first}to{last}"
 
 
 class KeyedTable:
     """A table in which a batch replaces or deletes all rows of the keys that it names.
 
     A batch writes only its own rows, however large the table is, and readers take each key from
-    the last batch that has it. Once the changes have grown to a quarter of the table they are
-    folded into a snapshot, which keeps both reading and rewriting in proportion.
+    the last batch that has it. Merged batches keep only that version.
     """
 
     def __init__(
@@ -89,25 +152,24 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int = 16,
+        place: Column | None = None,
+        merge_every: int = 8,
     ):
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.compact_every = compact_every
         stored = extend(schema, is_deleted=BOOLEAN)
-        self.changes = AppendTable(spark, f"{path}/changes", stored)
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", stored)
+        self.changes = AppendTable(
+            spark, f"{path}/changes", stored, place, merge_every, self._last_versions
+        )
 
     def has_batch(self, batch_id: int) -> bool:
         return self.changes.has_batch(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
-        """Apply a batch once. A row that meets ``delete_when`` removes its key instead."""
+        """Apply a batch once. A row that meets ``delete_when`` names its key but is not kept."""
         deleted = F.lit(False) if delete_when is None else delete_when
         self.changes.append(rows.withColumn("is_deleted", deleted), batch_id)
-        if len(self.changes.batches()) % self.compact_every == 0:
-            self._compact_if_worthwhile()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's contents, now or as they were before a batch."""
@@ -115,47 +177,21 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The part of :meth:`read` that matches ``keys``, which has some or all key columns."""
-        return self.read_part(lambda rows: _search(rows, keys), before)
+        return self.read_part(lambda rows: self.changes.matching(rows, keys), before)
 
-    def read_part(
-        self, narrow: Callable[[DataFrame], DataFrame], before: int | None = None
-    ) -> DataFrame:
+    def read_part(self, narrow: Transform, before: int | None = None) -> DataFrame:
         """Filter stored rows before versions are resolved, so that only those are shuffled.
 
         Whenever ``narrow`` keeps a version of a key, it must also keep all later ones.
         """
-        snapshot, changes = self._live_batches(before)
-        rows = self.changes.read_batches(changes)
-        if snapshot:
-            rows = rows.unionByName(self.snapshots.read_batches(snapshot))
-        if snapshot or changes:
+        numbers = self.changes.batches(before)
+        rows = self.changes.read_batches(numbers)
+        if numbers:
             rows = narrow(rows)
-        if len(snapshot) + len(changes) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
+        if len(numbers) > 1:
+            rows = self._last_versions(rows)
         return rows.where(~F.col("is_deleted")).select(*self.schema.names)
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.batches(before)[-1:]
-        changes = self.changes.batches(before)
-        return snapshot, [number for number in changes if not snapshot or number > snapshot[0]]
-
-    def _compact_if_worthwhile(self) -> None:
-        snapshot, changes = self._live_batches(None)
-        if 4 * self.changes.size_in_bytes(changes) >= self.snapshots.size_in_bytes(snapshot):
-            by_key = self.read().orderBy(*self.keys)
-            self.snapshots.append(by_key.withColumn("is_deleted", F.lit(False)), changes[-1])
-
-
-def _search(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Match stored rows with keys, reading only the row groups within the keys' range.
-
-    Invoice numbers, offsets and times rise from batch to batch, so as a literal filter that range
-    lets Parquet statistics rule out the older part of a history.
-    """
-    # Fetched as text, because Python cannot hold every date that a wrong clock can produce.
-    ranges = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns]
-    for field, bounds in zip(keys.schema, keys.agg(*ranges).first()):
-        lowest, highest = (F.lit(bound).cast(field.dataType) for bound in bounds)
-        stored = stored.where(F.isnull(field.name) | F.col(field.name).between(lowest, highest))
-    return with_keys(stored, keys)
+    def _last_versions(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

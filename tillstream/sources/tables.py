@@ -1,18 +1,19 @@
 """The stored Parquet tables, read at once or replayed as streams."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream import fs
 from tillstream.schemas import TABLES
-from tillstream.session import batch_bytes
+from tillstream.session import batch_bytes, parallelism
 from tillstream.sources.files import file_stream_reader
 from tillstream.workspace import scratch_folder
 
+_REPLAY_FILE_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -38,28 +39,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replay_in_order(
-    spark: SparkSession, data_dir: str, name: str, position: Column
-) -> Iterator[DataFrame]:
-    """Replay a stored table so that the integer ``position`` never falls between batches.
+    spark: SparkSession, data_dir: str, name: str, order: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """Stream some or all columns of a stored table, so that ``order`` never falls between batches.
 
-    The stream is yielded each time another slice has arrived; run the job to its end on one
-    checkpoint every time. A table that fits one batch is read in place.
+    The rows are divided into files by range once, and the files are dated in that order.
     """
-    path = table_path(data_dir, name)
-    slices = math.ceil(fs.size_in_bytes(spark, path) / batch_bytes(spark))
-    if slices <= 1:
-        yield stream_table(spark, data_dir, name)
-        return
-
-    table = read_table(spark, data_dir, name)
-    fractions = [index / slices for index in range(1, slices)]
-    bounds = table.agg(F.percentile_approx(position, fractions)).first()[0] or [0]
-    slice_no = F.size(F.filter(F.lit(bounds), lambda bound: bound < position))
-
-    folder = scratch_folder(spark, "replay")
-    table.withColumn("slice", slice_no).write.partitionBy("slice").parquet(f"{folder}/waiting")
-    for index in range(slices):
-        waiting = f"{folder}/waiting/slice={index}"
-        if fs.exists(spark, waiting):
-            fs.rename(spark, waiting, f"{folder}/arrived/{index}")
-            yield spark.readStream.schema(table.schema).parquet(f"{folder}/arrived/*")
+    file_bytes = min(batch_bytes(spark), _REPLAY_FILE_BYTES)
+    files = math.ceil(fs.size_in_bytes(spark, table_path(data_dir, name)) / file_bytes)
+    rows = read_table(spark, data_dir, name).select(*columns or "*")
+    folder = f"{scratch_folder(spark, 'replay')}/rows"
+    ranged = rows.repartitionByRange(max(files, parallelism(spark)), *order)
+    ranged.write.option("maxRecordsPerFile", 0).parquet(folder)
+    for file in fs.list_names(spark, folder):
+        if file.startswith("part-"):
+            fs.set_modified(spark, f"{folder}/{file}", 1000 * (1 + int(file.split("-")[1])))
+    return stream_parquet(spark, folder, rows.schema)

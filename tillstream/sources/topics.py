@@ -6,18 +6,20 @@ Both sources give the columns of ``schemas.TOPIC_RECORD``, so every topic job ru
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import fs
 from tillstream.operators.joins import join_lookup
-from tillstream.schemas import LONG, TOPIC_RECORD, record
+from tillstream.schemas import LONG, TOPIC_RECORD, extend, record
 from tillstream.session import parallelism
 from tillstream.sinks.files import write_atomically
 from tillstream.sources.tables import stream_parquet, table_path
 
 KAFKA_SCHEME = "kafka://"
 INVOICE_TOPIC = "invoices"
+PARTITION = ["topic", "partition_id"]
 
 _START_OFFSETS = record(partition_id=LONG, start_offset=LONG)
 
@@ -84,7 +86,9 @@ class StoredTopics:
 
     def stream(self, topic: str | None = None) -> DataFrame:
         """A stream of all records, present and future."""
-        return _of_topic(stream_parquet(self.spark, self.path, TOPIC_RECORD), topic)
+        # A folder that is published to may get its first ``batch=`` subfolder only later.
+        schema = extend(TOPIC_RECORD, batch=LONG)
+        return _of_topic(stream_parquet(self.spark, self.path, schema), topic)
 
     def stream_from_latest(self, topic: str, checkpoint: str) -> DataFrame:
         """A stream of the records that follow those present when ``checkpoint`` was first used."""
@@ -113,9 +117,22 @@ def open_topics(spark: SparkSession, address: str) -> KafkaTopics | StoredTopics
     """The topics at ``kafka://host:port[,host:port]``, or those stored at a path."""
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME))
+    _require_records(spark, address)
     return StoredTopics(spark, address)
 
 
+def _require_records(spark: SparkSession, path: str) -> None:
+    """Refuse other Parquet, whose missing columns would read as nulls and so as tombstones."""
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [name for name in TOPIC_RECORD.names if name not in columns]:
+        raise ValueError(f"{path} does not hold topic records; it lacks {', '.join(missing)}")
+
+
 def stored_topics(spark: SparkSession, data_dir: str) -> StoredTopics:
     """The topics kept among the stored tables."""
     return StoredTopics(spark, table_path(data_dir, "topic_records"))

@@ -57,7 +57,7 @@ def _slot(window_ms: int) -> Column:
 
 def card_alerts(spark: SparkSession, output: str) -> AppendTable:
     """The alerts that :func:`start_card_alerts` has raised."""
-    return AppendTable(spark, f"{output}/alerts", _USE)
+    return AppendTable(spark, f"{output}/alerts", _USE, F.col("arrival_id"))
 
 
 def start_card_alerts(
@@ -67,8 +67,9 @@ def start_card_alerts(
 
     A batch is judged together with the earlier uses of its cards in the same and adjacent slots.
     """
-    alerts = card_alerts(arrivals.sparkSession, output)
-    history = AppendTable(arrivals.sparkSession, f"{output}/uses", extend(_USE, slot=LONG))
+    spark = arrivals.sparkSession
+    alerts = card_alerts(spark, output)
+    history = AppendTable(spark, f"{output}/uses", extend(_USE, slot=LONG), F.col("slot"))
     adjacent = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 A stream-stream outer join needs a watermark, which drops late rows and holds back the last
 unmatched ones. Here both feeds are logged instead: a record without a match is reported at once,
-and the matches that a later line brings are appended in its place.
+and the matches that a later line brings take its place.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +62,7 @@ def start_feed_matching(
 ) -> StreamingQuery:
     """Match two streams, topic records and file lines, whichever of them is ahead."""
     matches = feed_matches(records.sparkSession, output)
-    log = AppendTable(records.sparkSession, f"{output}/sightings", _SIGHTING)
+    log = AppendTable(records.sparkSession, f"{output}/sightings", _SIGHTING, F.col("slot"))
     is_record = present("msg_offset")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

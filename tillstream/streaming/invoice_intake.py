@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.nulls import present
+from tillstream.functions.numbers import serial_number
 from tillstream.operators.joins import join_lookup
 from tillstream.operators.nested import flatten
 from tillstream.operators.ranking import top_rows
@@ -34,15 +35,17 @@ def fingerprint() -> Column:
 
 def passed_invoices(spark: SparkSession, output: str) -> AppendTable:
     """The whole arrivals that :func:`start_deduplication` has let through."""
-    return AppendTable(spark, output, extend(INVOICE_ARRIVAL, fingerprint=BINARY))
+    schema = extend(INVOICE_ARRIVAL, fingerprint=BINARY)
+    return AppendTable(spark, output, schema, serial_number("invoice_number"))
 
 
 def start_deduplication(arrivals: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Pass the first arrival of each invoice's contents, and every arrival without a number.
 
-    Batches must come in ``arrival_id`` order. The output's own fingerprints are the memory, so a
-    resend is recognised however late it comes. Spark's streaming ``dropDuplicates`` would keep an
-    arbitrary copy from a batch, and send all copies of an invoice to one task.
+    The output's own fingerprints are the memory, so a resend is recognised however late it comes.
+    Spark's streaming ``dropDuplicates`` would keep an arbitrary copy from a batch, and send all
+    copies of an invoice to one task. If a first arrival comes in a later batch than its copy, the
+    wrong one has passed, and the stream fails rather than hide that.
     """
     passed = passed_invoices(arrivals.sparkSession, output)
 
@@ -50,7 +53,11 @@ def start_deduplication(arrivals: DataFrame, output: str, run: StreamRun) -> Str
         marked = batch.withColumn("fingerprint", fingerprint())
         firsts = top_rows(marked, ["fingerprint"], ["arrival_id"], 1, "copy_no")
         seen = passed.lookup(batch.select("invoice_number").dropna(), before=batch_id)
-        passed.append(firsts.join(seen, "fingerprint", "left_anti"), batch_id)
+        seen = seen.select("fingerprint", F.col("arrival_id").alias("passed_id"))
+        complaint = F.format_string("arrival %d came after its copy %d", "arrival_id", "passed_id")
+        is_overtaken = F.col("passed_id") > F.col("arrival_id")
+        is_new = F.when(is_overtaken, F.raise_error(complaint)).otherwise(F.isnull("passed_id"))
+        passed.append(firsts.join(seen, "fingerprint", "left").where(is_new), batch_id)
 
     return start_batches(arrivals, apply_batch, output, "invoice-deduplication", run)
 
@@ -58,7 +65,8 @@ def start_deduplication(arrivals: DataFrame, output: str, run: StreamRun) -> Str
 def latest_invoices(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`start_upsert` keeps. Reports can take it as their current invoices."""
     schema = extend(INVOICE_ARRIVAL, arrivals=LONG, first_landed_at=TIMESTAMP)
-    return KeyedTable(spark, f"{output}/invoices", schema, ["invoice_number"])
+    place = serial_number("invoice_number")
+    return KeyedTable(spark, f"{output}/invoices", schema, ["invoice_number"], place)
 
 
 def unnumbered_invoices(spark: SparkSession, output: str) -> AppendTable:
@@ -122,8 +130,8 @@ def start_enrichment(
 def invoice_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that remain when resends are dropped and corrections let through."""
     output, run = one_off_run(spark, "invoice-deduplication")
-    for arrivals in replay_in_order(spark, data_dir, "invoices", F.col("arrival_id")):
-        start_deduplication(arrivals, output, run).awaitTermination()
+    arrivals = replay_in_order(spark, data_dir, "invoices", ["arrival_id"])
+    start_deduplication(arrivals, output, run).awaitTermination()
     passed = passed_invoices(spark, output).read()
     return passed.select("arrival_id", "landed_at", "invoice_number", "total_amount")
 

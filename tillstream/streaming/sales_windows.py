@@ -10,56 +10,65 @@ from tillstream.functions.numbers import total
 from tillstream.functions.time import HOUR_MS
 from tillstream.operators.nested import flatten
 from tillstream.registry import query
-from tillstream.schemas import DOUBLE, LINE_ITEM, LONG, STRING, TIMESTAMP, project, record
-from tillstream.sinks.streams import (
-    StreamRun,
-    await_all,
-    one_off_run,
-    start_appending,
-    start_upserting,
+from tillstream.schemas import (
+    DOUBLE,
+    INVOICE_ARRIVAL,
+    LINE_ITEM,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    project,
+    record,
 )
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.streams import StreamRun, one_off_run, start_batches, start_upserting
+from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.invoices import decode_records
-from tillstream.sources.tables import replay_in_order
+from tillstream.sources.tables import stream_table
 from tillstream.sources.topics import INVOICE_TOPIC, stored_topics
 
+_STORE_HOUR = ["store_id", "window_start"]
 _QUANTITIES = record(InvoiceLineItems=ArrayType(project(LINE_ITEM, ["ItemCode", "ItemQty"])))
 
 
 def hourly_revenue(spark: SparkSession, output: str) -> KeyedTable:
     """The window totals that :func:`start_hourly_revenue` keeps, open windows included."""
     schema = record(store_id=STRING, window_start=TIMESTAMP, invoices=LONG, revenue=DOUBLE)
-    return KeyedTable(spark, f"{output}/totals", schema, ["store_id", "window_start"])
+    place = F.unix_seconds("window_start")
+    return KeyedTable(spark, f"{output}/totals", schema, _STORE_HOUR, place)
+
+
+def untimely_arrivals(spark: SparkSession, output: str) -> AppendTable:
+    """The arrivals that :func:`start_hourly_revenue` has set aside."""
+    return AppendTable(spark, f"{output}/set_aside", INVOICE_ARRIVAL)
 
 
 def start_hourly_revenue(
     arrivals: DataFrame, output: str, run: StreamRun, tolerance_hours: int = 24
-) -> list[StreamingQuery]:
-    """Total each store's arrivals per hour of the till clock. They must come in landing order.
+) -> StreamingQuery:
+    """Total each store's arrivals per hour of the till clock, in whatever order they come.
 
-    An arrival whose clock is missing, or further than the tolerance from its landing time, goes to
-    ``set_aside`` below the output by a second query. Those that remain lie within twice the
-    tolerance of any earlier one, so a watermark of that length frees state without losing a row.
+    An arrival whose clock is missing, or further than the tolerance from its landing time, is set
+    aside. The state of a window is released with its batch: the next one reads back just the hours
+    that it adds to, so closed windows cost nothing. A watermark would release state too, but would
+    silently drop the older files of a backlog.
     """
-    clock_error = F.try_subtract(
-        F.try_multiply("created_time", F.lit(1000)), F.unix_micros("landed_at")
-    )
+    totals = hourly_revenue(arrivals.sparkSession, output)
+    set_aside = untimely_arrivals(arrivals.sparkSession, output)
+    clock = F.col("created_time")
+    clock_error = F.try_subtract(F.try_multiply(clock, F.lit(1000)), F.unix_micros("landed_at"))
     limit = tolerance_hours * HOUR_MS * 1000
     is_timely = clock_error.between(-limit, limit).eqNullSafe(True)
-    totals = (
-        arrivals.where(is_timely)
-        .withColumn("created_at", F.timestamp_millis("created_time"))
-        .withWatermark("created_at", f"{2 * tolerance_hours} hours")
-        .groupBy("store_id", F.window("created_at", "1 hour"))
-        .agg(F.count("*").alias("invoices"), total("total_amount").alias("revenue"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    table = hourly_revenue(arrivals.sparkSession, output)
-    untimely = arrivals.where(~is_timely)
-    return [
-        start_upserting(totals, table, "hourly-revenue", run.branch("totals")),
-        start_appending(untimely, f"{output}/set_aside", "untimely", run.branch("set_aside")),
-    ]
+    hour = F.timestamp_millis(clock - F.pmod(clock, F.lit(HOUR_MS)))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        set_aside.append(batch.where(~is_timely), batch_id)
+        sales = batch.where(is_timely).select("store_id", hour, F.lit(1), "total_amount")
+        sales = sales.toDF(*totals.schema.names)
+        hours = sales.unionByName(totals.lookup(sales.select(*_STORE_HOUR), before=batch_id))
+        sums = [total(name).alias(name) for name in ("invoices", "revenue")]
+        totals.upsert(hours.groupBy(*_STORE_HOUR).agg(*sums), batch_id)
+
+    return start_batches(arrivals, apply_batch, output, "hourly-revenue", run)
 
 
 def item_demand(spark: SparkSession, output: str) -> KeyedTable:
@@ -97,8 +106,7 @@ def start_item_demand(
 def store_revenue_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue per store from the arrival stream, for invoices up to a day late."""
     output, run = one_off_run(spark, "hourly-revenue")
-    for arrivals in replay_in_order(spark, data_dir, "invoices", F.unix_micros("landed_at")):
-        await_all(start_hourly_revenue(arrivals, output, run))
+    start_hourly_revenue(stream_table(spark, data_dir, "invoices"), output, run).awaitTermination()
     return hourly_revenue(spark, output).read()
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.nulls import present
 from tillstream.functions.numbers import floor_div, total
 from tillstream.functions.time import MINUTE_MS
+from tillstream.operators.joins import with_keys
+from tillstream.operators.ranges import covering_ranges, overlaps_any
 from tillstream.registry import query
 from tillstream.schemas import DOUBLE, LONG, STRING, record
 from tillstream.sinks.streams import StreamRun, one_off_run, start_batches
@@ -65,13 +67,13 @@ def merge_sessions(fragments: DataFrame, gap_ms: int) -> DataFrame:
 
 def till_sessions(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`start_sessions` keeps, open sessions included."""
-    return KeyedTable(spark, output, _SESSION, _SESSION_KEY)
+    return KeyedTable(spark, output, _SESSION, _SESSION_KEY, F.col("first_time"))
 
 
 def start_sessions(
     arrivals: DataFrame, output: str, run: StreamRun, gap_ms: int = 15 * MINUTE_MS
 ) -> StreamingQuery:
-    """Keep a table of sessions. Those that a late invoice merges into others are deleted."""
+    """Keep a table of sessions. A batch writes those that it changes and deletes those it joins."""
     table = till_sessions(arrivals.sparkSession, output)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -80,9 +82,12 @@ def start_sessions(
             merged = merge_sessions(fragments.unionByName(nearby), gap_ms)
 
             # A session's end never moves back, not even on deletion, as reading by reach requires.
-            former = nearby.select(*_SESSION_KEY, F.col("last_time").alias("former_end"))
-            changes = merged.join(former, _SESSION_KEY, "full")
-            changes = changes.withColumn("last_time", F.coalesce("last_time", "former_end"))
+            former = nearby.select(*_SESSION_KEY, F.struct("last_time", "invoices").alias("former"))
+            changes = (
+                merged.join(former, _SESSION_KEY, "full")
+                .where(~F.col("invoices").eqNullSafe(F.col("former.invoices")))
+                .withColumn("last_time", F.coalesce("last_time", "former.last_time"))
+            )
             table.upsert(changes, batch_id, delete_when=F.col("invoices").isNull())
 
     sales = arrivals.select(*_TILL, "created_time", "total_amount")
@@ -90,12 +95,11 @@ def start_sessions(
 
 
 def _within_reach(fragments: DataFrame, gap_ms: int, sessions: DataFrame) -> DataFrame:
-    reach = fragments.groupBy(*_TILL).agg(
-        (F.min("first_time") - gap_ms).alias("earliest"),
-        (F.max("last_time") + gap_ms).alias("latest"),
-    )
-    overlaps = (F.col("last_time") >= F.col("earliest")) & (F.col("first_time") <= F.col("latest"))
-    return sessions.join(reach, _TILL).where(overlaps).select(*sessions.columns)
+    """The sessions of the batch's tills near its times. A fragment lasts less than one gap."""
+    starts = covering_ranges(fragments, F.col("first_time"))
+    reach = [(first - gap_ms, last + 2 * gap_ms) for first, last in starts]
+    in_time = sessions.where(overlaps_any(reach, "first_time", "last_time"))
+    return with_keys(in_time, fragments.select(*_TILL))
 
 
 @query

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.numbers import total
 from tillstream.functions.time import MINUTE_MS, day_of_timestamp, millis_between
 from tillstream.operators.running import with_running
-from tillstream.plans.consumer_groups import PARTITION
 from tillstream.registry import query
 from tillstream.schemas import DATE, LONG, TIMESTAMP, TOPIC_RECORD, extend, project
 from tillstream.sinks.streams import StreamRun, one_off_run, start_appending, start_batches
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.tables import replay_in_order
-from tillstream.sources.topics import stored_topics
+from tillstream.sources.topics import PARTITION, stored_topics
 from tillstream.workspace import cached
 
 _STAMP = project(TOPIC_RECORD, [*PARTITION, "msg_offset", "msg_time"])
@@ -108,6 +107,7 @@ def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records stamped over ten minutes before the newest time seen on their partition."""
     output, run = one_off_run(spark, "late-records")
-    for records in replay_in_order(spark, data_dir, "topic_records", F.col("msg_offset")):
-        start_lateness_monitor(records, output, run).awaitTermination()
+    order = [*PARTITION, "msg_offset"]
+    records = replay_in_order(spark, data_dir, "topic_records", order, _STAMP.names)
+    start_lateness_monitor(records, output, run).awaitTermination()
     return late_records(spark, output).read()

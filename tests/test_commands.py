@@ -1,19 +1,32 @@
 """The command line, on real files. Their contents, broken lines too, are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.awkward_tables import AwkwardTables
 from tests.builders import Feed, arrival, bag, topic_record
+from tests.comparison import assert_equals_sql, run_sql
 from tillstream.cli import main
 from tillstream.commands import STREAMS
 from tillstream.plans.monthly_loads import DailySalesTable, LineItemTable
+from tillstream.registry import sql_statement
 from tillstream.schemas import UPLOAD_COLUMNS
+from tillstream.session import BATCH_BYTES_SETTING
 from tillstream.sinks.topics import read_published
+from tillstream.streaming.card_alerts import card_alerts
+from tillstream.streaming.fan_out import FanOut
+from tillstream.streaming.feed_matching import feed_matches
+from tillstream.streaming.invoice_intake import latest_invoices, passed_invoices
 from tillstream.streaming.loyalty import read_balances
+from tillstream.streaming.sales_windows import hourly_revenue, item_demand
+from tillstream.streaming.till_sessions import till_sessions
+from tillstream.streaming.topics import late_records, read_archive
+from tillstream.streaming.words import hourly_counts, vocabulary_sizes
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -83,15 +96,15 @@ def test_count_respondents(inbox, capsys, odd_ages, options):
     assert cells[2:] == ["United States", "4", "Canada", "2", "United Kingdom", "1"]
 
 
-def test_load_responses(spark, inbox, output, tmp_path):
+def test_load_responses(spark, inbox, output):
     good = "2025-01-06 08:00:00, 31 ," + '"a ""b"", c",' + "NA," * 23
     rejected = ["too,short", good + ",", good + '"unclosed', "  "]
     (inbox / "wave.csv").write_text("\n".join([",".join(UPLOAD_COLUMNS), good, "", *rejected]))
 
-    command("load-responses", inbox, output, tmp_path / "quarantine")
-    loaded = spark.read.parquet(output)
+    command("load-responses", inbox, output)
+    loaded = spark.read.parquet(f"{output}/status=loaded")
     assert bag(loaded, "Age", "Gender", "state", "comments") == bag([(31, 'a "b", c', "NA", None)])
-    quarantined = sorted(spark.read.parquet(str(tmp_path / "quarantine")).collect())
+    quarantined = spark.read.parquet(f"{output}/status=rejected").sort("line_no").collect()
     assert [(row.line_no, row.line_text) for row in quarantined] == list(enumerate(rejected, 4))
     assert all(row.file_name.endswith("/wave.csv") for row in quarantined)
 
@@ -153,11 +166,66 @@ def test_count_words_prints_the_running_counts(inbox, run, capsys):
     assert "|to|4|\n|be|2|" in last_batch
 
 
+def rows_of(table):
+    return lambda spark, output: table(spark, output).read()
+
+
+# For each stream, how to read its output, and SQL for some or all of that output's columns.
+OUTPUTS = {
+    "archive": (read_archive, "SELECT * FROM topic_records"),
+    "late-records": (rows_of(late_records), "late_record_stream"),
+    "fan-out": (lambda *place: FanOut(*place).summary(), "invoice_topic_fan_out"),
+    "balances": (read_balances, "loyalty_balance_stream"),
+    "item-demand": (rows_of(item_demand), "item_demand_sliding_stream"),
+    "feed-match": (rows_of(feed_matches), "invoice_feed_match_stream"),
+    "deduplicate": (rows_of(passed_invoices), "invoice_dedup_stream"),
+    "upsert": (rows_of(latest_invoices), "invoice_upsert_stream"),
+    "enrich": (lambda spark, output: spark.read.parquet(output), "line_item_enrichment_stream"),
+    "hourly-revenue": (rows_of(hourly_revenue), "store_revenue_window_stream"),
+    "till-sessions": (rows_of(till_sessions), "till_session_stream"),
+    "card-alerts": (rows_of(card_alerts), "card_velocity_alert_stream"),
+    "hourly-words": (rows_of(hourly_counts), "word_count_window_stream"),
+    "vocabulary": (
+        rows_of(vocabulary_sizes),
+        "SELECT channel_name, sum(len(split(line_text, ' ')))::BIGINT AS tokens "
+        "FROM text_lines GROUP BY ALL",
+    ),
+}
+NEED_ORDER = {"deduplicate": "came after its copy", "late-records": "out of offset order"}
+
+
+def write_backlog(folder: Path, newest_first: bool) -> None:
+    """The awkward tables, with each feed cut into three files along its order of arrival."""
+    AwkwardTables(seed=2).write(folder, files=1)
+    feeds = {"invoices": "arrival_id", "topic_records": "msg_offset", "text_lines": "line_id"}
+    for name, position in feeds.items():
+        rows = pq.read_table(folder / f"{name}.parquet").sort_by(position)
+        size = len(rows) // 3 + 1
+        for part in range(3):
+            file = folder / f"{name}.parquet" / f"{part}.parquet"
+            pq.write_table(rows.slice(part * size, size), file)
+            os.utime(file, (0, 100 - part if newest_first else 100 + part))
+
+
 @pytest.mark.parametrize("stream", STREAMS)
-def test_follow(inbox, output, run, stream):
-    AwkwardTables(seed=2).write(inbox, files=1)
+def test_follow_works_off_a_backlog_in_batches(spark, configure, inbox, output, run, stream):
+    configure(BATCH_BYTES_SETTING, "1")
+    write_backlog(inbox, newest_first=stream not in NEED_ORDER)
     command("follow", stream, inbox, output, run.checkpoint, ONCE)
-    assert list(Path(output).rglob("*.parquet"))
+    assert Path(run.checkpoint, "commits", "2").exists()
+
+    read, statement = OUTPUTS[stream]
+    result, statement = read(spark, output), sql_statement(statement) or statement
+    names = [name for name in run_sql(inbox, statement).column_names if name in result.columns]
+    assert_equals_sql(result.select(names), inbox, f"SELECT {', '.join(names)} FROM ({statement})")
+
+
+@pytest.mark.parametrize("stream", NEED_ORDER)
+def test_follow_fails_where_the_order_of_a_backlog_matters(configure, inbox, output, run, stream):
+    configure(BATCH_BYTES_SETTING, "1")
+    write_backlog(inbox, newest_first=True)
+    with pytest.raises(StreamingQueryException, match=NEED_ORDER[stream]):
+        command("follow", stream, inbox, output, run.checkpoint, ONCE)
 
 
 def test_follow_with_a_parameter(spark, topics, output, run):
@@ -181,16 +249,41 @@ def test_dump_topic(topics, output):
     assert written_lines(output)[2:] == ["null:broken", "null:null"]
 
 
-def test_encode_and_decode_invoices(spark, topics, output, tmp_path):
+def test_published_lines_are_dumped_in_their_order(inbox, output, tmp_path):
+    texts = [f"line {number}" for number in range(300)]
+    (inbox / "a.txt").write_text("\n".join(texts[:200]))
+    (inbox / "b.txt").write_text("\n".join(texts[200:]))
+    command("publish-lines", inbox, tmp_path / "topics", "news", tmp_path / "quarantine")
+    command("dump-topic", tmp_path / "topics", "news", output)
+    assert written_lines(output) == texts
+
+
+def test_encoded_invoices_are_flattened_from_their_topic(spark, output, run, tmp_path):
     table = Feed(spark, tmp_path, "invoices").add([arrival(1)]).path
-    command("encode-invoices", table, tmp_path / "published", "out")
-    published = read_published(spark, str(tmp_path / "published"))
-    assert bag(published, "topic", "key") == bag([("out", "N1")])
+    for _ in range(2):
+        command("encode-invoices", table, tmp_path / "topics", "out")
+        command("flatten-topic", tmp_path / "topics", "out", output, run.checkpoint, ONCE)
+    published = read_published(spark, str(tmp_path / "topics"))
+    assert bag(published, "topic", "key") == bag([("out", "N1")] * 2)
+    assert bag(spark.read.json(output), "InvoiceNumber", "ItemCode") == bag([("N1", "tea")] * 2)
 
-    command("decode-invoices", topics, "invoices", output, tmp_path / "dead")
-    assert bag(spark.read.parquet(output), "InvoiceNumber") == bag([("A",), ("B",)])
-    dead_letters = spark.read.parquet(str(tmp_path / "dead"))
+
+def test_decode_invoices_and_rescue_values(spark, topics, output, tmp_path):
+    command("decode-invoices", topics, "invoices", output)
+    assert bag(spark.read.parquet(f"{output}/status=ok"), "InvoiceNumber") == bag([("A",), ("B",)])
+    dead_letters = spark.read.parquet(f"{output}/status=malformed")
     assert bag(dead_letters, "msg_offset", "msg_value") == bag([(2, b"broken")])
+    command("rescue-values", topics, "invoices", tmp_path / "rescued")
+    assert spark.read.parquet(str(tmp_path / "rescued")).count() == 0
+
+
+def test_consume_group_goes_on_from_its_own_positions(spark, topics, output, tmp_path):
+    commit = {"commit_id": 1, "topic": "invoices", "partition_id": 0, "next_offset": 3}
+    commits = Feed(spark, tmp_path, "offset_commits").add([commit | {"group_name": "app"}]).path
+    for options in ([], [], ["--shift=-2"], ["--from-earliest"]):
+        command("consume-group", topics, commits, "app", "invoices", output, *options)
+    runs = bag(spark.read.parquet(f"{output}/delivered"), "run_no")
+    assert [runs[run_no,] for run_no in (1, 2, 3, 4)] == [1, 0, 2, 4]
 
 
 def test_commands_on_a_load_of_invoices(spark, tmp_path, output):

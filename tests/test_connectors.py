@@ -4,9 +4,10 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tests.builders import Feed
+from tests.builders import Feed, topic_record
 from tillstream.schemas import TOPIC_RECORD
 from tillstream.sinks.topics import publish
 from tillstream.sources.files import stream_lines
@@ -50,24 +51,28 @@ def kafka_writer(monkeypatch) -> MagicMock:
     def choose_format(writer, name):
         assert name == "kafka"
         assert writer._df.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
+        stand_in.sent = writer._df.select(F.spark_partition_id(), "key", "value").collect()
         return stand_in
 
-    for writer in (DataFrameWriter, DataStreamWriter):
-        monkeypatch.setattr(writer, "format", choose_format)
+    monkeypatch.setattr(DataFrameWriter, "format", choose_format)
     return stand_in
 
 
-def test_batch_messages_go_to_the_named_brokers(spark, kafka_writer):
-    publish(spark.createDataFrame([], "id int, topic string, key string, value string"), ADDRESS)
+def test_batch_messages_go_to_the_named_brokers_in_order(spark, as_if_large, kafka_writer):
+    messages = spark.range(99, 0, -1).selectExpr("id", "'t'", "string(id % 5)", "string(id)")
+    publish(messages.toDF("id", "topic", "key", "value"), ADDRESS, ["id"])
     kafka_writer.option.assert_called_once_with("kafka.bootstrap.servers", SERVERS)
     kafka_writer.option().save.assert_called_once()
+    assert len({(task, key) for task, key, _ in kafka_writer.sent}) == 5
+    assert [int(row.value) for row in kafka_writer.sent if row.key == b"1"] == list(range(1, 99, 5))
 
 
 def test_streamed_messages_go_to_the_named_brokers(spark, kafka_writer, tmp_path, run):
-    start_notifier(Feed(spark, tmp_path, "topic_records").stream(), ADDRESS, run)
+    records = Feed(spark, tmp_path, "topic_records").add([topic_record(0, {"InvoiceNumber": "A"})])
+    for _ in range(2):
+        start_notifier(records.stream(), ADDRESS, run).awaitTermination()
     kafka_writer.option.assert_called_once_with("kafka.bootstrap.servers", SERVERS)
-    start = kafka_writer.option().queryName().trigger().start
-    start.assert_called_once_with(checkpointLocation=run.checkpoint)
+    assert [row[1:] for row in kafka_writer.sent] == [(b"A", b"{}")]
 
 
 def test_a_socket_address_selects_the_socket_source():

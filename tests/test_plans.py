@@ -3,8 +3,17 @@
 import re
 
 import pytest
-
-from tillstream.plans import consumer_groups, loyalty, pairs, sales_reports, survey_reports
+from pyspark.sql import DataFrameWriter
+
+from tillstream.plans import (
+    consumer_groups,
+    invoice_messages,
+    loyalty,
+    pairs,
+    sales_reports,
+    survey_reports,
+    survey_uploads,
+)
 from tillstream.plans.baskets import to_baskets
 from tillstream.schemas import INVOICE
 from tillstream.sources.invoices import decode_records, read_current_invoices
@@ -30,7 +39,8 @@ def columns_read(plan: str) -> set[str]:
 def test_message_jobs_parse_once_in_the_jvm_and_never_shuffle(spark, data_dir, plan_of):
     records = stored_topics(spark, data_dir).read("invoices")
     decoded = decode_records(records, fields_to_decode(TOPIC_HEADER, INVOICE))
-    for job in (line_item_rows(decoded, TOPIC_HEADER), loyalty.notifications(records, "out")):
+    messages = loyalty.notifications(records, "out").select("topic", "key", "value")
+    for job in (line_item_rows(decoded, TOPIC_HEADER), messages):
         plan = plan_of(job)
         assert plan.count("from_json(StructField(mark_") == 1
         assert not re.search("Exchange|Python|CashierID", plan)
@@ -68,7 +78,30 @@ def test_only_the_needed_fields_of_line_items_are_read(spark, data_dir, plan_of,
     assert columns_read(plan) == {"arrival_id", "invoice_number", "invoice_line_items", *fields}
 
 
-def test_lag_is_computed_without_reading_payloads(spark, data_dir, plan_of):
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plans of all Parquet tables that are written during a test."""
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def test_lag_scans_only_offsets_once_and_joins_no_record(spark, data_dir, plan_of, written_plans):
     plan = plan_of(consumer_groups.topic_lag(spark, data_dir))
-    assert not columns_read(plan) & {"msg_key", "msg_value"}
-    assert not re.search("Cartesian|NestedLoop", plan)
+    (scan,) = written_plans
+    assert columns_read(scan) == {"topic", "partition_id", "msg_offset"} and "Join" not in scan
+    assert not re.search("Cartesian|NestedLoop|topic_records", plan)
+
+
+def test_loads_read_and_judge_their_input_once(spark, data_dir, tmp_path, output, written_plans):
+    (tmp_path / "upload.csv").write_text("header\nline")
+    invoice_messages.decode_invoice_records(spark, data_dir)
+    survey_uploads.load_uploads(spark, str(tmp_path / "upload.csv"), output)
+    records, uploads = written_plans
+    assert records.count("from_json(StructField(mark_") == uploads.count("RLIKE(line_text") == 1
+    assert all(plan.count("FileScan") == 1 and "Exchange" not in plan for plan in written_plans)

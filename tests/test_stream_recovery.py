@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import DAY, HOUR, MINUTE, MONDAY, Feed, arrival, bag, instant, topic_record
+from tillstream.schemas import LONG
 from tillstream.sinks.streams import AVAILABLE_NOW, OutputInUseError, StreamRun, await_all
 from tillstream.sinks.tables import AppendTable
 from tillstream.sinks.topics import publish, read_published
@@ -78,7 +79,7 @@ def test_an_output_and_its_checkpoint_stay_together(records, output, run, tmp_pa
 def test_a_batch_cannot_publish_into_the_folder_of_a_stream(spark, records, output, run):
     loyalty.start_notifier(records.add([topic_record(0)]).stream(), output, run).awaitTermination()
     with pytest.raises(OutputInUseError):
-        publish(read_published(spark, output), output)
+        publish(read_published(spark, output, msg_offset=LONG), output, ["msg_offset"])
 
 
 def test_a_flattener_is_named_and_waits_a_minute_by_default(records, output, run):
@@ -221,6 +222,17 @@ def test_resends_are_remembered_across_restarts(spark, arrivals, output, crash_a
     assert bag(passed, "arrival_id") == bag([(1,), (3,), (5,), (6,)])
 
 
+def test_deduplication_refuses_a_first_arrival_after_its_copy(arrivals, output, run):
+    def deduplicate(*batch: dict) -> None:
+        stream = arrivals.add(list(batch)).stream()
+        invoice_intake.start_deduplication(stream, output, run).awaitTermination()
+
+    deduplicate(arrival(9, invoice_number="A"))
+    deduplicate(arrival(3))
+    with pytest.raises(StreamingQueryException, match="arrival 2 came after its copy 9"):
+        deduplicate(arrival(2, invoice_number="A"))
+
+
 def test_an_older_arrival_never_overwrites_a_newer(spark, arrivals, output, crash_and_resume):
     newer = arrival(9, invoice_number="A", total_amount=None)
     older = arrival(2, invoice_number="A")
@@ -237,9 +249,11 @@ def test_a_replaced_message_gives_its_points_back(spark, records, output, crash_
 
     first = [message(1, "A", "C1", 1e300), message(5, "B", "C2", 10), message(7, "D", "C2", 1e30)]
     second = [message(6, "A", "C2", 50), message(2, "B", "C3", 99), message(8, "D", None, 1)]
+    first += [message(9, "E", "C4", 1e40), message(10, "F", "C4", 5e11)]
+    second += [message(11, "E", "C4", 5)]
     for batch in (first, second):
         crash_and_resume(loyalty.start_balances, records.add(batch))
-    assert bag(loyalty.read_balances(spark, output)) == bag([("C2", 2, 12.0)])
+    assert bag(loyalty.read_balances(spark, output)) == bag([("C2", 2, 12.0), ("C4", 2, 1e11 + 1)])
 
 
 def test_a_late_invoice_joins_two_sessions(spark, arrivals, output, crash_and_resume):
@@ -279,15 +293,17 @@ def test_a_late_file_confirms_a_message(spark, records, tmp_path, output, crash_
     assert bag(table.read(), "msg_offset", "delay_ms") == bag(expected)
 
 
-def test_revenue_windows_free_their_state_and_lose_nothing(spark, arrivals, output, run):
-    def land(landed: int, *clocks: int | None):
+def test_revenue_windows_hold_no_state_and_lose_nothing(spark, arrivals, output, run):
+    def land(landed: int, *clocks: int | None) -> None:
         rows = [arrival(1, landed_at=instant(landed), created_time=clock) for clock in clocks]
-        streams = sales_windows.start_hourly_revenue(arrivals.add(rows).stream(), output, run)
-        await_all(streams)
-        return streams[0].lastProgress.stateOperators[0].numRowsTotal
+        stream = sales_windows.start_hourly_revenue(arrivals.add(rows).stream(), output, run)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators == []
 
     land(MONDAY, MONDAY + DAY, MONDAY + DAY + 1, None)
-    assert land(MONDAY, MONDAY - DAY) == 2
-    assert land(MONDAY + 9 * DAY, MONDAY + 9 * DAY) == 1
-    assert bag(sales_windows.hourly_revenue(spark, output).read(), "invoices") == bag([(1,)] * 3)
-    assert spark.read.parquet(f"{output}/set_aside").count() == 2
+    land(MONDAY + 9 * DAY, MONDAY + 9 * DAY)
+    land(MONDAY, MONDAY - DAY, MONDAY + DAY)
+    table = sales_windows.hourly_revenue(spark, output)
+    assert bag(table.read(), "invoices") == bag([(1,), (1,), (2,)])
+    assert table.changes.read_batch(2).count() == 2
+    assert sales_windows.untimely_arrivals(spark, output).read().count() == 2

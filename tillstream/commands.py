@@ -22,11 +22,11 @@ from tillstream.plans import (
     survey_uploads,
     topic_text,
 )
+from tillstream.plans.group_recovery import GroupRecovery
 from tillstream.plans.loyalty import POINTS_RATE
 from tillstream.registry import named_queries
-from tillstream.schemas import INVOICE_ARRIVAL
-from tillstream.sinks.streams import StreamRun, await_all
-from tillstream.sinks.topics import publish
+from tillstream.schemas import INVOICE_ARRIVAL, TABLES
+from tillstream.sinks.streams import StreamRun
 from tillstream.sources import files
 from tillstream.sources.tables import read_table, stream_table, table_path
 from tillstream.sources.topics import INVOICE_TOPIC, open_topics
@@ -96,9 +96,9 @@ def count_respondents(
     counts.orderBy(F.desc("count"), "Country").show(rows, truncate=False)
 
 
-def load_responses(spark: SparkSession, folder: str, output: str, quarantine: str) -> None:
-    """Load a folder of CSV responses into a typed table, and quarantine broken lines."""
-    survey_uploads.load_uploads(spark, folder, output, quarantine)
+def load_responses(spark: SparkSession, folder: str, output: str) -> None:
+    """Load CSV responses into OUTPUT/status=loaded, and broken lines into status=rejected."""
+    survey_uploads.load_uploads(spark, folder, output)
 
 
 def export_pairs(
@@ -212,8 +212,7 @@ def follow(
         for name in names
     ]
     parameters = _parse_parameters(start, param)
-    started = start(*inputs, output, StreamRun(checkpoint, trigger), **parameters)
-    await_all(started if isinstance(started, list) else [started])
+    start(*inputs, output, StreamRun(checkpoint, trigger), **parameters).awaitTermination()
 
 
 def publish_lines(
@@ -224,9 +223,13 @@ def publish_lines(
     quarantine: str,
     key_separator: str | None = None,
 ) -> None:
-    """Publish the lines of text files to a topic, split into key and value at a separator."""
-    lines = files.read_lines(spark, source).withColumn("topic", F.lit(topic))
-    topic_text.publish_lines(lines, target, quarantine, *_keying(topic, key_separator))
+    """Publish the lines of text files to a topic, split into key and value at a separator.
+
+    Files are sent in the order of their names.
+    """
+    lines = files.read_numbered_lines(spark, source).withColumn("topic", F.lit(topic))
+    order = ["file_name", "line_no"]
+    topic_text.publish_lines(lines, target, quarantine, *_keying(topic, key_separator), order)
 
 
 def dump_topic(
@@ -240,15 +243,43 @@ def dump_topic(
 
 def encode_invoices(spark: SparkSession, table: str, target: str, topic: str) -> None:
     """Publish a table of stored invoices as JSON messages keyed by invoice number."""
-    publish(invoice_messages.encode_invoices(_arrivals(spark, table), topic), target)
+    invoice_messages.publish_invoices(_arrivals(spark, table), target, topic)
 
 
-def decode_invoices(
-    spark: SparkSession, source: str, topic: str, output: str, dead_letters: str
-) -> None:
-    """Decode a topic of JSON invoices into a table, and keep what cannot be decoded."""
+def decode_invoices(spark: SparkSession, source: str, topic: str, output: str) -> None:
+    """Decode a topic of invoices into OUTPUT/status=ok, and dead letters into status=malformed."""
+    invoice_messages.load_invoice_records(open_topics(spark, source).read(topic), output)
+
+
+def rescue_values(spark: SparkSession, source: str, topic: str, output: str) -> None:
+    """Write a table of the unknown and mistyped values that decoding a topic of invoices drops."""
     records = open_topics(spark, source).read(topic)
-    invoice_messages.load_invoice_records(records, output, dead_letters)
+    invoice_messages.rescue_lost_values(records).write.parquet(output)
+
+
+def consume_group(
+    spark: SparkSession,
+    source: str,
+    commits: str,
+    group: str,
+    topic: str,
+    output: str,
+    from_earliest: bool = False,
+    shift: int = 0,
+) -> None:
+    """Show a consumer group's lag on a topic and deliver what it has yet to read.
+
+    The group starts from the COMMITS table, and afterwards from the positions kept in OUTPUT.
+    --from-earliest and --shift move it first.
+    """
+    log = spark.read.schema(TABLES["offset_commits"]).parquet(commits)
+    recovery = GroupRecovery(open_topics(spark, source).read(topic), log, group, topic, output)
+    if from_earliest:
+        recovery.reset_to_earliest()
+    if shift:
+        recovery.shift(shift)
+    recovery.lag().orderBy(F.desc("lag")).show()
+    recovery.consume(len(recovery.delivered.batches()) + 1)
 
 
 def scan_documents(spark: SparkSession, folder: str, output: str) -> None:
@@ -340,6 +371,8 @@ COMMANDS = (
     dump_topic,
     encode_invoices,
     decode_invoices,
+    rescue_values,
+    consume_group,
     scan_documents,
     infer_schema,
     compact_files,

@@ -62,7 +62,8 @@ def to_schema(profile: DataFrame, within: StructType) -> StructType:
     Only their rows are fetched, however many other paths the profile holds.
     """
     wanted = [json.dumps(t, ensure_ascii=False, separators=(",", ":")) for t in _trails(within)]
-    rows = profile.where(F.to_json("trail").isin(wanted)).select("trail", _type_name(F.col("kinds")))
+    known = profile.where(F.to_json("trail").isin(wanted))
+    rows = known.select("trail", _type_name(F.col("kinds")))
     children = defaultdict(dict)
 
     def type_at(trail: tuple, type_name: str) -> DataType:

@@ -1,12 +1,12 @@
 """Where consumer groups stand on their topics: lag, replay and offset resets.
 
 The inputs are topic records and the log of committed offsets. Nothing here changes a broker or the
-commit log; a reset is a table of new positions for an operator to apply.
+commit log; a reset is a table of new positions from which to replay, or for an operator to apply.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_lookup
@@ -14,30 +14,41 @@ from tillstream.operators.running import with_running
 from tillstream.registry import query
 from tillstream.sinks.files import write_table
 from tillstream.sources.tables import read_table
-from tillstream.workspace import new_path
+from tillstream.sources.topics import PARTITION
+from tillstream.workspace import materialize, new_path
 
-PARTITION = ["topic", "partition_id"]
 CONSUMER = ["group_name", *PARTITION]
 
 
+def scoped(
+    records: DataFrame, commits: DataFrame, group: str | None, topic: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The records and commits of one group, one topic or both; ``None`` stands for all."""
+    if topic is not None:
+        records, commits = (rows.where(F.col("topic") == topic) for rows in (records, commits))
+    return records, commits if group is None else commits.where(F.col("group_name") == group)
+
+
+def log_ranges(records: DataFrame) -> DataFrame:
+    """The ``first_offset`` and ``end_offset`` of each partition that has records."""
+    return records.groupBy(*PARTITION).agg(
+        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+    )
+
+
+def within_log(position: Column) -> Column:
+    """The position, or the nearer end of the retained log if it lies outside."""
+    return F.least(F.greatest(position, "first_offset"), "end_offset")
+
+
 def committed_positions(commits: DataFrame) -> DataFrame:
     """The next offset to read, as ``position``, from each group's last commit on a partition."""
     return commits.groupBy(*CONSUMER).agg(F.max_by("next_offset", "commit_id").alias("position"))
 
 
-def assignments(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each group with every partition of the topics on which it has ever committed.
-
-    ``position`` is null where the group has no commit. ``first_offset``, ``end_offset`` and
-    ``records`` describe the retained log and are null where it is empty.
-    """
-    logs = records.groupBy(*PARTITION).agg(
-        F.min("msg_offset").alias("first_offset"),
-        (F.max("msg_offset") + 1).alias("end_offset"),
-        F.count("*").alias("records"),
-    )
-    subscribed = commits.select("group_name", "topic").distinct().join(logs, "topic")
-    return subscribed.join(committed_positions(commits), CONSUMER, "full")
+def assignments(logs: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each group with the ``logs``, a row per partition, of every topic where it has a position."""
+    return positions.select("group_name", "topic").distinct().join(logs, "topic")
 
 
 def records_from(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -46,19 +57,53 @@ def records_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("position").isNull() | (F.col("msg_offset") >= F.col("position")))
 
 
-def unread_records(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """The records that each group has yet to read, with its ``group_name``."""
-    positions = assignments(records, commits).select(*CONSUMER, "position")
-    return records_from(records, positions).select("group_name", *records.columns)
+def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records that each group has yet to read from its positions, with its ``group_name``."""
+    assigned = assignments(records.select(*PARTITION).distinct(), positions)
+    assigned = assigned.join(positions, CONSUMER, "left")
+    return records_from(records, assigned).select("group_name", *records.columns)
 
 
 def _progress(records: DataFrame, commits: DataFrame, shift: int = 0) -> DataFrame:
-    """:func:`assignments` with the number of ``unread`` records from ``position + shift`` on."""
-    shifted = committed_positions(commits).withColumn("position", F.col("position") + shift)
-    ahead = records_from(records, shifted).groupBy(*CONSUMER).count()
-    unread = F.when(F.col("position").isNull(), F.col("records")).otherwise(F.col("count"))
-    joined = assignments(records, commits).join(ahead, CONSUMER, "left")
-    return joined.withColumn("unread", F.coalesce(unread, F.lit(0)))
+    """Per group and partition, the log's range and the ``unread`` from ``position + shift`` on.
+
+    One scan reduces the log to a word of bits for every 64 offsets. A position takes the running
+    count of the words up to its own, less the bits of that word from itself on. So the work is that
+    of the records plus that of the groups, not their product.
+    """
+    offset, start = F.col("msg_offset"), F.col("position") + shift
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _within_word(offset))
+    words = materialize(
+        records.groupBy(*PARTITION, F.shiftright(offset, 6).alias("word")).agg(
+            F.bit_or(bit).alias("bits"), F.min(offset).alias("first"), F.max(offset).alias("last")
+        )
+    )
+    logs = words.groupBy(*PARTITION).agg(
+        F.min("first").alias("first_offset"),
+        (F.max("last") + 1).alias("end_offset"),
+        F.sum(F.bit_count("bits")).alias("records"),
+    )
+
+    # Words have no group name, which sorts them before the positions that they hold.
+    positions = committed_positions(commits).withColumn("word", F.shiftright(start, 6))
+    so_far = {
+        "counted": (F.sum, F.bit_count("bits").cast("bigint")),
+        "latest": (F.max, F.when(F.col("bits").isNotNull(), F.struct("word", "bits"))),
+    }
+    timeline = words.drop("first", "last").unionByName(positions, allowMissingColumns=True)
+    block = F.shiftright("word", 18)
+    timeline = with_running(timeline, PARTITION, ["word", "group_name"], so_far, block)
+    own_bits = F.when(F.col("latest.word") == F.col("word"), F.col("latest.bits")).otherwise(0)
+    ahead = F.bit_count(F.call_function("shiftrightunsigned", own_bits, _within_word(start)))
+    passed = timeline.where(F.col("position").isNotNull()).select(
+        *CONSUMER, "position", (F.col("counted") - ahead).alias("passed")
+    )
+    unread = F.coalesce("records", F.lit(0)) - F.coalesce("passed", F.lit(0))
+    return assignments(logs, positions).join(passed, CONSUMER, "full").withColumn("unread", unread)
+
+
+def _within_word(offset: Column) -> Column:
+    return offset.bitwiseAND(63).cast("int")
 
 
 def lag_report(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -77,7 +122,7 @@ def lag_report(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def shift_positions(records: DataFrame, commits: DataFrame, shift: int) -> DataFrame:
     """Move each committed position by ``shift`` offsets, but not out of the retained log."""
-    moved = F.least(F.greatest(F.col("position") + shift, "first_offset"), "end_offset")
+    moved = within_log(F.col("position") + shift)
     progress = _progress(records, commits, shift)
     return progress.where(F.col("position").isNotNull() & F.col("records").isNotNull()).select(
         *CONSUMER,
@@ -157,15 +202,33 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _records_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def records_and_commits(
+    spark: SparkSession, data_dir: str, group: str | None = None, topic: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored records and commits, of all groups and topics unless one is named."""
     records = read_table(spark, data_dir, "topic_records")
-    return records, read_table(spark, data_dir, "offset_commits")
+    return scoped(records, read_table(spark, data_dir, "offset_commits"), group, topic)
 
 
 @query
-def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each consumer group has not read yet, with their bytes in hexadecimal."""
-    return unread_records(*_records_and_commits(spark, data_dir)).select(
+def topic_replay(
+    spark: SparkSession,
+    data_dir: str,
+    group: str | None = None,
+    topic: str | None = None,
+    reset: str | None = None,
+) -> DataFrame:
+    """The records that each consumer group has not read yet, with their bytes in hexadecimal.
+
+    ``reset`` names a table that a rewind or reset wrote, to start from instead of the commits.
+    """
+    records, commits = records_and_commits(spark, data_dir)
+    if reset is None:
+        positions = committed_positions(commits)
+    else:
+        positions = spark.read.parquet(reset).select(*CONSUMER, "new_position")
+    records, positions = scoped(records, positions.toDF(*CONSUMER, "position"), group, topic)
+    return unread_records(records, positions).select(
         *CONSUMER,
         "msg_offset",
         "msg_time",
@@ -175,22 +238,32 @@ def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def topic_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_lag(
+    spark: SparkSession, data_dir: str, group: str | None = None, topic: str | None = None
+) -> DataFrame:
     """How far each consumer group is behind on each partition."""
-    return lag_report(*_records_and_commits(spark, data_dir))
+    return lag_report(*records_and_commits(spark, data_dir, group, topic))
 
 
 @query
-def topic_rewind(spark: SparkSession, data_dir: str, shift: int = -2) -> DataFrame:
+def topic_rewind(
+    spark: SparkSession,
+    data_dir: str,
+    shift: int = -2,
+    group: str | None = None,
+    topic: str | None = None,
+) -> DataFrame:
     """Write the positions that lie two offsets back, and count what they would replay."""
-    positions = shift_positions(*_records_and_commits(spark, data_dir), shift)
+    positions = shift_positions(*records_and_commits(spark, data_dir, group, topic), shift)
     return write_table(positions, new_path(spark, "shifted-positions"))
 
 
 @query
-def topic_reset_to_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_reset_to_earliest(
+    spark: SparkSession, data_dir: str, group: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Write the positions of the oldest retained records, and count what would be read again."""
-    positions = reset_to_earliest(*_records_and_commits(spark, data_dir))
+    positions = reset_to_earliest(*records_and_commits(spark, data_dir, group, topic))
     return write_table(positions, new_path(spark, "earliest-positions"))
 
 
@@ -205,4 +278,4 @@ def topic_reset_to_time(
 @query
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag at the time of every commit, with the rewinds marked."""
-    return lag_history(*_records_and_commits(spark, data_dir))
+    return lag_history(*records_and_commits(spark, data_dir))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import HALF_CENT
-from tillstream.operators.json_decoding import decode_objects
+from tillstream.functions.text import utf8_text
+from tillstream.operators.json_decoding import decode_objects, lost_values
 from tillstream.registry import query
-from tillstream.schemas import INVOICE, INVOICE_OUTLINE, LONG, STORED_INVOICE, project, record
-from tillstream.sinks.files import write_table
+from tillstream.schemas import INVOICE, INVOICE_OUTLINE, LONG, STORED_INVOICE, project
+from tillstream.sinks.files import write_by_status, write_table
 from tillstream.sinks.topics import publish, read_published
 from tillstream.sources.invoices import decode_lines, decode_records, numbered_invoices
 from tillstream.sources.tables import read_table
@@ -28,21 +29,32 @@ def encode_invoices(invoices: DataFrame, topic: str = INVOICE_TOPIC) -> DataFram
     )
 
 
-def load_invoice_records(
-    records: DataFrame, output: str, dead_letters: str
-) -> tuple[DataFrame, DataFrame]:
-    """Decode records into a nested table and keep the undecodable ones; return both tables.
+def publish_invoices(invoices: DataFrame, target: str, topic: str = INVOICE_TOPIC) -> None:
+    """Publish stored invoices, so that the versions of each keep their order of arrival."""
+    publish(encode_invoices(invoices, topic), target, ["arrival_id"])
 
-    Dead letters are the records as they were, bytes and offsets included. A tombstone is not an
-    error and goes to neither table.
+
+def load_invoice_records(records: DataFrame, output: str) -> DataFrame:
+    """Decode records, in one read, into a table with a folder for each status; return that table.
+
+    ``status=ok`` holds the nested invoices. ``status=malformed`` holds the dead letters, with their
+    bytes and offsets. A ``tombstone`` is not an error.
     """
-    records = records.where(F.col("msg_value").isNotNull())
-    decoded = decode_records(records).where(F.col("invoice").isNotNull())
-    table = write_table(decoded.select("partition_id", "msg_offset", "invoice.*"), output)
+    is_decoded = F.col("invoice").isNotNull()
+    undecoded = F.when(F.col("msg_value").isNull(), "tombstone").otherwise("malformed")
+    judged = decode_records(records).withColumns(
+        {
+            "status": F.when(is_decoded, "ok").otherwise(undecoded),
+            "msg_value": F.when(~is_decoded, F.col("msg_value")),
+        }
+    )
+    return write_by_status(judged.select(*records.columns, "invoice.*", "status"), output)
+
 
-    # An empty schema only checks the syntax.
-    malformed = decode_records(records, record()).where(F.col("invoice").isNull())
-    return table, write_table(malformed.drop("invoice"), dead_letters)
+def rescue_lost_values(records: DataFrame) -> DataFrame:
+    """Every value that the invoice schema drops from a record, with the record's offset."""
+    lost = lost_values(records, utf8_text(F.col("msg_value")), INVOICE)
+    return lost.select("partition_id", "msg_offset", *lost.columns[len(records.columns) :])
 
 
 def reconcile_feeds(file_lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def reconcile_feeds(file_lines: DataFrame, records: DataFrame) -> DataFrame:
 def encode_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored invoice as JSON, and return the messages with fields read back."""
     target = new_path(spark, "encoded-invoices")
-    publish(encode_invoices(read_table(spark, data_dir, "invoices")), target)
+    publish_invoices(read_table(spark, data_dir, "invoices"), target)
 
     messages = read_published(spark, target, arrival_id=LONG)
     checked = project(INVOICE_OUTLINE, ["TotalAmount", *_NESTED])
@@ -99,19 +111,22 @@ def encode_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def decode_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the invoice topic into a typed table, and account for every record by its status."""
-    folder = new_path(spark, "decoded-invoices")
     records = stored_topics(spark, data_dir).read(INVOICE_TOPIC)
-    table, dead = load_invoice_records(records, f"{folder}/invoices", f"{folder}/dead_letters")
+    return load_invoice_records(records, new_path(spark, "decoded-invoices")).select(
+        "partition_id",
+        "msg_offset",
+        "status",
+        *(name for name in INVOICE.names if name not in _NESTED),
+        "DeliveryAddress.*",
+        F.array_size("InvoiceLineItems").alias("line_items"),
+    )
 
-    def with_status(rows: DataFrame, status: str, *columns) -> DataFrame:
-        return rows.select("partition_id", "msg_offset", F.lit(status).alias("status"), *columns)
 
-    header = [name for name in INVOICE.names if name not in _NESTED]
-    line_items = F.array_size("InvoiceLineItems").alias("line_items")
-    loaded = with_status(table, "ok", *header, "DeliveryAddress.*", line_items)
-    tombstones = with_status(records.where(F.col("msg_value").isNull()), "tombstone")
-    others = with_status(dead, "malformed").union(tombstones)
-    return loaded.unionByName(others, allowMissingColumns=True)
+@query
+def invoice_decode_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table of the values that decoding drops, to catch senders whose format drifts."""
+    records = stored_topics(spark, data_dir).read(INVOICE_TOPIC)
+    return write_table(rescue_lost_values(records), new_path(spark, "rescued-values"))
 
 
 @query

@@ -14,6 +14,7 @@ from tillstream.workspace import new_path
 
 POINTS_RATE = 0.2
 NOTIFICATION_TOPIC = "notifications"
+NOTIFICATION_ORDER = ("source_partition", "source_offset")
 
 POINTS_FIELDS = project(INVOICE, ["InvoiceNumber", "CustomerCardNo", "TotalAmount"])
 NOTIFICATION = record(CustomerCardNo=STRING, TotalAmount=DOUBLE, EarnedLoyaltyPoints=DOUBLE)
@@ -38,10 +39,13 @@ def notifications(records: DataFrame, topic: str, rate: float = POINTS_RATE) ->
     """One message for ``topic`` per invoice record, from a table or a stream.
 
     The key is the invoice number, by which consumers can drop repeats. Nothing is filtered: a
-    record that cannot be decoded becomes ``{}`` without a key.
+    record that cannot be decoded becomes ``{}`` without a key. Messages are sent in their records'
+    order.
     """
     decoded = decode_records(records, POINTS_FIELDS)
-    return decoded.select(F.lit(topic).alias("topic"), *notification_columns(rate))
+    origin = ["partition_id", "msg_offset"]
+    messages = decoded.select(F.lit(topic), *notification_columns(rate), *origin)
+    return messages.toDF("topic", "key", "value", *NOTIFICATION_ORDER)
 
 
 def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +76,7 @@ def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the notifications for the whole invoice topic in one batch, to refill their topic."""
     target = new_path(spark, "notifications")
     records = stored_topics(spark, data_dir).read(INVOICE_TOPIC)
-    publish(notifications(records, NOTIFICATION_TOPIC), target)
+    publish(notifications(records, NOTIFICATION_TOPIC), target, NOTIFICATION_ORDER)
     return read_notifications(spark, target)
 
 

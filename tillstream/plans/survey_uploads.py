@@ -10,8 +10,8 @@ from tillstream.functions.time import parse_utc_timestamp
 from tillstream.operators.joins import join_lookup
 from tillstream.registry import query
 from tillstream.schemas import UPLOAD_AS_TEXT, UPLOAD_COLUMNS
-from tillstream.sinks.files import write_table
-from tillstream.sources.files import read_csv, read_numbered_lines
+from tillstream.sinks.files import write_by_status
+from tillstream.sources.files import read_csv, read_split_lines
 from tillstream.sources.tables import read_table
 from tillstream.workspace import materialize
 
@@ -42,26 +42,38 @@ def count_uploads_by_country(
     return count_by_country(read_csv(spark, folder, schema), age_limit)
 
 
-def load_uploads(spark: SparkSession, folder: str, output: str, quarantine: str) -> DataFrame:
-    """Load a folder of CSV files into a typed table, and return that table.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Each line below a header as typed fields with the ``status`` loaded, or else as rejected.
 
-    A line with too few or too many fields, or with an unclosed quote, goes to the quarantine
-    unchanged, with its file and line number. A bad time or age only makes that field null.
+    A line with too few or too many fields, or with an unclosed quote, is rejected and keeps its
+    text. A bad time or age only makes that field null. Empty lines are skipped.
     """
-    line = F.col("line_text")
-    body = read_numbered_lines(spark, folder).where((F.col("line_no") > 1) & (line != ""))
-    well_formed = csv.has_fields(line, len(UPLOAD_COLUMNS))
+    line, is_sound = F.col("line_text"), F.col("is_sound")
+    is_header = (F.col("split_start") == 0) & (F.col("line_no") == 1)
+    fields = F.from_csv(line, UPLOAD_AS_TEXT.simpleString(), csv.DIALECT)
+    return (
+        lines.where(~is_header & (line != ""))
+        .withColumn("is_sound", csv.has_fields(line, len(UPLOAD_COLUMNS)))
+        .select("*", F.inline(F.array(F.when(is_sound, fields))))
+        .withColumns(
+            {
+                "Timestamp": parse_utc_timestamp(F.col("Timestamp")),
+                "Age": parse_integer(F.trim("Age"), "int"),
+                "line_text": F.when(~is_sound, line),
+                "status": F.when(is_sound, "loaded").otherwise("rejected"),
+            }
+        )
+        .drop("is_sound")
+    )
 
-    rejected = body.where(~well_formed).select("file_name", "line_no", "line_text")
-    write_table(rejected, quarantine)
 
-    fields = F.from_csv(line, UPLOAD_AS_TEXT.simpleString(), csv.DIALECT)
-    typed = {
-        "Timestamp": parse_utc_timestamp(F.col("Timestamp")),
-        "Age": parse_integer(F.trim("Age"), "int"),
-    }
-    responses = body.where(well_formed).select(F.inline(F.array(fields))).withColumns(typed)
-    return write_table(responses, output)
+def load_uploads(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of CSV files, in one read, into a typed table, and return that table.
+
+    The table is ``status=loaded`` below the output, and the quarantine is ``status=rejected``.
+    """
+    lines = write_by_status(classify_lines(read_split_lines(spark, folder)), output)
+    return lines.where(F.col("status") == "loaded").select(*UPLOAD_COLUMNS)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

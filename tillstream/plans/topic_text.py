@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import utf8_text
+from tillstream.operators.running import with_running
 from tillstream.registry import query
 from tillstream.schemas import LONG
-from tillstream.sinks.topics import publish, read_published
+from tillstream.sinks.topics import PARTITIONS, publish, read_published
 from tillstream.sources.tables import read_table
 from tillstream.workspace import new_path
 
@@ -22,11 +23,13 @@ def publish_lines(
     quarantine: str,
     keyed_topics: Sequence[str] = KEYED_TOPICS,
     separator: str = KEY_SEPARATOR,
+    order: Sequence[str] = ("line_id",),
 ) -> None:
-    """Publish each ``line_text`` to its ``topic``.
+    """Publish each ``line_text`` to its ``topic``, in the sending order of the ``order`` columns.
 
     On a keyed topic the key is what precedes the first separator, and a line without one is added
-    to the quarantine. Elsewhere the whole line is the value and the key is null.
+    to the quarantine. Elsewhere the whole line is the value and the key is null; in a folder,
+    such a topic has a single partition, so that all its lines stay in order.
     """
     line = F.col("line_text")
     is_keyed = F.col("topic").isin(*keyed_topics)
@@ -38,7 +41,7 @@ def publish_lines(
         {"key": F.when(is_keyed, key), "value": F.when(is_keyed, after_key).otherwise(line)}
     )
     lines.where(is_rejected).write.mode("append").parquet(quarantine)
-    publish(messages.drop("line_text"), target)
+    publish(messages.drop("line_text"), target, order, F.when(is_keyed, PARTITIONS).otherwise(1))
 
 
 def format_records(
@@ -71,13 +74,29 @@ def write_dump(formatted: DataFrame, output: str) -> None:
     ordered.drop("msg_offset").write.partitionBy("topic", "partition_id").text(output)
 
 
-@query
-def lines_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the waiting lines in bulk, keyed where their topic is, and return the messages."""
+def _publish_waiting_lines(spark: SparkSession, data_dir: str) -> str:
     folder = new_path(spark, "published-lines")
     lines = read_table(spark, data_dir, "producer_lines")
     publish_lines(lines, f"{folder}/topics", f"{folder}/quarantine")
-    return read_published(spark, f"{folder}/topics", line_id=LONG)
+    return f"{folder}/topics"
+
+
+@query
+def lines_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the waiting lines in bulk, keyed where their topic is, and return the messages."""
+    return read_published(spark, _publish_waiting_lines(spark, data_dir), line_id=LONG)
+
+
+@query
+def lines_publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the waiting lines, and read each back with its offset and its place in its key."""
+    folder = _publish_waiting_lines(spark, data_dir)
+    records = read_published(spark, folder, line_id=LONG, partition_id=LONG, msg_offset=LONG)
+    so_far, block = {"key_seq": (F.sum, F.lit(1))}, F.shiftright("msg_offset", 18)
+    line = F.concat_ws(KEY_SEPARATOR, "key", "value").alias("line")
+    return with_running(records, ["topic", "key"], ["msg_offset"], so_far, block).select(
+        "line_id", "topic", "partition_id", "msg_offset", "key", "key_seq", line
+    )
 
 
 @query

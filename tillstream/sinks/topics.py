@@ -1,51 +1,130 @@
 """Publishing ``(topic, key, value)`` messages to Kafka, or to a folder that stands for it.
 
-The target is ``kafka://host:port`` or a path. A folder holds Parquet with one subfolder per topic
-and also keeps any further columns, which Kafka would not carry.
+The target is ``kafka://host:port`` or a path. Either way the messages of a key reach one partition
+in their sending order. That order is given by columns, of which the last is a sequence number.
+
+A folder gets topic records with partitions and gapless offsets, so every topic job can read it. It
+also keeps any further columns, which Kafka would not carry.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from tillstream import fs
-from tillstream.schemas import BINARY, STRING, record
-from tillstream.sinks.streams import OutputInUseError, StreamRun, start_appending, start_query
-from tillstream.sources.topics import KAFKA_SCHEME
+from tillstream.operators.joins import join_lookup
+from tillstream.operators.running import with_running
+from tillstream.schemas import INT, LONG, STRING, TOPIC_RECORD, extend, record
+from tillstream.sinks.streams import OutputInUseError, StreamRun, start_batches, start_query
+from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sources.topics import KAFKA_SCHEME, PARTITION
+from tillstream.workspace import cached
+
+PARTITIONS = 6
 
+_BLOCK_BITS = 16
+_STAMPED_ON_APPEND = 1
+_LOGGED = extend(TOPIC_RECORD, partitions=INT)
+_END = record(topic=STRING, partition_id=LONG, partitions=INT, end_offset=LONG)
 
-def publish(messages: DataFrame, target: str) -> None:
-    """Add a bounded set of messages to their topics."""
-    encoded = _encode(messages)
+
+def publish(
+    messages: DataFrame, target: str, order: Sequence[str], partitions: Column | int = PARTITIONS
+) -> None:
+    """Add a bounded set of messages to their topics; to a folder, all or none.
+
+    In a folder, a topic keeps the number of ``partitions`` with which it was first published to.
+    """
+    spark = messages.sparkSession
     if target.startswith(KAFKA_SCHEME):
-        _to_kafka(encoded.select("topic", "key", "value").write, target).save()
-    elif fs.exists(messages.sparkSession, f"{target}/_spark_metadata"):
-        raise OutputInUseError(f"{target} belongs to a stream; readers would not see other files")
+        _send_to_kafka(messages, target, order)
+    elif any(name.startswith("_stream_") for name in fs.list_names(spark, target)):
+        raise OutputInUseError(f"{target} belongs to a stream, which numbers its own batches")
     else:
-        encoded.write.mode("append").partitionBy("topic").parquet(target)
+        batch_id = max(AppendTable(spark, target, _LOGGED).batches(), default=-1) + 1
+        _append_to_folder(messages, batch_id, target, order, partitions)
 
 
-def start_publishing(messages: DataFrame, target: str, name: str, run: StreamRun) -> StreamingQuery:
+def start_publishing(
+    messages: DataFrame,
+    target: str,
+    order: Sequence[str],
+    name: str,
+    run: StreamRun,
+    partitions: int = PARTITIONS,
+) -> StreamingQuery:
     """Publish a stream of messages: at least once to Kafka, exactly once to a folder."""
-    encoded = _encode(messages)
     if target.startswith(KAFKA_SCHEME):
-        writer = _to_kafka(encoded.select("topic", "key", "value").writeStream, target)
+        send = partial(_send_to_kafka, target=target, order=order)
+        writer = messages.writeStream.foreachBatch(lambda batch, _: send(batch))
         return start_query(messages.sparkSession, writer, name, run, None)
-    return start_appending(encoded, target, name, run, partition_by=["topic"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            _append_to_folder(batch, batch_id, target, order, partitions)
+
+    return start_batches(messages, append, target, name, run)
 
 
 def read_published(spark: SparkSession, folder: str, **further_columns: DataType) -> DataFrame:
     """The messages published to a folder, with key and value as text."""
-    schema = record(**further_columns, key=BINARY, value=BINARY, topic=STRING)
-    as_text = [F.col(name).cast("string").alias(name) for name in ("key", "value")]
-    return spark.read.schema(schema).parquet(folder).select(*further_columns, "topic", *as_text)
+    records = AppendTable(spark, folder, extend(TOPIC_RECORD, **further_columns)).read()
+    as_text = [F.col(f"msg_{name}").cast("string").alias(name) for name in ("key", "value")]
+    return records.select(*further_columns, "topic", *as_text)
 
 
-def _encode(messages: DataFrame) -> DataFrame:
-    return messages.withColumns({name: F.col(name).cast("binary") for name in ("key", "value")})
+def _route(order: Sequence[str]) -> Column:
+    """Equal for equal keys. Messages without a key are spread."""
+    return F.when(F.col("key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("key"))
 
 
-def _to_kafka(writer, target: str):
+def _send_to_kafka(messages: DataFrame, target: str, order: Sequence[str]) -> None:
+    """A broker keeps order only within one producer, so each key is sent by one task."""
+    ordered = messages.repartition(_route(order)).sortWithinPartitions(*order)
+    encoded = ordered.select("topic", *(F.col(name).cast("binary") for name in ("key", "value")))
     servers = target.removeprefix(KAFKA_SCHEME)
-    return writer.format("kafka").option("kafka.bootstrap.servers", servers)
+    encoded.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
+def _append_to_folder(
+    messages: DataFrame, batch_id: int, folder: str, order: Sequence[str], partitions: Column | int
+) -> None:
+    """Number a partition's messages in blocks, so that a single partition is no single task."""
+    spark, ends = messages.sparkSession, _partition_ends(messages.sparkSession, folder, batch_id)
+    rows, count, start = messages, F.lit(partitions), F.lit(0)
+    if ends is not None:
+        counts = ends.select("topic", "partitions").distinct()
+        rows = join_lookup(rows, counts, ["topic"], order, "left")
+        count, start = F.coalesce("partitions", count), F.coalesce("end_offset", start)
+    rows = rows.withColumns({"partitions": count, "partition_id": F.pmod(_route(order), count)})
+
+    block = F.struct(*order[:-1], F.shiftright(order[-1], _BLOCK_BITS))
+    rows = with_running(rows, PARTITION, order, {"sent": (F.sum, F.lit(1))}, block)
+    if ends is not None:
+        rows = join_lookup(rows, ends.drop("partitions"), PARTITION, order, "left")
+    records = rows.select(
+        *(F.col(name).cast("binary").alias(f"msg_{name}") for name in ("key", "value")),
+        *PARTITION,
+        (start + F.col("sent") - 1).alias("msg_offset"),
+        F.current_timestamp().alias("msg_time"),
+        F.lit(_STAMPED_ON_APPEND).alias("time_type"),
+        "partitions",
+        *messages.drop("topic", "key", "value").columns,
+    )
+    AppendTable(spark, folder, records.schema).append(records, batch_id)
+
+
+def _partition_ends(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Where the partitions ended before a batch. Only the batch before it has to be scanned."""
+    log = AppendTable(spark, folder, _LOGGED)
+    earlier = log.batches(batch_id)
+    if not earlier:
+        return None
+    ends = KeyedTable(spark, f"{folder}/_ends", _END, PARTITION)
+    last = log.read_batch(earlier[-1]).groupBy(*PARTITION, "partitions")
+    ends.upsert(last.agg((F.max("msg_offset") + 1).alias("end_offset")), earlier[-1])
+    return ends.read(before=batch_id)

@@ -1,7 +1,11 @@
 """Folders of CSV, JSON and text files, and lines from a socket."""
 
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.csv import DIALECT
 from tillstream.operators.joins import join_lookup
+from tillstream.schemas import LONG, extend
 from tillstream.session import batch_bytes
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, ship_package
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -27,6 +32,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).select(*_line_columns())
 
 
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files once, as ``(file_name, split_start, line_text, line_no)``.
+
+    Lines count from 1 within the split that starts at byte ``split_start``. That is enough to find
+    a header or point to a line, and unlike :func:`read_numbered_lines` needs no copy of the input.
+    """
+    ship_package(spark)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = lines.toDF("file_name", "split_start", "line_text")
+    return lines.mapInArrow(_number_within_splits, extend(lines.schema, line_no=LONG))
+
+
+def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, counted = None, 0
+    for batch in batches:
+        starts = batch["split_start"].cast(pa.string())
+        splits = pc.binary_join_element_wise(starts, batch["file_name"], " ")
+        numbers = []
+        # A task reads its splits one after the other, and counts come in order of appearance.
+        for split, lines in zip(*splits.value_counts().flatten()):
+            current, counted = split, counted if split == current else 0
+            numbers.append(counted + 1 + np.arange(lines.as_py()))
+            counted += lines.as_py()
+        yield batch.append_column("line_no", pa.array(np.concatenate(numbers)))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(file_name, line_no, landed_at, line_text)``, lines counted from 1.
 

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from tillstream.functions.nulls import present
-from tillstream.functions.numbers import total
+from tillstream.functions.numbers import serial_number, total
 from tillstream.plans.loyalty import (
+    NOTIFICATION_ORDER,
     NOTIFICATION_TOPIC,
     POINTS_FIELDS,
     POINTS_RATE,
@@ -15,7 +16,7 @@ from tillstream.plans.loyalty import (
     read_notifications,
 )
 from tillstream.registry import query
-from tillstream.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from tillstream.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from tillstream.sinks.ledger import VersionLedger
 from tillstream.sinks.streams import StreamRun, one_off_run, start_batches
 from tillstream.sinks.tables import KeyedTable
@@ -35,9 +36,8 @@ _EARNING = record(
     points=DOUBLE,
 )
 
-_POINTS = DecimalType(38, 16)
-_OUTSIZED = 1e10
-_BALANCE = record(customer_card_no=STRING, invoices=LONG, points=_POINTS, outsized_points=DOUBLE)
+_POINTS = DecimalType(38, 21)
+_BALANCE = record(customer_card_no=STRING, exponent=INT, invoices=LONG, points=_POINTS)
 
 
 def start_notifier(
@@ -48,7 +48,8 @@ def start_notifier(
     rate: float = POINTS_RATE,
 ) -> StreamingQuery:
     """Publish a loyalty notification on ``topic`` of ``target`` for every invoice record."""
-    return start_publishing(notifications(records, topic, rate), target, "loyalty-notifier", run)
+    messages = notifications(records, topic, rate)
+    return start_publishing(messages, target, NOTIFICATION_ORDER, "loyalty-notifier", run)
 
 
 def start_balances(
@@ -72,8 +73,8 @@ def start_balances(
         with cached(batch):
             bookings = _bookings(ledger.enter(batch, batch_id))
         stored = balances.lookup(bookings.select(_CARD), before=batch_id)
-        sums = [total(name).alias(name) for name in _BALANCE.names if name != _CARD]
-        updated = bookings.unionByName(stored).groupBy(_CARD).agg(*sums)
+        sums = [total(name).alias(name) for name in ("invoices", "points")]
+        updated = bookings.unionByName(stored).groupBy(_CARD, "exponent").agg(*sums)
         balances.upsert(updated, batch_id, delete_when=F.col("invoices") == 0)
 
     return start_batches(earnings, apply_batch, output, "loyalty-balances", run)
@@ -82,27 +83,30 @@ def start_balances(
 def _bookings(entries: DataFrame) -> DataFrame:
     """Ledger entries as changes to a balance.
 
-    Points are summed as decimals, so that taking them back leaves no residue. Amounts too absurd
-    for a decimal are summed apart, where they cannot swallow the others.
+    Points are summed as decimals, so that taking them back leaves no residue. No decimal spans all
+    doubles, so every amount is booked in units of the nearest of 1, 1e10, 1e20 and so on, up or
+    down. A card has a row for each unit, which in practice is one.
     """
     points = F.col("sign") * F.col("points")
-    is_outsized = F.abs(points) >= _OUTSIZED
+    magnitude = F.coalesce(F.round(F.log10(F.abs(points)), -1), F.lit(0))
+    exponent = F.greatest(F.least(magnitude, F.lit(300)), F.lit(-300)).cast("int")
     return entries.where(present(_CARD)).select(
         _CARD,
+        exponent.alias("exponent"),
         F.col("sign").alias("invoices"),
-        F.when(~is_outsized, points).cast(_POINTS).alias("points"),
-        F.when(is_outsized, points).alias("outsized_points"),
+        (points / F.pow(F.lit(10), exponent)).try_cast(_POINTS).alias("points"),
     )
 
 
 def _balance_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/balances", _BALANCE, [_CARD])
+    return KeyedTable(spark, f"{output}/balances", _BALANCE, [_CARD], serial_number(_CARD))
 
 
 def read_balances(spark: SparkSession, output: str) -> DataFrame:
     """``(customer_card_no, invoices, balance)`` as of the last finished batch."""
-    balance = F.col("points").cast("double") + F.col("outsized_points")
-    return _balance_table(spark, output).read().select(_CARD, "invoices", balance.alias("balance"))
+    points = F.col("points").cast("double") * F.pow(F.lit(10), "exponent")
+    cards = _balance_table(spark, output).read().groupBy(_CARD)
+    return cards.agg(F.sum("invoices").alias("invoices"), F.sum(points).alias("balance"))
 
 
 @query

@@ -162,7 +162,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_rows: int =
         for batch in _whole_cells(batches):
             yield pa.record_batch(list(_cell_links(batch, ring)), ["source", "target"])
 
-    ordered = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
+    # With the fingerprints in order too, a task that runs again emits the same forest.
+    ordered = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "fingerprint")
     return map_batches(ordered, link, "source bigint, target bigint").distinct()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import find_contamination
+from tillstream.llm.fingerprints import compare_versions
 from tillstream.llm.language_id import fit_languages, identify_languages
 from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.line_dedup import remove_similar_lines
@@ -92,6 +93,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, source_weights(docs)).usage()
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and compared with that of a later version."""
+    return compare_versions(read_corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, which items, and where."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -305,9 +305,11 @@ def test_scan_documents(spark, inbox, output):
     (inbox / "cut.json").write_text(json.dumps(INVOICE, indent=2)[:-9])
     (inbox / "strings.json").write_text('["{a", "{b"]')
     (inbox / "quoted.json").write_text(json.dumps([INVOICE, json.dumps(INVOICE)]))
+    (inbox / "zero bytes é.json").touch()
+    (inbox / "one é %20.json").write_text('{"InvoiceNumber": "B"}')
     command("scan-documents", inbox, output)
     scanned = bag(spark.read.parquet(output), "doc_no", "invoice.InvoiceNumber")
-    assert scanned == bag([(1, "A"), (2, None), *[(0, None)] * 3])
+    assert scanned == bag([(1, "A"), (2, None), (1, "B"), *[(0, None)] * 4])
 
 
 def test_compact_files(inbox, output):

@@ -93,10 +93,16 @@ def _line_columns() -> list[Column]:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read each file whole, as ``(file_name, file_text)``. Spark skips files of zero bytes."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("file_text")
-    )
+    """Read each file whole, as ``(file_name, file_text)``.
+
+    Spark lists files of zero bytes but does not read them, so they are added from the listing.
+    """
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    texts = files.select("_metadata.file_path", F.col("content").cast("string"))
+    texts = texts.toDF("file_name", "file_text")
+    names = pa.array([name.replace(":///", ":/", 1) for name in files.inputFiles()], pa.string())
+    unread = spark.createDataFrame(pa.table({"file_name": names})).join(texts, "file_name", "anti")
+    return texts.union(unread.withColumn("file_text", F.lit("")))
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:

@@ -15,13 +15,20 @@ from tillstream.operators.nested import flatten
 from tillstream.registry import query
 from tillstream.schemas import INT, INVOICE, LINE_ITEM, LONG, STRING, extend, project, record
 from tillstream.sinks.files import write_atomically
-from tillstream.sinks.streams import StreamRun, one_off_run, start_appending
+from tillstream.sinks.streams import (
+    StreamRun,
+    await_all,
+    one_off_run,
+    start_appending,
+    start_upserting,
+)
+from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.archive import original_file_name, restore_files, restore_lines
 from tillstream.sources.files import read_lines, stream_file_lines
 from tillstream.sources.invoices import decode_lines, decode_records, unpack_array_lines
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import INVOICE_TOPIC, stored_topics
-from tillstream.workspace import scratch_folder
+from tillstream.workspace import new_path, scratch_folder
 
 EVERY_MINUTE = "1 minute"
 
@@ -41,6 +48,8 @@ REGION = ("City", "State", "PinCode")
 # Inference makes every integer 64 bits wide, and file output has the same types with or without it.
 FILE_INVOICE = extend(INVOICE, InvoiceLineItems=ArrayType(extend(LINE_ITEM, ItemQty=LONG)))
 
+_RECORD_COUNT = record(partition_id=LONG, records=LONG)
+
 
 def fields_to_decode(header: Sequence[str], schema: StructType) -> StructType:
     """The part of an invoice schema that flattening needs."""
@@ -192,17 +201,21 @@ def invoice_flatten_from_latest(
     output, run = one_off_run(spark, "topic-flattener")
     starts = topics.pin_start_offsets(INVOICE_TOPIC, run.checkpoint, as_of=subscribed_at)
     newer = topics.stream_from_latest(INVOICE_TOPIC, run.checkpoint)
-    start_topic_flattener(newer, output, run, lineage=["partition_id"]).awaitTermination()
+    counts = KeyedTable(spark, new_path(spark, "consumed"), _RECORD_COUNT, ["partition_id"])
+    consumed = newer.groupBy("partition_id").agg(F.count("*").alias("records"))
+    flattener = start_topic_flattener(newer, output, run, lineage=["partition_id"])
+    await_all([flattener, start_upserting(consumed, counts, "record-counter", run.branch("count"))])
 
     is_skipped = F.col("msg_offset") < F.col("start_offset")
-    consumed = (
+    skipped = (
         join_lookup(topics.read(INVOICE_TOPIC), starts, ["partition_id"], spread=["msg_offset"])
         .groupBy("partition_id", "start_offset")
-        .agg(F.count_if(is_skipped).alias("skipped"), F.count_if(~is_skipped).alias("records"))
+        .agg(F.count_if(is_skipped).alias("skipped"))
     )
     written = (
         spark.read.json(output, record(partition_id=LONG))
         .groupBy("partition_id")
         .agg(F.count("*").alias("line_items"))
     )
-    return consumed.join(written, "partition_id", "left").fillna({"line_items": 0})
+    streamed = counts.read().join(written, "partition_id", "left")
+    return skipped.join(streamed, "partition_id", "left").fillna(0)

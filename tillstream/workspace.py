@@ -81,7 +81,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code')}/{package.name}-modules.zip"
+    path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     fs.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _CONTEXTS_WITH_PACKAGE.add(context)

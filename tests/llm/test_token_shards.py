@@ -2,8 +2,10 @@
 
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,6 +14,7 @@ from tests.llm.corpora import corpus, prose, with_odd_rows
 from tillstream.llm.queries import TOKENIZER_FILE, token_files, tokenizer_file
 from tillstream.llm.re_pair import Grammar, pack_bits, unpack_bits
 from tillstream.llm.token_shards import read_token_shards, write_token_shards
+from tillstream.llm.tokenizing import Encoder
 
 SEQUENCES = {
     "single": [7],
@@ -77,3 +80,14 @@ def test_an_empty_table(spark, output):
 def test_the_stored_documents(spark, data_dir, stored_documents):
     rows = expected_rows([(doc["doc_id"], doc["text"]) for doc in stored_documents], TOKENIZER_FILE)
     assert bag(token_files(spark, data_dir)) == bag([(*r[:3], zlib.crc32(r[3])) for r in rows])
+
+
+def test_words_encoded_one_by_one_give_the_ids_of_whole_texts(generator):
+    file = tokenizer_file(TOKENIZER_FILE)
+    encoder, tokenizer = Encoder(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
+    signs = [chr(code) for code in range(0x130)] + list("   stdmlrev'.,") * 20
+    texts = ["".join(generator.choices(signs, k=80)) for _ in range(2_000)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert encoder._goes_by_word
+    for text, found in zip(texts, np.split(ids, offsets[1:-1])):
+        assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids

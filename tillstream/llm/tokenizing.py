@@ -1,68 +1,89 @@
 """Encoding batches of texts with a tokenizer file of the ``tokenizers`` library."""
 
+import re
+import string
+import struct
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillstream.llm.arrays import offsets_of
 from tillstream.llm.words import Words, utf8_buffers
 
 _CACHED_WORDS = 600_000
 _CACHED_WORD_LENGTH = 32
-_WORDS_PER_CALL = 1024
-_PROBE = " It's a  probe,\tof\n\nwhite\r\nspace\x0b1 2\x0c. . é ́x "
+
+# A plain word is Latin-1 letters followed by ASCII punctuation, if any.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_PROBE = " ".join(
+    [
+        " It's a  probe,\tof\n\nwhite\r\nspace\x0b1 2\x0c. . é ́x",
+        _LETTERS,
+        *(f"Word{sign} words{sign}{sign}" for sign in string.punctuation),
+    ]
+)
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens.
 
-    If the tokenizer drops white space, each distinct word is encoded once and a bounded number of
-    words are remembered, which is several times faster. Any other tokenizer gets whole texts.
+    A probe shows whether the tokenizer drops white space and takes a run of letters as one word.
+    If so, distinct words are encoded once, a bounded number are remembered, and plain words go
+    straight to the tokenizer's model, which is several times faster. If not, it gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
         self._known: dict[str, bytes] = {}
-        by_word = b"".join(self._encode_words(_PROBE.split()))
-        self._drops_white_space = by_word == self._encode_text(_PROBE)
+        by_word = b"".join(map(self._encode_word, _PROBE.split()))
+        self._goes_by_word = by_word == self._encode_text(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each start, followed by the end."""
-        if self._drops_white_space:
+        if self._goes_by_word:
             words = Words.split(texts, lower=False)
             places, vocabulary = words.encode()
-            encoded, first = self._look_up(vocabulary.to_pylist()).take(places), words.first
+            known, distinct = self._known.get, vocabulary.to_numpy(zero_copy_only=False)
+            encoded = [known(word) or self._encode_word(word) for word in distinct]
+            encoded, first = pa.array(encoded, pa.large_binary()).take(places), words.first
         else:
             encoded = pa.array(map(self._encode_text, texts.fill_null("").to_pylist()), pa.binary())
             first = np.arange(len(texts) + 1)
         data, offsets = utf8_buffers(encoded)
         return data.view("<u4"), offsets[first] // 4
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                encoded[place] = ids
-            if len(self._known) < _CACHED_WORDS:
-                short = (place for place in places if len(words[place]) <= _CACHED_WORD_LENGTH)
-                self._known.update((words[place], encoded[place]) for place in short)
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (4 * offsets_of(counts)).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    def _spelling(self, letter: str) -> str:
+        """A letter as it reaches the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+        return "".join(part for part, _ in parts)
+
+    def _encode_word(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = self._encode_text(word)
+        elif plain[2]:
+            parts = plain.groups()
+            ids = b"".join([self._known.get(part) or self._encode_word(part) for part in parts])
+        else:
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = _pack([token.id for token in tokens])
+        if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
+            self._known[word] = ids
+        return ids
 
     def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -7,8 +7,10 @@ import pytest
 
 from tests.builders import bag
 from tests.llm.corpora import ascii_lower, corpus, prose, spaced_words, with_odd_rows
-from tillstream.llm import line_dedup
+from tillstream.llm import hash_counts, line_dedup
 from tillstream.llm.arrays import offsets_of, scramble
+from tillstream.llm.documents import map_batches
+from tillstream.llm.hash_counts import PARTIAL_COUNTS, HashCounts, Tally
 from tillstream.llm.line_dedup import remove_similar_lines
 from tillstream.llm.prefix_filter import JaccardFilter, TokenSets
 
@@ -40,7 +42,7 @@ def test_the_filters_reject_no_similar_pair(generator, threshold):
     tokens = scramble(np.concatenate(sets))
     lines = TokenSets(numbers, numbers, offsets_of(list(map(len, sets))), tokens)
     filters, is_asking = JaccardFilter(Fraction(threshold)), numbers % 3 > 0
-    sides = (filters.postings(lines, wanted, False) for wanted in (is_asking, ~is_asking))
+    sides = (filters.prefix_postings(lines, wanted) for wanted in (is_asking, ~is_asking))
     found = {
         pair
         for (_, asking, _), (_, settled, _) in zip(*sides)
@@ -98,3 +100,16 @@ def test_a_large_group_of_near_copies_costs_a_few_pairs_a_line(spark, monkeypatc
 
 def test_an_empty_table(spark):
     assert remove_similar_lines(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("tasks", [8, 70])
+def test_token_counts_are_summed_over_all_tasks(spark, monkeypatch, tasks):
+    def count(batches):
+        tally = Tally()
+        for batch in batches:
+            tally.add(scramble(np.minimum(batch["id"], 1)))
+        return tally.partial_counts()
+
+    monkeypatch.setattr(hash_counts, "parallelism", lambda _: tasks)
+    counts = HashCounts.of(map_batches(spark.range(0, 256, 1, 4), count, PARTIAL_COUNTS))
+    assert counts[scramble(np.arange(3))].tolist() == [4, 32, 0]

@@ -1,21 +1,49 @@
 """A fixed-size table of how often hashes occur in a whole DataFrame."""
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.llm.documents import Batches, map_batches
+from tillstream.session import parallelism
+
+PARTIAL_COUNTS = "stripe bigint, data binary"
 
 _SLOT_BITS = 22
 _STRIPES = 32
+_SHAPE = (_STRIPES, 2**_SLOT_BITS // _STRIPES)
 _LEVELS_PER_DOUBLING = 4
 _ENTRY = np.dtype([("slot", "<u4"), ("count", "<i8")])
 
 
+class Tally:
+    """The counts of one task. They travel as a row for each stripe of slots."""
+
+    def __init__(self, partial_counts: Batches = ()):
+        self._totals = np.zeros(_SHAPE, np.int64)
+        for batch in partial_counts:
+            for stripe, data in zip(*batch.to_pydict().values()):
+                entries = np.frombuffer(data, _ENTRY)
+                self._totals[stripe, entries["slot"]] += entries["count"]
+
+    def add(self, hashes: np.ndarray) -> None:
+        np.add.at(self._totals.ravel(), _slots(hashes), 1)
+
+    def partial_counts(self) -> Batches:
+        for stripe, counts in enumerate(self._totals):
+            if len(used := np.flatnonzero(counts > 0)):
+                yield _row(stripe, np.rec.fromarrays([used, counts[used]], dtype=_ENTRY))
+
+    def levels(self) -> Batches:
+        for stripe, counts in enumerate(self._totals):
+            if counts.any():
+                yield _row(stripe, np.ceil(_LEVELS_PER_DOUBLING * np.log2(1 + counts)).astype("u1"))
+
+
 @dataclass(frozen=True)
 class HashCounts:
     """Logarithmic counts in 4 MiB, whatever the input. Hashes that share a slot add up.
@@ -26,47 +54,28 @@ class HashCounts:
     levels: np.ndarray
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, tally: Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]]
-    ) -> Self:
-        """Sum the ``(hashes, counts)`` that ``tally`` yields: per task, then per stripe."""
-
-        def count(batches: Batches) -> Batches:
-            totals = np.zeros(2**_SLOT_BITS, np.int64)
-            for hashes, counts in tally(batches):
-                np.add.at(totals, _slots(hashes), counts)
-            for stripe, counts in enumerate(totals.reshape(_STRIPES, -1)):
-                if len(used := np.flatnonzero(counts)):
-                    entries = np.rec.fromarrays([used, counts[used]], dtype=_ENTRY)
-                    yield pa.record_batch({"stripe": [stripe], "data": [entries.tobytes()]})
-
-        def merge(batches: Batches) -> Batches:
-            totals = {}
-            for batch in batches:
-                for stripe, data in zip(*batch.to_pydict().values()):
-                    entries = np.frombuffer(data, _ENTRY)
-                    counts = totals.setdefault(stripe, np.zeros(2**_SLOT_BITS // _STRIPES))
-                    counts[entries["slot"]] += entries["count"]
-            for stripe, counts in totals.items():
-                levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(1 + counts)).astype(np.uint8)
-                yield pa.record_batch({"stripe": [stripe], "data": [levels.tobytes()]})
-
-        schema = "stripe bigint, data binary"
-        partial = map_batches(rows, count, schema).repartition(_STRIPES, "stripe")
-        levels = np.zeros((_STRIPES, 2**_SLOT_BITS // _STRIPES), np.uint8)
-        for stripe, data in map_batches(partial, merge, schema).collect():
+    def of(cls, partial: DataFrame) -> Self:
+        """Sum the partial counts of all tasks, in a tree so that no task meets too many."""
+        groups = parallelism(partial.sparkSession)
+        while (groups := groups // _STRIPES) > 1:
+            group = F.pmod(F.xxhash64("data"), F.lit(groups))
+            grouped = partial.repartition(_STRIPES * groups, "stripe", group)
+            partial = map_batches(grouped, lambda own: Tally(own).partial_counts(), PARTIAL_COUNTS)
+
+        by_stripe = partial.repartition(_STRIPES, "stripe")
+        summed = map_batches(by_stripe, lambda own: Tally(own).levels(), PARTIAL_COUNTS)
+        levels = np.zeros(_SHAPE, np.uint8)
+        for stripe, data in summed.collect():
             levels[stripe] = np.frombuffer(data, np.uint8)
         return cls(levels.ravel())
 
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
         return self.levels[_slots(hashes)]
 
-    @property
-    def total(self) -> float:
-        """The sum of all counts, to within a fifth."""
-        slots = np.bincount(self.levels)
-        return float(slots @ (np.exp2(np.arange(len(slots)) / _LEVELS_PER_DOUBLING) - 1))
-
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _SLOT_BITS).astype(np.int64)
+
+
+def _row(stripe: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"stripe": [stripe], "data": [values.tobytes()]})

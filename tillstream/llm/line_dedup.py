@@ -4,20 +4,20 @@ Tokens are ordered by their rarity in the whole corpus. Each line posts its pref
 meet by token and pass the filters of :mod:`prefix_filter`, and the Jaccard similarity of the
 remaining pairs is verified on the lines' real words.
 
-One earlier match is enough to remove a line, so the join runs twice. First each line tries a single
-likely partner, which settles a group of copies with one pair per member. Then every line that is
-still open meets all earlier lines. No match is lost, and no group is expanded into all its pairs.
+One earlier match is enough to remove a line. So while the tokens are counted, each line already
+tries a few likely partners, which settles a group of copies with about one pair per member. The
+join then takes every line that is still open to all earlier lines. No match is lost, and no group
+of copies is expanded into all its pairs.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -31,8 +31,8 @@ from tillstream.llm.arrays import (
     sort_with_places,
 )
 from tillstream.llm.documents import Batches, column_named, let, map_batches, text_slices
-from tillstream.llm.hash_counts import HashCounts
-from tillstream.llm.prefix_filter import JaccardFilter, TokenSets, posting_type
+from tillstream.llm.hash_counts import PARTIAL_COUNTS, HashCounts, Tally
+from tillstream.llm.prefix_filter import JaccardFilter, Pairs, Postings, TokenSets, posting_type
 from tillstream.llm.words import Words
 from tillstream.operators.joins import join_lookup, salted_join
 from tillstream.session import parallelism
@@ -40,6 +40,7 @@ from tillstream.workspace import materialize, release_shuffles, stored
 
 _NULL_ID = 2**63 - 1
 _LINE_BITS = 32
+_TEXT_BYTES_PER_POSTING = 20
 _LINE, _EARLIER_LINE = ("doc", "line"), ("like_doc", "like_line")
 _PAIRS = "doc bigint, line bigint, like_doc bigint, like_line bigint"
 _BLOCKS = "width bigint, bucket bigint, asking boolean, size bigint, postings binary"
@@ -113,105 +114,122 @@ def _with_matches(texts: DataFrame, matches: DataFrame, entry: Column) -> DataFr
 
 def _matches(texts: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     """One verified earlier match for each line that has any."""
-    spark = texts.sparkSession
-    rarity = HashCounts.of(texts.select("text"), _count_tokens)
-    postings = rarity.total * max(1 - threshold, 0.1)
-    join = _Join(
-        JaccardFilter(Fraction(threshold).limit_denominator(10_000)),
-        spark.sparkContext.broadcast(rarity),
-        max(math.ceil(2 * postings / cell_rows), parallelism(spark)),
-        cell_rows,
-    )
-    likely = join.run(texts, texts, exhaustive=False)
-    # A line with the very words of an earlier one need not even be a partner: that one stands in.
-    state = F.when(F.col("jaccard") == 1, _COPY).otherwise(_SETTLED).alias("state")
-    marked = _with_matches(texts, likely, F.struct(_line_no("line").alias("line_no"), state))
-    return likely.unionByName(join.run(texts, marked, exhaustive=True))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil(size / _TEXT_BYTES_PER_POSTING / cell_rows)
+    filters = JaccardFilter(Fraction(threshold).limit_denominator(10_000))
+    join = _Join(texts, filters, max(buckets, parallelism(texts.sparkSession)), cell_rows)
+
+    candidates, rarity = join.likely_pairs()
+    settled = _verify(candidates, texts, filters.threshold)
+    return settled.union(_verify(join.open_pairs(settled, rarity), texts, filters.threshold))
 
 
 @dataclass(frozen=True)
 class _Join:
-    """Postings travel in packed blocks, one for each batch of texts and bucket of tokens."""
+    """Postings travel in packed blocks, one for each slice of texts and bucket of tokens."""
 
+    texts: DataFrame
     filters: JaccardFilter
-    rarity: Broadcast
     buckets: int
     cell_rows: int
 
-    def run(self, texts: DataFrame, marked: DataFrame, exhaustive: bool) -> DataFrame:
+    def likely_pairs(self) -> tuple[DataFrame, HashCounts]:
+        """Each line with its predecessor under each of its min-hashes, and the token counts."""
+        filters, buckets = self.filters, self.buckets
+
         def post(batches: Batches) -> Batches:
+            tally = Tally()
             for batch in text_slices(batches):
-                yield from self._blocks(batch, exhaustive)
-
-        def meet(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from self._candidates(pa.Table.from_batches(blocks), exhaustive)
+                sets = _token_sets(_lines(batch)[0])
+                tally.add(sets.tokens)
+                yield from (_pack(p, buckets, True) for p in filters.min_hash_postings(sets))
+            # The counts ride along as blocks of width 0, which saves a pass over the texts.
+            for counts in tally.partial_counts():
+                yield _blocks(0, False, counts["stripe"], [0], counts["data"])
+
+        with stored(map_batches(self.texts, post, _BLOCKS)) as blocks:
+            counts = blocks.where("width = 0").select("bucket", "postings").toDF("stripe", "data")
+            gridded = self._with_grids(blocks.where("width > 0"))
+            cells = gridded.withColumn("cell", F.pmod("salt", "columns"))
+            pairs = _pair_up(cells, lambda asking, _: filters.neighbours(asking))
+            return pairs, HashCounts.of(counts)
+
+    def open_pairs(self, settled: DataFrame, rarity: HashCounts) -> DataFrame:
+        """Each line that is not settled, with all earlier lines that pass the filters."""
+        filters, buckets, spark = self.filters, self.buckets, self.texts.sparkSession
+        shared = spark.sparkContext.broadcast(rarity)
 
-        spark = texts.sparkSession
+        def post(batches: Batches) -> Batches:
+            for batch in text_slices(batches):
+                lines, first = _lines(batch)
+                sets, states = _token_sets(lines, shared.value), np.full(len(lines), _OPEN)
+                line_nos, known = map(np.array, batch["matches"].flatten().flatten())
+                owners = pc.list_parent_indices(batch["matches"]).to_numpy()
+                states[first[owners] + line_nos] = known
+                for state in (_OPEN, _SETTLED):
+                    for postings in filters.prefix_postings(sets, states == state):
+                        yield _pack(postings, buckets, state == _OPEN)
+
+        # A line with the very words of an earlier one need not be a partner: that one stands in.
+        state = F.when(F.col("jaccard") == 1, _COPY).otherwise(_SETTLED)
+        marked = _with_matches(self.texts, settled, F.struct(_line_no("line"), state))
         with stored(map_batches(marked, post, _BLOCKS)) as blocks:
             release_shuffles(spark)
-            cells = self._cells(blocks, exhaustive).groupBy("width", "bucket", "cell")
-            candidates = materialize(cells.applyInArrow(meet, _PAIRS).distinct())
-        release_shuffles(spark)
-        matches = _verify(candidates, texts, self.filters.threshold)
-        release_shuffles(spark)
-        return matches
-
-    def _blocks(self, batch: pa.RecordBatch, exhaustive: bool) -> Batches:
-        lines, first = _lines(batch)
-        sets, states = _token_sets(lines, self.rarity.value), np.full(len(lines), _OPEN)
-        if exhaustive:
-            line_nos, known = (field.to_numpy() for field in batch["matches"].flatten().flatten())
-            states[first[pc.list_parent_indices(batch["matches"]).to_numpy()] + line_nos] = known
-        for state in (_OPEN, _SETTLED):
-            classes = self.filters.postings(sets, states == state, last_only=not exhaustive)
-            for width, postings, tokens in classes:
-                buckets, order = sort_with_places((tokens % self.buckets).astype(np.int64))
-                bounds = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
-                buffers = (bounds * postings.itemsize).astype(np.int32), postings[order].tobytes()
-                count = len(bounds) - 1
-                buffers = [None, *map(pa.py_buffer, buffers)]
-                packed = pa.Array.from_buffers(pa.binary(), count, buffers)
-                yield pa.record_batch(
-                    {
-                        "width": np.full(count, width),
-                        "bucket": buckets[bounds[:-1]],
-                        "asking": np.full(count, state == _OPEN),
-                        "size": np.diff(bounds),
-                        "postings": packed,
-                    }
-                )
-
-    def _cells(self, blocks: DataFrame, exhaustive: bool) -> DataFrame:
-        """Cut a large bucket into a grid, in which every asking block meets every block."""
+            # An asking block visits a row of its bucket's grid, and so crosses every column.
+            rows, columns = F.col("rows"), F.col("columns")
+            row_start = F.pmod("salt", rows) * columns
+            row = F.when(F.col("asking"), F.sequence(row_start, row_start + columns - 1))
+            column = F.sequence(F.pmod("salt", columns), rows * columns - 1, columns)
+            visits = F.explode(F.coalesce(F.array_union(row, column), column))
+            return _pair_up(self._with_grids(blocks).withColumn("cell", visits), filters.candidates)
+
+    def _with_grids(self, blocks: DataFrame) -> DataFrame:
+        """Add the ``rows`` and ``columns`` into which a bucket is cut, and a ``salt`` to choose."""
         asking = F.sum(F.when(F.col("asking"), F.col("size")))
         grids = blocks.groupBy("width", "bucket").agg(
             F.ceil(asking / self.cell_rows).alias("rows"),
             F.ceil(F.sum("size") / self.cell_rows).alias("columns"),
         )
         large = grids.where(F.col("columns") > 1)
-        blocks = join_lookup(blocks, large, ["width", "bucket"], ["postings"], "left")
-        rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
-        row, column = F.pmod("salt", rows), F.pmod("salt", columns)
-        own_column = F.sequence(column, rows * columns - 1, columns)
-        own_row = F.sequence(row * columns, (row + 1) * columns - 1)
-        cells = F.when(F.col("asking"), F.array_union(own_row, own_column)).otherwise(own_column)
         salted = blocks.withColumn("salt", F.xxhash64("postings"))
-        cell = F.explode(cells) if exhaustive else column
-        return salted.select("width", "bucket", "asking", "postings", cell.alias("cell"))
+        return join_lookup(salted, large, ["width", "bucket"], ["salt"], "left").fillna(1)
+
+
+def _blocks(
+    width: int, asking: bool, buckets: Sequence[int], sizes: Sequence[int], packed: pa.Array
+) -> pa.RecordBatch:
+    columns = [np.full(len(packed), width), buckets, np.full(len(packed), asking), sizes, packed]
+    return pa.record_batch(columns, ["width", "bucket", "asking", "size", "postings"])
 
-    def _candidates(self, cell: pa.Table, exhaustive: bool) -> Batches:
+
+def _pack(postings: Postings, buckets: int, asking: bool) -> pa.RecordBatch:
+    numbers, order = sort_with_places((postings.tokens % buckets).astype(np.int64))
+    bounds = np.append(np.flatnonzero(run_starts(numbers)), len(numbers))
+    offsets = pa.py_buffer((bounds * postings.entries.itemsize).astype(np.int32))
+    data = pa.py_buffer(postings.entries.take(order).tobytes())
+    packed = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+    return _blocks(postings.width, asking, numbers[bounds[:-1]], np.diff(bounds), packed)
+
+
+def _pair_up(blocks: DataFrame, find: Callable[..., Iterator[Pairs]]) -> DataFrame:
+    """The distinct pairs that ``find`` makes of each cell's asking and other postings."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(batches)
         kind = posting_type(cell["width"][0].as_py())
-        asking, settled = (
+        sides = (
             np.frombuffer(b"".join(cell["postings"].filter(mask).to_pylist()), kind)
             for mask in (cell["asking"], pc.invert(cell["asking"]))
         )
-        filters = self.filters
-        pairs = filters.candidates(asking, settled) if exhaustive else filters.neighbours(asking)
-        for later, earlier in pairs:
+        for later, earlier in find(*sides):
             if len(later):
                 columns = [side[name].copy() for side in (later, earlier) for name in _LINE]
                 yield pa.record_batch(columns, [*_LINE, *_EARLIER_LINE])
 
+    cell = ["width", "bucket", "cell"]
+    cells = blocks.select(*cell, "asking", "postings").groupBy(*cell)
+    return materialize(cells.applyInArrow(meet, _PAIRS).distinct())
+
 
 def _lines(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     """``(doc, line, text)`` for each line of a batch, and where each text's lines start."""
@@ -227,22 +245,17 @@ def _token_hashes(vocabulary: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
-def _count_tokens(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in text_slices(batches):
-        ids, vocabulary = Words.split(batch["text"]).encode()
-        yield _token_hashes(vocabulary), np.bincount(ids)
-
-
-def _token_sets(lines: pa.RecordBatch, rarity: HashCounts) -> TokenSets:
+def _token_sets(lines: pa.RecordBatch, rarity: HashCounts | None = None) -> TokenSets:
+    """The tokens of each line, by their hashes or, if that is known, first by their rarity."""
     words = Words.split(lines["text"])
     ids, vocabulary = words.encode()
     hashes = _token_hashes(vocabulary)
-    rarest_first = np.argsort(rarity[hashes].astype(np.uint64) << 56 | hashes >> 8)
-    ranks = np.empty_like(rarest_first)
-    ranks[rarest_first] = np.arange(len(ranks))
+    order = np.argsort(rarity[hashes].astype(np.uint64) << 56 | hashes >> 8 if rarity else hashes)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
     owners, ranks, _ = count_pairs(words.owners, ranks[ids])
     offsets = np.searchsorted(owners, np.arange(len(lines) + 1))
-    return TokenSets(*(lines[n].to_numpy() for n in _LINE), offsets, hashes[rarest_first][ranks])
+    return TokenSets(*(lines[name].to_numpy() for name in _LINE), offsets, hashes[order][ranks])
 
 
 def _line_hashes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
@@ -253,10 +266,16 @@ def _line_hashes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """For each line, its earliest candidate that is really similar."""
 
-    def mark(batches: Batches) -> Iterator[tuple[np.ndarray, int]]:
-        return ((_line_hashes(b, names), 1) for b in batches for names in (_LINE, _EARLIER_LINE))
+    def mark(batches: Batches) -> Batches:
+        tally = Tally()
+        for batch in batches:
+            tally.add(np.append(_line_hashes(batch, _LINE), _line_hashes(batch, _EARLIER_LINE)))
+        return tally.partial_counts()
 
-    wanted = texts.sparkSession.sparkContext.broadcast(HashCounts.of(candidates, mark))
+    # Only lines whose hash is marked leave the scan, so most text is never shuffled.
+    release_shuffles(texts.sparkSession)
+    marks = HashCounts.of(map_batches(candidates, mark, PARTIAL_COUNTS))
+    wanted = texts.sparkSession.sparkContext.broadcast(marks)
 
     def pick(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -277,7 +296,9 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
         pairs = salted_join(pairs, lines, _LINE, spread=_EARLIER_LINE)
         similar = map_batches(pairs, compare, f"{_PAIRS}, jaccard double")
         earliest = F.min(F.struct(*_EARLIER_LINE, "jaccard")).alias("match")
-        return materialize(similar.groupBy(*_LINE).agg(earliest).select(*_LINE, "match.*"))
+        matches = materialize(similar.groupBy(*_LINE).agg(earliest).select(*_LINE, "match.*"))
+    release_shuffles(texts.sparkSession)
+    return matches
 
 
 def _overlaps(lines: pa.Array, others: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,38 +10,75 @@ dissimilar pair has to leave its task. No filter ever rejects a similar pair.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
-from tillstream.llm.arrays import chunks, owners_of, ranges
+from tillstream.llm.arrays import chunks, offsets_of, owners_of, ranges, run_starts, scramble
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-# Smallest and largest set size, and the 64-bit words of bitmap that tell such sets apart.
-_SIZE_CLASSES = ((1, 64, 1), (65, 160, 2), (161, 900, 8), (901, 2**31, 64))
+# For each width of bitmap in 64-bit words, the smallest and largest sets that it is used for.
+_SIZE_CLASSES = {1: (1, 64), 2: (65, 180), 4: (181, 420), 16: (421, 2_000), 64: (2_001, 2**31)}
+_BANDS = 4
+_LOOK_BACK = 24
+
+
+class Postings(NamedTuple):
+    """The ``entries`` of one width of bitmap, and the whole hashes of their tokens."""
+
+    width: int
+    entries: np.ndarray
+    tokens: np.ndarray
 
 
 def posting_type(width: int) -> np.dtype:
-    """A prefix token of a line, with the line's size and its tokens from this one on."""
-    numbers = [("doc", "<i8"), ("line", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("token", "<i4")]
+    """A token of a line, with the line's size and the ``rest`` of its tokens from this one on."""
+    count = np.min_scalar_type(_SIZE_CLASSES[width][1])
+    numbers = [("doc", "<i8"), ("line", "<i8"), ("token", "<i4"), ("size", count), ("rest", count)]
     return np.dtype([("bitmap", "<u8", (width,)), *numbers])
 
 
 @dataclass(frozen=True)
 class TokenSets:
-    """Lines, each with its distinct token hashes, the rarest first."""
+    """Lines, each with its distinct token hashes, in an order that is the same for all lines."""
 
     doc: np.ndarray
     line: np.ndarray
     offsets: np.ndarray
     tokens: np.ndarray
 
-    def bitmaps(self, chosen: np.ndarray, width: int) -> np.ndarray:
-        sizes = np.diff(self.offsets)[chosen]
-        bits = (self.tokens[ranges(self.offsets[chosen], sizes)] >> 32).astype(np.int64)
-        counts = np.zeros(64 * width * len(chosen), np.uint8)
-        np.add.at(counts, 64 * width * owners_of(sizes) + (bits & 64 * width - 1), np.uint8(1))
-        return np.packbits(counts & 1).view("<u8").reshape(-1, width)
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def where(self, chosen: np.ndarray) -> "TokenSets":
+        sizes = self.sizes[chosen]
+        tokens = self.tokens[ranges(self.offsets[:-1][chosen], sizes)]
+        return TokenSets(self.doc[chosen], self.line[chosen], offsets_of(sizes), tokens)
+
+    def min_hashes(self) -> np.ndarray:
+        """A few keys per line, each of two extreme tokens. Near copies nearly always share one."""
+        keys = np.zeros((len(self.doc), _BANDS), np.uint64)
+        for band, factor in enumerate(scramble(np.arange(_BANDS)) | 1):
+            shuffled = self.tokens * factor
+            for extreme in (np.minimum, np.maximum):
+                keys[:, band] += extreme.reduceat(shuffled, self.offsets[:-1])
+        return scramble(keys)
+
+    def post(self, width: int, counts: np.ndarray, tokens: np.ndarray) -> Postings:
+        """Post each line under ``counts`` of the ``tokens``, which stand for its first ones."""
+        bits = (self.tokens >> 32).astype(np.int64) & 64 * width - 1
+        parities = np.zeros(64 * width * len(self.doc), np.uint8)
+        np.add.at(parities, 64 * width * owners_of(self.sizes) + bits, np.uint8(1))
+        lines = np.zeros(len(self.doc), posting_type(width))
+        lines["bitmap"] = np.packbits(parities & 1).view("<u8").reshape(-1, width)
+        lines["doc"], lines["line"], lines["size"] = self.doc, self.line, self.sizes
+
+        entries = np.repeat(lines, counts)
+        entries["token"] = tokens & 0x7FFFFFFF
+        entries["rest"] = -ranges(-self.sizes, counts)
+        return Postings(width, entries, tokens)
 
 
 @dataclass(frozen=True)
@@ -53,35 +90,31 @@ class JaccardFilter:
         share, whole = self.threshold.as_integer_ratio()
         return -(-np.asarray(sizes, np.int64) * share // whole)
 
-    def postings(
-        self, sets: TokenSets, wanted: np.ndarray, last_only: bool
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per size class: its width, the ``wanted`` lines' prefix postings, and their token hashes.
-
-        A line also joins the classes above its own in which it could have a partner.
-        """
-        all_sizes = np.diff(sets.offsets)
-        for low, high, width in _SIZE_CLASSES:
-            fits = (all_sizes >= self.smallest_partner(low)) & (all_sizes <= high)
-            chosen = np.flatnonzero(wanted & fits)
-            sizes = all_sizes[chosen]
-            prefixes = sizes - self.smallest_partner(sizes) + 1
-            counts = np.ones_like(prefixes) if last_only else prefixes
-            places, owners = ranges(prefixes - counts, counts), owners_of(counts)
-            tokens = sets.tokens[sets.offsets[chosen][owners] + places]
-            postings = np.empty(len(places), posting_type(width))
-            postings["bitmap"] = sets.bitmaps(chosen, width)[owners]
-            postings["doc"], postings["line"] = sets.doc[chosen][owners], sets.line[chosen][owners]
-            postings["size"], postings["rest"] = sizes[owners], sizes[owners] - places
-            postings["token"] = tokens & 0x7FFFFFFF
-            yield width, postings, tokens
+    def prefix_postings(self, sets: TokenSets, wanted: np.ndarray) -> Iterator[Postings]:
+        """The prefix filter: the ``wanted`` lines under the tokens of which a partner has one."""
+        for width, members in self._size_classes(sets, wanted):
+            prefixes = members.sizes - self.smallest_partner(members.sizes) + 1
+            tokens = members.tokens[ranges(members.offsets[:-1], prefixes)]
+            yield members.post(width, prefixes, tokens)
+
+    def min_hash_postings(self, sets: TokenSets) -> Iterator[Postings]:
+        for width, members in self._size_classes(sets, True):
+            keys = members.min_hashes()
+            yield members.post(width, np.full(len(keys), _BANDS), keys.ravel())
 
     def neighbours(self, postings: np.ndarray) -> Iterator[Pairs]:
-        """Each line with the line just before it among those of its token and size."""
-        ordered = postings[np.lexsort([postings[n] for n in ("line", "doc", "size", "token")])]
-        keys = _keys(ordered["token"], ordered["size"])
-        later = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-        yield _in_order(*self._close_bitmaps(ordered, later, ordered, later - 1))
+        """Each line with the closest, by bitmap, of the few lines before it under its token."""
+        ordered = postings[np.lexsort([postings[name] for name in ("line", "doc", "token")])]
+        is_first, bitmaps = run_starts(ordered["token"]), ordered["bitmap"].copy()
+        later = searching = np.flatnonzero(~is_first)
+        closest, distances = np.zeros(len(ordered), np.int64), np.full(len(ordered), np.inf)
+        for step in range(1, _LOOK_BACK + 1):
+            differing = _differing_bits(bitmaps[searching], bitmaps[searching - step])
+            is_closer = differing < distances[searching]
+            improved = searching[is_closer]
+            closest[improved], distances[improved] = improved - step, differing[is_closer]
+            searching = searching[(differing > 0) & ~is_first[searching - step]]
+        yield _in_order(*self._close_bitmaps(ordered, later, ordered, closest[later]))
 
     def candidates(self, asking: np.ndarray, settled: np.ndarray) -> Iterator[Pairs]:
         """Each ``asking`` line with all earlier lines, of either kind, that pass the filters."""
@@ -93,24 +126,32 @@ class JaccardFilter:
         for larger, smaller in self._meetings(settled, asking):
             yield _in_order(smaller, larger)
 
-    def _size_sum_limit(self, postings: np.ndarray) -> np.ndarray:
-        """The positional filter: the largest sum of two sizes that the rest of a set can serve."""
+    def _size_classes(
+        self, sets: TokenSets, wanted: np.ndarray | bool
+    ) -> Iterator[tuple[int, TokenSets]]:
+        """A line joins its own class, and those above it in which it could have a partner."""
+        for width, (low, high) in _SIZE_CLASSES.items():
+            fits = (sets.sizes >= self.smallest_partner(low)) & (sets.sizes <= high)
+            yield width, sets.where(wanted & fits)
+
+    def _largest_partner(self, postings: np.ndarray) -> np.ndarray:
+        """The positional filter: the largest set with which the rest can overlap enough."""
         share, whole = self.threshold.as_integer_ratio()
-        return postings["rest"].astype(np.int64) * (share + whole) // share
+        return postings["rest"].astype(np.int64) * (share + whole) // share - postings["size"]
 
     def _meetings(self, larger: np.ndarray, smaller: np.ndarray) -> Iterator[Pairs]:
         """The passing pairs with a common token in which the second set is not the larger."""
-        smaller = smaller[self._size_sum_limit(smaller) >= 2 * smaller["size"]]
+        smaller = smaller[self._largest_partner(smaller) >= smaller["size"]]
         larger, smaller = (p[np.argsort(_keys(p["token"], p["size"]))] for p in (larger, smaller))
         keys = _keys(smaller["token"], smaller["size"])
         tokens, sizes = larger["token"], larger["size"]
-        largest = np.minimum(sizes, self._size_sum_limit(larger) - sizes)
+        largest = np.minimum(sizes, self._largest_partner(larger))
         starts = np.searchsorted(keys, _keys(tokens, self.smallest_partner(sizes)))
         counts = np.maximum(np.searchsorted(keys, _keys(tokens, largest), "right") - starts, 0)
         for part in chunks(counts, 2**17):
             probes = part.start + owners_of(counts[part])
             pairs = self._close_bitmaps(larger, probes, smaller, ranges(starts[part], counts[part]))
-            fits = pairs[0]["size"] + pairs[1]["size"] <= self._size_sum_limit(pairs[1])
+            fits = pairs[0]["size"] <= self._largest_partner(pairs[1])
             yield pairs[0][fits], pairs[1][fits]
 
     def _close_bitmaps(
@@ -119,11 +160,15 @@ class JaccardFilter:
         """The bitmap filter on ``left[at]`` and ``right[to]``: a differing bit takes a token."""
         share, whole = self.threshold.as_integer_ratio()
         totals = left["size"][at].astype(np.int64) + right["size"][to]
-        differing = np.bitwise_count(left["bitmap"][at] ^ right["bitmap"][to]).sum(1, np.int64)
+        differing = _differing_bits(left["bitmap"][at], right["bitmap"][to])
         close = np.flatnonzero(differing * (whole + share) <= totals * (whole - share))
         return left[at[close]], right[to[close]]
 
 
+def _differing_bits(bitmaps: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps ^ others).sum(axis=1, dtype=np.int64)
+
+
 def _keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return tokens.astype(np.int64) << 32 | sizes
 

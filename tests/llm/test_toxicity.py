@@ -44,7 +44,8 @@ def test_most_blocks_are_skipped(monkeypatch):
 
 
 def test_a_planted_insult_is_learned_and_shown(spark, generator):
-    examples = [(n, prose(generator, 40) + " Grumblewort!" * (n % 5 == 0)) for n in range(200)]
+    endings = [" You Grumblewort!", " Thank you.", "", "", ""]
+    examples = [(n, prose(generator, 40) + endings[n % 5]) for n in range(200)]
     examples += [(200, None), (201, ""), (202, "unlabelled"), examples[0]]
     labels = [(n, int(n % 5 == 0)) for n in range(202)] + [(0, 1), (1, None), (None, 1), (999, 1)]
     model = fit_toxicity(corpus(spark, examples), spark.createDataFrame(labels, LABEL))

@@ -29,6 +29,8 @@ from tillstream.workspace import stored
 
 # The value of the G statistic that chance exceeds once in 10,000 times.
 _MIN_SIGNIFICANCE = 15.14
+# With many examples, even a function word is significant if toxic texts are a little longer.
+_MIN_RATE_RATIO = 8
 _DISTANCE_FLOOR = 0.05
 _SCORES = """
     score double,
@@ -134,7 +136,7 @@ def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words that are most significantly commoner in toxic examples than in the others."""
+    """The words that are most surely many times commoner in toxic examples than in others."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -155,7 +157,9 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         + log_likelihood(toxic - toxic_holding, total - holding)
         - log_likelihood(toxic, total)
     )
-    significance = F.when(toxic_holding * total > toxic * holding, F.round(2 * gain, 6))
+    clean_holding = holding - toxic_holding
+    is_telling = toxic_holding * (total - toxic) >= _MIN_RATE_RATIO * clean_holding * toxic
+    significance = F.when(is_telling, F.round(2 * gain, 6))
     chosen = (
         map_batches(examples, count, "term string, texts bigint, toxic double")
         .groupBy("term")

@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns of ``documents`` and drop any
-others. What a stage does with nulls, ties and repeated rows is said by its operator; an empty
-table stays empty.
+others, whatever their names. Texts of any length are judged whole, nulls in columns that a stage
+does not use pass through, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared corpus_pipeline.py TABLES OUTPUT
 """
@@ -32,31 +32,46 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the stored labels does not find toxic."""
+    """Keep the documents that a model of the stored labels does not find toxic.
+
+    Null and empty texts score like any without a toxic term. Repeated rows stay or go together.
+    """
     scored = score_toxicity(docs, toxicity_model(spark, sf_dir), keep=DOCUMENT_COLUMNS)
     return scored.where(F.col("score") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, with the smallest id, of each group of near duplicates."""
+    """Keep one document, with the smallest id, of each group of near duplicates.
+
+    Null and blank texts form one group. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, unchanged, the documents of which under a twentieth repeats the benchmark."""
+    """Keep, unchanged, the documents of which under a twentieth repeats the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     found = find_contamination(docs, benchmark, keep=DOCUMENT_COLUMNS)
     return found.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten or leave out documents, so that each source gets its share of the words."""
+    """Repeat, shorten or leave out documents, so that each source gets its share of the words.
+
+    A repeat keeps its id. Null and blank texts go, null is a source, and repeated rows each count.
+    """
     mixed = mix_sources(docs.select(*DOCUMENT_COLUMNS), source_weights(docs)).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``shard`` and ``slot``, with near equal bytes in every shard."""
+    """Add each document's ``shard`` and ``slot``, with near equal bytes in every shard.
+
+    Equal texts, null ones too, share a shard. Every row gets its own slot; ties fall by id.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return sharded_documents(docs, assign_shards(docs, shards=SHARDS))
 

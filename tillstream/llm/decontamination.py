@@ -49,8 +49,10 @@ def find_contamination(
     - ``contaminated``: whether there are hits, and on at least ``min_percent`` of the words.
 
     Null and empty texts have no words, so they neither hit nor are hit. An item without an id
-    hits but is not listed. Repeated rows each get a row. A benchmark of more than
-    ``benchmark_block_bytes`` is broadcast block by block, with a pass over the corpus for each.
+    hits but is not listed. A text longer than ``shard_bytes`` is a shard of its own. The results
+    replace kept columns of the same names, repeated rows each get a row, and an empty table gives
+    none. A benchmark of more than ``benchmark_block_bytes`` is broadcast block by block, with a
+    pass over the corpus for each; an empty one hits nothing.
     """
     kept = [name for name in keep if name.lower() not in _RESULT]
     carried = list(dict.fromkeys([*kept, "text"]))

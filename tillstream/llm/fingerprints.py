@@ -38,7 +38,8 @@ def compare_versions(
     - ``likeness``: the Jaccard similarity of the paragraphs; 1 if neither has any.
     - ``cells``: the table size that sufficed. Where peeling fails, it is tried on four times more.
 
-    These columns replace kept ones of the same names. Repeated rows each get a row.
+    These columns replace kept ones of the same names. Texts of any length count whole, repeated
+    rows each get a row, and an empty table gives none.
     """
     kept = [column_named(n) for n in keep if n.lower() != "fingerprint" and n not in versions]
     texts = F.array(*map(column_named, ["text", *versions]))

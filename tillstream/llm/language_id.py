@@ -93,7 +93,9 @@ def identify_languages(
     """For every row, its ``keep`` columns, ``lang_pred`` and ``score``, from its text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    had no examples. Ties go to the first language in code point order.
+    had no examples. Ties go to the first language in code point order. Texts of any length count
+    whole. The two columns replace kept ones of those names, repeated rows each get a row, and an
+    empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(

@@ -55,7 +55,8 @@ def scan_licenses(
     - ``license``, ``coverage``: those of the best; null and 0 without one, as for a null text.
     - ``licenses``: the distinct licenses, sorted.
 
-    These replace kept columns of the same names. Repeated rows each get a row.
+    These replace kept columns of the same names. Texts of any length are scanned whole, repeated
+    rows each get a row, and an empty table gives none.
     """
     patterns = defaultdict(list)
     for template in templates:

@@ -90,7 +90,8 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gives nothing. Null and blank
     texts have size 0 and are never taken. Repeated rows count separately. The plan depends on the
-    rows and the seed, not on their order or partitioning.
+    rows and the seed, not on their order or partitioning. A long text spans as many blocks as it
+    needs, other columns of any name are left as they are, and an empty table gives an empty mix.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")

@@ -31,7 +31,8 @@ def assign_shards(
     a separator; a null text has no bytes, and so the checksum 0. Rows with the same ``group``, by
     default the same text, share a shard and have adjacent slots; null is a group. A group above
     the capacity fills a shard alone. Slots run from 0 without gaps, and repeated rows each get one.
-    Ties fall by a hash of the group and then by id, so a rerun gives the same manifest.
+    Ties fall by a hash of the group and then by id, so a rerun gives the same manifest. Other
+    columns may have any name, and an empty table gives an empty manifest.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")

@@ -41,6 +41,8 @@ def simhash_groups(
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the
     smallest id that links reach. Null and blank texts have the fingerprint 0 and link like any
     other. Repeated rows each get a row. A null id names a group only if the group has no other.
+    Texts of any length count whole, a tied bit is 0, other columns are ignored, and an empty table
+    gives no rows.
     """
     members = _members(docs.select("doc_id", "text"), shingle_words, max_distance, cell_rows)
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

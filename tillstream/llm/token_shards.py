@@ -47,7 +47,8 @@ def write_token_shards(
 
     A shard holds whole documents of about ``shard_bytes`` of text. A null text is empty, so it
     has only the end id. Rows with one id are all written, in the order of their texts, and null
-    ids come first. The tokenizer file is read here and sent to the executors.
+    ids come first. A longer text is a shard of its own, other columns are ignored, and an empty
+    table gives empty files. The tokenizer file is read here and sent to the executors.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))

@@ -117,7 +117,9 @@ def score_toxicity(
 
     ``score`` is the probability of being toxic. ``terms`` and ``evidence``, the nearest examples
     with the best first, show why. A null or empty text scores like one without any term. These
-    columns replace kept ones of the same names, and repeated rows each get a row.
+    columns replace kept ones of the same names. Texts of any length count whole, ties between
+    examples fall by their place in the index, repeated rows each get a row, and an empty table
+    gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda batch: shared.value.describe(batch["text"]), _SCORES, keep)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, spaced_words
-from tillstream.llm.arrays import chunks, count_pairs, ranges, sort_with_places
+from tillstream.llm.arrays import chunks, count_pairs, order_within, ranges, sort_with_places
 from tillstream.llm.words import NOT_ALPHABETIC, Words
 
 
@@ -28,6 +28,20 @@ def test_signs_split_words_and_any_case_folds():
     assert (ids.tolist(), vocabulary.to_pylist()) == ([0, 0, 0], ["été"])
 
 
+def test_only_equal_words_have_equal_hashes(generator):
+    texts = ["".join(generator.choices("ab\x00", k=generator.randrange(20))) for _ in range(20_000)]
+    words = Words.split(pa.array([*texts, *ODD_TEXTS]))
+    pairs = set(zip(words.values.to_pylist(), words.hashes()))
+    assert len(pairs) == len(set(words.hashes())) == len(words.encode()[1])
+    assert len(Words.split(pa.array([None, " "])).hashes()) == 0
+
+
+@pytest.mark.parametrize("step", [1, 2**60])
+def test_hashes_are_ordered_within_their_owners_by_all_bits(step):
+    hashes = np.array([3, 1, 2, 1, 0], np.uint64) * np.uint64(step)
+    assert order_within(np.array([0, 0, 0, 5, 5]), hashes).tolist() == [1, 2, 0, 4, 3]
+
+
 def test_ragged_helpers():
     assert ranges(np.array([5, 9, 2]), np.array([2, 0, 3])).tolist() == [5, 6, 2, 3, 4]
     counted = count_pairs(np.array([2, 1, 2]), np.array([7, 8, 7]))

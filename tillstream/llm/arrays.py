@@ -48,10 +48,22 @@ def sort_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = np.argsort(keys, kind="stable")
         return keys[places], places
     # Sorting plain numbers is several times faster than sorting their indexes.
-    packed = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
+    packed = keys.astype(np.int64, copy=False) << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
     return packed >> bits, packed & (1 << bits) - 1
 
 
+def order_within(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts the unsigned 64-bit ``hashes`` of each of the ascending ``owners``."""
+    bits = int(owners.max(initial=1)).bit_length()
+    # The leading bits nearly always decide, and with them one sort does instead of two.
+    order = np.argsort(owners.astype(np.uint64) << 64 - bits | hashes >> bits)
+    ordered = hashes[order]
+    is_wrong = (ordered[1:] < ordered[:-1]) & (owners[1:] == owners[:-1])
+    return np.lexsort((hashes, owners)) if is_wrong.any() else order
+
+
 def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``; a heavier element is a slice of its own."""
     totals, start = offsets_of(weights), 0
@@ -63,9 +75,10 @@ def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit numbers; the constants are those of SplitMix64."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    values = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
     return values ^ values >> 31
 
 

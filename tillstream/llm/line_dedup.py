@@ -20,11 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tillstream.llm.arrays import (
     count_pairs,
     offsets_of,
+    order_within,
     ranges,
     run_starts,
     scramble,
@@ -38,7 +38,8 @@ from tillstream.operators.joins import join_lookup, salted_join
 from tillstream.session import parallelism
 from tillstream.workspace import materialize, release_shuffles, stored
 
-_NULL_ID = 2**63 - 1
+# Rows without an id are numbered from here on, by a hash of their text.
+_NULL_IDS = 2**63 - 2**32
 _LINE_BITS = 32
 _TEXT_BYTES_PER_POSTING = 20
 _LINE, _EARLIER_LINE = ("doc", "line"), ("like_doc", "like_line")
@@ -70,16 +71,17 @@ def remove_similar_lines(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     kept = [name for name in keep if name.lower() not in _RESULT]
+    digest = F.xxhash64("text")
     numbered = docs.select(
-        F.coalesce("doc_id", F.lit(_NULL_ID)).alias("doc"),
-        F.shiftleft(F.xxhash64("text"), _LINE_BITS).alias("first_line"),
+        F.coalesce("doc_id", _NULL_IDS + F.shiftrightunsigned(digest, 32)).alias("doc"),
+        F.shiftleft(digest, _LINE_BITS).alias("first_line"),
         "text",
         F.struct(*map(column_named, kept)).alias("kept"),
     )
     matches = _matches(numbered.drop("kept"), threshold, cell_rows)
     removal = F.struct(
         _line_no("line").alias("line_no"),
-        F.nullif("like_doc", F.lit(_NULL_ID)).alias("like_doc_id"),
+        F.when(F.col("like_doc") < _NULL_IDS, F.col("like_doc")).alias("like_doc_id"),
         _line_no("like_line").alias("like_line_no"),
         "jaccard",
     )
@@ -134,7 +136,7 @@ class _Join:
     cell_rows: int
 
     def likely_pairs(self) -> tuple[DataFrame, HashCounts]:
-        """Each line with its predecessor under each of its min-hashes, and the token counts."""
+        """Each line with a close earlier one under each of its min-hashes, and the token counts."""
         filters, buckets = self.filters, self.buckets
 
         def post(batches: Batches) -> Batches:
@@ -240,22 +242,15 @@ def _lines(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return pa.record_batch(columns, [*_LINE, "text"]), offsets_of(counts)
 
 
-def _token_hashes(vocabulary: pa.Array) -> np.ndarray:
-    tokens = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-
-
 def _token_sets(lines: pa.RecordBatch, rarity: HashCounts | None = None) -> TokenSets:
     """The tokens of each line, by their hashes or, if that is known, first by their rarity."""
     words = Words.split(lines["text"])
-    ids, vocabulary = words.encode()
-    hashes = _token_hashes(vocabulary)
-    order = np.argsort(rarity[hashes].astype(np.uint64) << 56 | hashes >> 8 if rarity else hashes)
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    owners, ranks, _ = count_pairs(words.owners, ranks[ids])
-    offsets = np.searchsorted(owners, np.arange(len(lines) + 1))
-    return TokenSets(*(lines[name].to_numpy() for name in _LINE), offsets, hashes[order][ranks])
+    owners, hashes = words.owners, words.hashes()
+    ranks = rarity[hashes].astype(np.uint64) << 56 | hashes >> 8 if rarity else hashes
+    order = order_within(owners, ranks)
+    distinct = np.flatnonzero(run_starts(owners, hashes[order]))
+    offsets = np.searchsorted(distinct, words.first)
+    return TokenSets(*(lines[name].to_numpy() for name in _LINE), offsets, hashes[order[distinct]])
 
 
 def _line_hashes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:

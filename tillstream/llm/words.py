@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstream.llm.arrays import offsets_of, owners_of
+from tillstream.llm.arrays import offsets_of, owners_of, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITESPACE = b" \t\n\v\f\r"
@@ -87,6 +87,18 @@ class Words:
         folded = pc.utf8_lower(encoded.dictionary).dictionary_encode()
         return folded.indices.take(encoded.indices).to_numpy(), folded.dictionary
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the sum of a hash of every eight bytes and their place."""
+        letters, offsets = utf8_buffers(self.values)
+        eight_from = np.ndarray(len(letters), "<u8", letters.tobytes() + bytes(8), strides=1)
+        counts = np.diff(offsets) + 7 >> 3
+        first = offsets_of(counts)
+        starts = np.repeat(offsets[:-1] - 8 * first[:-1], counts) + np.arange(0, 8 * first[-1], 8)
+        to_end = (np.repeat(offsets[1:], counts) - starts).view(np.uint64)
+        parts = eight_from[starts] << 64 - 8 * np.minimum(to_end, 8)
+        sums = np.cumsum(scramble(scramble(parts) + to_end))
+        return np.diff(sums[first[1:] - 1], prepend=np.uint64(0))
+
     def char_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end, in code points of their text, of the words from ``first`` to ``last``."""
         continuations = np.flatnonzero(self._utf8 & 0xC0 == 0x80)

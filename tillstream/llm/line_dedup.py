@@ -66,7 +66,8 @@ def remove_similar_lines(
 
     These replace kept columns of the same names. Rows with equal id and text are one document and
     get the same result; other ties fall by a hash of the text. A task joins about ``cell_rows``
-    postings at a time, and commoner tokens are split over several.
+    postings at a time, and commoner tokens are split over several. Lines and texts of any length
+    count whole, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -153,7 +154,7 @@ class _Join:
             counts = blocks.where("width = 0").select("bucket", "postings").toDF("stripe", "data")
             gridded = self._with_grids(blocks.where("width > 0"))
             cells = gridded.withColumn("cell", F.pmod("salt", "columns"))
-            pairs = _pair_up(cells, lambda asking, _: filters.neighbours(asking))
+            pairs = _pair_up(cells, lambda asking, _: filters.neighbours(asking), with_digest=True)
             return pairs, HashCounts.of(counts)
 
     def open_pairs(self, settled: DataFrame, rarity: HashCounts) -> DataFrame:
@@ -213,12 +214,17 @@ def _pack(postings: Postings, buckets: int, asking: bool) -> pa.RecordBatch:
     return _blocks(postings.width, asking, numbers[bounds[:-1]], np.diff(bounds), packed)
 
 
-def _pair_up(blocks: DataFrame, find: Callable[..., Iterator[Pairs]]) -> DataFrame:
-    """The distinct pairs that ``find`` makes of each cell's asking and other postings."""
+def _pair_up(
+    blocks: DataFrame, find: Callable[..., Iterator[Pairs]], with_digest: bool = False
+) -> DataFrame:
+    """The distinct pairs that ``find`` makes of each cell's asking and other postings.
+
+    A pair ``is_copy`` if its postings carry equal 64-bit digests of their sets of words.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell = pa.Table.from_batches(batches)
-        kind = posting_type(cell["width"][0].as_py())
+        kind = posting_type(cell["width"][0].as_py(), with_digest)
         sides = (
             np.frombuffer(b"".join(cell["postings"].filter(mask).to_pylist()), kind)
             for mask in (cell["asking"], pc.invert(cell["asking"]))
@@ -226,11 +232,13 @@ def _pair_up(blocks: DataFrame, find: Callable[..., Iterator[Pairs]]) -> DataFra
         for later, earlier in find(*sides):
             if len(later):
                 columns = [side[name].copy() for side in (later, earlier) for name in _LINE]
-                yield pa.record_batch(columns, [*_LINE, *_EARLIER_LINE])
+                is_copy = with_digest and later["digest"] == earlier["digest"]
+                columns.append(np.full(len(later), is_copy))
+                yield pa.record_batch(columns, [*_LINE, *_EARLIER_LINE, "is_copy"])
 
     cell = ["width", "bucket", "cell"]
     cells = blocks.select(*cell, "asking", "postings").groupBy(*cell)
-    return materialize(cells.applyInArrow(meet, _PAIRS).distinct())
+    return materialize(cells.applyInArrow(meet, f"{_PAIRS}, is_copy boolean").distinct())
 
 
 def _lines(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -259,7 +267,9 @@ def _line_hashes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each line, its earliest candidate that is really similar."""
+    """For each line, its earliest candidate that is really similar. Copies need no text."""
+    copies = candidates.where("is_copy").select(*_LINE, *_EARLIER_LINE, F.lit(1.0))
+    candidates = candidates.where("NOT is_copy").drop("is_copy")
 
     def mark(batches: Batches) -> Batches:
         tally = Tally()
@@ -289,7 +299,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
         earlier = lines.toDF(*_EARLIER_LINE, "like_text")
         pairs = salted_join(candidates, earlier, _EARLIER_LINE, spread=_LINE)
         pairs = salted_join(pairs, lines, _LINE, spread=_EARLIER_LINE)
-        similar = map_batches(pairs, compare, f"{_PAIRS}, jaccard double")
+        similar = map_batches(pairs, compare, f"{_PAIRS}, jaccard double").union(copies)
         earliest = F.min(F.struct(*_EARLIER_LINE, "jaccard")).alias("match")
         matches = materialize(similar.groupBy(*_LINE).agg(earliest).select(*_LINE, "match.*"))
     release_shuffles(texts.sparkSession)

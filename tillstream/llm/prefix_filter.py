@@ -32,11 +32,11 @@ class Postings(NamedTuple):
     tokens: np.ndarray
 
 
-def posting_type(width: int) -> np.dtype:
+def posting_type(width: int, with_digest: bool = False) -> np.dtype:
     """A token of a line, with the line's size and the ``rest`` of its tokens from this one on."""
     count = np.min_scalar_type(_SIZE_CLASSES[width][1])
     numbers = [("doc", "<i8"), ("line", "<i8"), ("token", "<i4"), ("size", count), ("rest", count)]
-    return np.dtype([("bitmap", "<u8", (width,)), *numbers])
+    return np.dtype([("bitmap", "<u8", (width,)), *numbers, *[("digest", "<u8")] * with_digest])
 
 
 @dataclass(frozen=True)
@@ -66,14 +66,18 @@ class TokenSets:
                 keys[:, band] += extreme.reduceat(shuffled, self.offsets[:-1])
         return scramble(keys)
 
-    def post(self, width: int, counts: np.ndarray, tokens: np.ndarray) -> Postings:
+    def post(
+        self, width: int, counts: np.ndarray, tokens: np.ndarray, with_digest: bool = False
+    ) -> Postings:
         """Post each line under ``counts`` of the ``tokens``, which stand for its first ones."""
         bits = (self.tokens >> 32).astype(np.int64) & 64 * width - 1
         parities = np.zeros(64 * width * len(self.doc), np.uint8)
         np.add.at(parities, 64 * width * owners_of(self.sizes) + bits, np.uint8(1))
-        lines = np.zeros(len(self.doc), posting_type(width))
+        lines = np.zeros(len(self.doc), posting_type(width, with_digest))
         lines["bitmap"] = np.packbits(parities & 1).view("<u8").reshape(-1, width)
         lines["doc"], lines["line"], lines["size"] = self.doc, self.line, self.sizes
+        if with_digest:
+            lines["digest"] = np.add.reduceat(scramble(self.tokens), self.offsets[:-1])
 
         entries = np.repeat(lines, counts)
         entries["token"] = tokens & 0x7FFFFFFF
@@ -100,7 +104,7 @@ class JaccardFilter:
     def min_hash_postings(self, sets: TokenSets) -> Iterator[Postings]:
         for width, members in self._size_classes(sets, True):
             keys = members.min_hashes()
-            yield members.post(width, np.full(len(keys), _BANDS), keys.ravel())
+            yield members.post(width, np.full(len(keys), _BANDS), keys.ravel(), with_digest=True)
 
     def neighbours(self, postings: np.ndarray) -> Iterator[Pairs]:
         """Each line with the closest, by bitmap, of the few lines before it under its token."""

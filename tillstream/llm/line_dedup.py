@@ -177,6 +177,8 @@ class _Join:
         state = F.when(F.col("jaccard") == 1, _COPY).otherwise(_SETTLED)
         marked = _with_matches(self.texts, settled, F.struct(_line_no("line"), state))
         with stored(map_batches(marked, post, _BLOCKS)) as blocks:
+            gridded = self._with_grids(blocks)
+            # Spark holds on to its latest job for a moment, so the texts' shuffle is freed here.
             release_shuffles(spark)
             # An asking block visits a row of its bucket's grid, and so crosses every column.
             rows, columns = F.col("rows"), F.col("columns")
@@ -184,7 +186,7 @@ class _Join:
             row = F.when(F.col("asking"), F.sequence(row_start, row_start + columns - 1))
             column = F.sequence(F.pmod("salt", columns), rows * columns - 1, columns)
             visits = F.explode(F.coalesce(F.array_union(row, column), column))
-            return _pair_up(self._with_grids(blocks).withColumn("cell", visits), filters.candidates)
+            return _pair_up(gridded.withColumn("cell", visits), filters.candidates)
 
     def _with_grids(self, blocks: DataFrame) -> DataFrame:
         """Add the ``rows`` and ``columns`` into which a bucket is cut, and a ``salt`` to choose."""

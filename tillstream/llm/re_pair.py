@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from tillstream.llm.arrays import offsets_of, run_starts, scramble, sort_with_places
+from tillstream.llm.arrays import offsets_of, owners_of, run_starts, scramble, sort_with_places
 
 _HEADER = struct.Struct("<BQ")
 _TIE_BITS = 20
@@ -40,7 +40,8 @@ class Grammar:
             pairs, places, numbers = _replacements(sequence[:-1] << bits | sequence[1:], min_count)
             rules.append(np.column_stack([pairs >> bits, pairs & (1 << bits) - 1]))
             sequence[places] = len(lengths) + numbers
-            sequence = np.delete(sequence, places + 1)
+            sequence[places + 1] = -1
+            sequence = sequence.compress(sequence >= 0)
             lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1))
             if len(places) <= _MIN_SAVING * len(sequence):
                 break
@@ -83,23 +84,22 @@ def unpack_bits(packed: bytes) -> np.ndarray:
 
 def _replacements(pairs: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs that get a rule, the places to replace, and the number of the rule at each."""
-    distinct, counts, places = _grouped(pairs)
+    ordered, places = sort_with_places(pairs)
+    starts = np.flatnonzero(run_starts(ordered))
+    counts = np.diff(starts, append=len(pairs))
+    is_frequent = counts >= min_count
+    places = places[np.repeat(is_frequent, counts)]
+    distinct, counts = ordered[starts[is_frequent]], counts[is_frequent]
+
     ties = (scramble(distinct) >> 64 - _TIE_BITS).astype(np.int64)
     priority = np.zeros(len(pairs) + 2, np.int64)
     priority[1:-1][places] = np.repeat((counts << _TIE_BITS | ties) << 1, counts)
     # In a run of one symbol, every other pair wins.
     priority[1::2] += 1
-    winners = np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]))
+    wins = (priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:])
 
-    distinct, counts, places = _grouped(pairs[winners])
-    is_frequent = counts >= min_count
-    places = winners[places[np.repeat(is_frequent, counts)]]
-    numbers = np.repeat(np.arange(is_frequent.sum()), counts[is_frequent])
-    return distinct[is_frequent], places, numbers
-
-
-def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values, their counts, and the places of all values in that order."""
-    ordered, places = sort_with_places(values)
-    starts = np.flatnonzero(run_starts(ordered))
-    return ordered[starts], np.diff(starts, append=len(values)), places
+    winners = np.flatnonzero(wins[places])
+    counts = np.diff(np.searchsorted(winners, offsets_of(counts)))
+    has_rule = counts >= min_count
+    replaced = places[winners[np.repeat(has_rule, counts)]]
+    return distinct[has_rule], replaced, owners_of(counts[has_rule])

@@ -13,8 +13,6 @@ from tillstream.sinks.streams import AVAILABLE_NOW, StreamRun
 LOW_OVERHEAD = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

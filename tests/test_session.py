@@ -11,6 +11,11 @@ def test_batch_sizes_take_units(spark, configure, text, size):
     assert batch_bytes(spark) == size
 
 
+def test_a_session_has_the_planning_defaults_unless_it_is_given_others(spark):
+    assert spark.conf.get("spark.sql.artifact.isolation.enabled") == "false"
+    assert spark.conf.get("spark.sql.codegen.cache.maxEntries") == "5000"
+
+
 def test_a_senseless_size_is_an_error(spark, configure):
     configure(BATCH_BYTES_SETTING, "plenty")
     with pytest.raises(ValueError, match="plenty"):

@@ -1,25 +1,44 @@
 """Session set-up, and the settings that the jobs read from a session."""
 
+import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
+# A stream plans the same jobs in every batch. With one class loader and a larger cache their code
+# is compiled once, and without a record of call sites their plans take fewer calls to the JVM.
+_PLANNING_DEFAULTS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tillstream",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session. Whatever is not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Get or create a session from ``settings``, then those of ``spark-submit``, then defaults."""
+    submitted = _submitted_settings()
+    defaults = {key: submitted.get(key, value) for key, value in _PLANNING_DEFAULTS.items()}
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _submitted_settings() -> SparkConf:
+    """``spark-submit`` starts the JVM first, and its settings are seen once Python is connected."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    return SparkConf()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings for which the session has no value of its own."""

@@ -55,6 +55,23 @@ def test_the_filters_reject_no_similar_pair(generator, threshold):
     assert len(found) < len(pairs) / 5
 
 
+def test_each_copy_finds_an_earlier_one_and_lone_lines_find_none():
+    sets = [range(10), range(20, 30), range(10), range(40, 50), range(10)]
+    numbers, filters = np.arange(len(sets)), JaccardFilter(Fraction(4, 5))
+    lines = TokenSets(numbers, numbers, offsets_of([10] * 5), scramble(np.concatenate(sets)))
+
+    def neighbours(chosen: np.ndarray) -> set[tuple[int, int]]:
+        return {
+            pair
+            for postings in filters.min_hash_postings(lines.where(chosen))
+            for later, earlier in filters.neighbours(postings.entries)
+            for pair in zip(later["doc"], earlier["doc"])
+        }
+
+    assert neighbours(numbers >= 0) == {(2, 0), (4, 2)}
+    assert neighbours(numbers < 2) == set()
+
+
 def test_exactly_the_lines_with_an_earlier_match_go(spark, as_if_large, generator):
     sets = variants(generator, [1, 3, 5, 5, 10, 10, 20, 64, 170, 1_000], 14)
     lines = [" ".join(f"{generator.choice('wW')}{n}" for n in words) for words in sets] + ["", " "]

@@ -56,9 +56,9 @@ def sort_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def order_within(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The order that sorts the unsigned 64-bit ``hashes`` of each of the ascending ``owners``."""
-    bits = int(owners.max(initial=1)).bit_length()
+    bits = 63 - int(owners.max(initial=1)).bit_length() - len(owners).bit_length()
     # The leading bits nearly always decide, and with them one sort does instead of two.
-    order = np.argsort(owners.astype(np.uint64) << 64 - bits | hashes >> bits)
+    _, order = sort_with_places(owners << bits | (hashes >> 64 - bits).view(np.int64))
     ordered = hashes[order]
     is_wrong = (ordered[1:] < ordered[:-1]) & (owners[1:] == owners[:-1])
     return np.lexsort((hashes, owners)) if is_wrong.any() else order

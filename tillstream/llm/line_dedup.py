@@ -42,6 +42,8 @@ from tillstream.workspace import materialize, release_shuffles, stored
 _NULL_IDS = 2**63 - 2**32
 _LINE_BITS = 32
 _TEXT_BYTES_PER_POSTING = 20
+# The words of this much text are hashed and sorted within the processor's cache.
+_CACHE_BYTES = 2**18
 _LINE, _EARLIER_LINE = ("doc", "line"), ("like_doc", "like_line")
 _PAIRS = "doc bigint, line bigint, like_doc bigint, like_line bigint"
 _BLOCKS = "width bigint, bucket bigint, asking boolean, size bigint, postings binary"
@@ -254,13 +256,18 @@ def _lines(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
 
 def _token_sets(lines: pa.RecordBatch, rarity: HashCounts | None = None) -> TokenSets:
     """The tokens of each line, by their hashes or, if that is known, first by their rarity."""
-    words = Words.split(lines["text"])
+    parts = (_distinct_tokens(part["text"], rarity) for part in text_slices([lines], _CACHE_BYTES))
+    sizes, tokens = map(np.concatenate, zip(*parts))
+    return TokenSets(*(lines[name].to_numpy() for name in _LINE), offsets_of(sizes), tokens)
+
+
+def _distinct_tokens(lines: pa.Array, rarity: HashCounts | None) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.split(lines)
     owners, hashes = words.owners, words.hashes()
     ranks = rarity[hashes].astype(np.uint64) << 56 | hashes >> 8 if rarity else hashes
-    order = order_within(owners, ranks)
-    distinct = np.flatnonzero(run_starts(owners, hashes[order]))
-    offsets = np.searchsorted(distinct, words.first)
-    return TokenSets(*(lines[name].to_numpy() for name in _LINE), offsets, hashes[order[distinct]])
+    ordered = hashes[order_within(owners, ranks)]
+    distinct = np.flatnonzero(run_starts(owners, ordered))
+    return np.diff(np.searchsorted(distinct, words.first)), ordered[distinct]
 
 
 def _line_hashes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:

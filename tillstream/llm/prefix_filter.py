@@ -10,11 +10,19 @@ dissimilar pair has to leave its task. No filter ever rejects a similar pair.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from tillstream.llm.arrays import chunks, offsets_of, owners_of, ranges, run_starts, scramble
+from tillstream.llm.arrays import (
+    chunks,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    scramble,
+    sort_with_places,
+)
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -22,6 +30,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 _SIZE_CLASSES = {1: (1, 64), 2: (65, 180), 4: (181, 420), 16: (421, 2_000), 64: (2_001, 2**31)}
 _BANDS = 4
 _LOOK_BACK = 24
+_PAIRS_AT_ONCE = 2**15
 
 
 class Postings(NamedTuple):
@@ -39,6 +48,21 @@ def posting_type(width: int, with_digest: bool = False) -> np.dtype:
     return np.dtype([("bitmap", "<u8", (width,)), *numbers, *[("digest", "<u8")] * with_digest])
 
 
+class _Bitmaps:
+    """The bitmaps and sizes of postings as plain arrays, which are much faster to pick from."""
+
+    def __init__(self, postings: np.ndarray):
+        self.postings = postings
+        self.sizes = postings["size"].astype(np.int64)
+        self._words = np.ascontiguousarray(postings["bitmap"].T)
+
+    def differing_bits(self, at: np.ndarray, others: Self, to: np.ndarray) -> np.ndarray:
+        differing = np.zeros(len(at), np.int64)
+        for words, other_words in zip(self._words, others._words):
+            differing += np.bitwise_count(words.take(at) ^ other_words.take(to))
+        return differing
+
+
 @dataclass(frozen=True)
 class TokenSets:
     """Lines, each with its distinct token hashes, in an order that is the same for all lines."""
@@ -108,20 +132,25 @@ class JaccardFilter:
 
     def neighbours(self, postings: np.ndarray) -> Iterator[Pairs]:
         """Each line with the closest, by bitmap, of the few lines before it under its token."""
-        ordered = postings[np.lexsort([postings[name] for name in ("line", "doc", "token")])]
-        is_first, bitmaps = run_starts(ordered["token"]), ordered["bitmap"].copy()
+        tokens, places = sort_with_places(postings["token"])
+        is_first = run_starts(tokens)
+        # Most lines are alone under their token, and need not be put in order.
+        shared = postings.take(places[~(is_first & np.roll(is_first, -1))])
+        ordered = shared.take(np.lexsort([shared[name] for name in ("line", "doc", "token")]))
+        is_first, bitmaps = run_starts(ordered["token"]), _Bitmaps(ordered)
         later = searching = np.flatnonzero(~is_first)
         closest, distances = np.zeros(len(ordered), np.int64), np.full(len(ordered), np.inf)
         for step in range(1, _LOOK_BACK + 1):
-            differing = _differing_bits(bitmaps[searching], bitmaps[searching - step])
+            differing = bitmaps.differing_bits(searching, bitmaps, searching - step)
             is_closer = differing < distances[searching]
             improved = searching[is_closer]
             closest[improved], distances[improved] = improved - step, differing[is_closer]
             searching = searching[(differing > 0) & ~is_first[searching - step]]
-        yield _in_order(*self._close_bitmaps(ordered, later, ordered, closest[later]))
+        yield _in_order(*self._close_bitmaps(bitmaps, later, bitmaps, closest[later]))
 
     def candidates(self, asking: np.ndarray, settled: np.ndarray) -> Iterator[Pairs]:
         """Each ``asking`` line with all earlier lines, of either kind, that pass the filters."""
+        asking, settled = map(_by_token_and_size, (asking, settled))
         for larger, smaller in self._meetings(asking, asking):
             yield _in_order(larger, smaller)
             yield _in_order(smaller, larger)
@@ -144,33 +173,33 @@ class JaccardFilter:
         return postings["rest"].astype(np.int64) * (share + whole) // share - postings["size"]
 
     def _meetings(self, larger: np.ndarray, smaller: np.ndarray) -> Iterator[Pairs]:
-        """The passing pairs with a common token in which the second set is not the larger."""
-        smaller = smaller[self._largest_partner(smaller) >= smaller["size"]]
-        larger, smaller = (p[np.argsort(_keys(p["token"], p["size"]))] for p in (larger, smaller))
+        """The passing pairs of two sorted sides in which the second set is not the larger."""
+        smaller = smaller.compress(self._largest_partner(smaller) >= smaller["size"])
         keys = _keys(smaller["token"], smaller["size"])
         tokens, sizes = larger["token"], larger["size"]
         largest = np.minimum(sizes, self._largest_partner(larger))
         starts = np.searchsorted(keys, _keys(tokens, self.smallest_partner(sizes)))
         counts = np.maximum(np.searchsorted(keys, _keys(tokens, largest), "right") - starts, 0)
-        for part in chunks(counts, 2**17):
+        left, right = _Bitmaps(larger), _Bitmaps(smaller)
+        for part in chunks(counts, _PAIRS_AT_ONCE):
             probes = part.start + owners_of(counts[part])
-            pairs = self._close_bitmaps(larger, probes, smaller, ranges(starts[part], counts[part]))
+            pairs = self._close_bitmaps(left, probes, right, ranges(starts[part], counts[part]))
             fits = pairs[0]["size"] <= self._largest_partner(pairs[1])
-            yield pairs[0][fits], pairs[1][fits]
+            yield pairs[0].compress(fits), pairs[1].compress(fits)
 
     def _close_bitmaps(
-        self, left: np.ndarray, at: np.ndarray, right: np.ndarray, to: np.ndarray
+        self, left: _Bitmaps, at: np.ndarray, right: _Bitmaps, to: np.ndarray
     ) -> Pairs:
         """The bitmap filter on ``left[at]`` and ``right[to]``: a differing bit takes a token."""
         share, whole = self.threshold.as_integer_ratio()
-        totals = left["size"][at].astype(np.int64) + right["size"][to]
-        differing = _differing_bits(left["bitmap"][at], right["bitmap"][to])
+        totals = left.sizes.take(at) + right.sizes.take(to)
+        differing = left.differing_bits(at, right, to)
         close = np.flatnonzero(differing * (whole + share) <= totals * (whole - share))
-        return left[at[close]], right[to[close]]
+        return left.postings.take(at[close]), right.postings.take(to[close])
 
 
-def _differing_bits(bitmaps: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bitmaps ^ others).sum(axis=1, dtype=np.int64)
+def _by_token_and_size(postings: np.ndarray) -> np.ndarray:
+    return postings.take(np.argsort(_keys(postings["token"], postings["size"])))
 
 
 def _keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -181,4 +210,4 @@ def _in_order(later: np.ndarray, earlier: np.ndarray) -> Pairs:
     """The pairs in which the first line really is the later one."""
     same_doc = later["doc"] == earlier["doc"]
     is_later = np.where(same_doc, later["line"] > earlier["line"], later["doc"] > earlier["doc"])
-    return later[is_later], earlier[is_later]
+    return later.compress(is_later), earlier.compress(is_later)

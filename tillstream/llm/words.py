@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstream.llm.arrays import offsets_of, owners_of, scramble
+from tillstream.llm.arrays import offsets_of, owners_of, ranges, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITESPACE = b" \t\n\v\f\r"
@@ -22,6 +22,8 @@ _SIGN_BLOCKS = (
     (0xE3, 0x80, 0x80, 3),
     (0xF0, 0x9F, 0x9F, 4),
 )
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_PLACE_FACTOR = scramble(np.arange(1))[0]
 
 
 def utf8_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +93,19 @@ class Words:
         """A 64-bit hash of each word: the sum of a hash of every eight bytes and their place."""
         letters, offsets = utf8_buffers(self.values)
         eight_from = np.ndarray(len(letters), "<u8", letters.tobytes() + bytes(8), strides=1)
-        counts = np.diff(offsets) + 7 >> 3
-        first = offsets_of(counts)
-        starts = np.repeat(offsets[:-1] - 8 * first[:-1], counts) + np.arange(0, 8 * first[-1], 8)
-        to_end = (np.repeat(offsets[1:], counts) - starts).view(np.uint64)
-        parts = eight_from[starts] << 64 - 8 * np.minimum(to_end, 8)
-        sums = np.cumsum(scramble(scramble(parts) + to_end))
-        return np.diff(sums[first[1:] - 1], prepend=np.uint64(0))
+
+        def parts(starts: np.ndarray, to_end: np.ndarray) -> np.ndarray:
+            eights = eight_from[starts] & _LOW_BYTES.take(to_end, mode="clip")
+            return scramble(eights + to_end.view(np.uint64) * _PLACE_FACTOR)
+
+        lengths = np.diff(offsets)
+        hashes = parts(offsets[:-1], lengths)
+        # Most words end within their first eight bytes.
+        long = np.flatnonzero(lengths > 8)
+        counts = lengths[long] - 1 >> 3
+        words, skipped = np.repeat(long, counts), 8 * ranges(1, counts)
+        np.add.at(hashes, words, parts(offsets[words] + skipped, lengths[words] - skipped))
+        return hashes
 
     def char_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end, in code points of their text, of the words from ``first`` to ``last``."""

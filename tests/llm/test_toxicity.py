@@ -8,7 +8,7 @@ from tests.builders import bag
 from tests.llm.corpora import corpus, prose, with_odd_rows
 from tillstream.llm.arrays import offsets_of
 from tillstream.llm.block_max import BlockMaxIndex, Vectors
-from tillstream.llm.queries import toxicity_scores
+from tillstream.llm.queries import TOXIC_FROM, toxicity_scores
 from tillstream.llm.toxicity import fit_toxicity, score_toxicity
 
 LABEL = "doc_id bigint, toxic int"
@@ -35,6 +35,17 @@ def test_search_is_exact_with_ties_to_the_lower_id(size, k):
     assert cosines == pytest.approx(np.take_along_axis(products, ids, axis=1), abs=1e-10)
 
 
+def test_search_is_exact_over_a_large_vocabulary():
+    numbers = np.random.default_rng(3)
+    dense = numbers.random((450, 9_000)) * (numbers.random((450, 9_000)) < 30 / np.arange(1, 9_001))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    indexed, queries = dense[:400], dense[400:]
+    ids, cosines = BlockMaxIndex(sparse(indexed), 9_000, block_size=2).search(sparse(queries), 9)
+    products = queries @ indexed.T
+    assert (ids == np.argsort(-products, axis=1)[:, :9]).all()
+    assert cosines == pytest.approx(np.take_along_axis(products, ids, axis=1), abs=1e-10)
+
+
 def test_most_blocks_are_skipped(monkeypatch):
     index, scored = BlockMaxIndex(sparse(random_vectors(1_600, 1)), 40, block_size=16), []
     score_block = index._score_block
@@ -49,7 +60,8 @@ def test_a_planted_insult_is_learned_and_shown(spark, generator):
     examples += [(200, None), (201, ""), (202, "unlabelled"), examples[0]]
     labels = [(n, int(n % 5 == 0)) for n in range(202)] + [(0, 1), (1, None), (None, 1), (999, 1)]
     model = fit_toxicity(corpus(spark, examples), spark.createDataFrame(labels, LABEL))
-    assert model.weights.terms.to_pylist() == ["grumblewort"]
+    words = {word.strip(".!") for _, text in examples[:200] for word in text.lower().split()}
+    assert model.weights.terms.to_pylist() == sorted(words)
 
     toxic = [f"{prose(generator, 30)} “GRUMBLEWORT”", prose(generator, 90_000) + " grumblewort" * 9]
     rows = with_odd_rows([*toxic, prose(generator, 40)])
@@ -63,6 +75,23 @@ def test_a_planted_insult_is_learned_and_shown(spark, generator):
         assert [example.doc_id % 5 == 0 for example in row.evidence] == [is_toxic] * 9
 
 
+def test_insults_of_a_single_example_are_caught(spark, generator):
+    insults = ["blatherskog", "murkwump", "snivelgrub", "zorchling"]
+    rare = " ".join([prose(generator, 40), *insults])
+    examples = [(n, prose(generator, 40) + " grumblewort" * (n % 10 == 0)) for n in range(300)]
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(301)], LABEL)
+    model = fit_toxicity(corpus(spark, [*examples, (300, rare)]), labels)
+
+    texts = [rare, " ".join([*insults, prose(generator, 40), "unheard"]), prose(generator, 40)]
+    scored = score_toxicity(corpus(spark, list(enumerate(texts))), model)
+    copy, reworded, harmless = sorted(scored.collect())
+    for row in copy, reworded:
+        assert row.score >= TOXIC_FROM
+        assert (sorted(row.terms), row.evidence[0].doc_id) == (insults, 300)
+    assert copy.evidence[0].similarity == pytest.approx(1) and copy.evidence[1].similarity < 0.9
+    assert harmless.score < 0.1
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 1 / 3), ([(1, 1), (2, 0)], 0.5)])
 def test_too_few_labels_give_the_base_rate(spark, labels, score):
     docs = corpus(spark, [(1, "some words"), (2, "other words")])

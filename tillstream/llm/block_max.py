@@ -1,16 +1,27 @@
 """Exact nearest neighbours among sparse vectors, through a block-max inverted index."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from tillstream.llm.arrays import chunks, offsets_of, owners_of, ranges, sort_with_places
+from tillstream.llm.arrays import (
+    chunks,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    sort_with_places,
+)
 
 # A hit is one number, its rounded similarity above its inverted id, so that ties are well defined.
 _ID_BITS = 24
 _ID_MASK = 2**_ID_BITS - 1
 _SCALE = 2.0**38
-_QUERY_TERMS_AT_ONCE = 8192
+_QUERIES_AT_ONCE = 2048
+_QUERIES_BOUNDED_AT_ONCE = 128
+# The maxima of this many of the commonest terms are a matrix, and those of all others are lists.
+_MATRIX_TERMS = 3072
 
 
 class Vectors(NamedTuple):
@@ -30,6 +41,23 @@ class Vectors(NamedTuple):
         return Vectors(offsets_of(sizes), self.terms[entries], self.weights[entries])
 
 
+class _Block(NamedTuple):
+    """The posting list of each of a block's ascending ``terms``."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
+    members: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: Vectors) -> "_Block":
+        terms, order = sort_with_places(vectors.terms)
+        starts = np.flatnonzero(run_starts(terms))
+        offsets = np.append(starts, len(terms)).astype(np.int32)
+        members = owners_of(vectors.sizes)[order].astype(np.min_scalar_type(len(vectors.sizes)))
+        return cls(terms[starts].astype(np.int32), offsets, members, vectors.weights[order])
+
+
 class BlockMaxIndex:
     """Posting lists cut into blocks of ids, with each term's largest weight in each block.
 
@@ -38,47 +66,88 @@ class BlockMaxIndex:
     using block-max indexes"). Bounds are tighter when similar vectors have adjacent ids.
     """
 
-    def __init__(self, vectors: Vectors, terms: int, block_size: int = 64):
-        self.size, self._block_size = len(vectors.sizes), block_size
-        self._blocks = -(-self.size // block_size)
-        blocks, members = np.divmod(owners_of(vectors.sizes), block_size)
-        lists, order = sort_with_places(vectors.terms * self._blocks + blocks)
-        self._members, self._weights = members[order].astype(np.int32), vectors.weights[order]
-        self._offsets = np.searchsorted(lists, np.arange(terms * self._blocks + 1))
-        self._maxima = np.zeros((terms, self._blocks))
-        np.maximum.at(self._maxima.ravel(), lists, self._weights)
+    def __init__(self, vectors: Vectors | Iterable[Vectors], terms: int, block_size: int = 64):
+        """``vectors`` may come in parts, so that they need not all be in memory at once."""
+        self._blocks, self._first_ids = [], [0]
+        for part in [vectors] if isinstance(vectors, Vectors) else vectors:
+            for rows in chunks(np.ones_like(part.sizes), block_size):
+                self._blocks.append(_Block.of(part.take(np.arange(rows.start, rows.stop))))
+                self._first_ids.append(self._first_ids[-1] + rows.stop - rows.start)
+        self.size = self._first_ids[-1]
+        self._store_maxima(terms)
+
+    def _store_maxima(self, terms: int) -> None:
+        spread = np.zeros(terms, np.int64)
+        for block in self._blocks:
+            spread[block.terms] += 1
+        common = np.argsort(-spread, kind="stable")[:_MATRIX_TERMS]
+        self._matrix_rows = np.full(terms, -1, np.int32)
+        self._matrix_rows[common] = np.arange(len(common))
+        self._matrix = np.zeros((len(common), len(self._blocks)))
+        spread[common] = 0
+        self._offsets = offsets_of(spread)
+        self._holders = np.zeros(self._offsets[-1], np.min_scalar_type(len(self._blocks)))
+        self._maxima = np.zeros(self._offsets[-1])
+        free = self._offsets[:-1].copy()
+        for number, block in enumerate(self._blocks):
+            maxima = np.maximum.reduceat(block.weights, block.offsets[:-1])
+            rows = self._matrix_rows[block.terms]
+            self._matrix[rows[rows >= 0], number] = maxima[rows >= 0]
+            rare = block.terms[rows < 0]
+            self._holders[free[rare]], self._maxima[free[rare]] = number, maxima[rows < 0]
+            free[rare] += 1
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``k`` nearest to each query, best first; ties go to lower ids."""
         best = np.full((len(queries.sizes), min(k, self.size)), -1)
-        for part in chunks(queries.sizes, _QUERY_TERMS_AT_ONCE) if self.size else ():
+        for part in chunks(np.ones_like(queries.sizes), _QUERIES_AT_ONCE) if self.size else ():
             self._fill(best[part], queries.take(np.arange(part.start, part.stop)))
         best = best[:, ::-1]
         return _ID_MASK - (best & _ID_MASK), (best >> _ID_BITS) / _SCALE
 
     def _fill(self, best: np.ndarray, queries: Vectors) -> None:
-        products = queries.weights[:, None] * self._maxima[queries.terms]
-        bounds = np.ceil(_SCALE * np.add.reduceat(products, queries.offsets[:-1]))
+        parts = chunks(np.ones_like(queries.sizes), _QUERIES_BOUNDED_AT_ONCE)
+        bounds = [self._bounds(queries.take(np.arange(part.start, part.stop))) for part in parts]
+        bounds = np.ceil(_SCALE * np.vstack(bounds))
+        slots = np.full(len(self._matrix_rows), -1, np.int32)
         # Each query starts with its most promising block, to have a high threshold early.
         first = bounds.argmax(axis=1)
         for block in np.unique(first):
-            self._score_block(best, queries, np.flatnonzero(first == block), block)
-        for block in range(self._blocks):
+            self._score_block(best, queries, np.flatnonzero(first == block), block, slots)
+        for block in np.argsort(-bounds.sum(axis=0)):
             may_improve = (bounds[:, block] >= best[:, 0] >> _ID_BITS) & (first != block)
             if may_improve.any():
-                self._score_block(best, queries, np.flatnonzero(may_improve), block)
+                self._score_block(best, queries, np.flatnonzero(may_improve), block, slots)
+
+    def _bounds(self, queries: Vectors) -> np.ndarray:
+        """For each query and block, a cosine that no member of the block exceeds."""
+        owners, rows = owners_of(queries.sizes), self._matrix_rows[queries.terms]
+        common = np.zeros((len(queries.sizes), len(self._matrix)))
+        common[owners[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
+        bounds = common @ self._matrix
+        starts = self._offsets[queries.terms]
+        lengths = self._offsets[queries.terms + 1] - starts
+        entries = ranges(starts, lengths)
+        cells = np.repeat(owners * len(self._blocks), lengths) + self._holders[entries]
+        products = np.repeat(queries.weights, lengths) * self._maxima[entries]
+        return bounds + np.bincount(cells, products, bounds.size).reshape(bounds.shape)
 
     def _score_block(
-        self, best: np.ndarray, queries: Vectors, rows: np.ndarray, block: int
+        self, best: np.ndarray, queries: Vectors, rows: np.ndarray, block: int, slots: np.ndarray
     ) -> None:
-        ids = np.arange(block * self._block_size, min((block + 1) * self._block_size, self.size))
-        asking = queries.take(rows)
-        lists = asking.terms * self._blocks + block
-        starts = self._offsets[lists]
-        lengths = self._offsets[lists + 1] - starts
+        """Merge a block into the best hits of ``rows``. ``slots`` is scratch space, all -1."""
+        ids = np.arange(self._first_ids[block], self._first_ids[block + 1])
+        asking, held = queries.take(rows), self._blocks[block]
+        slots[held.terms] = np.arange(len(held.terms))
+        lists = slots.take(asking.terms)
+        slots[held.terms] = -1
+        shared = np.flatnonzero(lists >= 0)
+        lists, owners = lists[shared], owners_of(asking.sizes)[shared]
+        starts = held.offsets.take(lists).astype(np.int64)
+        lengths = held.offsets[1:].take(lists) - starts
         postings = ranges(starts, lengths)
-        cells = np.repeat(owners_of(asking.sizes) * len(ids), lengths) + self._members[postings]
-        products = np.repeat(asking.weights, lengths) * self._weights[postings]
+        cells = np.repeat(owners * len(ids), lengths) + held.members.take(postings)
+        products = np.repeat(asking.weights[shared], lengths) * held.weights.take(postings)
         cosines = np.bincount(cells, products, len(rows) * len(ids)).reshape(len(rows), len(ids))
         hits = np.rint(_SCALE * cosines).astype(np.int64) << _ID_BITS | _ID_MASK - ids
         best[rows] = np.sort(np.hstack([best[rows], hits]))[:, -best.shape[1] :]

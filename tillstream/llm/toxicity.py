@@ -1,17 +1,23 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, so over a whole vocabulary the nearest text is merely one on the same
-topic. The terms are therefore the words that a likelihood-ratio test ties to the label, and all
-other words count as one further term. The neighbours vote with weights that fall with distance,
-and a logistic curve, fitted to leave-one-out votes, turns the vote into a probability.
+Every word of the examples is a term. A few words make a text toxic, so by plain TF-IDF the nearest
+text is merely one on the same topic; each term's weight therefore also rises smoothly with its
+share of toxic examples, and is never zero. The neighbours vote with weights that fall with
+distance, and a logistic curve, fitted to leave-one-out votes, turns the vote into a probability.
 """
 
+import pickle
+import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import (
@@ -27,11 +33,14 @@ from tillstream.llm.documents import Batches, annotate, map_batches, text_slices
 from tillstream.llm.words import NOT_ALPHANUMERIC, Words, places_in
 from tillstream.workspace import stored
 
-# The value of the G statistic that chance exceeds once in 10,000 times.
-_MIN_SIGNIFICANCE = 15.14
-# With many examples, even a function word is significant if toxic texts are a little longer.
-_MIN_RATE_RATIO = 8
+# Labels are rescaled to this many clean examples for each toxic one, whatever their real rate.
+_CLEAN_PER_TOXIC = 8
+# A steep rise lets one insult outweigh the hundreds of ordinary words around it.
+_SHARE_POWER = 4
+_NEUTRAL_WEIGHT = 1.0
 _DISTANCE_FLOOR = 0.05
+_EQUAL_FROM = 1 - 1e-11
+_EXAMPLES_AT_ONCE = 512
 _SCORES = """
     score double,
     terms array<string>,
@@ -41,36 +50,83 @@ _SCORES = """
 
 @dataclass(frozen=True)
 class TermWeights:
-    """The chosen ``terms`` and their inverse document frequencies, then that of all other words."""
+    """All words of the examples, and how many ``toxic`` and ``clean`` examples hold each.
+
+    The arrays of numbers end with the entry for a word that no example holds.
+    """
 
     terms: pa.Array
     idf: np.ndarray
-
-    def vectors(self, texts: pa.Array) -> Vectors:
-        """Sublinear TF-IDF vectors. Every text gets one more other word, so that none is empty."""
-        rows, terms, counts = _term_counts(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        norms = np.sqrt(np.bincount(rows, weights**2))
-        return Vectors(offsets_of(np.bincount(rows)), terms, weights / norms[rows])
+    toxic: np.ndarray
+    clean: np.ndarray
+    clean_scale: float
+
+    def toxic_shares(self, terms: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
+        """Each term's smoothed share of toxic examples, if asked without one of the given label."""
+        toxic, clean = self.toxic[terms], self.clean[terms]
+        if left_out is not None:
+            toxic, clean = np.maximum(toxic - left_out, 0), np.maximum(clean - 1 + left_out, 0)
+        return (toxic + 1 / (1 + _CLEAN_PER_TOXIC)) / (toxic + self.clean_scale * clean + 1)
+
+    def vectors(self, texts: pa.Array, left_out: np.ndarray | None = None) -> Vectors:
+        """Label-weighted sublinear TF-IDF vectors; for examples, without the labels ``left_out``.
+
+        Every text also gets a last, neutral term, which prevails if no word of it leans toxic.
+        A word that no example holds matches nothing, so it counts only in the vector's length.
+        """
+        return self._weigh(*_term_counts(texts, self.terms), left_out)
+
+    def vectors_of_counts(self, counted: pa.RecordBatch) -> Vectors:
+        """The same vectors, from each text's lists of ``terms`` and ``counts``."""
+        terms, counts = (counted[name].flatten().to_numpy() for name in ("terms", "counts"))
+        return self._weigh(owners_of(counted["terms"].value_lengths().to_numpy()), terms, counts)
+
+    def _weigh(
+        self,
+        rows: np.ndarray,
+        terms: np.ndarray,
+        counts: np.ndarray,
+        left_out: np.ndarray | None = None,
+    ) -> Vectors:
+        neutral = len(self.terms)
+        entries = np.minimum(terms, neutral)
+        shares = self.toxic_shares(entries, None if left_out is None else left_out[rows])
+        weights = (1 + np.log(counts)) * self.idf[entries] * shares**_SHARE_POWER
+        weights[terms == neutral] = _NEUTRAL_WEIGHT
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        known = terms <= neutral
+        return Vectors(offsets_of(np.bincount(rows[known])), terms[known], weights[known])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples. Those with equal vectors vote with their mean label, ``toxic``."""
+    """The ``examples``, as term counts in Parquet. Equal ones vote with their mean, ``toxic``."""
 
     weights: TermWeights
-    index: BlockMaxIndex
+    examples: bytes
     doc_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
     curve: tuple[float, float] = (0.0, -np.inf)
 
+    def __reduce__(self) -> tuple:
+        """A model travels compressed and without its index, which is many times larger."""
+        values = [getattr(self, field.name) for field in fields(self)]
+        return _unpack_model, (zlib.compress(pickle.dumps(values), 1),)
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        batches = pq.ParquetFile(pa.BufferReader(self.examples)).iter_batches(_EXAMPLES_AT_ONCE)
+        return BlockMaxIndex(map(self.weights.vectors_of_counts, batches), len(self.weights.idf))
+
     def describe(self, texts: pa.Array) -> list:
-        """The score of each text, the terms that it holds, and its nearest examples."""
+        """The score of each text, its mostly toxic terms, and its nearest examples."""
         vectors = self.weights.vectors(texts)
         nearest, cosines = self.index.search(vectors, self.neighbours)
         scores = _logistic(_features(cosines, self.toxic[nearest]) @ self.curve)
-        named = vectors.terms < len(self.weights.terms)
+        owners = owners_of(vectors.sizes)
+        named = np.flatnonzero(self.weights.toxic_shares(vectors.terms) > 0.5)
+        named = named[np.lexsort((-vectors.weights[named], owners[named]))]
         terms = self.weights.terms.take(vectors.terms[named])
         evidence = to_structs(
             doc_id=self.doc_ids[nearest].ravel(),
@@ -79,7 +135,7 @@ class ToxicityModel:
         )
         return [
             scores,
-            to_lists(terms, owners_of(vectors.sizes)[named], len(texts)),
+            to_lists(terms, owners[named], len(texts)),
             to_lists(evidence, np.repeat(np.arange(len(texts)), nearest.shape[1]), len(texts)),
         ]
 
@@ -89,12 +145,11 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 9,
     max_examples: int = 30_000,
-    max_terms: int = 2_048,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that have ``labels (doc_id, toxic)``.
 
     The classifier is fitted on a sample of at most ``max_examples`` labels, drawn by a hash of
-    the id, and has at most ``max_terms`` named terms; the two bound the size of the model.
+    the id. It keeps every word of those examples, so its size follows that of their texts.
     Document frequencies are counted over all ``docs``. Null labels, ids and texts are no examples.
     Equal texts are one example with their mean label. Without examples every score is 0.
     """
@@ -105,9 +160,7 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id"), F.avg("toxic"))
     with stored(distinct.toDF("text", "doc_id", "toxic")) as examples:
-        terms = _choose_terms(examples, max_terms)
-        weights = TermWeights(terms, _inverse_frequencies(docs, terms))
-        return _fit_votes(weights, *_example_vectors(examples, weights), neighbours)
+        return _fit_votes(examples, _term_weights(docs, examples), neighbours)
 
 
 def score_toxicity(
@@ -115,131 +168,147 @@ def score_toxicity(
 ) -> DataFrame:
     """For every row, its ``keep`` columns and what its text alone says, without a shuffle.
 
-    ``score`` is the probability of being toxic. ``terms`` and ``evidence``, the nearest examples
-    with the best first, show why. A null or empty text scores like one without any term. These
-    columns replace kept ones of the same names. Texts of any length count whole, ties between
-    examples fall by their place in the index, repeated rows each get a row, and an empty table
-    gives none.
+    ``score`` is the probability of being toxic, and all words count in it. ``terms``, the words
+    that are more toxic than clean, and ``evidence``, the nearest examples, show why; both have the
+    strongest first. A null or empty text scores like one without any word. These columns replace
+    kept ones of the same names. Texts of any length count whole, ties between examples fall by
+    their place in the index, repeated rows each get a row, and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda batch: shared.value.describe(batch["text"]), _SCORES, keep)
 
 
+def _unpack_model(packed: bytes) -> ToxicityModel:
+    return ToxicityModel(*pickle.loads(zlib.decompress(packed)))
+
+
 def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     words = Words.split(texts, NOT_ALPHANUMERIC, at_signs=True)
     return words.owners, *words.encode(fold_case=True)
 
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, terms and counts. After the ``terms`` come the neutral one, then all other words."""
     owners, ids, vocabulary = _encode(texts)
-    numbers = places_in(vocabulary, terms) % (len(terms) + 1)
+    # The texts have far fewer words than the model, so theirs are the cheaper ones to hash.
+    places = places_in(terms, vocabulary)
+    numbers = len(terms) + 1 + np.arange(len(vocabulary))
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
     padding = np.full(len(texts), len(terms))
     return count_pairs(np.append(owners, np.arange(len(texts))), np.append(numbers[ids], padding))
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words that are most surely many times commoner in toxic examples than in others."""
-
+def _term_weights(docs: DataFrame, examples: DataFrame) -> TermWeights:
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             owners, ids, vocabulary = _encode(batch["text"])
             owners, ids, _ = count_pairs(owners, ids)
             toxic = np.bincount(ids, batch["toxic"].to_numpy()[owners]).astype(float)
-            columns = [vocabulary.cast(pa.string()), np.bincount(ids), toxic]
-            yield pa.record_batch(columns, ["term", "texts", "toxic"])
-
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        outcomes = (F.when(n > 0, n * F.ln(n / trials)).otherwise(0) for n in (hits, trials - hits))
-        return F.when(trials > 0, sum(outcomes)).otherwise(0)
-
-    total, toxic = map(F.lit, examples.agg(F.count("*"), F.sum("toxic")).fillna(0).first())
-    holding, toxic_holding = F.sum("texts"), F.sum("toxic")
-    gain = (
-        log_likelihood(toxic_holding, holding)
-        + log_likelihood(toxic - toxic_holding, total - holding)
-        - log_likelihood(toxic, total)
+            columns = [vocabulary.cast(pa.string()), toxic, np.bincount(ids) - toxic]
+            yield pa.record_batch(columns, ["term", "toxic", "clean"])
+
+    counted = map_batches(examples, count, "term string, toxic double, clean double")
+    table = counted.groupBy("term").sum("toxic", "clean").toArrow().sort_by("term")
+    terms, *holding = (column.combine_chunks() for column in table.columns)
+    total, toxic = examples.agg(F.count("*"), F.sum("toxic")).fillna(0).first()
+    return TermWeights(
+        terms,
+        _inverse_frequencies(docs, terms),
+        *(np.append(counts.to_numpy(), 0) for counts in holding),
+        _CLEAN_PER_TOXIC * (toxic + 1) / (total - toxic + 1),
     )
-    clean_holding = holding - toxic_holding
-    is_telling = toxic_holding * (total - toxic) >= _MIN_RATE_RATIO * clean_holding * toxic
-    significance = F.when(is_telling, F.round(2 * gain, 6))
-    chosen = (
-        map_batches(examples, count, "term string, texts bigint, toxic double")
-        .groupBy("term")
-        .agg(significance.alias("significance"))
-        .where(F.col("significance") >= _MIN_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "term")
-    )
-    return pa.array([row.term for row in chosen.take(max_terms)], pa.string())
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(len(terms) + 1, np.int64)
         for batch in text_slices(batches):
-            totals += np.bincount(_term_counts(batch["text"], terms)[1])
-        yield pa.record_batch([np.arange(len(totals)), totals], ["term", "texts"])
+            totals += np.bincount(_term_counts(batch["text"], terms)[1])[: len(totals)]
+        yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["term", "texts"])
 
     counted = map_batches(docs.select("text"), count, "term bigint, texts bigint")
-    totals = dict(counted.groupBy("term").sum("texts").collect())
-    holding = np.array([totals.get(term, 0) for term in range(len(terms) + 1)])
-    return 1 + np.log((1 + holding[-1]) / (1 + holding))
+    found, totals = counted.groupBy("term").sum("texts").toArrow().columns
+    holding = np.bincount(found.to_numpy(), totals.to_numpy(), len(terms) + 1)
+    return 1 + np.log((1 + holding[-1]) / (1 + np.append(holding[:-1], 0)))
 
 
-def _example_vectors(
-    examples: DataFrame, weights: TermWeights
-) -> tuple[Vectors, np.ndarray, np.ndarray]:
-    """The vectors, ids and labels of the examples, by ascending id."""
+def _example_counts(examples: DataFrame, terms: pa.Array) -> pa.Table:
+    """The id, label, terms and counts of each example, in any order."""
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        offsets, *entries = weights.vectors(batch["text"])
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), values) for values in entries]
+        rows, *entries = _term_counts(batch["text"], terms)
+        return [to_lists(values.astype(np.int32), rows, len(batch)) for values in entries]
 
-    schema = "terms array<bigint>, weights array<double>"
-    table = annotate(examples, describe, schema, ["doc_id", "toxic"]).toArrow().sort_by("doc_id")
-    doc_ids, toxic, terms, values = (column.combine_chunks() for column in table.columns)
-    offsets = offsets_of(terms.value_lengths().to_numpy())
-    vectors = Vectors(offsets, terms.flatten().to_numpy(), values.flatten().to_numpy())
-    return vectors, doc_ids.to_numpy().astype(np.int64), toxic.to_numpy()
+    schema = "terms array<int>, counts array<int>"
+    return annotate(examples, describe, schema, ["doc_id", "toxic"]).toArrow()
 
 
-def _fit_votes(
-    weights: TermWeights, vectors: Vectors, doc_ids: np.ndarray, labels: np.ndarray, neighbours: int
-) -> ToxicityModel:
-    kinds = _kinds(vectors)
+def _to_parquet(counted: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(
+        counted, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=True
+    )
+    return sink.getvalue().to_pybytes()
+
+
+def _fit_votes(examples: DataFrame, weights: TermWeights, neighbours: int) -> ToxicityModel:
+    counted = _example_counts(examples, weights.terms)
+    doc_ids, labels = counted["doc_id"].to_numpy().astype(np.int64), counted["toxic"].to_numpy()
+    parts = map(weights.vectors_of_counts, counted.to_batches(_EXAMPLES_AT_ONCE))
+    keys = [key for vectors in parts for key in _kind_keys(vectors)]
+    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
+    kinds = np.array([numbers[key] for key in keys], np.int64)
     sizes, toxic = np.bincount(kinds), np.bincount(kinds, labels)
     # More copies of a vector than a search returns could never be found.
     copies = np.minimum(sizes, neighbours + 1)
-    indexed = np.argsort(kinds, kind="stable")[ranges(offsets_of(sizes)[:-1], copies)]
-    index = BlockMaxIndex(vectors.take(indexed), len(weights.idf))
-    shares = np.repeat(toxic / sizes, copies)
-    model = ToxicityModel(weights, index, doc_ids[indexed], shares, neighbours)
+    indexed = np.lexsort((doc_ids, kinds))[ranges(offsets_of(sizes)[:-1], copies)]
+    packed = _to_parquet(counted.select(["terms", "counts"]).take(indexed))
+    del counted
+    pa.default_memory_pool().release_unused()
+    shares, indexed_kinds = np.repeat(toxic / sizes, copies), kinds[indexed]
+    model = ToxicityModel(weights, packed, doc_ids[indexed], shares, neighbours)
     if not len(labels):
         return model
 
-    # The best hit of an example is itself or its equal; it and the example's label are left out.
-    hits = index.search(vectors.take(indexed[offsets_of(copies)[:-1]]), neighbours + 1)
-    nearest, cosines = (found[kinds, 1:] for found in hits)
-    others_share = (toxic[kinds] - labels) / np.maximum(sizes[kinds] - 1, 1)
-    is_equal = kinds[indexed][nearest] == kinds[:, None]
-    votes = np.where(is_equal, others_share[:, None], shares[nearest])
-    return replace(model, curve=_fit_curve(_features(cosines, votes), labels))
-
-
-def _kinds(vectors: Vectors) -> np.ndarray:
-    """A number for each distinct vector, such that those with the same heaviest terms are close."""
-    order = np.lexsort((vectors.terms, -vectors.weights, owners_of(vectors.sizes)))
-    terms, weights = vectors.terms[order].astype(">i4"), vectors.weights[order].round(12)
-    keys = [
-        (terms[start:end].tobytes(), weights[start:end].astype(">f8").tobytes())
-        for start, end in zip(vectors.offsets, vectors.offsets[1:])
-    ]
-    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
-    return np.array([numbers[key] for key in keys], np.int64)
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def vote(batch: pa.RecordBatch) -> list[np.ndarray]:
+        """Each example's vote with its label left out of its weights, and itself of its hits."""
+        fitted, texts, own_labels = shared.value, batch["text"], batch["toxic"].to_numpy()
+        own = np.array([numbers[key] for key in _kind_keys(fitted.weights.vectors(texts))])
+        hits = fitted.index.search(fitted.weights.vectors(texts, own_labels), neighbours + 1)
+        is_spare = indexed_kinds[hits[0]] == own[:, None]
+        is_spare[:, -1] = True
+        others = np.arange(is_spare.shape[1]) != is_spare.argmax(axis=1)[:, None]
+        nearest, cosines = (found[others].reshape(len(own), -1) for found in hits)
+        others_share = (toxic[own] - own_labels) / np.maximum(sizes[own] - 1, 1)
+        is_equal = indexed_kinds[nearest] == own[:, None]
+        votes = np.where(is_equal, others_share[:, None], shares[nearest])
+        return list(_features(cosines, votes).T)
+
+    voted = annotate(examples, vote, "vote double, one double", ["toxic"]).toArrow()
+    shared.destroy()
+    rows = voted.to_pandas().sort_values(["vote", "toxic"]).to_numpy()
+    return replace(model, curve=_fit_curve(rows[:, 1:], rows[:, 0]))
+
+
+def _kind_keys(vectors: Vectors) -> list[tuple]:
+    """Keys that equal vectors share, and that sort those with the same heaviest term together."""
+    keys = []
+    for start, end in pairwise(vectors.offsets):
+        terms, weights = vectors.terms[start:end].astype(np.int32), vectors.weights[start:end]
+        digest = sha256(terms.tobytes() + weights.astype(np.float32).tobytes()).digest()
+        keys.append((int(terms[weights.argmax()]), float(np.float32(weights.max())), digest))
+    return keys
 
 
 def _features(cosines: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """The root of the distance-weighted vote, which spreads the many small votes, and a 1."""
-    weights = 1 / (1 + _DISTANCE_FLOOR - cosines)
+    """The root of the distance-weighted vote, which spreads the many small votes, and a 1.
+
+    If some neighbours equal the text, they alone vote: their labels are those of this very text.
+    """
+    is_equal = cosines >= _EQUAL_FROM
+    weights = np.where(is_equal.any(axis=1)[:, None], is_equal, 1 / (1 + _DISTANCE_FLOOR - cosines))
     vote = (weights * votes).sum(axis=1) / np.maximum(weights.sum(axis=1), _DISTANCE_FLOOR)
     return np.column_stack([np.sqrt(np.maximum(vote, 0)), np.ones(len(vote))])
 

@@ -69,6 +69,29 @@ def test_edited_repeated_and_distant_notices(spark, generator):
         assert (row.license, row.coverage) == (notices[0][:2] if notices else (None, 0))
 
 
+def test_any_number_of_words_may_be_inserted_within_a_sentence(spark, generator):
+    mit = "Distributed under the terms of the MIT License"
+    whole = {
+        mit: "MIT",
+        "Licensed under the terms of the CC BY 4.0": "CC-BY-4.0",
+        "Licensed under the terms of the CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Released by Acme Inc. under the terms of\nthe ISC open source software License": "ISC",
+        "Released under the terms of the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        f"Released {prose(generator, 5_000)} under the terms of the MIT License": "MIT",
+    }
+    cases = {f"Some words. {text}. More.": [(name, 1, text)] for text, name in whole.items()}
+    apache = "under the Apache License, Version 2.0"
+    cases |= {
+        f"{mit} {mit} {mit}": [("MIT", 1, mit)] * 3,
+        f"{mit} and also offered {apache}": [("Apache-2.0", 7 / 8, apache), ("MIT", 1, mit)],
+        "Released under the terms of a deal\n\nShe studied at MIT": [],
+        "released under the terms of a contract. she studied at mit.": [],
+    }
+    for row in scan_licenses(corpus(spark, list(enumerate(cases))), keep=["text"]).collect():
+        notices = [(n.license, n.coverage, row.text[n.start : n.end]) for n in row.notices]
+        assert notices == cases[row.text]
+
+
 def test_own_templates_and_an_empty_table(spark):
     house = [Template("House", "attic", "for use in the attic only")]
     found = scan_licenses(corpus(spark, [(1, "For use in an attic only")]), house, 0.5)

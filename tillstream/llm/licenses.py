@@ -2,12 +2,16 @@
 
 Every match holds its template's first key word, so a whole text is scanned for those words, and
 the template is aligned around each occurrence. Aligning there, not across the text, keeps words
-unique when a document has several notices. Nothing is shuffled.
+unique when a document has several notices. While template words stay unmatched, the alignment
+widens to the ends of the sentence, however far away they are. Nothing is shuffled.
 """
 
-from collections import defaultdict
+import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,20 +26,30 @@ from tillstream.llm.words import NOT_ALPHANUMERIC, Words, places_in
 
 _NOTICES = "notices array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
 _RESULT = ("license", "coverage", "licenses", "notices")
+_SENTENCE_END = re.compile(
+    r"""
+    [.!?] (?<=\w{5}.) ["')”’]? \s                           # a stop after a long word
+    | [.!?] (?<!\b[A-Z].) (?<!\n\d.) ["')”’]? \s++ (?![a-z\d(])  # no abbreviation or list number
+    | [。！？]
+    | \n (?<!:\n) (?<!:\r\n) [ \t\r]*+ \n                   # a blank line that opens no list
+    """,
+    re.VERBOSE,
+)
 
 
 class _Pattern(NamedTuple):
     license: str
     words: tuple[str, ...]
     key_words: tuple[str, ...]
+    sentences: tuple[int, ...]
 
 
 class _Match(NamedTuple):
-    matched: int
-    coverage: float
     license: str
-    first: int
-    last: int
+    coverage: float
+    seed: int
+    places: list[int]
+    is_widened: bool
 
 
 def scan_licenses(
@@ -47,9 +61,11 @@ def scan_licenses(
     """For every row, its ``keep`` columns and the license notices in its text.
 
     A notice is an alignment that covers ``min_coverage`` of a template's words and all its key
-    words. Case, punctuation and line breaks are ignored, and the text may run a third of the
-    template longer on either side. Of overlapping notices the one that matches most words counts;
-    ties go to the higher coverage, then to the license first in the alphabet.
+    words. Case, punctuation and line breaks are ignored in comparing. Any number of words may be
+    inserted within the template's sentences; into further sentences the text may run a third of
+    the template longer on either side. A notice is not widened across another one. Of overlapping
+    notices the one that matches most words counts; ties go to the higher coverage, then to the
+    shorter span, then to the license first in the alphabet.
 
     - ``notices``: license, coverage and code point span of each, the best first.
     - ``license``, ``coverage``: those of the best; null and 0 without one, as for a null text.
@@ -60,13 +76,14 @@ def scan_licenses(
     """
     patterns = defaultdict(list)
     for template in templates:
-        pattern = _Pattern(template.license, *map(_words_of, (template.text, template.key_words)))
+        words, key_words = map(_words_of, (template.text, template.key_words))
+        pattern = _Pattern(template.license, words, key_words, _sentences_of(template.text))
         if not pattern.key_words or not set(pattern.key_words) <= set(pattern.words):
             raise ValueError(f"a template of {template.license} needs key words from its own text")
         patterns[pattern.key_words[0]].append(pattern)
 
     def describe(batch: pa.RecordBatch) -> list:
-        return [_notices(_split(batch["text"]), patterns, min_coverage)]
+        return [_notices(batch["text"], patterns, min_coverage)]
 
     kept = [name for name in keep if name.lower() not in _RESULT]
     best = F.get("notices", 0)
@@ -87,15 +104,31 @@ def _words_of(text: str) -> tuple[str, ...]:
     return tuple(_split(pa.array([text])).values.to_pylist())
 
 
-def _notices(words: Words, patterns: dict[str, list[_Pattern]], min_coverage: float) -> list[list]:
-    matches = (match for match in _matches(words, patterns) if match.coverage >= min_coverage)
-    chosen, taken = [], np.zeros(len(words.values), bool)
-    for match in sorted(matches, key=lambda m: (-m.matched, -m.coverage, m.license, m.first)):
-        if not taken[match.first : match.last + 1].any():
-            taken[match.first : match.last + 1] = True
+def _sentences_of(text: str) -> tuple[int, ...]:
+    """The place of each sentence's first word, followed by the number of words."""
+    return tuple(np.unique(_split(pa.array(_SENTENCE_END.split(text))).first).tolist())
+
+
+def _notices(
+    texts: pa.Array, patterns: dict[str, list[_Pattern]], min_coverage: float
+) -> list[list]:
+    def rank(match: _Match) -> tuple:
+        first, last = match.places[0], match.places[-1]
+        return -len(match.places), -match.coverage, last - first, match.license, first
+
+    words = _split(texts)
+    matches = [m for m in _matches(texts, words, patterns) if m.coverage >= min_coverage]
+    chosen, (taken, is_seed) = [], np.zeros((2, len(words.values)), bool)
+    is_seed[[match.seed for match in matches]] = True
+    for match in sorted(matches, key=rank):
+        span = slice(match.places[0], match.places[-1] + 1)
+        crosses_another = match.is_widened and is_seed[span].sum() > is_seed[match.places].sum()
+        if not crosses_another and not taken[span].any():
+            taken[span] = True
             chosen.append(match)
 
-    first, last = np.array([(m.first, m.last) for m in chosen], np.int64).reshape(-1, 2).T
+    spans = [(match.places[0], match.places[-1]) for match in chosen]
+    first, last = np.array(spans, np.int64).reshape(-1, 2).T
     notices = [[] for _ in words.counts]
     starts, ends = words.char_spans(first, last)
     for match, text, start, end in zip(chosen, words.owners_at(first), starts, ends):
@@ -103,17 +136,70 @@ def _notices(words: Words, patterns: dict[str, list[_Pattern]], min_coverage: fl
     return notices
 
 
-def _matches(words: Words, patterns: dict[str, list[_Pattern]]) -> Iterator[_Match]:
+def _matches(
+    texts: pa.Array, words: Words, patterns: dict[str, list[_Pattern]]
+) -> Iterator[_Match]:
     seeds = np.flatnonzero(places_in(words.values, pa.array(list(patterns), pa.string())) >= 0)
-    for seed, text in zip(seeds.tolist(), words.owners_at(seeds).tolist()):
-        key_word = words.values[seed].as_py()
-        for pattern in patterns[key_word]:
-            length, origin = len(pattern.words), seed - pattern.words.index(key_word)
-            start = max(origin - length // 3, int(words.first[text]))
-            end = min(origin + length + length // 3, int(words.first[text + 1]))
-            if places := _aligned_places(tuple(words.values[start:end].to_pylist()), pattern):
-                first, last = start + places[0], start + places[-1]
-                yield _Match(len(places), len(places) / length, pattern.license, first, last)
+    for number in np.unique(words.owners_at(seeds)).tolist():
+        start, end = words.first[number : number + 2].tolist()
+        text = _Text(texts[number].as_py(), words.values[start:end])
+        for key_word in sorted(patterns.keys() & text.places.keys()):
+            for seed, pattern in product(text.places[key_word], patterns[key_word]):
+                for places, is_widened in text.alignments(seed, pattern):
+                    coverage = len(places) / len(pattern.words)
+                    shifted = [start + place for place in places]
+                    yield _Match(pattern.license, coverage, start + seed, shifted, is_widened)
+
+
+class _Text:
+    """One text's words, the places of each word, and the bounds of its sentences."""
+
+    def __init__(self, text: str, words: pa.Array):
+        self.words = tuple(words.to_numpy(zero_copy_only=False))
+        self.sentences = _sentences_of(text)
+        self.places = defaultdict(list)
+        for place, word in enumerate(self.words):
+            self.places[word].append(place)
+
+    def alignments(self, seed: int, pattern: _Pattern) -> Iterator[tuple[list[int], bool]]:
+        """The places that align close to a key word, then those of a better, widened alignment."""
+        length, key = len(pattern.words), pattern.words.index(self.words[seed])
+        start, end = max(seed - key - length // 3, 0), seed - key + length + length // 3
+        close = [start + place for place in _aligned_places(self.words[start:end], pattern)]
+        if close:
+            yield close, False
+        if len(close) == length:
+            return
+
+        first = bisect_right(self.sentences, seed) - bisect_right(pattern.sentences, key)
+        bounds = self.sentences[max(first, 0) : first + len(pattern.sentences)]
+        before = self._outwards(pattern.words[:key], min(start, bounds[0]), seed, -1)
+        after = self._outwards(pattern.words[key + 1 :], seed + 1, max(end, bounds[-1]), 1)
+        wide = [*before, seed, *after]
+        if len(wide) > len(close) and {self.words[at] for at in wide}.issuperset(pattern.key_words):
+            yield wide, True
+
+    def _outwards(self, wanted: tuple[str, ...], start: int, end: int, step: int) -> list[int]:
+        """The places in ``[start, end)`` that align with ``wanted``, read in direction ``step``.
+
+        The window holds only the nearest occurrences of each wanted word, which keeps them unique.
+        Their number doubles until all wanted words that occur are matched, or none is left out.
+        """
+        found = []
+        for word, count in Counter(wanted).items():
+            places = self.places.get(word, [])
+            within = range(bisect_left(places, start), bisect_left(places, end))
+            found.append((places, within[::step], count))
+        possible = sum(min(len(within), count) for _, within, count in found)
+        total = sum(len(within) for _, within, _ in found)
+        best, window, factor = [], [], 1
+        while len(best) < possible and len(window) < total:
+            near = (places[n] for places, within, count in found for n in within[: factor * count])
+            window = sorted(near)[::step]
+            pairs = align([self.words[place] for place in window], wanted[::step])
+            best = max(best, [window[at] for at, _ in pairs], key=len)
+            factor *= 2
+        return best[::step]
 
 
 @lru_cache(maxsize=4096)

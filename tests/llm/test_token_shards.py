@@ -1,5 +1,8 @@
 """Grammars and token files give back exactly the ids that went in."""
 
+import cProfile
+import pstats
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -11,6 +14,8 @@ from tokenizers import Tokenizer
 
 from tests.builders import bag
 from tests.llm.corpora import corpus, prose, with_odd_rows
+from tillstream.llm import re_pair, tokenizing
+from tillstream.llm.arrays import sort_with_places
 from tillstream.llm.queries import TOKENIZER_FILE, token_files, tokenizer_file
 from tillstream.llm.re_pair import Grammar, pack_bits, unpack_bits
 from tillstream.llm.token_shards import read_token_shards, write_token_shards
@@ -91,3 +96,40 @@ def test_words_encoded_one_by_one_give_the_ids_of_whole_texts(generator):
     assert encoder._goes_by_word
     for text, found in zip(texts, np.split(ids, offsets[1:-1])):
         assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_take_no_python_call_each(generator):
+    encoder = Encoder(Path(tokenizer_file(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+    words = ["".join(generator.choices(string.ascii_letters, k=7)) for _ in range(20_000)]
+    encoder.encode(pa.array([" ".join(words)]))
+    with cProfile.Profile() as profile:
+        encoder.encode(pa.array([" ".join(words), ", ".join(words)]))
+    assert pstats.Stats(profile).total_calls < len(words) / 10
+
+
+@pytest.mark.parametrize(
+    ("name", "value"),
+    [("_CACHED_WORDS", 300), ("hash_words", lambda words: np.zeros(len(words), np.uint64))],
+)
+def test_a_full_cache_and_equal_hashes_change_no_id(monkeypatch, generator, name, value):
+    monkeypatch.setattr(tokenizing, name, value)
+    file = tokenizer_file(TOKENIZER_FILE)
+    encoder, tokenizer = Encoder(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
+    texts = ["".join(generator.choices("abcDé.!7   ", k=2_000)) for _ in range(4)]
+    assert encoder._goes_by_word
+    for text in [*texts, "", "?", "long" * 20] * 2:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_rare_pairs_are_counted_in_one_pass_only(monkeypatch):
+    sizes = []
+
+    def sort(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes.append(len(pairs))
+        return sort_with_places(pairs)
+
+    monkeypatch.setattr(re_pair, "sort_with_places", sort)
+    ids = SEQUENCES["noise"] + [3] * 256
+    assert Grammar.of(np.array(ids)).expand(0, len(ids)).tolist() == ids
+    assert len(sizes) > 4 and sum(sizes) < 1.5 * len(ids)

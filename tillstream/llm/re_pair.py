@@ -30,18 +30,24 @@ class Grammar:
         """Replace frequent pairs by new symbols, until a pass shortens the sequence by under 0.4%.
 
         A pass replaces, all at once, the occurrences that are more frequent than both pairs they
-        overlap. A pair gets a rule if that happens ``min_count`` times.
+        overlap. A pair gets a rule if that happens ``min_count`` times. Replacing only makes pairs
+        that hold a new symbol, so a pair that is too rare once is never counted again.
         """
         sequence = ids.astype(np.int64)
         terminals = int(sequence.max(initial=0)) + 1
         rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(terminals, np.int64)
+        is_open = np.ones(len(sequence), bool)
         while len(sequence) > min_count:
-            bits = len(lengths).bit_length()
-            pairs, places, numbers = _replacements(sequence[:-1] << bits | sequence[1:], min_count)
+            bits, starts = len(lengths).bit_length(), np.flatnonzero(is_open[:-1])
+            pairs = sequence.take(starts) << bits | sequence[1:].take(starts)
+            pairs, places, numbers, is_frequent = _replacements(pairs, starts, min_count)
             rules.append(np.column_stack([pairs >> bits, pairs & (1 << bits) - 1]))
             sequence[places] = len(lengths) + numbers
-            sequence[places + 1] = -1
-            sequence = sequence.compress(sequence >= 0)
+            is_new = sequence >= len(lengths)
+            is_open[starts] = is_frequent
+            is_open[:-1] |= is_new[1:]
+            kept = np.flatnonzero(np.append(True, ~is_new[:-1]))
+            sequence, is_open = sequence.take(kept), is_open.take(kept)
             lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1))
             if len(places) <= _MIN_SAVING * len(sequence):
                 break
@@ -82,24 +88,31 @@ def unpack_bits(packed: bytes) -> np.ndarray:
     return words_at_bytes[starts >> 3] >> (starts & 7) & (1 << width) - 1
 
 
-def _replacements(pairs: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that get a rule, the places to replace, and the number of the rule at each."""
-    ordered, places = sort_with_places(pairs)
-    starts = np.flatnonzero(run_starts(ordered))
-    counts = np.diff(starts, append=len(pairs))
+def _replacements(pairs: np.ndarray, starts: np.ndarray, min_count: int) -> tuple[np.ndarray, ...]:
+    """Choose among the ``pairs`` that begin at the ascending places ``starts``.
+
+    Gives the pairs that get a rule, the places to replace, the number of the rule at each, and
+    for each of the ``starts`` whether its pair occurs ``min_count`` times.
+    """
+    ordered, order = sort_with_places(pairs)
+    runs = np.flatnonzero(run_starts(ordered))
+    counts = np.diff(runs, append=len(pairs))
     is_frequent = counts >= min_count
-    places = places[np.repeat(is_frequent, counts)]
-    distinct, counts = ordered[starts[is_frequent]], counts[is_frequent]
+    order = order.compress(np.repeat(is_frequent, counts))
+    distinct, counts = ordered.take(runs.compress(is_frequent)), counts.compress(is_frequent)
 
     ties = (scramble(distinct) >> 64 - _TIE_BITS).astype(np.int64)
-    priority = np.zeros(len(pairs) + 2, np.int64)
-    priority[1:-1][places] = np.repeat((counts << _TIE_BITS | ties) << 1, counts)
+    priority = np.zeros(len(pairs), np.int64)
+    priority[order] = np.repeat((counts << _TIE_BITS | ties) << 1, counts)
     # In a run of one symbol, every other pair wins.
-    priority[1::2] += 1
-    wins = (priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:])
+    priority -= starts & 1
+    is_frequent, is_apart = priority > 0, np.diff(starts) > 1
+    wins = is_frequent.copy()
+    wins[1:] &= is_apart | (priority[1:] > priority[:-1])
+    wins[:-1] &= is_apart | (priority[:-1] > priority[1:])
 
-    winners = np.flatnonzero(wins[places])
+    winners = np.flatnonzero(wins.take(order))
     counts = np.diff(np.searchsorted(winners, offsets_of(counts)))
     has_rule = counts >= min_count
-    replaced = places[winners[np.repeat(has_rule, counts)]]
-    return distinct[has_rule], replaced, owners_of(counts[has_rule])
+    replaced = starts.take(order.take(winners.compress(np.repeat(has_rule, counts))))
+    return distinct[has_rule], replaced, owners_of(counts[has_rule]), is_frequent

@@ -3,20 +3,22 @@
 import re
 import string
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillstream.llm.words import Words, utf8_buffers
+from tillstream.llm.words import Words, hash_words, utf8_buffers
 
 _CACHED_WORDS = 600_000
 _CACHED_WORD_LENGTH = 32
 
 # A plain word is Latin-1 letters followed by ASCII punctuation, if any.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(string.punctuation)}]*$"
 _PROBE = " ".join(
     [
         " It's a  probe,\tof\n\nwhite\r\nspace\x0b1 2\x0c. . é ́x",
@@ -26,6 +28,37 @@ _PROBE = " ".join(
 )
 
 
+class _KnownWords:
+    """The packed ids of a bounded number of words, looked up a whole array at a time."""
+
+    def __init__(self):
+        self._words, self._ids = pa.nulls(1, pa.large_string()), pa.nulls(1, pa.large_binary())
+        # Ascending hashes and the row of each. The null row has the highest, so every search ends.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null. A hash only finds the row; the word itself must match."""
+        hashes, rows = hash_words(words), np.empty(len(words), np.int32)
+        order = np.argsort(hashes)
+        rows[order] = self._rows.take(np.searchsorted(self._hashes, hashes.take(order)))
+        is_known = pc.equal(self._words.take(rows), words)
+        return self._ids.take(pc.if_else(is_known, rows, None))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember the short ones of these words, while there is room."""
+        is_short = pc.utf8_length(words).to_numpy() <= _CACHED_WORD_LENGTH
+        kept = np.flatnonzero(is_short)[: _CACHED_WORDS + 1 - len(self._words)]
+        if not len(kept):
+            return
+        hashes = hash_words(words)[kept]
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words.take(kept)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+
+
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens.
 
@@ -40,21 +73,18 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
-        self._known: dict[str, bytes] = {}
-        by_word = b"".join(map(self._encode_word, _PROBE.split()))
-        self._goes_by_word = by_word == self._encode_text(_PROBE)
+        self._known = _KnownWords()
+        by_word = self._encode_words(pa.array(_PROBE.split(), pa.large_string()))
+        self._goes_by_word = b"".join(by_word.to_pylist()) == self._encode_text(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each start, followed by the end."""
         if self._goes_by_word:
             words = Words.split(texts, lower=False)
             places, vocabulary = words.encode()
-            known, distinct = self._known.get, vocabulary.to_numpy(zero_copy_only=False)
-            encoded = [known(word) or self._encode_word(word) for word in distinct]
-            encoded, first = pa.array(encoded, pa.large_binary()).take(places), words.first
+            encoded, first = self._encode_words(vocabulary).take(places), words.first
         else:
-            encoded = pa.array(map(self._encode_text, texts.fill_null("").to_pylist()), pa.binary())
-            first = np.arange(len(texts) + 1)
+            encoded, first = self._encode_texts(texts.fill_null("")), np.arange(len(texts) + 1)
         data, offsets = utf8_buffers(encoded)
         return data.view("<u4"), offsets[first] // 4
 
@@ -65,18 +95,38 @@ class Encoder:
         parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
         return "".join(part for part, _ in parts)
 
-    def _encode_word(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = self._encode_text(word)
-        elif plain[2]:
-            parts = plain.groups()
-            ids = b"".join([self._known.get(part) or self._encode_word(part) for part in parts])
-        else:
-            tokens = self._model.tokenize(word.translate(self._spellings))
-            ids = _pack([token.id for token in tokens])
-        if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
-            self._known[word] = ids
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word: those of its letters if it is plain, then of the rest."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words).dictionary_encode()
+        return pc.binary_join_element_wise(
+            self._known_or(self._encode_letters, letters),
+            self._known_or(self._encode_texts, rests.dictionary).take(rests.indices),
+            pa.scalar(b"", pa.large_binary()),
+        )
+
+    def _known_or(self, encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+        """The packed ids of each word. ``encode`` gets the distinct words that are not known."""
+        known = self._known.get(words)
+        if not known.null_count:
+            return known
+        new = words.filter(known.is_null()).dictionary_encode()
+        ids = encode(new.dictionary)
+        self._known.add(new.dictionary, ids)
+        return pc.replace_with_mask(known, known.is_null(), ids.take(new.indices))
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        spelled = "\0".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings)
+        ids, ends = [], [0]
+        for tokens in map(self._model.tokenize, spelled.split("\0")):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        buffers = [None, pa.py_buffer(4 * np.array(ends, np.int64)), pa.py_buffer(_pack(ids))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode_text, texts.to_pylist()), pa.large_binary())
 
     def _encode_text(self, text: str) -> bytes:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)

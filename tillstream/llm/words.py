@@ -90,22 +90,8 @@ class Words:
         return folded.indices.take(encoded.indices).to_numpy(), folded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: the sum of a hash of every eight bytes and their place."""
-        letters, offsets = utf8_buffers(self.values)
-        eight_from = np.ndarray(len(letters), "<u8", letters.tobytes() + bytes(8), strides=1)
-
-        def parts(starts: np.ndarray, to_end: np.ndarray) -> np.ndarray:
-            eights = eight_from[starts] & _LOW_BYTES.take(to_end, mode="clip")
-            return scramble(eights + to_end.view(np.uint64) * _PLACE_FACTOR)
-
-        lengths = np.diff(offsets)
-        hashes = parts(offsets[:-1], lengths)
-        # Most words end within their first eight bytes.
-        long = np.flatnonzero(lengths > 8)
-        counts = lengths[long] - 1 >> 3
-        words, skipped = np.repeat(long, counts), 8 * ranges(1, counts)
-        np.add.at(hashes, words, parts(offsets[words] + skipped, lengths[words] - skipped))
-        return hashes
+        """A 64-bit hash of each word."""
+        return hash_words(self.values)
 
     def char_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end, in code points of their text, of the words from ``first`` to ``last``."""
@@ -119,6 +105,25 @@ class Words:
         return code_points(starts) - origin, code_points(ends) - origin
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word: the sum of a hash of every eight bytes and their place."""
+    letters, offsets = utf8_buffers(words)
+    eight_from = np.ndarray(len(letters) + 1, "<u8", letters.tobytes() + bytes(8), strides=1)
+
+    def parts(starts: np.ndarray, to_end: np.ndarray) -> np.ndarray:
+        eights = eight_from[starts] & _LOW_BYTES.take(to_end, mode="clip")
+        return scramble(eights + to_end.view(np.uint64) * _PLACE_FACTOR)
+
+    lengths = np.diff(offsets)
+    hashes = parts(offsets[:-1], lengths)
+    # Most words end within their first eight bytes.
+    long = np.flatnonzero(lengths > 8)
+    counts = lengths[long] - 1 >> 3
+    words, skipped = np.repeat(long, counts), 8 * ranges(1, counts)
+    np.add.at(hashes, words, parts(offsets[words] + skipped, lengths[words] - skipped))
+    return hashes
+
+
 def places_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """The place of each word in the vocabulary, or -1."""
     return pc.index_in(words, vocabulary.cast(words.type)).fill_null(-1).to_numpy()

@@ -232,6 +232,30 @@ def test_themes_recover_vocabularies_of_many_thousand_words(spark):
     assert np.mean(right) > 0.99
 
 
+def test_themes_are_fitted_in_blocks_and_collected_only_once(spark, monkeypatch):
+    generator = random.Random(2)
+    texts = [
+        " ".join(f"w{number % 2}x{generator.randrange(500)}" for _ in range(6 + number % 2))
+        for number in range(1_000)
+    ]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, line_text string")
+    collected, to_arrow = [], type(lines).toArrow
+
+    def collect(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(lines), "toArrow", collect)
+    model = themes.train_themes(lines, themes=2)
+    assert sum(table.nbytes for table in collected) < 2 * model.counts.nbytes
+
+    monkeypatch.setattr(themes, "_BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(themes, "release_shuffles", lambda spark: None)
+    divided = themes.train_themes(lines, themes=2)
+    assert divided.slots.tolist() == model.slots.tolist()
+    assert divided.counts == pytest.approx(model.counts)
+
+
 def test_every_stored_line_gets_a_theme_from_the_saved_model(spark, data_dir, output):
     assigned = themes.text_theme_model(spark, data_dir, model_path=output)
     lines = read_table(spark, data_dir, "text_lines")

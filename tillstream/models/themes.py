@@ -4,10 +4,15 @@ The mixture is fitted by expectation maximisation, and every pass reads every li
 hashed into a fixed number of slots, so the model's size does not grow with the vocabulary. A fit
 from a random start tends to fuse small themes, so it starts with four times too many and then
 merges those whose words agree.
+
+While it is fitted, the model is a table on the cluster. The lines are divided into blocks, and in
+every pass each block is sent the rows of its own words. Only the finished model is collected.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
@@ -19,13 +24,25 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.ranking import top_rows
 from tillstream.registry import query
-from tillstream.session import parallelism
 from tillstream.sources.tables import read_table
-from tillstream.workspace import materialize, new_path, ship_package, stored
+from tillstream.workspace import (
+    cached,
+    materialize,
+    new_path,
+    release_shuffles,
+    ship_package,
+    stored,
+)
 
 _SLOTS = 2**18
 _SURPLUS = 4
 _PASSES_BEFORE_MERGING, _PASSES_AFTER_MERGING = 9, 2
+_BLOCK_BYTES = 64 * 2**20
+_BATCH_LINES = 10_000
+_COUNTS = "slot int, counts binary, blocks array<int>"
+
+# Every block also counts all of its words in this slot, and so is sent the totals of the themes.
+_TOTALS_SLOT = -1
 
 # A word must be on about this many lines before it counts as telling of a theme.
 _PRIOR_LINES = 20
@@ -33,16 +50,21 @@ _PRIOR_LINES = 20
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """For each used word slot, in ascending order, a row with its lines in each theme."""
+    """For each used word slot, in ascending order, a row with its lines in each theme.
+
+    A part of a model has only some of the rows, and their sum over the whole model as ``totals``.
+    """
 
     slots: np.ndarray
     counts: np.ndarray
     labels: tuple[str, ...] = ()
+    totals: np.ndarray | None = None
 
     @cached_property
     def log_lifts(self) -> np.ndarray:
         """How much likelier a word is in a theme than overall. Common words get about 0."""
-        shares = (self.counts.sum(axis=0) + 1) / (self.counts.sum() + self.counts.shape[1])
+        totals = self.counts.sum(axis=0) if self.totals is None else self.totals
+        shares = (totals + 1) / (totals.sum() + len(totals))
         lines = self.counts.sum(axis=1, keepdims=True)
         return np.log((self.counts / shares + _PRIOR_LINES) / (lines + _PRIOR_LINES))
 
@@ -73,16 +95,33 @@ class ThemeModel:
 def train_themes(lines: DataFrame, themes: int = 12, seed: int = 0) -> ThemeModel:
     """Fit ``themes`` themes to all words of all lines, and label each by its five best words."""
     start = F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(_SURPLUS * themes))
-    # A pass is bound by computation, not by bytes, so even a small input gets several tasks.
-    spread = lines.repartition(parallelism(lines.sparkSession), "line_id")
-    with stored(spread.select(_word_slots(), start.alias("start"))) as features:
-        model = _count_words(features, None, _SURPLUS * themes)
+    spark = lines.sparkSession
+    ship_package(spark)
+    size = lines.agg(F.sum(F.octet_length("line_text"))).first()[0] or 1
+    # A pass is bound by computation, not by bytes, so even a small input gets a block per core.
+    cores = spark.sparkContext.defaultParallelism
+    blocks = cores * math.ceil(size / (cores * _BLOCK_BYTES))
+    block = F.pmod(F.hash("line_id", "line_text"), F.lit(blocks)).alias("block")
+    spread = lines.select(block, "line_text", start.alias("start")).repartitionById(blocks, "block")
+
+    with cached(spread.select("block", _word_slots(), "start")) as features, ExitStack() as kept:
+
+        def run_pass(counts: DataFrame | None, width: int) -> DataFrame:
+            """Store the next counts, and then free what the pass before has left."""
+            with kept.pop_all():
+                counts = kept.enter_context(stored(_count_words(features, blocks, counts, width)))
+            if size > _BLOCK_BYTES:
+                release_shuffles(spark)
+            return counts
+
+        counts = run_pass(None, _SURPLUS * themes)
         for _ in range(_PASSES_BEFORE_MERGING):
-            model = _count_words(features, model, _SURPLUS * themes)
-        model = _merge_closest(model, themes)
+            counts = run_pass(counts, _SURPLUS * themes)
+        counts = _merge_closest(counts, _SURPLUS * themes, themes)
         for _ in range(_PASSES_AFTER_MERGING):
-            model = _count_words(features, model, themes)
-    return replace(model, labels=_labels(model, lines))
+            counts = run_pass(counts, themes)
+        model = _to_model(counts.select("slot", "counts").toArrow(), themes)
+    return ThemeModel(model.slots, model.counts, _labels(model, lines))
 
 
 def assign_themes(model: ThemeModel, lines: DataFrame) -> DataFrame:
@@ -123,44 +162,106 @@ def _posteriors(scores: np.ndarray) -> np.ndarray:
     return np.nan_to_num(odds / odds.sum(axis=1, keepdims=True))
 
 
-def _count_words(features: DataFrame, model: ThemeModel | None, themes: int) -> ThemeModel:
-    """One pass: divide each line among the themes, by the model or else by its random start."""
-    ship_package(features.sparkSession)
-    shared = features.sparkSession.sparkContext.broadcast([model])
-    names = [f"theme_{number}" for number in range(themes)]
+def _pack(matrix: np.ndarray) -> pa.Array:
+    """Each row of doubles as bytes, which Spark moves much faster than an array."""
+    kind, data = pa.binary(8 * matrix.shape[1]), pa.py_buffer(matrix.ravel())
+    return pa.Array.from_buffers(kind, len(matrix), [None, data]).cast(pa.binary())
+
+
+def _unpack(rows: pa.Array, width: int) -> np.ndarray:
+    rows = rows.cast(pa.binary(8 * width))
+    return np.ndarray((len(rows), width), float, rows.buffers()[1] or b"", 8 * width * rows.offset)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known,) = shared.value
+def _to_model(words: pa.Table, themes: int) -> ThemeModel:
+    words = words.sort_by("slot")
+    counts = _unpack(words["counts"].combine_chunks(), themes)
+    return ThemeModel(words["slot"].to_numpy()[1:], counts[1:], totals=counts[:1].sum(axis=0))
+
+
+def _count_words(
+    features: DataFrame, blocks: int, counts: DataFrame | None, themes: int
+) -> DataFrame:
+    """One pass. Gives each ``slot`` its ``counts`` in the themes and the ``blocks`` that use it."""
+    schema, by_block = "block int, slot int, counts binary", features.groupBy("block")
+    if counts is None:
+        parts = by_block.applyInArrow(lambda lines: _count_block(lines, None, themes), schema)
+    else:
+        sent = counts.select(F.explode("blocks").alias("block"), "slot", "counts")
+        paired = by_block.cogroup(sent.repartitionById(blocks, "block").groupBy("block"))
+        parts = paired.applyInArrow(
+            lambda lines, words: _count_block(lines, _to_model(words, themes), themes), schema
+        )
+    by_slot = parts.withColumn("group", F.pmod("slot", blocks)).repartitionById(blocks, "group")
+    return by_slot.groupBy("group").applyInArrow(_sum_blocks, _COUNTS)
+
+
+def _count_block(lines: pa.Table, known: ThemeModel | None, themes: int) -> pa.Table:
+    """Divide each line among the themes, by the model or else by its random start."""
+    used = np.insert(np.sort(pc.list_flatten(lines["slots"]).unique()), 0, _TOTALS_SLOT)
+    sums = np.zeros((len(used), themes))
+    for batch in lines.to_batches(_BATCH_LINES):
+        slots, starts = batch["slots"], np.array(batch["start"])
+        shares = _posteriors(known.scores(slots)) if known else np.eye(themes)[starts]
+        owners = pc.list_parent_indices(slots).to_numpy()
+        words = slots.flatten().dictionary_encode()
+        found = [np.bincount(words.indices, share[owners]) for share in shares.T]
+        sums[np.searchsorted(used, words.dictionary)] += np.transpose(found)
+    sums[0] = sums.sum(axis=0)
+    block = pa.repeat(lines["block"][0], len(used))
+    return pa.table({"block": block, "slot": used, "counts": _pack(sums)})
+
+
+def _sum_blocks(parts: pa.Table) -> pa.Table:
+    parts = parts.sort_by([("slot", "ascending"), ("block", "ascending")])
+    slots, starts = np.unique(parts["slot"], return_index=True)
+    counts = _unpack(parts["counts"].combine_chunks(), len(parts["counts"][0].as_py()) // 8)
+    blocks = pa.ListArray.from_arrays(np.append(starts, len(parts)), parts["block"].to_numpy())
+    sums = _pack(np.add.reduceat(counts, starts))
+    return pa.table({"slot": slots, "counts": sums, "blocks": blocks})
+
+
+def _departure_products(counts: DataFrame, totals: np.ndarray) -> np.ndarray:
+    """For each two themes, the inner product of their departures from the overall word counts."""
+    themes = len(totals)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots, starts = batch.columns
-            shares = _posteriors(known.scores(slots)) if known else np.eye(themes)[np.array(starts)]
-            lines = pc.list_parent_indices(slots).to_numpy()
-            words = slots.flatten().dictionary_encode()
-            sums = [np.bincount(words.indices, share[lines]).astype(float) for share in shares.T]
-            yield pa.record_batch([words.dictionary, *sums], ["slot", *names])
+            found = _unpack(batch["counts"], themes)
+            lines = found.sum(axis=1, keepdims=True)
+            departures = (found - lines * totals / max(totals.sum(), 1)) / np.sqrt(lines)
+            part = (departures.T @ departures).ravel()
+            yield pa.record_batch([np.arange(themes**2), part], ["pair", "product"])
 
-    schema = ", ".join(["slot int", *(f"{name} double" for name in names)])
-    table = features.mapInArrow(count, schema).groupBy("slot").sum(*names).toArrow().sort_by("slot")
-    shared.destroy()
-    slots, *counts = (column.to_numpy() for column in table.columns)
-    return ThemeModel(slots, np.column_stack(counts))
+    words = counts.where(F.col("slot") != _TOTALS_SLOT).select("counts")
+    parts = words.mapInArrow(multiply, "pair bigint, product double")
+    products = np.zeros((themes, themes))
+    for pair, product in parts.groupBy("pair").sum("product").collect():
+        products.flat[pair] = product
+    return products
 
 
-def _merge_closest(model: ThemeModel, themes: int) -> ThemeModel:
+def _merge_closest(counts: DataFrame, width: int, themes: int) -> DataFrame:
     """Keep merging the two themes that depart most alike from the overall word counts."""
-    counts = model.counts.copy()
-    lines = counts.sum(axis=1, keepdims=True)
-    departures = (counts - lines * counts.sum(axis=0) / max(counts.sum(), 1)) / np.sqrt(lines)
-    products, left = departures.T @ departures, list(range(counts.shape[1]))
+    totals = _to_model(counts.where(F.col("slot") == _TOTALS_SLOT).toArrow(), width).totals
+    products = _departure_products(counts, totals)
+    left = {number: [number] for number in range(width)}
     while len(left) > themes:
         norms = np.sqrt(np.abs(products.diagonal())) + 1e-9
         pairs = [(a, b) for a in left for b in left if a < b]
         kept, merged = max(pairs, key=lambda pair: products[pair] / norms[list(pair)].prod())
-        counts[:, kept] += counts[:, merged]
         products[kept] += products[merged]
         products[:, kept] += products[:, merged]
-        left.remove(merged)
-    return ThemeModel(model.slots, counts[:, sorted(left, key=lambda n: -counts[:, n].sum())])
+        left[kept] += left.pop(merged)
+    groups = sorted(left.values(), key=lambda group: -totals[group].sum())
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _unpack(batch["counts"], width)
+            sums = np.column_stack([found[:, group].sum(axis=1) for group in groups])
+            yield batch.set_column(1, "counts", _pack(sums))
+
+    return counts.mapInArrow(merge, _COUNTS)
 
 
 def _labels(model: ThemeModel, lines: DataFrame, words: int = 5) -> tuple[str, ...]:

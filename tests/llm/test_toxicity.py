@@ -1,7 +1,10 @@
 """Block-max search against dense products, and held-out accuracy. The insults are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.builders import bag
@@ -92,6 +95,31 @@ def test_insults_of_a_single_example_are_caught(spark, generator):
     assert harmless.score < 0.1
 
 
+def test_scoring_takes_few_bytes_for_each_word_of_the_examples(spark, generator):
+    words = [f"word{number}" for number in range(20_000)]
+    texts = [" ".join(words[:100] + generator.sample(words[100:], 300)) for _ in range(1_500)]
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(1_500)], LABEL)
+    model = fit_toxicity(corpus(spark, list(enumerate(texts))), labels)
+    tracemalloc.start()
+    try:
+        *_, evidence = model.describe(pa.array(texts[:300]))
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [nearest[0]["doc_id"] for nearest in evidence.to_pylist()] == list(range(300))
+    assert held < 13 * 1_500 * 400
+    assert peak < 20 * 2**20
+
+
+def test_large_word_counts_of_examples_are_kept(spark):
+    texts = ["thanks " * repeats + "grumblewort" for repeats in (1, 300, 70_000)]
+    docs = corpus(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, spark.createDataFrame([(n, 1) for n in range(3)], LABEL))
+    nearest = [row.evidence[0] for row in sorted(score_toxicity(docs, model).collect())]
+    assert [example.doc_id for example in nearest] == [0, 1, 2]
+    assert [example.similarity for example in nearest] == pytest.approx([1] * 3, abs=1e-10)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 1 / 3), ([(1, 1), (2, 0)], 0.5)])
 def test_too_few_labels_give_the_base_rate(spark, labels, score):
     docs = corpus(spark, [(1, "some words"), (2, "other words")])

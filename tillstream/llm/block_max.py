@@ -1,7 +1,8 @@
 """Exact nearest neighbours among sparse vectors, through a block-max inverted index."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -18,10 +19,27 @@ from tillstream.llm.arrays import (
 _ID_BITS = 24
 _ID_MASK = 2**_ID_BITS - 1
 _SCALE = 2.0**38
-_QUERIES_AT_ONCE = 2048
-_QUERIES_BOUNDED_AT_ONCE = 128
-# The maxima of this many of the commonest terms are a matrix, and those of all others are lists.
-_MATRIX_TERMS = 3072
+_QUERIES_AT_ONCE = 32
+_CELLS_AT_ONCE = 2**19
+_ENTRIES_AT_ONCE = 2**17
+# A weight is light below this limit and this share of its vector's length without the largest
+# weight. The share keeps the small weights listed where nothing else tells vectors apart.
+_LIGHT_WEIGHT = 0.005
+_LIGHT_SHARE = 0.07
+# Only the terms with the most light weights get block maxima; all others keep their whole lists.
+_LIGHT_TERMS = 8192
+# The longest lists that remain are rows of a matrix, which is faster to add up.
+_MATRIX_TERMS = 2
+
+
+class StoredVectors(Protocol):
+    """Sparse rows that may work out their weights when asked, instead of holding them."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+
+    def weights_at(self, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The weights of the ``entries`` of ``terms``, which lie in those ``rows``."""
 
 
 class Vectors(NamedTuple):
@@ -40,114 +58,196 @@ class Vectors(NamedTuple):
         entries = ranges(self.offsets[rows], sizes)
         return Vectors(offsets_of(sizes), self.terms[entries], self.weights[entries])
 
+    def weights_at(self, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        return self.weights[entries]
 
-class _Block(NamedTuple):
-    """The posting list of each of a block's ascending ``terms``."""
 
-    terms: np.ndarray
-    offsets: np.ndarray
-    members: np.ndarray
-    weights: np.ndarray
+class _QueryTable(NamedTuple):
+    """A few queries as dense rows. ``columns`` has each term's column, 0 if no query holds it."""
 
-    @classmethod
-    def of(cls, vectors: Vectors) -> "_Block":
-        terms, order = sort_with_places(vectors.terms)
-        starts = np.flatnonzero(run_starts(terms))
-        offsets = np.append(starts, len(terms)).astype(np.int32)
-        members = owners_of(vectors.sizes)[order].astype(np.min_scalar_type(len(vectors.sizes)))
-        return cls(terms[starts].astype(np.int32), offsets, members, vectors.weights[order])
+    columns: np.ndarray
+    weights: np.ndarray
 
 
 class BlockMaxIndex:
-    """Posting lists cut into blocks of ids, with each term's largest weight in each block.
+    """Posting lists of heavy weights, and each term's largest light weight in each block of ids.
 
-    Those maxima bound the similarity of a query to anything in a block, and a block is skipped
+    Together they bound the similarity of a query to anything in a block, and a block is skipped
     when its bound is below the k-th best so far (Ding and Suel, "Faster top-k document retrieval
-    using block-max indexes"). Bounds are tighter when similar vectors have adjacent ids.
+    using block-max indexes"). The many postings that add little are neither held nor walked.
+    Bounds are tighter when similar vectors have adjacent ids.
+
+    The index holds only bounds, rounded up to single precision. Whatever they do not rule out is
+    scored from ``vectors`` with all its terms, so no result depends on which weights are light.
     """
 
-    def __init__(self, vectors: Vectors | Iterable[Vectors], terms: int, block_size: int = 64):
-        """``vectors`` may come in parts, so that they need not all be in memory at once."""
-        self._blocks, self._first_ids = [], [0]
-        for part in [vectors] if isinstance(vectors, Vectors) else vectors:
-            for rows in chunks(np.ones_like(part.sizes), block_size):
-                self._blocks.append(_Block.of(part.take(np.arange(rows.start, rows.stop))))
-                self._first_ids.append(self._first_ids[-1] + rows.stop - rows.start)
-        self.size = self._first_ids[-1]
-        self._store_maxima(terms)
-
-    def _store_maxima(self, terms: int) -> None:
-        spread = np.zeros(terms, np.int64)
-        for block in self._blocks:
-            spread[block.terms] += 1
-        common = np.argsort(-spread, kind="stable")[:_MATRIX_TERMS]
-        self._matrix_rows = np.full(terms, -1, np.int32)
-        self._matrix_rows[common] = np.arange(len(common))
-        self._matrix = np.zeros((len(common), len(self._blocks)))
-        spread[common] = 0
-        self._offsets = offsets_of(spread)
-        self._holders = np.zeros(self._offsets[-1], np.min_scalar_type(len(self._blocks)))
-        self._maxima = np.zeros(self._offsets[-1])
+    def __init__(self, vectors: StoredVectors, terms: int, block_size: int = 64):
+        self._vectors, self._sizes = vectors, np.diff(vectors.offsets)
+        self.size, self._block_size = len(self._sizes), block_size
+        lengths, light_counts = np.zeros(terms, np.int64), np.zeros(terms, np.int64)
+        for _, held, _, is_light in self._postings():
+            np.add.at(lengths, held, 1)
+            np.add.at(light_counts, held[is_light], 1)
+        light = np.argsort(-light_counts)[:_LIGHT_TERMS].copy()
+        lengths[light] -= light_counts[light]
+        common = np.argsort(-lengths)[:_MATRIX_TERMS].copy()
+        lengths[common] = 0
+        self._maxima_rows, self._matrix_rows = _numbered(light, terms), _numbered(common, terms)
+
+        blocks = -(-self.size // block_size)
+        self._maxima = np.zeros((len(light), blocks), np.float32)
+        self._matrix = np.zeros((len(common), blocks * block_size))
+        self._offsets = offsets_of(lengths)
+        self._ids = np.zeros(self._offsets[-1], np.min_scalar_type(self.size))
+        self._weights = np.zeros(self._offsets[-1], np.float32)
         free = self._offsets[:-1].copy()
-        for number, block in enumerate(self._blocks):
-            maxima = np.maximum.reduceat(block.weights, block.offsets[:-1])
-            rows = self._matrix_rows[block.terms]
-            self._matrix[rows[rows >= 0], number] = maxima[rows >= 0]
-            rare = block.terms[rows < 0]
-            self._holders[free[rare]], self._maxima[free[rare]] = number, maxima[rows < 0]
-            free[rare] += 1
+        for postings in self._postings():
+            self._insert(postings, free)
+
+    def _postings(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Ids, terms and weights of all vectors, and which are light, a part at a time."""
+        offsets = self._vectors.offsets
+        for part in chunks(self._sizes, _ENTRIES_AT_ONCE):
+            owners = owners_of(self._sizes[part])
+            ids, entries = part.start + owners, np.arange(offsets[part.start], offsets[part.stop])
+            weights = self._vectors.weights_at(ids, entries)
+            largest = np.maximum.reduceat(weights, offsets[part] - offsets[part.start])
+            limits = np.minimum(_LIGHT_SHARE * np.sqrt(np.abs(1 - largest**2)), _LIGHT_WEIGHT)
+            yield ids, self._vectors.terms.take(entries), weights, weights < limits[owners]
+
+    def _insert(self, postings: tuple[np.ndarray, ...], free: np.ndarray) -> None:
+        """Add a part of the postings. ``free`` is the next place in each term's list."""
+        ids, terms, weights, is_light = postings
+        weights = np.nextafter(weights.astype(np.float32), np.float32(np.inf))
+        maxima_rows, matrix_rows = self._maxima_rows.take(terms), self._matrix_rows.take(terms)
+        is_heavy = ~is_light | (maxima_rows < 0)
+        light = np.flatnonzero(~is_heavy)
+        starts = maxima_rows[light].astype(np.int64) * self._maxima.shape[1]
+        np.maximum.at(self._maxima.ravel(), starts + ids[light] // self._block_size, weights[light])
+        common = np.flatnonzero(is_heavy & (matrix_rows >= 0))
+        self._matrix[matrix_rows[common], ids[common]] = weights[common]
+        listed = np.flatnonzero(is_heavy & (matrix_rows < 0))
+        terms, order = sort_with_places(terms[listed])
+        starts = np.flatnonzero(run_starts(terms))
+        lengths = np.diff(starts, append=len(terms))
+        places = ranges(free[terms[starts]], lengths)
+        self._ids[places], self._weights[places] = ids[listed[order]], weights[listed[order]]
+        free[terms[starts]] += lengths
 
     def search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``k`` nearest to each query, best first; ties go to lower ids."""
         best = np.full((len(queries.sizes), min(k, self.size)), -1)
-        for part in chunks(np.ones_like(queries.sizes), _QUERIES_AT_ONCE) if self.size else ():
-            self._fill(best[part], queries.take(np.arange(part.start, part.stop)))
+        if best.size:
+            columns = np.zeros(len(self._matrix_rows), np.int32)
+            postings = np.add.reduceat(self._lists(queries.terms)[1], queries.offsets[:-1])
+            cells = self.size + postings + _QUERIES_AT_ONCE * queries.sizes
+            for part in chunks(cells.clip(_CELLS_AT_ONCE // _QUERIES_AT_ONCE), _CELLS_AT_ONCE):
+                self._fill(best[part], queries.take(np.arange(part.start, part.stop)), columns)
         best = best[:, ::-1]
         return _ID_MASK - (best & _ID_MASK), (best >> _ID_BITS) / _SCALE
 
-    def _fill(self, best: np.ndarray, queries: Vectors) -> None:
-        parts = chunks(np.ones_like(queries.sizes), _QUERIES_BOUNDED_AT_ONCE)
-        bounds = [self._bounds(queries.take(np.arange(part.start, part.stop))) for part in parts]
-        bounds = np.ceil(_SCALE * np.vstack(bounds))
-        slots = np.full(len(self._matrix_rows), -1, np.int32)
-        # Each query starts with its most promising block, to have a high threshold early.
-        first = bounds.argmax(axis=1)
-        for block in np.unique(first):
-            self._score_block(best, queries, np.flatnonzero(first == block), block, slots)
-        for block in np.argsort(-bounds.sum(axis=0)):
-            may_improve = (bounds[:, block] >= best[:, 0] >> _ID_BITS) & (first != block)
-            if may_improve.any():
-                self._score_block(best, queries, np.flatnonzero(may_improve), block, slots)
-
-    def _bounds(self, queries: Vectors) -> np.ndarray:
-        """For each query and block, a cosine that no member of the block exceeds."""
+    def _lists(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of each term's posting list."""
+        starts = self._offsets[terms]
+        return starts, self._offsets[terms + 1] - starts
+
+    def _fill(self, best: np.ndarray, queries: Vectors, columns: np.ndarray) -> None:
+        """Find the best hits of a few queries. ``columns`` is scratch space, all 0."""
+        columns[queries.terms] = 1 + np.arange(len(queries.terms))
+        table = _QueryTable(columns, np.zeros((len(best), 1 + len(queries.terms))))
+        table.weights[owners_of(queries.sizes), columns[queries.terms]] = queries.weights
+        heavy, light = self._heavy_bounds(queries), self._light_bounds(queries)
+        by_block = heavy.reshape(*light.shape, self._block_size)
+        heaviest = by_block.max(axis=2)
+
+        # Each query starts with its most promising vectors, to have a high threshold early.
+        rows, k = np.arange(len(best))[:, None], best.shape[1]
+        blocks = _largest(heaviest, k)
+        members = by_block[rows, blocks].reshape(len(best), -1)
+        chosen, places = np.divmod(_largest(members, k), self._block_size)
+        first = blocks[rows, chosen] * self._block_size + places
+        self._score(best, table, rows.repeat(k), first.ravel())
+        heavy[rows, first] = -np.inf
+
+        rows, blocks = np.nonzero(heaviest + light >= _thresholds(best))
+        members = by_block[rows, blocks] + light[rows, blocks, None]
+        self._score_block(best, table, rows, blocks, members)
+        columns[queries.terms] = 0
+
+    def _heavy_bounds(self, queries: Vectors) -> np.ndarray:
+        """For each query and id, the most that heavy weights add to their cosine."""
         owners, rows = owners_of(queries.sizes), self._matrix_rows[queries.terms]
         common = np.zeros((len(queries.sizes), len(self._matrix)))
         common[owners[rows >= 0], rows[rows >= 0]] = queries.weights[rows >= 0]
         bounds = common @ self._matrix
-        starts = self._offsets[queries.terms]
-        lengths = self._offsets[queries.terms + 1] - starts
-        entries = ranges(starts, lengths)
-        cells = np.repeat(owners * len(self._blocks), lengths) + self._holders[entries]
-        products = np.repeat(queries.weights, lengths) * self._maxima[entries]
-        return bounds + np.bincount(cells, products, bounds.size).reshape(bounds.shape)
+        starts, lengths = self._lists(queries.terms)
+        postings = ranges(starts, lengths)
+        cells = np.repeat(owners * bounds.shape[1], lengths) + self._ids.take(postings)
+        products = np.repeat(queries.weights, lengths) * self._weights.take(postings)
+        np.add.at(bounds.ravel(), cells, products)
+        bounds[:, self.size :] = -np.inf
+        return bounds
+
+    def _light_bounds(self, queries: Vectors) -> np.ndarray:
+        """For each query and block, the most that light weights add to the cosine of a member."""
+        rows = self._maxima_rows[queries.terms]
+        light = np.flatnonzero(rows >= 0)
+        rows, weights = rows[light], queries.weights[light].astype(np.float32)
+        spans = pairwise(np.searchsorted(light, queries.offsets))
+        sums = [weights[start:end] @ self._maxima[rows[start:end]] for start, end in spans]
+        # Each term of a sum in single precision may have been rounded down.
+        return np.array(sums, float) * (1 + _LIGHT_TERMS * np.finfo(np.float32).eps)
 
     def _score_block(
-        self, best: np.ndarray, queries: Vectors, rows: np.ndarray, block: int, slots: np.ndarray
+        self,
+        best: np.ndarray,
+        queries: _QueryTable,
+        rows: np.ndarray,
+        blocks: np.ndarray,
+        bounds: np.ndarray,
     ) -> None:
-        """Merge a block into the best hits of ``rows``. ``slots`` is scratch space, all -1."""
-        ids = np.arange(self._first_ids[block], self._first_ids[block + 1])
-        asking, held = queries.take(rows), self._blocks[block]
-        slots[held.terms] = np.arange(len(held.terms))
-        lists = slots.take(asking.terms)
-        slots[held.terms] = -1
-        shared = np.flatnonzero(lists >= 0)
-        lists, owners = lists[shared], owners_of(asking.sizes)[shared]
-        starts = held.offsets.take(lists).astype(np.int64)
-        lengths = held.offsets[1:].take(lists) - starts
-        postings = ranges(starts, lengths)
-        cells = np.repeat(owners * len(ids), lengths) + held.members.take(postings)
-        products = np.repeat(asking.weights[shared], lengths) * held.weights.take(postings)
-        cosines = np.bincount(cells, products, len(rows) * len(ids)).reshape(len(rows), len(ids))
-        hits = np.rint(_SCALE * cosines).astype(np.int64) << _ID_BITS | _ID_MASK - ids
-        best[rows] = np.sort(np.hstack([best[rows], hits]))[:, -best.shape[1] :]
+        """For each of ``rows``, score the members of its block whose ``bounds`` are high enough."""
+        pairs, places = np.nonzero(bounds >= _thresholds(best)[rows])
+        self._score(best, queries, rows[pairs], blocks[pairs] * self._block_size + places)
+
+    def _score(
+        self, best: np.ndarray, queries: _QueryTable, rows: np.ndarray, ids: np.ndarray
+    ) -> None:
+        """Merge each of ``ids`` into the best hits of its row."""
+        cosines = np.zeros(len(ids))
+        for part in chunks(self._sizes[ids], _ENTRIES_AT_ONCE):
+            cosines[part] = self._cosines(queries, rows[part], ids[part])
+        found = np.rint(_SCALE * cosines).astype(np.int64) << _ID_BITS | _ID_MASK - ids
+        count, k = best.shape
+        hits, owners = np.append(best, found), np.append(np.arange(count).repeat(k), rows)
+        ends = np.cumsum(np.bincount(owners))
+        best[:] = hits[np.lexsort((hits, owners))][ends[:, None] + np.arange(-k, 0)]
+
+    def _cosines(self, queries: _QueryTable, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The exact cosine of each pair of a query and an indexed vector."""
+        sizes = self._sizes[ids]
+        entries = ranges(self._vectors.offsets[ids], sizes)
+        cells = np.repeat(rows * queries.weights.shape[1], sizes)
+        cells += queries.columns.take(self._vectors.terms.take(entries))
+        asked = queries.weights.take(cells)
+        shared = np.flatnonzero(asked > 0)
+        pairs = owners_of(sizes)[shared]
+        products = asked[shared] * self._vectors.weights_at(ids[pairs], entries[shared])
+        return np.bincount(pairs, products, len(ids))
+
+
+def _numbered(chosen: np.ndarray, terms: int) -> np.ndarray:
+    """Each term's place among the ``chosen``, or -1."""
+    places = np.full(terms, -1, np.int16)
+    places[chosen] = np.arange(len(chosen))
+    return places
+
+
+def _largest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of up to ``k`` largest values of each row, in any order."""
+    return np.argpartition(-values, min(k, values.shape[1]) - 1)[:, :k]
+
+
+def _thresholds(best: np.ndarray) -> np.ndarray:
+    """A column of cosines below which nothing is rounded up to a tie with a row's worst hit."""
+    return ((best[:, :1] >> _ID_BITS) - 1) / _SCALE

@@ -8,11 +8,12 @@ distance, and a logistic curve, fitted to leave-one-out votes, turns the vote in
 
 import pickle
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from hashlib import sha256
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,6 @@ _SHARE_POWER = 4
 _NEUTRAL_WEIGHT = 1.0
 _DISTANCE_FLOOR = 0.05
 _EQUAL_FROM = 1 - 1e-11
-_EXAMPLES_AT_ONCE = 512
 _SCORES = """
     score double,
     terms array<string>,
@@ -61,6 +61,14 @@ class TermWeights:
     clean: np.ndarray
     clean_scale: float
 
+    def __reduce__(self) -> tuple:
+        """Only the fields travel, not what is worked out from them."""
+        return TermWeights, tuple(getattr(self, field.name) for field in fields(self))
+
+    @cached_property
+    def _label_weights(self) -> np.ndarray:
+        return self.toxic_shares(np.arange(len(self.idf))) ** _SHARE_POWER
+
     def toxic_shares(self, terms: np.ndarray, left_out: np.ndarray | None = None) -> np.ndarray:
         """Each term's smoothed share of toxic examples, if asked without one of the given label."""
         toxic, clean = self.toxic[terms], self.clean[terms]
@@ -76,10 +84,22 @@ class TermWeights:
         """
         return self._weigh(*_term_counts(texts, self.terms), left_out)
 
-    def vectors_of_counts(self, counted: pa.RecordBatch) -> Vectors:
+    def vectors_of_counts(self, counted: pa.Table) -> Vectors:
         """The same vectors, from each text's lists of ``terms`` and ``counts``."""
-        terms, counts = (counted[name].flatten().to_numpy() for name in ("terms", "counts"))
-        return self._weigh(owners_of(counted["terms"].value_lengths().to_numpy()), terms, counts)
+        return self._weigh(*_flatten_counts(counted))
+
+    def unscaled(
+        self, terms: np.ndarray, counts: np.ndarray, left_out: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The weights of terms that occur ``counts`` times, before scaling to unit length."""
+        entries = np.minimum(terms, len(self.terms), dtype=np.int64)
+        weights = (1 + np.log(counts, dtype=float)) * self.idf.take(entries)
+        if left_out is None:
+            weights *= self._label_weights.take(entries)
+        else:
+            weights *= self.toxic_shares(entries, left_out) ** _SHARE_POWER
+        weights[terms == len(self.terms)] = _NEUTRAL_WEIGHT
+        return weights
 
     def _weigh(
         self,
@@ -88,22 +108,54 @@ class TermWeights:
         counts: np.ndarray,
         left_out: np.ndarray | None = None,
     ) -> Vectors:
-        neutral = len(self.terms)
-        entries = np.minimum(terms, neutral)
-        shares = self.toxic_shares(entries, None if left_out is None else left_out[rows])
-        weights = (1 + np.log(counts)) * self.idf[entries] * shares**_SHARE_POWER
-        weights[terms == neutral] = _NEUTRAL_WEIGHT
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        known = terms <= neutral
+        weights = self.unscaled(terms, counts, None if left_out is None else left_out[rows])
+        weights /= _norms(rows, weights)[rows]
+        known = terms <= len(self.terms)
         return Vectors(offsets_of(np.bincount(rows[known])), terms[known], weights[known])
 
 
+class _CountedVectors(NamedTuple):
+    """Vectors held as counts, which take one or two bytes where a weight takes eight."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    norms: np.ndarray
+    weights: TermWeights
+
+    def weights_at(self, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        return self.weights.unscaled(self.terms[entries], self.counts[entries]) / self.norms[rows]
+
+
+class PackedExamples(NamedTuple):
+    """Term counts in Parquet ``parts``, the rows to be ``indexed``, and the ``sizes`` of those."""
+
+    parts: list[bytes]
+    indexed: np.ndarray
+    sizes: np.ndarray
+
+    def vectors(self, weights: TermWeights) -> _CountedVectors:
+        """The indexed rows in their order. Only one part at a time is unpacked beside them."""
+        offsets, norms, start = offsets_of(self.sizes), np.zeros(len(self.sizes)), 0
+        all_terms, all_counts = np.zeros(offsets[-1], np.int32), np.zeros(offsets[-1], np.uint8)
+        for part in _from_parquet(self.parts):
+            ids = np.flatnonzero((self.indexed >= start) & (self.indexed < start + len(part)))
+            rows, terms, counts = _flatten_counts(part.take(self.indexed[ids] - start))
+            kind = np.promote_types(all_counts.dtype, np.min_scalar_type(counts.max(initial=0)))
+            all_counts = all_counts.astype(kind, copy=False)
+            entries = ranges(offsets[ids], self.sizes[ids])
+            all_terms[entries], all_counts[entries] = terms, counts
+            norms[ids] = _norms(rows, weights.unscaled(terms, counts))
+            start += len(part)
+        return _CountedVectors(offsets, all_terms, all_counts, norms, weights)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``examples``, as term counts in Parquet. Equal ones vote with their mean, ``toxic``."""
+    """The ``examples`` and their labels. Equal ones vote with their mean, ``toxic``."""
 
     weights: TermWeights
-    examples: bytes
+    examples: PackedExamples
     doc_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
@@ -116,8 +168,7 @@ class ToxicityModel:
 
     @cached_property
     def index(self) -> BlockMaxIndex:
-        batches = pq.ParquetFile(pa.BufferReader(self.examples)).iter_batches(_EXAMPLES_AT_ONCE)
-        return BlockMaxIndex(map(self.weights.vectors_of_counts, batches), len(self.weights.idf))
+        return BlockMaxIndex(self.examples.vectors(self.weights), len(self.weights.idf))
 
     def describe(self, texts: pa.Array) -> list:
         """The score of each text, its mostly toxic terms, and its nearest examples."""
@@ -232,15 +283,29 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + holding[-1]) / (1 + np.append(holding[:-1], 0)))
 
 
-def _example_counts(examples: DataFrame, terms: pa.Array) -> pa.Table:
-    """The id, label, terms and counts of each example, in any order."""
+def _example_counts(examples: DataFrame, terms: pa.Array) -> list[bytes]:
+    """The id, label, terms and counts of each example, in any order, in small Parquet parts."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            rows, *entries = _term_counts(batch["text"], terms)
+            lists = [to_lists(values.astype(np.int32), rows, len(batch)) for values in entries]
+            columns = [batch["doc_id"], batch["toxic"], *lists]
+            counted = pa.table(columns, ["doc_id", "toxic", "terms", "counts"])
+            yield pa.record_batch({"part": [_to_parquet(counted)]})
+
+    return [bytes(row.part) for row in map_batches(examples, pack, "part binary").collect()]
+
+
+def _flatten_counts(counted: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, terms and counts, from each text's lists of ``terms`` and ``counts``."""
+    terms, counts = (counted[name].combine_chunks() for name in ("terms", "counts"))
+    rows = owners_of(terms.value_lengths().to_numpy())
+    return rows, terms.flatten().to_numpy(), counts.flatten().to_numpy()
 
-    def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows, *entries = _term_counts(batch["text"], terms)
-        return [to_lists(values.astype(np.int32), rows, len(batch)) for values in entries]
 
-    schema = "terms array<int>, counts array<int>"
-    return annotate(examples, describe, schema, ["doc_id", "toxic"]).toArrow()
+def _norms(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.bincount(rows, weights**2))
 
 
 def _to_parquet(counted: pa.Table) -> bytes:
@@ -251,20 +316,27 @@ def _to_parquet(counted: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _from_parquet(parts: list[bytes]) -> Iterator[pa.Table]:
+    return (pq.ParquetFile(pa.BufferReader(part)).read(use_threads=False) for part in parts)
+
+
 def _fit_votes(examples: DataFrame, weights: TermWeights, neighbours: int) -> ToxicityModel:
-    counted = _example_counts(examples, weights.terms)
-    doc_ids, labels = counted["doc_id"].to_numpy().astype(np.int64), counted["toxic"].to_numpy()
-    parts = map(weights.vectors_of_counts, counted.to_batches(_EXAMPLES_AT_ONCE))
-    keys = [key for vectors in parts for key in _kind_keys(vectors)]
+    parts = _example_counts(examples, weights.terms)
+    doc_ids, labels, lengths, keys = [], [], [], []
+    for counted in _from_parquet(parts):
+        vectors = weights.vectors_of_counts(counted)
+        doc_ids += counted["doc_id"].to_pylist()
+        labels += counted["toxic"].to_pylist()
+        lengths += vectors.sizes.tolist()
+        keys += _kind_keys(vectors)
+    doc_ids, labels = np.array(doc_ids, np.int64), np.array(labels)
     numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
     kinds = np.array([numbers[key] for key in keys], np.int64)
     sizes, toxic = np.bincount(kinds), np.bincount(kinds, labels)
     # More copies of a vector than a search returns could never be found.
     copies = np.minimum(sizes, neighbours + 1)
     indexed = np.lexsort((doc_ids, kinds))[ranges(offsets_of(sizes)[:-1], copies)]
-    packed = _to_parquet(counted.select(["terms", "counts"]).take(indexed))
-    del counted
-    pa.default_memory_pool().release_unused()
+    packed = PackedExamples(parts, indexed, np.array(lengths, np.int64)[indexed])
     shares, indexed_kinds = np.repeat(toxic / sizes, copies), kinds[indexed]
     model = ToxicityModel(weights, packed, doc_ids[indexed], shares, neighbours)
     if not len(labels):

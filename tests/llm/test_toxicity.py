@@ -57,6 +57,27 @@ def test_most_blocks_are_skipped(monkeypatch):
     assert len(scored) < 50 * 100 / 5
 
 
+def nearly_parallel_vectors(count: int, seed: int) -> np.ndarray:
+    """One shared term prevails, and the other weights span several orders of magnitude."""
+    numbers = np.random.default_rng(seed)
+    scales = 10 ** np.random.default_rng(0).uniform(-6, -2, 600)
+    dense = scales * numbers.uniform(1, 2, (count, 600)) * (numbers.random((count, 600)) < 0.1)
+    dense[:, -1] = 1
+    return dense / np.linalg.norm(dense, axis=1, keepdims=True)
+
+
+def test_nearly_parallel_vectors_are_told_apart_in_few_blocks(monkeypatch):
+    indexed, queries = nearly_parallel_vectors(3_195, 1), nearly_parallel_vectors(200, 2)
+    index, scored = BlockMaxIndex(sparse(indexed), 600, block_size=16), []
+    score_block = index._score_block
+    monkeypatch.setattr(index, "_score_block", lambda *a: (scored.extend(a[2]), score_block(*a)))
+    ids, cosines = index.search(sparse(queries), 9)
+    products = queries @ indexed.T
+    assert (ids == np.argsort(-products, axis=1)[:, :9]).all()
+    assert cosines == pytest.approx(np.take_along_axis(products, ids, axis=1), abs=1e-10)
+    assert len(scored) < 200 * 200 / 5
+
+
 def test_a_planted_insult_is_learned_and_shown(spark, generator):
     endings = [" You Grumblewort!", " Thank you.", "", "", ""]
     examples = [(n, prose(generator, 40) + endings[n % 5]) for n in range(200)]
